@@ -1,0 +1,46 @@
+"""Downloads that were saved as they came, one file each, read as the tables the jobs expect.
+
+A file's id is a hash of its path, and its fetch time is when it was last modified.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from meterbook.sources.responses import HTTP_OK
+
+
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `.html` files below a folder as `doc_pages`. Files of one name are one page's fetches."""
+    return _read_files(spark, folder, "*.html").select(
+        F.col("id").alias("page_id"),
+        F.substring_index("path", "/", -1).alias("url"),
+        "fetched_at",
+        F.col("text").alias("html"),
+    )
+
+
+def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `.json` files below a folder as `billing_responses`.
+
+    The subfolder that holds a file names its subscription.
+    """
+    return _read_files(spark, folder, "*.json").select(
+        F.col("id").alias("response_id"),
+        F.element_at(F.split("path", "/"), -2).alias("subscription_id"),
+        "fetched_at",
+        F.lit(None).cast("string").alias("request_link"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("text").alias("body"),
+    )
+
+
+def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    byte_order_mark = r"\A\x{FEFF}"
+    return files.select(
+        "path",
+        F.xxhash64("path").alias("id"),
+        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
+        F.regexp_replace(text, byte_order_mark, "").alias("text"),
+    )
