@@ -1,0 +1,254 @@
+"""The command line: one subcommand for each thing that a scheduler or an analyst runs."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from meterbook.jobs.costs import issue_statements, item_cost_table, statement_table, update_item_cost
+from meterbook.jobs.facts import FACT_LOADS
+from meterbook.jobs.faults import billing_line_faults
+from meterbook.jobs.history import history_table, merge_exports
+from meterbook.jobs.mapping import build_mapping_and_meters
+from meterbook.jobs.refresh import describe_metrics, refresh_metrics, refresh_warehouse
+from meterbook.jobs.responses import ResponseTables, archive_responses, ingest_responses, merge_figures
+from meterbook.model.measures import MEASURES, evaluate
+from meterbook.model.star import CostModel, LandedModel, WarehouseModel
+from meterbook.periods import DEFAULT_CALENDAR, Period
+from meterbook.plans import allocation, bill, costs, deliveries, insights, meters, planning, quality, totals
+from meterbook.session import build_session
+from meterbook.sources.exports import WORKSPACES, exports_of
+from meterbook.sources.landing import FILE_FORMATS, Landing
+from meterbook.sources.responses import parse_responses
+from meterbook.sources.tables import unused_folders
+from meterbook.sources.warehouse import DIMENSIONS, FACTS, PREVIEW_ROWS, Warehouse
+from meterbook.streaming.billing import BilledTotals
+from meterbook.streaming.costs import MeterCost, WorkspaceCost
+from meterbook.streaming.storage import StorageLevels
+from meterbook.streaming.usage import DailyUsage, OverloadAlerts
+
+REPORTS = {
+    name: report
+    for module in (costs, allocation, bill, totals, insights, planning, quality, meters, deliveries)
+    for name, report in vars(module).items()
+    if inspect.isfunction(report) and report.__module__ == module.__name__ and name[0] != "_"
+}
+
+STREAMS = {
+    "daily-usage": lambda spark, folder, _: DailyUsage(spark, folder),
+    "storage-levels": lambda spark, folder, _: StorageLevels(spark, folder),
+    "billed-totals": lambda spark, folder, _: BilledTotals(spark, folder),
+    "overload-alerts": OverloadAlerts,
+    "workspace-cost": WorkspaceCost,
+    "meter-cost": MeterCost,
+}
+
+
+class Commands:
+    """The subcommands, each a method whose docstring is its help."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
+        self.spark = spark
+        self.options = options
+
+    def refresh(self) -> None:
+        """Load all eight tables of the warehouse and make them readable by name."""
+        options = self.options
+        refresh_warehouse(
+            self._landing(), self._warehouse(), [options.run_day], options.schema, options.calendar
+        )
+
+    def refresh_metrics(self) -> None:
+        """Replace capacities and workspaces, and append usage and storage."""
+        refresh_metrics(self._landing(), self._warehouse(), self.options.run_day)
+        describe_metrics(self._warehouse()).show()
+
+    def load(self) -> None:
+        """Append the days after the last loaded one to a fact table."""
+        table = self._warehouse().facts[self.options.fact]
+        print(FACT_LOADS[self.options.fact].run(self._landing(), table, self.options.run_day))
+
+    def backfill(self) -> None:
+        """Reload a range of days in a fact table, late rows included."""
+        table = self._warehouse().facts[self.options.fact]
+        FACT_LOADS[self.options.fact].backfill(self._landing(), table, self.options.days)
+
+    def build_mapping(self) -> None:
+        """Rebuild the mapping and the meters from the provider's pages and the overrides."""
+        build_mapping_and_meters(self._landing(), self._warehouse())
+
+    def ingest_responses(self) -> None:
+        """Append new cost responses as typed billing rows, and set aside the unusable."""
+        ingest_responses(self._landing()["billing_responses"], self._response_tables())
+
+    def archive_responses(self) -> None:
+        """Append new cost responses as text, under whatever columns they bring."""
+        archive_responses(self._landing()["billing_responses"], self._response_tables().archive)
+
+    def merge_responses(self) -> None:
+        """Merge cost responses so that the newest figure of each day and meter stands."""
+        parsed = parse_responses(self._landing()["billing_responses"])
+        merge_figures(parsed, self._response_tables().figures)
+
+    def update_history(self) -> None:
+        """Merge further workspace exports into the workspace history."""
+        exports = exports_of(self._landing()["snapshot_rows"], WORKSPACES)
+        merge_exports(exports, history_table(self.spark, self.options.target))
+
+    def update_cost(self) -> None:
+        """Price anew the days of the stored item cost for which rows have landed."""
+        table = item_cost_table(self.spark, self.options.target)
+        days = update_item_cost(self._landed_model(), table, self.options.landed_from)
+        print(f"priced {len(days)} days")
+
+    def find_faults(self) -> None:
+        """Store the ledger lines that cannot be joined or priced."""
+        faults = billing_line_faults(self.spark, self._landing(), target=self.options.target)
+        faults.groupBy("faults").count().show(truncate=False)
+
+    def issue_statements(self) -> None:
+        """Write the workspaces' statements for one month or for all."""
+        table = statement_table(self.spark, self.options.target)
+        issue_statements(self._model(), table, self.options.month)
+
+    def stream(self) -> None:
+        """Keep a table current from files as they land."""
+        options, landing = self.options, self._landing()
+        job = STREAMS[options.stream](self.spark, options.target, self._landed_model())
+        streams = [landing.stream(table, options.files_per_batch) for table in job.inputs]
+        job.start(*streams, every=options.every).awaitTermination()
+
+    def report(self) -> None:
+        """Run a report."""
+        self._deliver(REPORTS[self.options.report](self.spark, self._model()))
+
+    def pivot(self) -> None:
+        """Evaluate measures by any fields and under any filters."""
+        filters: dict[str, list[str]] = {}
+        for field, value in self.options.where:
+            filters.setdefault(field, []).append(value)
+        self._deliver(evaluate(self._model(), self.options.measures, self.options.by, filters))
+
+    def preview(self) -> None:
+        """Show some rows of a warehouse table."""
+        self._warehouse().preview(self.options.table).show(PREVIEW_ROWS)
+
+    def list_unused(self) -> None:
+        """List the folders that no table in the target needs any more."""
+        for folder in unused_folders(self.spark, self.options.target):
+            print(folder)
+
+    def _landing(self) -> Landing:
+        return Landing(self.spark, self.options.source, dict(self.options.format))
+
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self.spark, self.options.target)
+
+    def _response_tables(self) -> ResponseTables:
+        return ResponseTables(self.spark, self.options.target)
+
+    def _landed_model(self) -> LandedModel:
+        return LandedModel(self._landing(), self.options.calendar)
+
+    def _model(self) -> CostModel:
+        if self.options.stored:
+            return WarehouseModel(Warehouse(self.spark, self.options.source))
+        return self._landed_model()
+
+    def _deliver(self, rows: DataFrame) -> None:
+        if self.options.output:
+            rows.write.parquet(self.options.output)
+        else:
+            rows.show()
+
+
+def _period(text: str) -> Period:
+    first, _, last = text.partition(":")
+    period = Period(date.fromisoformat(first), date.fromisoformat(last))
+    if period.day_count == 0:
+        raise argparse.ArgumentTypeError(f"{text} ends before it begins")
+    return period
+
+
+def _month(text: str) -> date:
+    return date.fromisoformat(f"{text}-01")
+
+
+_ARGUMENTS = {
+    "fact": dict(choices=FACTS),
+    "table": dict(choices=FACTS + DIMENSIONS),
+    "stream": dict(choices=STREAMS),
+    "report": dict(choices=REPORTS, metavar="report", help=", ".join(REPORTS)),
+    "measures": dict(choices=MEASURES, nargs="+", metavar="measure", help=", ".join(MEASURES)),
+    "--source": dict(required=True, help="the folder of delivered tables"),
+    "--format": dict(
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "FORMAT"),
+        help=f"how a table lands if not as Parquet: {', '.join(FILE_FORMATS)}",
+    ),
+    "--stored": dict(action="store_true", help="the source is a warehouse, with its own calendar"),
+    "--calendar": dict(
+        type=_period,
+        default=DEFAULT_CALENDAR,
+        metavar="FIRST:LAST",
+        help="the days that are charged (default: %(default)s)",
+    ),
+    "--target": dict(required=True, help="the folder of stored tables"),
+    "--schema": dict(default="meterbook", help="the catalog schema (default: %(default)s)"),
+    "--run-day": dict(type=date.fromisoformat, default=date.today(), help="default: today"),
+    "--days": dict(type=_period, required=True, metavar="FIRST:LAST"),
+    "--landed-from": dict(type=date.fromisoformat, help="default: all that ever landed"),
+    "--month": dict(type=_month, metavar="YYYY-MM", help="default: every month"),
+    "--every": dict(help="an interval such as '1 hour' (default: catch up and stop)"),
+    "--files-per-batch": dict(type=int, default=1000),
+    "--by": dict(nargs="+", default=[], metavar="TABLE.COLUMN"),
+    "--where": dict(nargs=2, action="append", default=[], metavar=("TABLE.COLUMN", "VALUE")),
+    "--output": dict(help="a new folder for the result as Parquet (default: show some rows)"),
+}
+_JOB = ("--source", "--format", "--target")
+_MODEL = ("--source", "--format", "--stored", "--calendar")
+_COMMAND_ARGUMENTS: dict[Callable[[Commands], None], Sequence[str]] = {
+    Commands.refresh: (*_JOB, "--run-day", "--calendar", "--schema"),
+    Commands.refresh_metrics: (*_JOB, "--run-day"),
+    Commands.load: ("fact", *_JOB, "--run-day"),
+    Commands.backfill: ("fact", *_JOB, "--days"),
+    Commands.build_mapping: _JOB,
+    Commands.ingest_responses: _JOB,
+    Commands.archive_responses: _JOB,
+    Commands.merge_responses: _JOB,
+    Commands.update_history: _JOB,
+    Commands.update_cost: (*_JOB, "--calendar", "--landed-from"),
+    Commands.find_faults: _JOB,
+    Commands.issue_statements: (*_MODEL, "--target", "--month"),
+    Commands.stream: ("stream", *_JOB, "--calendar", "--every", "--files-per-batch"),
+    Commands.report: ("report", *_MODEL, "--output"),
+    Commands.pivot: ("measures", *_MODEL, "--by", "--where", "--output"),
+    Commands.preview: ("table", "--target"),
+    Commands.list_unused: ("--target",),
+}
+
+
+def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
+    """The options of a command line, with the method to run as `command`."""
+    parser = argparse.ArgumentParser(prog="meterbook")
+    subcommands = parser.add_subparsers(required=True, metavar="command")
+    for command, names in _COMMAND_ARGUMENTS.items():
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
+        subcommand.set_defaults(command=command)
+        for argument in names:
+            subcommand.add_argument(argument, **_ARGUMENTS[argument])
+    return parser.parse_args(arguments)
+
+
+def main() -> None:
+    options = parse_options()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("meterbook").setLevel(logging.INFO)
+    with build_session() as spark:
+        options.command(Commands(spark, options))

@@ -33,4 +33,6 @@ def plain_text(markup: Column) -> Column:
     text = F.regexp_replace(markup, _ANY_TAG, " ")
     for entity, character in _ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    # Most cells are plain already, and one look is much cheaper than all the replacements.
+    is_marked_up = markup.rlike(r"[<&\t-\r]|  ")
+    return F.trim(F.when(is_marked_up, F.regexp_replace(text, r"\s+", " ")).otherwise(markup))

@@ -1,5 +1,7 @@
 """Join keys derived from the names, ids and paths that the sources deliver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ BILLED_WORDING = "Operations via Proxy"
 # Position of NAME in /subscriptions/S/resourcegroups/G/providers/P/capacities/NAME.
 RESOURCE_NAME_PIECE = 8
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 
 def name_key(name: Column | str) -> Column:
     """A name's ASCII letters in lower case, so that the sources' respellings still join."""
@@ -31,6 +35,16 @@ def resource_name(resource_id: Column | str) -> Column:
     return F.get(F.split(resource_id, "/"), RESOURCE_NAME_PIECE)
 
 
+def fingerprint(columns: Sequence[str]) -> dict[str, Column]:
+    """Two columns of 64 bits that stand for a row's values, so that wide rows need not be shuffled.
+
+    Among ten trillion different rows, the odds that any two agree in both are below 1 in 10^12.
+    Spark's hash passes over nulls, so which columns are null is hashed as well.
+    """
+    content = [*columns, *map(F.isnull, columns)]
+    return {name: F.xxhash64(F.lit(name), *content) for name in FINGERPRINT}
+
+
 def unqualified(header: Column | str) -> Column:
     """The column name within a header such as `Table[Column Name]`."""
     return F.replace(F.substring_index(header, "[", -1), F.lit("]"))

@@ -57,13 +57,11 @@ def update_item_cost(
     if not days:
         return days
 
-    on_those_days = {
-        "usage_records": F.col("usage_ts").cast("date").isin(days),
-        "cost_lines": F.col("usage_date").isin([date_number(day) for day in days]),
-    }
+    usage = model.consumption(USAGE).where(F.col("usage_date").isin(days))
+    lines = model.raw["cost_lines"].where(F.col("usage_date").isin(list(map(date_number, days))))
     facts = {
-        name: landed_by(model.raw[name], landed_through).where(test)
-        for name, test in on_those_days.items()
+        "usage_records": landed_by(usage, landed_through),
+        "cost_lines": landed_by(lines, landed_through),
     }
     touched = LandedModel(ChainMap(facts, model.raw), Period(days[0], days[-1]))
     table.replace_days(days, item_cost(arrivals.sparkSession, touched))

@@ -10,7 +10,6 @@ from meterbook.functions.cells import cell_named
 from meterbook.functions.dates import month_start
 from meterbook.model.facts import with_keys_and_rate
 from meterbook.operators.merge import keep_latest
-from meterbook.periods import Period
 from meterbook.scratch import cached
 from meterbook.sources.columns import stored_names
 from meterbook.sources.landing import RawSource, open_raw
@@ -73,16 +72,17 @@ def ingest_responses(responses: DataFrame, tables: ResponseTables) -> None:
             tables.typed.append(with_keys_and_rate(typed))
 
 
-def archive_batch(responses: DataFrame, archive: DatedTable, month: date) -> None:
-    """Append the rows of a month's responses with every cell as text, under whatever columns come.
+def archive_responses(responses: DataFrame, archive: DatedTable) -> None:
+    """Append responses not yet archived, month by month, with every cell as text.
 
-    Earlier batches are not rewritten. A column's metadata keeps its `source_name` and the
-    `first_month` that had it.
+    A batch may bring any columns, and earlier batches are not rewritten. A column's metadata
+    keeps its `source_name` and the `first_month` that had it.
     """
-    with cached(parse_responses(_not_in(responses, archive))) as parsed:
-        columns = _text_columns(parsed, archive, first_month=month.isoformat())
-        batch_month = F.lit(month).alias("batch_month")
-        archive.append(kept_rows(parsed).select("response_id", "row_index", batch_month, *columns))
+    for month, batch in monthly_batches(_not_in(responses, archive)).items():
+        with cached(parse_responses(batch)) as parsed:
+            cells = _text_columns(parsed, archive, first_month=month.isoformat())
+            rows = kept_rows(parsed).withColumn("batch_month", F.lit(month))
+            archive.append(rows.select(*archive.declared.names, *cells))
 
 
 def merge_figures(parsed: DataFrame, figures: DatedTable) -> list[date]:
@@ -106,8 +106,7 @@ def merge_figures(parsed: DataFrame, figures: DatedTable) -> list[date]:
 def monthly_batches(responses: DataFrame) -> dict[date, DataFrame]:
     """The responses of each month in which any were fetched, oldest month first."""
     months = days_in(responses.select(month_start("fetched_at")), "month_start")
-    dated = responses.withColumn("fetched_date", F.col("fetched_at").cast("date"))
-    return {month: dated.where(Period.month_of(month).covers("fetched_date")) for month in months}
+    return {month: responses.where(month_start("fetched_at") == month) for month in months}
 
 
 def billing_response_ingest(
@@ -124,9 +123,7 @@ def billing_schema_evolution(
 ) -> DataFrame:
     """Archive the responses month by month, and report when each column came and how full it is."""
     archive = ResponseTables(spark, target_folder(spark, target)).archive
-    for month, batch in monthly_batches(open_raw(spark, source)["billing_responses"]).items():
-        archive_batch(batch, archive, month)
-
+    archive_responses(open_raw(spark, source)["billing_responses"], archive)
     profiles = [
         F.struct(
             F.lit(field.metadata["source_name"]),

@@ -74,9 +74,14 @@ ITEM = ("workspace_id", "item_kind", "item_name")
 
 
 def dated_records(records: DataFrame, period: Period | None = None) -> DataFrame:
-    """Usage or storage records with their day as `usage_date`, cut to `period` if one is given."""
-    dated = records.withColumn("usage_date", F.col("usage_ts").cast("date"))
-    return dated if period is None else dated.where(period.covers())
+    """Usage or storage records with their day as `usage_date`, cut to `period` if one is given.
+
+    Records that landed in `usage_date=...` folders have the column already, and only the
+    period's folders are read. Spark cannot skip Parquet data by a timestamp without a zone.
+    """
+    if "usage_date" not in records.columns:
+        records = records.withColumn("usage_date", F.col("usage_ts").cast("date"))
+    return records if period is None else records.where(period.covers())
 
 
 def with_an_amount(dated: DataFrame, kind: Consumption) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import or_zero
-from meterbook.functions.keys import capacity_workspace_key, name_key
+from meterbook.functions.keys import FINGERPRINT, capacity_workspace_key, fingerprint, name_key
 from meterbook.model.cadence import BILLING_CADENCE, METRICS_CADENCE
 from meterbook.model.facts import BOTH
 from meterbook.model.star import LandedSource, open_landed
@@ -131,25 +131,30 @@ def repeated_fact_rows(spark: SparkSession, source: LandedSource) -> DataFrame:
     raw = open_landed(spark, source).raw
     facts = [(kind.fact, kind.records, kind.charged_amount) for kind in BOTH]
     facts.append(("billing", "cost_lines", "pre_tax_cost"))
-
-    def surplus_of(fact: str, table: str, amount: str) -> DataFrame:
-        content = [column for column in raw[table].columns if column != "landed_at"]
-        landed_date = F.col("landed_at").cast("date").alias("landed_date")
-        first_landed = F.min("landed_date").over(Window.partitionBy(*content))
-        return (
-            raw[table]
-            .groupBy(*content, landed_date)
-            .count()
-            .withColumn("surplus", F.col("count") - (first_landed == F.col("landed_date")).cast("int"))
-            .groupBy(F.lit(fact).alias("fact_name"), "landed_date")
-            .agg(
-                F.sum("count").alias("row_count"),
-                F.sum("surplus").alias("surplus_rows"),
-                or_zero(F.sum(F.col("surplus") * F.col(amount))).alias("surplus_amount"),
-            )
+    rows = stack(
+        raw[table]
+        .withColumns(fingerprint(raw[table].drop("landed_at").columns))
+        .select(
+            F.lit(fact).alias("fact_name"),
+            *FINGERPRINT,
+            F.col(amount).alias("amount"),
+            F.col("landed_at").cast("date").alias("landed_date"),
         )
-
-    return stack(surplus_of(*fact) for fact in facts)
+        for fact, table, amount in facts
+    )
+    copies = Window.partitionBy(*FINGERPRINT, "fact_name")
+    has_original = F.col("landed_date") == F.min("landed_date").over(copies)
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .withColumn("surplus", F.col("count") - has_original.cast("int"))
+        .groupBy("fact_name", "landed_date")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum("surplus").alias("surplus_rows"),
+            or_zero(F.sum(F.col("surplus") * F.col("amount"))).alias("surplus_amount"),
+        )
+    )
 
 
 def late_arrivals(spark: SparkSession, source: LandedSource) -> DataFrame:

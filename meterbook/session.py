@@ -5,15 +5,32 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Hot keys are split, and join strategies chosen, by sizes measured while the job runs.
+    # Sizes guessed from compressed files are far too low, so a guess broadcasts only tiny tables.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.autoBroadcastJoinThreshold": "4m",
+    # Successive loads and batches compile the same code, and can then share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
+# On one machine the data is small, and what a task, a listing or a file costs to start dominates.
+_LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partitions are left to spark-submit."""
@@ -25,14 +42,9 @@ def local_session(
     cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session on this machine alone, for development and tests."""
-    return build_session(
-        {
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            # A local disk lists folders faster than a Spark job can be started to do it.
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-            "spark.ui.showConsoleProgress": "false",
-            **(settings or {}),
-        }
-    )
+    machine = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**machine, **_LOCAL_SETTINGS, **(settings or {})})

@@ -34,6 +34,9 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DOWNLOAD_READERS = {"doc_pages": read_page_files, "billing_responses": read_response_files}
+
+
 def _read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
     text = F.make_valid_utf8(F.col("content").cast("string"))

@@ -1,7 +1,5 @@
 """The delivered tables, read with their declared schemas."""
 
-from __future__ import annotations
-
 from collections.abc import Iterator, Mapping
 from datetime import date
 from os import PathLike
@@ -9,6 +7,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.sources.downloads import DOWNLOAD_READERS
 from meterbook.sources.schemas import LANDED
 
 RawTables = Mapping[str, DataFrame]
@@ -23,29 +22,35 @@ _FORMAT_OPTIONS = {
     "orc": {},
     "json": {"encoding": "UTF-8", "mode": "FAILFAST"},
 }
-FILE_FORMATS = tuple(_FORMAT_OPTIONS)
+DOWNLOADS = "downloads"
+FILE_FORMATS = (*_FORMAT_OPTIONS, DOWNLOADS)
 
 
 class Landing(Mapping[str, DataFrame]):
-    """A folder with one file or subfolder per delivered table, such as `usage_records.parquet`.
+    """A folder with one file or subfolder `TABLE.FORMAT` per delivered table.
+
+    `formats` names the tables that are not Parquet. Pages and responses may also be 'downloads':
+    a file for each, saved as it came.
 
     A table is opened when it is first asked for. Its files are listed then, so all steps of a
     job see the same rows even while more are landing.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str | PathLike, file_format: str = "parquet"
+        self, spark: SparkSession, folder: str | PathLike, formats: Mapping[str, str] | None = None
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._format = file_format
-        self._options = _FORMAT_OPTIONS[file_format]
+        self._formats = dict.fromkeys(LANDED, "parquet") | dict(formats or {})
         self._opened: dict[str, DataFrame] = {}
+        for name, file_format in self._formats.items():
+            tables = DOWNLOAD_READERS if file_format == DOWNLOADS else LANDED
+            if name not in tables or file_format not in FILE_FORMATS:
+                raise ValueError(f"cannot read a table {name!r} as {file_format!r}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self._spark.read.schema(LANDED[name]).options(**self._options)
-            self._opened[name] = reader.load(self.path(name), self._format)
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -55,12 +60,22 @@ class Landing(Mapping[str, DataFrame]):
         return len(LANDED)
 
     def path(self, name: str) -> str:
-        return f"{self._folder}/{name}.{self._format}"
+        return f"{self._folder}/{name}.{self._formats[name]}"
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """A table's subfolder as a stream of the files that land in it."""
-        reader = self._spark.readStream.schema(LANDED[name]).options(**self._options)
-        return reader.load(self.path(name), self._format, maxFilesPerTrigger=files_per_batch)
+        file_format = self._formats[name]
+        if file_format == DOWNLOADS:
+            raise ValueError(f"a stream needs one of the formats {list(_FORMAT_OPTIONS)}")
+        options = {"maxFilesPerTrigger": files_per_batch, **_FORMAT_OPTIONS[file_format]}
+        return self._spark.readStream.load(self.path(name), file_format, LANDED[name], **options)
+
+    def _open(self, name: str) -> DataFrame:
+        file_format = self._formats[name]
+        if file_format == DOWNLOADS:
+            return DOWNLOAD_READERS[name](self._spark, self.path(name))
+        options = _FORMAT_OPTIONS[file_format]
+        return self._spark.read.load(self.path(name), file_format, LANDED[name], **options)
 
 
 def open_raw(spark: SparkSession, source: RawSource) -> RawTables:

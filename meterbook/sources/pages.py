@@ -37,7 +37,7 @@ def table_records(pages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     rows = (
         _tables(pages)
         .withColumn("names", names)
-        .select(*place, "names", F.posexplode("rows").alias("row_index", "row"))
+        .select(*place, "names", F.posexplode_outer("rows").alias("row_index", "row"))
         .withColumn("cells", elements("row", _CELL_TAG))
         .where((F.col("row_index") > 0) & (F.size("cells") > 0))
     )

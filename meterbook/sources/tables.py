@@ -56,9 +56,9 @@ class _Version:
 
 
 class StoredTable:
-    """What both kinds of table share. One that was never written is empty, with `columns`."""
+    """Reads a table of either kind. One that was never written is empty, with `columns`."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: str = "struct<>") -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
@@ -189,6 +189,13 @@ class DatedTable(StoredTable):
         self._publish(former, kept + self._partitions(write), schema, batch_id)
 
 
+def unused_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The `unused_folders` of every table that lies directly in `folder`."""
+    parent = Folder(spark, folder)
+    paths = [f"{parent.path}/{n}" for n in parent.names("*") if parent.has(f"{n}/_versions")]
+    return [unused for path in paths for unused in StoredTable(spark, path).unused_folders()]
+
+
 def days_in(rows: DataFrame, column: str = "usage_date") -> list[date]:
     """The distinct non-null values of a date column in order. Time bounds them, not volume."""
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)

@@ -1,10 +1,10 @@
 """Streams over usage records: daily totals without double deliveries, and overload alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import SECONDS_PER_DAY, sums
-from meterbook.functions.keys import name_key
+from meterbook.functions.keys import FINGERPRINT, fingerprint, name_key
 from meterbook.model.facts import USAGE, dated_records
 from meterbook.model.star import CostModel
 from meterbook.operators.joins import attach
@@ -24,7 +24,9 @@ class DailyUsage(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.counted = self._table("counted", "usage_date date, fingerprint binary")
+        self.counted = self._table(
+            "counted", "usage_date date, fingerprint_high bigint, fingerprint_low bigint"
+        )
         self.daily = self._table(
             "daily",
             """usage_date date, capacity_id string, workspace_id string, operation_key string,
@@ -39,14 +41,14 @@ class DailyUsage(StreamJob):
         if self.counted.has_batch(batch_id):
             return
         place = ["usage_date", "capacity_id", "workspace_id"]
-        marked = dated_records(batch.withColumn("fingerprint", _fingerprint(batch))).select(
-            *place, name_key("operation_name").alias("operation_key"), *USAGE.amounts, "fingerprint"
+        marked = dated_records(batch.withColumns(fingerprint(batch.columns))).select(
+            *FINGERPRINT, *place, name_key("operation_name").alias("operation_key"), *USAGE.amounts
         )
         earlier = self.counted.read_days(days_in(marked))
-        with cached(marked.distinct().join(earlier, "fingerprint", "left_anti")) as new:
-            change = new.drop("fingerprint").withColumn("row_count", F.lit(1))
+        with cached(marked.distinct().join(earlier, list(FINGERPRINT), "left_anti")) as new:
+            change = new.drop(*FINGERPRINT).withColumn("row_count", F.lit(1))
             if add_to_totals(self.daily, change, ["row_count", *USAGE.amounts], batch_id):
-                self.counted.append(new.select("usage_date", "fingerprint"), batch_id)
+                self.counted.append(new.select("usage_date", *FINGERPRINT), batch_id)
 
     def result(self) -> DataFrame:
         return self.daily.read()
@@ -94,10 +96,3 @@ class OverloadAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("start_date")
-
-
-def _fingerprint(records: DataFrame) -> Column:
-    """The SHA-256 of a record's columns. Adding zero makes -0.0 the 0.0 that it equals."""
-    values = [(F.col(c) + 0.0).alias(c) if c in USAGE.amounts else c for c in records.columns]
-    to_the_microsecond = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), to_the_microsecond), 256))

@@ -1,7 +1,9 @@
 """Comparing the result of a Spark job with that of its plain SQL statement."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,19 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: Path) -> None:
         assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def planned(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan after a run, with what Spark changed on the way."""
+    frame.collect()
+    return planned(frame)
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(place, round(v, 6)) for place, v in enumerate(row) if isinstance(v, float)]
