@@ -1,6 +1,6 @@
 """Dates as the provider writes them. Nothing here depends on the session's time zone."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ def date_from_number(number: Column) -> Column:
     return F.when(has_month, F.when(day.between(1, month_length), F.make_date(year, month, day)))
 
 
+def wall_time(time: datetime | None) -> Column:
+    """A constant timestamp without a zone. A plain literal would be read in the machine's zone."""
+    return F.lit(time and time.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(day: Column | str = "usage_date") -> Column:
     """The first day of a date's month, named `month_start`."""
     return F.trunc(day, "month").alias("month_start")

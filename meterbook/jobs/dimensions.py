@@ -1,10 +1,13 @@
 """Replacing the capacity, workspace and calendar tables."""
 
+import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.functions.dates import wall_time
 from meterbook.model.calendar import calendar_rows
 from meterbook.periods import Period
 from meterbook.sources.exports import (
@@ -12,24 +15,28 @@ from meterbook.sources.exports import (
     WORKSPACE_TEXTS,
     WORKSPACES,
     capacity_rows,
-    newest_records,
+    exports_of,
+    newest_time,
+    records,
     workspace_rows,
 )
 from meterbook.sources.landing import RawSource, RawTables, open_raw
 from meterbook.sources.tables import Columns, SnapshotTable
 from meterbook.sources.warehouse import Warehouse, open_warehouse
 
+log = logging.getLogger(__name__)
+
 
 def replace_capacities(raw: RawTables, table: SnapshotTable, as_of: date | None = None) -> None:
     """Replace the capacity table by the newest export. Its columns never change."""
-    export = newest_records(raw["snapshot_rows"], CAPACITIES, as_of)
-    table.overwrite(capacity_rows(export), Columns.KEEP)
+    exports = exports_of(raw["snapshot_rows"], CAPACITIES, as_of)
+    _replace_by_newest(table, exports, capacity_rows, Columns.KEEP)
 
 
 def replace_workspaces(raw: RawTables, table: SnapshotTable, as_of: date | None = None) -> None:
     """Replace the workspace table by the newest export. Its further columns come and go."""
-    export = newest_records(raw["snapshot_rows"], WORKSPACES, as_of)
-    table.overwrite(workspace_rows(export), Columns.REPLACE)
+    exports = exports_of(raw["snapshot_rows"], WORKSPACES, as_of)
+    _replace_by_newest(table, exports, workspace_rows, Columns.REPLACE)
 
 
 def build_calendar(warehouse: Warehouse, calendar: Period) -> None:
@@ -61,3 +68,18 @@ def workspace_snapshot(
     if "cost_center" not in stored.columns:
         stored = stored.withColumn("cost_center", F.lit(None).cast("string"))
     return stored.select(*WORKSPACE_TEXTS, "cost_center", "capacity_workspace_key")
+
+
+def _replace_by_newest(
+    table: SnapshotTable,
+    exports: DataFrame,
+    typed: Callable[[DataFrame], DataFrame],
+    columns: Columns,
+) -> None:
+    """A feed that has delivered nothing must not wipe a dimension: nothing would be priced."""
+    taken_at = newest_time(exports)
+    if taken_at is None and table.exists():
+        log.warning("no export has landed, so %s stays as it is", table.path)
+        return
+    newest = exports.where(F.col("taken_at") == wall_time(taken_at))
+    table.overwrite(typed(records(newest)), columns)

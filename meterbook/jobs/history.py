@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterbook.functions.dates import wall_time
 from meterbook.model.star import PLACEMENT_KEY
 from meterbook.operators.joins import attach, stack
 from meterbook.operators.merge import keep_latest
@@ -37,9 +38,9 @@ def merge_exports(exports: DataFrame, history: SnapshotTable) -> None:
     another name or state. The open versions act as export number 0, so any number of further
     exports is merged in one pass, and one that was merged before changes nothing.
     """
-    stored = history.read()
-    last_change = newest_time(stored, F.greatest("valid_from", "valid_to"))
-    further = exports.where(last_change.isNull() | (F.col("taken_at") > last_change))
+    stored, further = history.read(), exports
+    if last_change := newest_time(stored, F.greatest("valid_from", "valid_to")):
+        further = exports.where(F.col("taken_at") > wall_time(last_change))
     times = numbered(further.select("taken_at").distinct(), ["taken_at"], "export")
 
     listed = records(further).select("row_id", "taken_at", *text_columns(WORKSPACE_TEXTS))
@@ -76,6 +77,6 @@ def workspace_history(
     """
     history = history_table(spark, target_folder(spark, target))
     exports = exports_of(open_raw(spark, source)["snapshot_rows"], WORKSPACES)
-    merge_exports(exports.where(F.col("taken_at") < newest_time(exports)), history)
+    merge_exports(exports.where(F.col("taken_at") < wall_time(newest_time(exports))), history)
     merge_exports(exports, history)
     return history.read()

@@ -1,7 +1,7 @@
 """Full exports of the capacity and workspace lists: qualified headers beside untyped cells."""
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,9 @@ def exports_of(snapshot_rows: DataFrame, entity: str, as_of: date | None = None)
     return rows if as_of is None else rows.where(F.col("taken_at").cast("date") <= as_of)
 
 
-def newest_time(rows: DataFrame, time: Column | str = "taken_at") -> Column:
-    """The greatest time in `rows`, or null, as a constant that a scan can skip files by."""
-    (newest,) = rows.agg(F.max(time).cast("string")).first()
-    return F.lit(newest).cast("timestamp_ntz")
+def newest_time(rows: DataFrame, time: Column | str = "taken_at") -> datetime | None:
+    """The greatest time in `rows`, or None if there is none."""
+    return rows.agg(F.max(time)).first()[0]
 
 
 def records(exports: DataFrame) -> DataFrame:
@@ -56,12 +55,6 @@ def records(exports: DataFrame) -> DataFrame:
     return complete.withColumn("names", F.transform("headers", dimension_name))
 
 
-def newest_records(snapshot_rows: DataFrame, entity: str, as_of: date | None) -> DataFrame:
-    """The `records` of the last export of an entity that was taken by the end of `as_of`."""
-    exports = exports_of(snapshot_rows, entity, as_of)
-    return records(exports.where(F.col("taken_at") == newest_time(exports)))
-
-
 def text_columns(cells: Mapping[str, str]) -> list[Column]:
     """One column per entry, holding the named cell unchanged."""
     return [cell_named(cell).alias(column) for column, cell in cells.items()]
