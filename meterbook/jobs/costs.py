@@ -10,12 +10,19 @@ from meterbook.functions.amounts import totals
 from meterbook.functions.dates import date_number, month_start
 from meterbook.model.facts import BOTH, USAGE
 from meterbook.model.pricing import GRAIN, priced, total_cost
-from meterbook.model.star import CostModel, LandedModel, LandedSource, Source, open_landed, open_model
+from meterbook.model.star import (
+    CostModel,
+    LandedModel,
+    LandedSource,
+    Source,
+    open_landed,
+    open_model,
+)
 from meterbook.operators.joins import stack
 from meterbook.operators.ordering import month_before
 from meterbook.periods import Period
 from meterbook.plans.costs import item_cost
-from meterbook.sources.landing import landed_by
+from meterbook.sources.landing import landed_by, landed_since
 from meterbook.sources.tables import DatedTable, days_in
 from meterbook.sources.warehouse import target_folder
 
@@ -51,9 +58,7 @@ def update_item_cost(
     its rows and replaced whole. No other day is read or written. None leaves a bound open.
     """
     arrivals = stack([model.consumption(USAGE, model.calendar), model.ledger(model.calendar)])
-    if landed_from is not None:
-        arrivals = arrivals.where(F.col("landed_at").cast("date") >= landed_from)
-    days = days_in(landed_by(arrivals, landed_through))
+    days = days_in(landed_by(landed_since(arrivals, landed_from), landed_through))
     if not days:
         return days
 
@@ -63,8 +68,8 @@ def update_item_cost(
         "usage_records": landed_by(usage, landed_through),
         "cost_lines": landed_by(lines, landed_through),
     }
-    touched = LandedModel(ChainMap(facts, model.raw), Period(days[0], days[-1]))
-    table.replace_days(days, item_cost(arrivals.sparkSession, touched))
+    touched = LandedModel(model.spark, ChainMap(facts, model.raw), Period(days[0], days[-1]))
+    table.replace_days(days, item_cost(model.spark, touched))
     return days
 
 

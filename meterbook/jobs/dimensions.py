@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.dates import wall_time
 from meterbook.model.calendar import calendar_rows
 from meterbook.periods import Period
 from meterbook.sources.exports import (
@@ -17,7 +16,7 @@ from meterbook.sources.exports import (
     capacity_rows,
     exports_of,
     newest_time,
-    records,
+    records_at,
     workspace_rows,
 )
 from meterbook.sources.landing import RawSource, RawTables, open_raw
@@ -81,5 +80,4 @@ def _replace_by_newest(
     if taken_at is None and table.exists():
         log.warning("no export has landed, so %s stays as it is", table.path)
         return
-    newest = exports.where(F.col("taken_at") == wall_time(taken_at))
-    table.overwrite(typed(records(newest)), columns)
+    table.overwrite(typed(records_at(exports, taken_at)), columns)

@@ -1,7 +1,7 @@
 """The daily loads of billing, usage and storage.
 
 Each run goes on from the last day in its table and never reads a loaded day again, so rows that
-land later stay out until `backfill` reloads their days.
+land later stay out until `backfill` or `reload_late` reloads their days.
 """
 
 import logging
@@ -12,6 +12,7 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook.model.cadence import BILLING_CADENCE, METRICS_CADENCE, Cadence
 from meterbook.model.facts import (
@@ -26,8 +27,8 @@ from meterbook.model.facts import (
 )
 from meterbook.operators.joins import attach
 from meterbook.periods import Period
-from meterbook.sources.landing import RawSource, RawTables, landed_by, open_raw
-from meterbook.sources.tables import DatedTable
+from meterbook.sources.landing import RawSource, RawTables, landed_by, landed_since, open_raw
+from meterbook.sources.tables import DatedTable, days_in
 from meterbook.sources.warehouse import open_warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +36,7 @@ log = logging.getLogger(__name__)
 # The last day comes twice, as it does when a scheduler retries.
 RUN_DAYS = (date(2025, 1, 20), date(2025, 3, 1), date(2025, 4, 30), date(2025, 4, 30))
 BACKFILL_PERIOD = Period(date(2024, 12, 1), date(2025, 1, 31))
+LATE_FROM = date(2025, 5, 1)
 
 
 class Outcome(StrEnum):
@@ -62,7 +64,7 @@ class FactLoad:
         elif (records := landed_by(self.records(raw, period), run_day)).isEmpty():
             outcome = Outcome.NO_ROWS
         else:
-            target.append(self.total(records))
+            target.append(self.total(records), one_day=period.day_count == 1)
             outcome = Outcome.LOADED
         log.info("%s on %s, days after %s: %s", self.table, run_day, period.day_before, outcome)
         return outcome
@@ -77,6 +79,20 @@ class FactLoad:
         target.replace_days(period.days(), self.total(self.records(raw, period)))
         log.info("%s reloaded from %s", self.table, period)
 
+    def reload_late(self, raw: RawTables, target: DatedTable, since: date | None) -> list[date]:
+        """Reload the days for which records have landed on or after `since`, and return them.
+
+        Only days within the loaded span are considered, so the mark stays where it is.
+        """
+        if not (loaded := target.days()):
+            return []
+        days = days_in(landed_since(self.records(raw, Period(loaded[0], loaded[-1])), since))
+        if days:
+            records = self.records(raw, Period(days[0], days[-1]))
+            target.replace_days(days, self.total(records.where(F.col("usage_date").isin(days))))
+        log.info("%s: %d days reloaded for their late records", self.table, len(days))
+        return days
+
 
 def _lines_in_scope(raw: RawTables, period: Period) -> DataFrame:
     lines = dated_lines(raw["cost_lines"], period)
@@ -144,6 +160,24 @@ def usage_backfill(
     return table.read()
 
 
+def billing_late_reload(
+    spark: SparkSession,
+    source: RawSource,
+    *,
+    landed_from: date = LATE_FROM,
+    run_days: Sequence[date] = RUN_DAYS,
+    target: str | None = None,
+) -> DataFrame:
+    """Run `billing_ingest`, reload the days that were corrected since, and return the table.
+
+    Corrections and reversals come weeks after the day that they belong to, and change its rates.
+    """
+    raw = open_raw(spark, source)
+    table = _loaded(BILLING_LOAD, spark, raw, run_days, target)
+    BILLING_LOAD.reload_late(raw, table, landed_from)
+    return table.read()
+
+
 def _loaded(
     load: FactLoad,
     spark: SparkSession,

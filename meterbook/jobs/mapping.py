@@ -38,7 +38,9 @@ def build_mapping_and_meters(raw: RawTables, warehouse: Warehouse) -> None:
     warehouse.dimensions["meters"].overwrite(meters, Columns.ADD)
 
 
-def mapping_build(spark: SparkSession, source: RawSource, *, target: str | None = None) -> DataFrame:
+def mapping_build(
+    spark: SparkSession, source: RawSource, *, target: str | None = None
+) -> DataFrame:
     """Build the mapping from the provider's pages and the overrides, and return it."""
     table = open_warehouse(spark, target).dimensions["mapping"]
     build_mapping(open_raw(spark, source), table)

@@ -89,6 +89,8 @@ def refresh_warehouse(
 
     Only the meters depend on another table, the mapping, so all else loads side by side.
     """
+    if run_days and max(run_days) > calendar.last:
+        log.warning("the calendar ends on %s, and later days get no cost", calendar.last)
     loads = [partial(f.catch_up, raw, warehouse.facts[n], run_days) for n, f in FACT_LOADS.items()]
     loads += [
         partial(build_mapping_and_meters, raw, warehouse),
@@ -104,7 +106,8 @@ def refresh_warehouse(
 
 def report_duplicate_keys(warehouse: Warehouse) -> DataFrame:
     """Store and return the dimension keys that several rows hold. The model counts each once."""
-    report = SnapshotTable(warehouse.spark, f"{warehouse.folder}/duplicate_keys", _DUPLICATE_COLUMNS)
+    path = f"{warehouse.folder}/duplicate_keys"
+    report = SnapshotTable(warehouse.spark, path, _DUPLICATE_COLUMNS)
     report.overwrite(stack(repeated_keys(warehouse.read(t), key) for t, key in _DIMENSION_KEYS))
     duplicates = report.read()
     if count := duplicates.count():

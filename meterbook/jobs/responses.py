@@ -103,6 +103,11 @@ def merge_figures(parsed: DataFrame, figures: DatedTable) -> list[date]:
     return days
 
 
+def fetched_since(responses: DataFrame, day: date | None) -> DataFrame:
+    """The responses that were fetched on `day` or later. All of them if `day` is None."""
+    return responses if day is None else responses.where(F.col("fetched_at").cast("date") >= day)
+
+
 def monthly_batches(responses: DataFrame) -> dict[date, DataFrame]:
     """The responses of each month in which any were fetched, oldest month first."""
     months = days_in(responses.select(month_start("fetched_at")), "month_start")

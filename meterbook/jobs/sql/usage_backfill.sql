@@ -1,9 +1,4 @@
--- uses: usage_ingest, consumed_rows
+-- uses: usage_ingest, usage_daily
 SELECT * FROM usage_ingest WHERE usage_date NOT BETWEEN DATE '2024-12-01' AND DATE '2025-01-31'
 UNION ALL
-SELECT usage_date, workspace_id, workspace_name, capacity_id, item_kind, item_name, operation_name,
-    sum(sum_cu), sum(sum_duration), capacity_workspace_key, operation_key
-FROM consumed_rows
-WHERE usage_date BETWEEN DATE '2024-12-01' AND DATE '2025-01-31'
-GROUP BY ALL
-HAVING count(sum_cu) + count(sum_duration) > 0
+SELECT * FROM usage_daily WHERE usage_date BETWEEN DATE '2024-12-01' AND DATE '2025-01-31'

@@ -1,4 +1,4 @@
-"""The calendar. It is an unbroken run of days, so facts meet it by a range test, not a join."""
+"""The calendar. It is an unbroken run of days, so facts can meet it by a range test."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

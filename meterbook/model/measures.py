@@ -20,7 +20,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from functools import reduce
-from operator import and_, or_
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.amounts import sums
 from meterbook.functions.dates import month_start
 from meterbook.functions.keys import name_key
-from meterbook.model.calendar import calendar_columns
+from meterbook.model.calendar import calendar_rows
 from meterbook.model.facts import BOTH, STORAGE, USAGE, Consumption
 from meterbook.model.pricing import GRAIN, unit_rates
 from meterbook.model.star import PLACEMENT_KEY, CostModel
@@ -115,6 +115,7 @@ def evaluate(
     context = _Context(tuple(by), filters or {})
     if unknown := context.tables - _TABLES:
         raise ValueError(f"no table {sorted(unknown)}; choose from {sorted(_TABLES)}")
+    context = replace(context, span=_span(model, context.on({"calendar"})))
 
     by_grouping = defaultdict(list)
     for grouping, values in _compute(model, chosen, context):
@@ -122,9 +123,9 @@ def evaluate(
     if context.by not in by_grouping:
         raise ValueError(f"no chosen measure is related to all of {list(by)}")
 
-    result = _side_by_side(by_grouping.pop(context.by), context.by)
+    result = _added_up(by_grouping.pop(context.by), context.by)
     for grouping, frames in by_grouping.items():
-        coarser = _side_by_side(frames, grouping)
+        coarser = _added_up(frames, grouping)
         if grouping:
             result = attach(result, coarser, _columns(grouping))
         else:
@@ -137,10 +138,11 @@ def evaluate(
 
 @dataclass(frozen=True)
 class _Context:
-    """Group fields and filters."""
+    """Group fields, filters, and the span of days outside which no row passes them."""
 
     by: tuple[str, ...]
     filters: Mapping[str, Filter]
+    span: Period | None = None
 
     @property
     def fields(self) -> list[str]:
@@ -154,6 +156,7 @@ class _Context:
         return _Context(
             tuple(field for field in self.by if _table_part(field) in tables),
             {f: rule for f, rule in self.filters.items() if _table_part(f) in tables},
+            self.span,
         )
 
     def expose(self, rows: DataFrame, *tables: str) -> DataFrame:
@@ -188,73 +191,98 @@ def _definitions(measures: Sequence[str] | Mapping[str, Measure]) -> Mapping[str
     return {name: MEASURES[name] for name in measures}
 
 
+def _span(model: CostModel, on_calendar: _Context) -> Period | None:
+    """The first through the last day that the filters allow, so that scans can skip the rest.
+
+    It is None if they also allow the rows that the calendar does not cover.
+    """
+    if not on_calendar.filters:
+        return None
+    allowed = F.when(on_calendar.passes(), F.col("calendar_date"))
+    days = on_calendar.expose(_calendar(model), "calendar")
+    first, last, outside = days.agg(
+        F.min(allowed), F.max(allowed), F.bool_or(on_calendar.passes_as_null())
+    ).first()
+    if outside:
+        return None
+    return Period(first, last) if first else Period.ending(model.calendar.first, days=0)
+
+
 def _compute(
     model: CostModel, measures: Mapping[str, Measure], context: _Context
 ) -> Iterable[tuple[tuple[str, ...], DataFrame]]:
-    """Measure values, each under the group fields that reach it. Like totals share a scan."""
-    alike = defaultdict(dict)
+    """Rows that add up to the measures, each set with the group fields that reach it.
+
+    Totals of one table share a scan, and costs of one grouping share a join with the rates.
+    """
+    costs, totals = defaultdict(dict), defaultdict(dict)
     for name, measure in measures.items():
-        own = context.on(measure.reached_by)
         if isinstance(measure, Cost):
-            yield own.by, _cost(model, measure, own, name)
+            costs[context.on(measure.reached_by).by][name] = measure
         else:
-            alike[measure.table, measure.route, measure.reached_by][name] = measure.column
-    for (table, route, reached_by), columns in alike.items():
+            totals[measure.table, measure.route, measure.reached_by][name] = measure.column
+    for grouping, alike in costs.items():
+        yield grouping, _costs(model, alike, replace(context, by=grouping))
+    for (table, route, reached_by), columns in totals.items():
         own = context.on(reached_by)
-        yield own.by, _totals(model, table, route, own, columns)
+        yield own.by, _amounts(model, table, route, own, columns)
 
 
-def _cost(model: CostModel, measure: Cost, context: _Context, name: str) -> DataFrame:
-    kind, on_bill = measure.kind, context.on({"billing"})
-    billing = on_bill.expose(model.billing(model.calendar), "billing").where(on_bill.passes())
+def _costs(model: CostModel, measures: Mapping[str, Cost], context: _Context) -> DataFrame:
+    """Consumption per grain and group, times the rate that the bill's fields leave it."""
+    span, on_bill = context.span or model.calendar, context.on({"billing"})
+    billing = on_bill.expose(model.billing(span), "billing").where(on_bill.passes())
+    grain = _columns(_GRAIN_FIELDS)
     rates = unit_rates(billing, _columns(on_bill.by))
-    rates = rates.withColumnsRenamed(dict(zip(GRAIN, _columns(_GRAIN_FIELDS), strict=True)))
+    rates = rates.withColumnsRenamed(dict(zip(GRAIN, grain, strict=True)))
 
-    on_fact = context.on(measure.reached_by - {"billing"})
-    at_grain = replace(on_fact, by=tuple(dict.fromkeys([*_GRAIN_FIELDS, *on_fact.by])))
-    amounts = {name: kind.charged_amount}
-    consumed = _totals(model, kind.fact, measure.route, at_grain, amounts, model.calendar)
-    consumed = consumed.dropna(subset=[*_columns(_GRAIN_FIELDS), name])
-
-    cost = F.sum(F.col(name) / kind.per_billed_unit * F.col(kind.rate)).alias(name)
-    priced = attach(consumed, rates, _columns(_GRAIN_FIELDS), "inner")
-    return priced.groupBy(*_columns(context.by)).agg(cost)
+    by = tuple(dict.fromkeys(f for f in (*_GRAIN_FIELDS, *context.by) if f not in on_bill.by))
+    amounts, costs = [], []
+    for name, measure in measures.items():
+        kind = measure.kind
+        own = replace(context.on(measure.reached_by - {"billing"}), by=by, span=span)
+        rows = _amounts(model, kind.fact, measure.route, own, {name: kind.charged_amount})
+        amounts.append(rows.dropna(subset=[*grain, name]))
+        costs.append((F.col(name) / kind.per_billed_unit * F.col(kind.rate)).alias(name))
+    priced = attach(_added_up(amounts, by), rates.hint("shuffle_hash"), grain, "inner")
+    return priced.select(*_columns(context.by), *costs)
 
 
-def _totals(
-    model: CostModel,
-    table: str,
-    route: Route,
-    context: _Context,
-    columns: Mapping[str, str],
-    period: Period | None = None,
+def _amounts(
+    model: CostModel, table: str, route: Route, context: _Context, columns: Mapping[str, str]
 ) -> DataFrame:
     """Sum a table down to the keys that the context needs, and only then follow them."""
-    rows = _rows(model, table, period)
     own = context.on({table, "calendar"})
-    links = [link for link in _links(model, table, route, context) if context.on(link.tables).fields]
+    links = [k for k in _links(model, table, route, context) if context.on(k.tables).fields]
     keys = dict.fromkeys(key for link in links for key in link.keys)
     rows = (
-        own.expose(rows, table, "calendar")
+        own.expose(_rows(model, table, own), table, "calendar")
         .where(own.passes())
         .groupBy(*keys, *_columns(own.by))
         .agg(*[F.sum(column).alias(name) for name, column in columns.items()])
     )
     for link in links:
         rows = _follow(rows, link, context.on(link.tables))
-    return rows.groupBy(*_columns(context.by)).agg(*sums(*columns))
+    return rows.select(*_columns(context.by), *columns)
 
 
-def _rows(model: CostModel, table: str, period: Period | None) -> DataFrame:
+def _rows(model: CostModel, table: str, context: _Context) -> DataFrame:
+    """A table's rows in the context's span, with the calendar's fields if it uses any."""
     if table == "capacities":
         return model.capacities
     if table == "billing":
-        rows = model.ledger(period)
+        rows = model.ledger(context.span)
     else:
-        rows = model.consumption(_CONSUMPTION[table], period)
+        rows = model.consumption(_CONSUMPTION[table], context.span)
         rows = rows.withColumn("operation_key", name_key("operation_name"))
-    rows = rows.withColumns(calendar_columns(model.calendar))
-    return rows.withColumn("month_start", month_start("calendar_date"))
+    if "calendar" not in context.tables:
+        return rows
+    return attach(rows, _calendar(model), ["usage_date"])
+
+
+def _calendar(model: CostModel) -> DataFrame:
+    days = calendar_rows(model.spark, model.calendar)
+    return days.withColumn("usage_date", F.col("calendar_date")).select("*", month_start())
 
 
 def _links(model: CostModel, table: str, route: Route, context: _Context) -> list[_Link]:
@@ -305,14 +333,14 @@ def _follow(rows: DataFrame, link: _Link, context: _Context) -> DataFrame:
     The target is first reduced to its distinct groups, so that a bill which a thousand dormant
     workspaces lead to counts once under 'Dormant'.
     """
-    groups = link.target().groupBy(*link.keys, *_columns(context.by))
-    reached = attach(rows, groups.agg((F.count_if(context.passes()) > 0).alias("_passes")), link.keys)
+    any_passes = (F.count_if(context.passes()) > 0).alias("_passes")
+    groups = link.target().groupBy(*link.keys, *_columns(context.by)).agg(any_passes)
+    reached = attach(rows, groups, link.keys)
     return reached.where(F.coalesce("_passes", context.passes_as_null())).drop("_passes")
 
 
-def _side_by_side(frames: list[DataFrame], grouping: Sequence[str]) -> DataFrame:
-    if len(frames) == 1:
-        return frames[0]
+def _added_up(frames: Sequence[DataFrame], grouping: Sequence[str]) -> DataFrame:
+    """One row per group with the sum of every other column that any of the frames has."""
     stacked, keys = stack(frames), _columns(grouping)
     return stacked.groupBy(*keys).agg(*sums(*[c for c in stacked.columns if c not in keys]))
 
@@ -323,7 +351,8 @@ def _test(value: Column, rule: Filter) -> Column:
     if isinstance(rule, Period):
         return value.between(rule.first, rule.last)
     allowed = rule if isinstance(rule, Collection) and not isinstance(rule, str) else [rule]
-    return reduce(or_, (value.eqNullSafe(option) for option in allowed), F.lit(False))
+    listed = value.isin([option for option in allowed if option is not None])
+    return listed | value.isNull() if None in allowed else listed
 
 
 def _table_part(field: str) -> str:

@@ -2,6 +2,9 @@
 
 Consumption is totalled per day, workspace and operation before it meets any other table. That
 shrinks what the joins shuffle, and leaves the busiest workspace no more rows than a quiet one.
+
+Rates grow with the bill, so they are never broadcast. They are narrow and there is one per key,
+so they spread evenly, and each task hashes its share of them instead of sorting both sides.
 """
 
 from collections.abc import Sequence
@@ -26,23 +29,14 @@ def total_cost() -> Column:
     return or_zero("compute_cost") + or_zero("storage_cost")
 
 
-def bill_by_grain(billing: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`max_rate`, `rounded_rate` and `billed_cost` of billing rows per grain and `by`.
+def unit_rates(
+    billing: DataFrame, by: Sequence[str] = (), further: Sequence[Column] = ()
+) -> DataFrame:
+    """`max_rate`, `rounded_rate` and `further` aggregates per grain and `by` that has a rate.
 
-    A meter can be billed at several prices in a day, and the greatest counts. Resources and
-    meters that the model does not know are still here; no consumption ever joins them.
+    Resources and meters that the model does not know are still here; no consumption joins them.
     """
-    return (
-        billing.withColumnRenamed("resource_name", "capacity_name")
-        .groupBy(*GRAIN, *by)
-        .agg(F.max("rate").alias("max_rate"), net_sum("pre_tax_cost").alias("billed_cost"))
-        .withColumn("rounded_rate", round_rate("max_rate"))
-    )
-
-
-def unit_rates(billing: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of `bill_by_grain` that have a rate."""
-    return bill_by_grain(billing, by).where(F.col("max_rate").isNotNull()).drop("billed_cost")
+    return _with_rates(_at_grain(billing), by, further).where(F.col("max_rate").isNotNull())
 
 
 def calendar_rates(model: CostModel, by: Sequence[str] = ()) -> DataFrame:
@@ -82,8 +76,10 @@ def daily_quantities(
 
 def placed(model: CostModel, rows: DataFrame) -> DataFrame:
     """The rows of listed workspaces on named capacities, with the attributes of both."""
-    on_named_capacity = model.placements.where(F.col("capacity_name").isNotNull())
-    return attach(rows, on_named_capacity, PLACEMENT_KEY, "inner")
+    workspaces = model.workspaces.select(*PLACEMENT_KEY, "provision_state")
+    capacities = model.named_capacities.select("capacity_id", "capacity_name", "region_name", "sku")
+    listed = attach(rows, workspaces, PLACEMENT_KEY, "inner")
+    return attach(listed, capacities, ["capacity_id"], "inner")
 
 
 def metered(
@@ -94,9 +90,7 @@ def metered(
 
 
 def metered_totals(
-    model: CostModel,
-    kinds: Sequence[Consumption],
-    by: Sequence[str] = (),
+    model: CostModel, kinds: Sequence[Consumption], by: Sequence[str] = ()
 ) -> DataFrame:
     """`metered` quantities per grain and `by`, which may name fact and dimension columns."""
     details = [column for column in by if any(column in kind.details for kind in kinds)]
@@ -112,8 +106,11 @@ def with_costs(rows: DataFrame, kinds: Sequence[Consumption]) -> DataFrame:
 def price(
     rows: DataFrame, rates: DataFrame, kinds: Sequence[Consumption], how: str = "inner"
 ) -> DataFrame:
-    """Add rates and costs to metered rows. An inner join leaves out those without a rate."""
-    return with_costs(attach(rows, rates, GRAIN, how), kinds)
+    """Add rates and costs to metered rows, however many of them share a grain.
+
+    An inner join leaves out the rows without a rate.
+    """
+    return with_costs(attach(rows, rates.hint("shuffle_hash"), GRAIN, how), kinds)
 
 
 def priced(
@@ -127,16 +124,44 @@ def priced_totals(
     model: CostModel, kinds: Sequence[Consumption], by: Sequence[str] = ()
 ) -> DataFrame:
     """The `metered_totals` that have a rate, with their costs. `by` never changes a rate."""
-    return price(metered_totals(model, kinds, by), calendar_rates(model), kinds)
+    if by:
+        return price(metered_totals(model, kinds, by), calendar_rates(model), kinds)
+    consumed = F.coalesce(*[kind.quantity for kind in kinds]).isNotNull()
+    return with_costs(side_by_side(model, kinds).where(consumed & F.isnotnull("max_rate")), kinds)
 
 
-def bill_beside_costs(model: CostModel) -> DataFrame:
-    """The calendar's `bill_by_grain` with the quantities and costs allocated from each row.
+def side_by_side(model: CostModel, kinds: Sequence[Consumption]) -> DataFrame:
+    """Rates, `billed_cost`, `billing_rows` and metered quantities of each grain that has any.
 
-    Every cost comes from a billed rate, so one pass over the bill serves both sides. Each side
-    has one row per grain, so they join where they were grouped, without a further shuffle.
+    Bill and consumption are stacked and totalled together, so they meet without a join.
     """
-    bill = bill_by_grain(model.billing(model.calendar))
-    rows = with_costs(bill.join(metered_totals(model, BOTH), list(GRAIN), "left"), BOTH)
+    quantities = [kind.quantity for kind in kinds]
+    billed = _at_grain(model.billing(model.calendar)).select(*GRAIN, "rate", "pre_tax_cost")
+    consumed = metered(model, kinds).select(*GRAIN, *quantities)
+    return _with_rates(
+        stack([billed.withColumn("billed", F.lit(True)), consumed]),
+        by=(),
+        further=[
+            net_sum("pre_tax_cost").alias("billed_cost"),
+            F.count("billed").alias("billing_rows"),
+            *sums(*quantities),
+        ],
+    )
+
+
+def bill_beside_costs(model: CostModel) -> DataFrame:
+    """Each billed grain of the calendar with the quantities and costs allocated from it."""
+    rows = side_by_side(model, BOTH).where(F.col("billing_rows") > 0)
     has_rate = F.col("max_rate").isNotNull()
-    return rows.withColumns({k.quantity: F.when(has_rate, F.col(k.quantity)) for k in BOTH})
+    priced_quantities = {kind.quantity: F.when(has_rate, F.col(kind.quantity)) for kind in BOTH}
+    return with_costs(rows, BOTH).withColumns(priced_quantities)
+
+
+def _at_grain(billing: DataFrame) -> DataFrame:
+    return billing.withColumnRenamed("resource_name", "capacity_name")
+
+
+def _with_rates(rows: DataFrame, by: Sequence[str], further: Sequence[Column]) -> DataFrame:
+    """A meter can be billed at several prices in a day, and the greatest counts."""
+    totalled = rows.groupBy(*GRAIN, *by).agg(F.max("rate").alias("max_rate"), *further)
+    return totalled.withColumn("rounded_rate", round_rate("max_rate"))

@@ -39,7 +39,8 @@ PLACEMENT_KEY = ("workspace_id", "capacity_id")
 class CostModel(ABC):
     """What every report is computed from. A table is opened only if the report needs it."""
 
-    def __init__(self, calendar: Period) -> None:
+    def __init__(self, spark: SparkSession, calendar: Period) -> None:
+        self.spark = spark
         self.calendar = calendar
 
     @abstractmethod
@@ -93,7 +94,8 @@ class CostModel(ABC):
     @cached_property
     def sized_capacities(self) -> DataFrame:
         """Each `capacity_id` whose size states its compute `units`."""
-        return self.capacities.select("capacity_id", compute_units("sku").alias("units")).dropna()
+        units = compute_units("sku").alias("units")
+        return self.capacities.select("capacity_id", units).dropna()
 
     @cached_property
     def placements(self) -> DataFrame:
@@ -124,8 +126,10 @@ class CostModel(ABC):
 class LandedModel(CostModel):
     """The model straight over everything delivered, late and repeated rows included."""
 
-    def __init__(self, raw: RawTables, calendar: Period = DEFAULT_CALENDAR) -> None:
-        super().__init__(calendar)
+    def __init__(
+        self, spark: SparkSession, raw: RawTables, calendar: Period = DEFAULT_CALENDAR
+    ) -> None:
+        super().__init__(spark, calendar)
         self.raw = raw
 
     def consumption(self, kind: Consumption, period: Period | None = None) -> DataFrame:
@@ -161,7 +165,7 @@ class WarehouseModel(CostModel):
     def __init__(self, warehouse: Warehouse) -> None:
         warehouse.check_columns()
         days = warehouse.read("calendar").agg(F.min("calendar_date"), F.max("calendar_date"))
-        super().__init__(Period(*days.first()))
+        super().__init__(warehouse.spark, Period(*days.first()))
         self.warehouse = warehouse
 
     def consumption(self, kind: Consumption, period: Period | None = None) -> DataFrame:
@@ -205,7 +209,7 @@ def open_model(spark: SparkSession, source: Source) -> CostModel:
         return source
     if isinstance(source, Warehouse):
         return WarehouseModel(source)
-    return LandedModel(open_raw(spark, source))
+    return LandedModel(spark, open_raw(spark, source))
 
 
 def open_landed(spark: SparkSession, source: LandedSource) -> LandedModel:

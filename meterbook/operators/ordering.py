@@ -18,7 +18,8 @@ def running_totals(
     slices that are summed side by side, and each slice starts from the totals of those before
     it. Only those totals, one row per slice, are collected. No two rows may tie in `order`.
     """
-    sliced = materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order)
+    sliced = materialize(in_ranges.withColumn("_slice", F.spark_partition_id()))
     slice_sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
     per_slice = {row["_slice"]: row for row in sliced.groupBy("_slice").agg(*slice_sums).collect()}
     so_far = (

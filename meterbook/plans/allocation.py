@@ -19,7 +19,9 @@ from meterbook.model.pricing import (
     placed,
     price,
     priced,
+    side_by_side,
     total_cost,
+    unit_rates,
 )
 from meterbook.model.star import PLACEMENT_KEY, LandedSource, Source, open_landed, open_model
 from meterbook.operators.joins import attach, stack
@@ -53,7 +55,7 @@ def unpriced_usage(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.isnull("max_rate"), "rate")
     )
     return (
-        attach(traced, calendar_rates(model), GRAIN)
+        price(traced, calendar_rates(model), kinds=(), how="left")
         .groupBy("fact_name", reason.alias("reason"), "capacity_id")
         .agg(*sums("row_count", "amount"))
         .where(F.col("reason").isNotNull())
@@ -102,23 +104,40 @@ def full_bill_allocation(spark: SparkSession, source: Source) -> DataFrame:
     return stack([shared, unclaimed]).select(*bill, "workspace_id", "direct_cost", "charged_cost")
 
 
+def greatest_rate_premium(spark: SparkSession, source: Source) -> DataFrame:
+    """What pricing at each day's greatest rate adds, per capacity, month and meter.
+
+    `blended_cost` prices the same consumption at the day's mean rate, weighted by the billed
+    quantities. A large `premium` marks a meter whose users all pay its dearest sub-category.
+    """
+    model = open_model(spark, source)
+    rated = model.billing(model.calendar).where(F.isnotnull("rate"))
+    mean_rate = F.try_divide(net_sum("pre_tax_cost"), net_sum("usage_quantity"))
+    rates = unit_rates(rated, further=[F.coalesce(mean_rate, F.max("rate")).alias("blended_rate")])
+    blended_cost = (or_zero("cu_hours") + or_zero("gb_months")) * F.col("blended_rate")
+    return (
+        price(metered_totals(model, BOTH), rates, BOTH)
+        .groupBy("capacity_name", month_start(), "meter_key")
+        .agg(F.sum(total_cost()).alias("cost"), F.sum(blended_cost).alias("blended_cost"))
+        .withColumn("premium", F.col("cost") - F.col("blended_cost"))
+    )
+
+
 def item_cost_last_known_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Compute cost per day, capacity and meter, with unbilled days at the latest earlier rate.
 
-    Hours and rates are sorted into one series per capacity and meter, which has at most two rows
-    a day, and each rate is carried forward along it.
+    Each rate is carried forward along its capacity and meter's series, which has a row a day.
     """
-    model = open_model(spark, source)
     quote = F.struct(F.col("usage_date").alias("rate_date"), F.col("rounded_rate").alias("rate"))
-    rates = calendar_rates(model).select(*GRAIN, quote.alias("quote"))
     so_far = (
         Window.partitionBy("capacity_name", "meter_key")
-        .orderBy("usage_date", F.isnull("quote"))
+        .orderBy("usage_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    last_quote = F.last(F.when(F.isnotnull("max_rate"), quote), ignorenulls=True).over(so_far)
     return (
-        stack([rates, metered_totals(model, [USAGE])])
-        .withColumn("quote", F.last("quote", ignorenulls=True).over(so_far))
+        side_by_side(open_model(spark, source), [USAGE])
+        .withColumn("quote", last_quote)
         .where(F.col("cu_hours").isNotNull())
         .select(*GRAIN, "cu_hours", "quote.*")
         .withColumn("cost", F.col("cu_hours") * F.col("rate"))

@@ -39,7 +39,8 @@ def billed_cost_filtered(
     in_state = model.placements.where(F.col("provision_state") == provision_state)
     names = in_state.select("capacity_name").dropna().distinct()
     monthly = _monthly_bill(model, "resource_name", "meter_key")
-    chosen = with_billed_capacity(attach(monthly, meters, ["meter_key"], "left_semi"), names, "inner")
+    of_meters = attach(monthly, meters, ["meter_key"], "left_semi")
+    chosen = with_billed_capacity(of_meters, names, "inner")
     return chosen.select("capacity_name", "meter_key", "month_start", *BILLING_AMOUNTS)
 
 

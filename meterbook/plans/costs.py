@@ -28,10 +28,19 @@ from meterbook.model.pricing import (
     priced_totals,
     total_cost,
 )
-from meterbook.model.star import PLACEMENT_KEY, CostModel, Source, open_model
+from meterbook.model.star import (
+    PLACEMENT_KEY,
+    CostModel,
+    LandedSource,
+    Source,
+    open_landed,
+    open_model,
+)
 from meterbook.operators.joins import attach, stack
+from meterbook.operators.merge import least_values
 from meterbook.periods import Period
 from meterbook.scratch import materialize
+from meterbook.sources.exports import cost_centers
 
 FILTERED_PERIOD = Period(date(2025, 2, 1), date(2025, 3, 31))
 
@@ -112,6 +121,23 @@ def cost_by_capacity_month(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def cost_by_cost_center(spark: SparkSession, source: LandedSource) -> DataFrame:
+    """What each cost center is charged per month, by the tags in the newest workspace export.
+
+    A workspace with several tags goes under the least. Untagged ones pool under null, so that
+    the rows add up to all allocated cost.
+    """
+    model = open_landed(spark, source)
+    tags = least_values(cost_centers(model.raw["snapshot_rows"]), ["workspace_id"])
+    monthly = priced(model, BOTH).groupBy("workspace_id", month_start()).agg(*sums(*COSTS))
+    return (
+        attach(monthly, tags, ["workspace_id"])
+        .groupBy("cost_center", "month_start")
+        .agg(F.count("*").alias("workspace_count"), *totals(*COSTS))
+        .withColumn("total_cost", total_cost())
+    )
+
+
 def cost_by_attribute(spark: SparkSession, source: Source) -> DataFrame:
     """Compute cost sliced seven ways in one pass, with each slice's share of the whole."""
     attributes = {
@@ -241,4 +267,4 @@ def _pooled_costs(
         .agg(F.max("rate").alias("max_rate"))
         .withColumn("rounded_rate", round_rate("max_rate"))
     )
-    return attach(quantities, rates, _POOLED_GRAIN, "inner")
+    return attach(quantities, rates.hint("shuffle_hash"), _POOLED_GRAIN, "inner")

@@ -74,7 +74,7 @@ def billing_page_chains(spark: SparkSession, source: LandedSource) -> DataFrame:
     walks = follow_chains(attach(pages, answers, ["next_link"]).select(node, "successor", weight))
 
     first_pages = pages.where(F.col("request_link").isNull()).select(node)
-    endings = pages.select(F.col("response_id").alias("last"), F.isnull("next_link").alias("complete"))
+    endings = pages.select("response_id", F.isnull("next_link")).toDF("last", "complete")
     return attach(walks.join(first_pages, "node"), endings, ["last"], "inner").select(
         F.col("node").alias("first_response_id"),
         F.col("last").alias("last_response_id"),

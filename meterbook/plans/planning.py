@@ -190,7 +190,9 @@ def capacity_usage_forecast(
     ).where(horizon.covers())
 
 
-def workspace_usage_segments(spark: SparkSession, source: Source, *, segments: int = 5) -> DataFrame:
+def workspace_usage_segments(
+    spark: SparkSession, source: Source, *, segments: int = 5
+) -> DataFrame:
     """Workspaces grouped by how their compute divides among item kinds, to plan shared capacities.
 
     `distance` says how untypical a workspace is of its segment.

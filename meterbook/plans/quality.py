@@ -11,6 +11,7 @@ from meterbook.model.star import LandedSource, open_landed
 from meterbook.operators.joins import attach, stack
 from meterbook.operators.merge import repeated_keys
 from meterbook.scratch import materialize
+from meterbook.sources.schemas import content_columns
 
 
 def unmatched_keys(spark: SparkSession, source: LandedSource) -> DataFrame:
@@ -58,7 +59,9 @@ def unmatched_keys(spark: SparkSession, source: LandedSource) -> DataFrame:
         "operation": model.mapping.select("operation_key"),
         "meter": model.meters,
     }
-    known = stack(keys.toDF("key_value").withColumn("target", F.lit(t)) for t, keys in targets.items())
+    known = stack(
+        keys.toDF("key_value").withColumn("target", F.lit(name)) for name, keys in targets.items()
+    )
     in_calendar = (F.col("target") == "date") & F.col("key_value").between(
         str(model.calendar.first), str(model.calendar.last)
     )
@@ -133,7 +136,7 @@ def repeated_fact_rows(spark: SparkSession, source: LandedSource) -> DataFrame:
     facts.append(("billing", "cost_lines", "pre_tax_cost"))
     rows = stack(
         raw[table]
-        .withColumns(fingerprint(raw[table].drop("landed_at").columns))
+        .withColumns(fingerprint(content_columns(table)))
         .select(
             F.lit(fact).alias("fact_name"),
             *FINGERPRINT,

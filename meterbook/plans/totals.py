@@ -13,7 +13,15 @@ from meterbook.model.expansion import (
     with_meter,
     with_placement,
 )
-from meterbook.model.facts import BILLING_AMOUNTS, BILLING_KEY, BOTH, STORAGE, USAGE, Consumption
+from meterbook.model.facts import (
+    BILLING_AMOUNTS,
+    BILLING_KEY,
+    BOTH,
+    STORAGE,
+    USAGE,
+    Consumption,
+    daily_consumption,
+)
 from meterbook.model.star import (
     PLACEMENT_KEY,
     CostModel,
@@ -27,6 +35,19 @@ from meterbook.operators.joins import attach, stack
 _CONSUMED_AMOUNTS = (*USAGE.amounts, *STORAGE.amounts)
 
 
+def usage_daily(spark: SparkSession, source: LandedSource) -> DataFrame:
+    """All delivered usage per day, item and operation, as the usage table would ideally hold it.
+
+    Unlike the table it has the late and the undated rows, so it is what to check a load against.
+    """
+    return daily_consumption(open_landed(spark, source).consumption(USAGE), USAGE)
+
+
+def storage_daily(spark: SparkSession, source: LandedSource) -> DataFrame:
+    """All delivered storage per day, workspace and operation, late and undated rows included."""
+    return daily_consumption(open_landed(spark, source).consumption(STORAGE), STORAGE)
+
+
 def usage_expanded(spark: SparkSession, source: LandedSource) -> DataFrame:
     """Every usage record with its calendar day, listed workspace, capacity and meter."""
     return _expanded(open_landed(spark, source), USAGE, "item_name")
@@ -106,7 +127,8 @@ def capacity_path_totals(spark: SparkSession, source: Source) -> DataFrame:
         .select("capacity.*", *amounts)
     )
     unknown = spark.range(1).select()
-    return stack([by_route, capacities, unknown]).groupBy(*capacities.columns).agg(*totals(*amounts))
+    rows = stack([by_route, capacities, unknown])
+    return rows.groupBy(*capacities.columns).agg(*totals(*amounts))
 
 
 def capacity_totals_by_region(spark: SparkSession, source: Source) -> DataFrame:

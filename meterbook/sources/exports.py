@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.cells import as_time, as_whole_number, cell_named
+from meterbook.functions.dates import wall_time
 from meterbook.functions.keys import capacity_workspace_key, dimension_name
 from meterbook.sources.columns import stored_names
 
@@ -55,6 +56,11 @@ def records(exports: DataFrame) -> DataFrame:
     return complete.withColumn("names", F.transform("headers", dimension_name))
 
 
+def records_at(exports: DataFrame, taken_at: datetime | None) -> DataFrame:
+    """The `records` of the export that was taken at that time."""
+    return records(exports.where(F.col("taken_at") == wall_time(taken_at)))
+
+
 def text_columns(cells: Mapping[str, str]) -> list[Column]:
     """One column per entry, holding the named cell unchanged."""
     return [cell_named(cell).alias(column) for column, cell in cells.items()]
@@ -81,3 +87,11 @@ def workspace_rows(export: DataFrame) -> DataFrame:
     cells |= {column: name for name, column in further.items()}
     rows = export.select(*text_columns(cells))
     return rows.withColumn("capacity_workspace_key", capacity_workspace_key())
+
+
+def cost_centers(snapshot_rows: DataFrame) -> DataFrame:
+    """`workspace_id` and `cost_center` of each record in the newest workspace export."""
+    exports = exports_of(snapshot_rows, WORKSPACES)
+    texts = text_columns(WORKSPACE_TEXTS | _OPTIONAL_WORKSPACE_TEXTS)
+    newest = records_at(exports, newest_time(exports))
+    return newest.select(*texts).select("workspace_id", "cost_center")

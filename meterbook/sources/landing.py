@@ -86,3 +86,8 @@ def open_raw(spark: SparkSession, source: RawSource) -> RawTables:
 def landed_by(records: DataFrame, day: date | None) -> DataFrame:
     """The records that had arrived by the end of `day`. All of them if `day` is None."""
     return records if day is None else records.where(F.col("landed_at").cast("date") <= day)
+
+
+def landed_since(records: DataFrame, day: date | None) -> DataFrame:
+    """The records that arrived on `day` or later. All of them if `day` is None."""
+    return records if day is None else records.where(F.col("landed_at").cast("date") >= day)

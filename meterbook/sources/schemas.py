@@ -3,6 +3,8 @@
 Nothing is inferred: a cost column that holds 2 in one file and 1.5 in the next has one type.
 """
 
+from pyspark.sql.types import StructType
+
 LANDED = {
     "usage_records": """
         workspace_id string, workspace_name string, capacity_id string, item_kind string,
@@ -57,3 +59,11 @@ STORED = {
         operation_name string, billing_meter string, operation_key string, meter_key string""",
     "meters": "billing_meter string, meter_key string",
 }
+
+
+def content_columns(table: str) -> list[str]:
+    """The columns in which two deliveries of one record agree.
+
+    When a record landed is no part of it, and neither are the folders that it landed in.
+    """
+    return [name for name in StructType.fromDDL(LANDED[table]).names if name != "landed_at"]

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -27,6 +28,8 @@ from meterbook.folders import Folder
 
 WRITE_COLUMN = "write_id"
 
+_NO_COLUMNS = "struct<>"
+
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -58,7 +61,7 @@ class _Version:
 class StoredTable:
     """Reads a table of either kind. One that was never written is empty, with `columns`."""
 
-    def __init__(self, spark: SparkSession, path: str, columns: str = "struct<>") -> None:
+    def __init__(self, spark: SparkSession, path: str, columns: str = _NO_COLUMNS) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
@@ -165,35 +168,64 @@ class DatedTable(StoredTable):
         super().__init__(spark, path, columns)
         self.day_column = day_column
 
+    def days(self) -> list[date]:
+        """The stored days in order. The folder names give them without a scan."""
+        return sorted({_day_of(folder) for folder in self._current().folders} - {None})
+
     def last_day(self) -> date | None:
-        """The greatest stored day. The folder names give it without a scan."""
-        return max(filter(None, map(_day_of, self._current().folders)), default=None)
+        return max(self.days(), default=None)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        current, wanted = self._current(), set(days)
-        return self._scan(current.schema, [f for f in current.folders if _day_of(f) in wanted])
+        return self._scan_days(self._current(), days)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None, one_day: bool = False) -> None:
+        """Add rows. They may bring new columns, in which the earlier rows are null.
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. They may bring new columns, in which the earlier rows are null."""
-        self.replace_days([], rows, batch_id)
+        Rows known to be of `one_day` are written from where they are, which saves a shuffle.
+        """
+        self._change(self._current(), [], rows if one_day else self._gathered(rows), batch_id)
 
     def replace_days(
         self, days: Collection[date], rows: DataFrame, batch_id: int | None = None
     ) -> None:
         """Drop all stored rows of `days` and add `rows`, as one change."""
-        former, dropped = self._current(), set(days)
-        schema = _widen(former.schema, rows.schema)
-        # Rebalancing gives a small day one file and splits a large day across tasks.
-        write = self._write(rows.hint("rebalance", self.day_column), self.day_column)
+        self._change(self._current(), days, self._gathered(rows), batch_id)
+
+    def compact(self) -> list[date]:
+        """Rewrite in one piece each day that several appends have added to, and return those."""
+        former = self._current()
+        days = [day for day, pieces in Counter(map(_day_of, former.folders)).items() if pieces > 1]
+        if days:
+            self._change(former, days, self._gathered(self._scan_days(former, days)), None)
+        return days
+
+    def _scan_days(self, version: _Version, days: Collection[date]) -> DataFrame:
+        wanted = set(days)
+        return self._scan(version.schema, [f for f in version.folders if _day_of(f) in wanted])
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small day one file and splits a large day across tasks."""
+        return rows.hint("rebalance", self.day_column)
+
+    def _change(
+        self, former: _Version, days: Collection[date], rows: DataFrame, batch_id: int | None
+    ) -> None:
+        schema, dropped = _widen(former.schema, rows.schema), set(days)
+        added = self._partitions(self._write(rows, self.day_column))
         kept = [folder for folder in former.folders if _day_of(folder) not in dropped]
-        self._publish(former, kept + self._partitions(write), schema, batch_id)
+        self._publish(former, kept + added, schema, batch_id)
 
 
-def unused_folders(spark: SparkSession, folder: str) -> list[str]:
-    """The `unused_folders` of every table that lies directly in `folder`."""
-    parent = Folder(spark, folder)
-    paths = [f"{parent.path}/{n}" for n in parent.names("*") if parent.has(f"{n}/_versions")]
-    return [unused for path in paths for unused in StoredTable(spark, path).unused_folders()]
+def tables_in(spark: SparkSession, folder: str) -> list[StoredTable]:
+    """Every table that lies directly in `folder`. Those with day folders are `DatedTable`s."""
+    parent, tables = Folder(spark, folder), []
+    for name in filter(lambda name: parent.has(f"{name}/_versions"), parent.names("*")):
+        path = f"{parent.path}/{name}"
+        if day_folder := parent.last_name(f"{name}/{WRITE_COLUMN}=*/*=*"):
+            tables.append(DatedTable(spark, path, _NO_COLUMNS, day_folder.partition("=")[0]))
+        else:
+            tables.append(SnapshotTable(spark, path))
+    return tables
 
 
 def days_in(rows: DataFrame, column: str = "usage_date") -> list[date]:

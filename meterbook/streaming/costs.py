@@ -25,7 +25,7 @@ _USAGE_KEY = ("usage_date", *PLACEMENT_KEY, "operation_name")
 class WorkspaceCost(StreamJob):
     """Each workspace's daily compute cost, at the rates that the model had when the job was made.
 
-    Records that cannot be priced are counted, so a cost that looks low can be told from one that is.
+    Records that cannot be priced are counted, to tell a low cost from an incomplete one.
     """
 
     inputs = ("usage_records",)
@@ -81,7 +81,7 @@ class MeterCost(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: CostModel) -> None:
         super().__init__(spark, folder)
-        self.model = model.with_placements_saved()
+        self.model = model
         hours = "usage_date date, capacity_name string, meter_key string, cu_hours double"
         self.hours = self._table("hours", hours)
         self.costs = self._table("costs", f"{hours}, rate double, cost double")
@@ -110,7 +110,8 @@ class MeterCost(StreamJob):
             days = set(add_to_totals(self.bill, billed, BILLING_AMOUNTS, batch_id))
 
             used = with_meter(self.model, daily.where(F.col("side") == "usage"), "inner")
-            with cached(placed(self.model, used).groupBy(*GRAIN).agg(USAGE.total_quantity())) as hours:
+            by_grain = placed(self.model, used).groupBy(*GRAIN).agg(USAGE.total_quantity())
+            with cached(by_grain) as hours:
                 days.update(add_to_totals(self.hours, hours, ["cu_hours"], batch_id))
         if days:
             rates = unit_rates(with_keys_and_rate(self.bill.read_days(days)))

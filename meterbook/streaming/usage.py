@@ -1,5 +1,7 @@
 """Streams over usage records: daily totals without double deliveries, and overload alerts."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from meterbook.model.facts import USAGE, dated_records
 from meterbook.model.star import CostModel
 from meterbook.operators.joins import attach
 from meterbook.scratch import cached
+from meterbook.sources.schemas import content_columns
 from meterbook.sources.tables import days_in
 from meterbook.streaming.base import StreamJob, add_to_totals
 
+_STEP = "6 hours"
+_ONE_DAY = timedelta(days=1)
+
 
 class DailyUsage(StreamJob):
     """Usage per day, capacity, workspace and operation, counting a repeated delivery once.
@@ -34,7 +40,7 @@ class DailyUsage(StreamJob):
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return records.where(F.col("usage_ts").isNotNull()).drop("landed_at")
+        return records.select(*content_columns("usage_records")).dropna(subset=["usage_ts"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Fingerprints are stored last. Until then, a batch that comes again finds the same rows.
@@ -57,7 +63,8 @@ class DailyUsage(StreamJob):
 class OverloadAlerts(StreamJob):
     """The 24-hour windows, starting every six hours, in which a capacity used more than its size.
 
-    The total of every window is kept, so late rows can raise an alert and corrections withdraw it.
+    The total of every six-hour step is kept, and the windows over a touched day are judged anew.
+    So late rows can raise an alert and corrections withdraw it.
     """
 
     inputs = ("usage_records",)
@@ -65,34 +72,49 @@ class OverloadAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: CostModel) -> None:
         super().__init__(spark, folder)
         self.sizes = model.sized_capacities
-        window = """start_date date, capacity_id string, window_start timestamp_ntz,
-            window_end timestamp_ntz, sum_cu double"""
-        self.windows = self._table("windows", window, "start_date")
-        self.alerts = self._table("alerts", f"{window}, load_ratio double", "start_date")
+        self.steps = self._table(
+            "steps", "usage_date date, capacity_id string, step_start timestamp_ntz, sum_cu double"
+        )
+        self.alerts = self._table(
+            "alerts",
+            """start_date date, capacity_id string, window_start timestamp_ntz,
+            window_end timestamp_ntz, sum_cu double, load_ratio double""",
+            "start_date",
+        )
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return records.select("capacity_id", "usage_ts", "sum_cu").dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Totalling the six-hour steps first spares copying each record into four windows.
-        steps = batch.groupBy("capacity_id", F.window("usage_ts", "6 hours")).agg(*sums("sum_cu"))
-        change = (
-            steps.select("capacity_id", "window.start", "sum_cu")
-            .groupBy("capacity_id", F.window("start", "24 hours", "6 hours"))
+        steps = (
+            batch.groupBy("capacity_id", F.window("usage_ts", _STEP)["start"].alias("step_start"))
+            .agg(*sums("sum_cu"))
+            .withColumn("usage_date", F.col("step_start").cast("date"))
+        )
+        with cached(steps) as change:
+            days = add_to_totals(self.steps, change, ["sum_cu"], batch_id)
+        if days:
+            start_days = {*days, *(day - _ONE_DAY for day in days)}
+            self.alerts.replace_days(start_days, self._overloads(start_days))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().drop("start_date")
+
+    def _overloads(self, start_days: set[date]) -> DataFrame:
+        """The overloaded windows that start on the given days, and so end by the day after."""
+        steps = self.steps.read_days({*start_days, *(day + _ONE_DAY for day in start_days)})
+        start, end = F.col("window.start"), F.col("window.end")
+        return (
+            attach(steps, self.sizes, ["capacity_id"], "inner")
+            .groupBy("capacity_id", "units", F.window("step_start", "24 hours", _STEP))
             .agg(*sums("sum_cu"))
             .select(
-                F.col("window.start").cast("date").alias("start_date"),
+                start.cast("date").alias("start_date"),
                 "capacity_id",
-                F.col("window.start").alias("window_start"),
-                F.col("window.end").alias("window_end"),
+                start.alias("window_start"),
+                end.alias("window_end"),
                 "sum_cu",
+                (F.col("sum_cu") / (F.col("units") * SECONDS_PER_DAY)).alias("load_ratio"),
             )
+            .where((F.col("load_ratio") > 1) & F.col("start_date").isin(list(start_days)))
         )
-        if days := add_to_totals(self.windows, change, ["sum_cu"], batch_id):
-            load = F.col("sum_cu") / (F.col("units") * SECONDS_PER_DAY)
-            sized = attach(self.windows.read_days(days), self.sizes, ["capacity_id"], "inner")
-            overloaded = sized.withColumn("load_ratio", load).where(F.col("load_ratio") > 1)
-            self.alerts.replace_days(days, overloaded.drop("units"))
-
-    def result(self) -> DataFrame:
-        return self.alerts.read().drop("start_date")

@@ -15,6 +15,7 @@ _METERS = ["Batch Units", "BATCH-units", "Bytes Held", "Gate Operations via Prox
 _NAMES = ["alpha", "alpha", "alpha", "beta", "Gamma", "gamma", "nobody", ""]
 _SEATS = [("W1", "C1"), ("W2", "C1"), ("W2", "C2"), ("W3", "C3"), ("W4", None), ("W5", "C4")]
 _STRAYS = [("W1", "C3"), ("w1", "C1"), ("W8", "C9"), ("W7", "C2"), (None, "C1"), (None, None)]
+_CREATION_DATES = ["2025-03-09T00:30:00", "2025-02-30T00:00:00", "2025-01-01"]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -50,16 +51,21 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             b.pair("Q", None),
             b.pair(None, "Idle"),
         ],
-        "meter_overrides": [b.pair("cube-query", "Cube Units"), b.pair("Depot Warm Keep", "Bytes Held")],
+        "meter_overrides": [
+            b.pair("cube-query", "Cube Units"),
+            b.pair("Depot Warm Keep", "Bytes Held"),
+        ],
     }
 
 
 def _time(rng: random.Random) -> datetime:
-    return datetime(2025, 1, 1) + timedelta(days=rng.randrange(-15, 125), hours=rng.choice([0, 1, 6]))
+    offset = timedelta(days=rng.randrange(-15, 125), hours=rng.choice([0, 1, 6]))
+    return datetime(2025, 1, 1) + offset
 
 
 def _landing(rng: random.Random, time: datetime) -> str:
-    return str(time + timedelta(days=rng.choice([-1, 0, 0, 0, 1, 2, 45]), hours=rng.choice([0, 17])))
+    delay = timedelta(days=rng.choice([-1, 0, 0, 0, 1, 2, 45]), hours=rng.choice([0, 17]))
+    return str(time + delay)
 
 
 def _or_null(rng: random.Random, value):
@@ -153,7 +159,7 @@ def _exports(rng: random.Random, day: int) -> list[dict]:
             "capacityId": _or_null(rng, capacity_id),
             rng.choice(["Capacity Name", "CapacityName"]): rng.choice(["alpha", "beta", None]),
             "state": rng.choice(["1", "-2", "1.5", "n/a", "", "9" * 20, None]),
-            "creationDate": rng.choice(["2025-03-09T00:30:00", "2025-02-30T00:00:00", "2025-01-01"]),
+            "creationDate": rng.choice(_CREATION_DATES),
             "Region": "in the wrong case",
         }
         for capacity_id in ["C1", "C1", "C1", "C2", "C2", "C3"]
@@ -185,13 +191,14 @@ def _page(rng: random.Random, page_id: int) -> dict:
     tables = []
     for _ in range(rng.randrange(4)):
         headings = rng.sample(list(texts), rng.choice([2, 3, 3])) + rng.choice([[], ["Operation"]])
-        rows = [[rng.choice(texts[heading]) for heading in headings] + ["surplus"] for _ in range(5)]
+        rows = [[rng.choice(texts[name]) for name in headings] + ["surplus"] for _ in range(5)]
         tables.append(b.html_table(headings, *[row[: rng.choice([0, 1, 3, 3, 5])] for row in rows]))
     hidden = b.html_table(["Operation"], ["Hidden"])
     html = f"<script>{hidden}</script><!-- {hidden} -->" + "".join(tables)
+    variants = [html.replace("td>", "TH>"), f"{html}<table><tr><td>cut", None]
     return b.mapping_page(
         page_id,
         url=rng.choice(["one", "one", "two", "three", "four"]),
         fetched=rng.choice(["2025-01-01", "2025-02-01", "2025-03-01"]),
-        html=rng.choice([html] * 6 + [html.replace("td>", "TH>"), f"{html}<table><tr><td>cut", None]),
+        html=rng.choice([html] * 6 + variants),
     )

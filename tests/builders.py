@@ -31,8 +31,8 @@ def at(time: str | None) -> datetime | None:
     return time and datetime.fromisoformat(time)
 
 
-def path_of(capacity_name: str, group: str = "g") -> str:
-    return f"/subscriptions/S1/resourcegroups/{group}/providers/p.compute/capacities/{capacity_name}"
+def path_of(name: str, group: str = "g") -> str:
+    return f"/subscriptions/S1/resourcegroups/{group}/providers/p.compute/capacities/{name}"
 
 
 def usage(time: str | None = "2025-01-10 08:00", landed: str | None = None, **changes) -> dict:
@@ -83,7 +83,8 @@ def line(day: int | None = 20250110, landed: str = "2025-01-10 22:00", **changes
 
 def capacity(capacity_id: str = "C1", name: str | None = "alpha", **changes) -> dict:
     plain = {"region_name": "North Vale", "sku": "U2", "capacity_plan": "Reserved"}
-    return {"capacity_id": capacity_id, "capacity_name": name, "number_of_vcores": 1} | plain | changes
+    named = {"capacity_id": capacity_id, "capacity_name": name, "number_of_vcores": 1}
+    return named | plain | changes
 
 
 def workspace(workspace_id: str = "W1", capacity_id: str | None = "C1", **changes) -> dict:
@@ -97,7 +98,8 @@ def pair(operation: str | None, meter: str | None) -> dict:
 
 def result_body(rows: list, columns: list[str] = RESPONSE_COLUMNS, next_link=None) -> str:
     named = [{"name": name, "type": "String"} for name in columns]
-    return json.dumps({"id": "x", "properties": {"nextLink": next_link, "columns": named, "rows": rows}})
+    properties = {"nextLink": next_link, "columns": named, "rows": rows}
+    return json.dumps({"id": "x", "properties": properties})
 
 
 def figure(cost=8, day=20250110, capacity_name: str = "alpha") -> list:
@@ -117,7 +119,8 @@ def html_table(*rows: list[str]) -> str:
 
 def mapping_page(page_id: int, *pairs: list[str], fetched: str = "2025-01-01", **changes) -> dict:
     html = html_table(["Operation", "Billing Meter"], *pairs)
-    return {"page_id": page_id, "url": "operations", "fetched_at": at(fetched), "html": html} | changes
+    page = {"page_id": page_id, "url": "operations", "fetched_at": at(fetched), "html": html}
+    return page | changes
 
 
 def export(entity: str, taken: str, *records: dict) -> list[dict]:

@@ -42,8 +42,8 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: Path) -> None:
     """The frame has the statement's columns, types and rows."""
     with connect(folder) as connection:
         expected = connection.sql(statement)
-        kinds = [str(kind).lower() for kind in expected.types]
-        assert frame.dtypes == [(c, _SPARK_TYPES.get(k, k)) for c, k in zip(expected.columns, kinds)]
+        kinds = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
+        assert frame.dtypes == list(zip(expected.columns, kinds))
         assert_same_rows(rows_of(frame), expected.fetchall())
 
 

@@ -17,8 +17,10 @@ from tests.stopping import Stopper
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # Clocks there skip from midnight to one on 2025-03-09, which no result may notice.
+    # A task gets two attempts, as it would on a cluster.
     settings = {
         "spark.sql.session.timeZone": "America/Havana",
+        "spark.master": "local[4, 2]",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
     with local_session(cores=4, memory="6g", settings=settings) as session:

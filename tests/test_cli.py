@@ -2,7 +2,8 @@
 
 import pytest
 
-from meterbook.cli import Commands, parse_options
+from meterbook.cli.commands import Commands
+from meterbook.cli.options import parse_options
 from meterbook.sources.tables import StoredTable
 from tests import builders as b
 from tests.comparing import rows_of
@@ -61,14 +62,37 @@ def test_a_day_with_the_warehouse(spark, run, landing, tmp_path):
     assert "/mapping/" in run(f"list-unused --target {tmp_path}/tables")
     assert "alpha" in run(f"report cost_by_capacity {stored}")
 
-    context = "--by usage.item_name --where calendar.calendar_month 1 --where usage.item_kind Script"
-    run(f"pivot compute_cost {stored} {context} --output {tmp_path}/pivot")
+    filters = "--where calendar.calendar_month 1 --where usage.item_kind Script"
+    run(f"pivot compute_cost {stored} --by usage.item_name {filters} --output {tmp_path}/pivot")
     assert rows_of(spark.read.parquet(f"{tmp_path}/pivot")) == [("nightly", 2.0)]
 
 
 def test_another_calendar_prices_other_days(run, landing):
-    assert "scriptrun" in run(f"report item_cost --source {landing}")
-    assert "scriptrun" not in run(f"report item_cost --source {landing} --calendar 2026-01-01:2026-12-31")
+    report = f"report item_cost --source {landing}"
+    assert "scriptrun" in run(report)
+    assert "scriptrun" not in run(f"{report} --calendar 2026-01-01:2026-12-31")
+
+
+def test_a_report_takes_its_parameters_as_options(run, landing):
+    report = f"report cost_filtered --source {landing} --period 2025-01-01:2025-01-31"
+    assert "alpha" in run(report)
+    assert "alpha" not in run(f"{report} --region South")
+    bill = f"report billed_cost_filtered --source {landing} --provision-state Active"
+    assert "alpha" in run(f"{bill} --operation-keys other scriptrun")
+    assert "alpha" not in run(f"{bill} --operation-keys other")
+
+
+def test_upkeep_of_a_warehouse(spark, run, landing, tmp_path):
+    job, target = f"--source {landing} --target {tmp_path}", f"--target {tmp_path}"
+    run(f"load billing {job} --run-day 2025-01-10")
+    assert run(f"status {target} --run-day 2025-01-10").splitlines()[:2] == [
+        "billing: last day 2025-01-10, next nothing",
+        "usage: last day None, next 2024-12-12 to 2025-01-09",
+    ]
+    assert run(f"reload-late billing {job} --landed-from 2025-01-10") == "reloaded 1 days\n"
+    assert run(f"compact {target}") == f"{tmp_path}/billing: compacted 0 days\n"
+    run(f"register {target} --schema upkeep")
+    assert spark.table("upkeep.billing").count() == 1
 
 
 @pytest.mark.parametrize("days", ["2025-02-01:2025-01-01", "2025-01-01", "soon:later"])

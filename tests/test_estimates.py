@@ -58,7 +58,8 @@ def test_percentiles_are_values_near_their_rank(spark, folder):
 
 def test_the_forecast_beats_the_previous_month_on_held_out_days(spark, sample):
     april = planning.capacity_usage_forecast(spark, sample).toPandas()
-    errors = april[["forecast_hours", "baseline_hours"]].sub(april["actual_hours"], axis=0).abs().sum()
+    guesses = april[["forecast_hours", "baseline_hours"]]
+    errors = guesses.sub(april["actual_hours"], axis=0).abs().sum()
     assert april["capacity_id"].nunique() >= 20
     assert errors["forecast_hours"] <= 0.9 * errors["baseline_hours"]
 
@@ -66,8 +67,11 @@ def test_the_forecast_beats_the_previous_month_on_held_out_days(spark, sample):
 def test_the_forecast_does_not_see_the_month_that_it_forecasts(spark, sample):
     usage = Landing(spark, sample)["usage_records"]
     past = {"usage_records": usage.where(F.col("usage_ts") < str(datetime(2025, 4, 1)))}
-    with_future, without = (planning.capacity_usage_forecast(spark, s) for s in (sample, past))
-    assert_same_rows(rows_of(with_future.drop("actual_hours")), rows_of(without.drop("actual_hours")))
+    with_future, without = (
+        planning.capacity_usage_forecast(spark, source).drop("actual_hours")
+        for source in (sample, past)
+    )
+    assert_same_rows(rows_of(with_future), rows_of(without))
 
 
 def test_segments_are_tight_and_every_workspace_is_in_its_nearest(spark, folder):

@@ -40,7 +40,7 @@ def test_resource_name_tells_a_missing_piece_from_an_empty_one(check):
 
 
 def test_only_dimension_names_lose_their_spaces(check):
-    check(keys.unqualified, "string", {"T[v2][Cost Center]": "Cost Center", "no table]": "no table"})
+    check(keys.unqualified, "string", {"T[v2][Cost Center]": "Cost Center", "no name]": "no name"})
     check(keys.dimension_name, "string", {"T[v2][Cost Center]": "CostCenter", "[": ""})
 
 

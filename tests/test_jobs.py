@@ -4,7 +4,12 @@ from datetime import date
 
 import pytest
 
-from meterbook.jobs.costs import issue_statements, item_cost_table, statement_table, update_item_cost
+from meterbook.jobs.costs import (
+    issue_statements,
+    item_cost_table,
+    statement_table,
+    update_item_cost,
+)
 from meterbook.jobs.dimensions import replace_capacities, replace_workspaces
 from meterbook.jobs.facts import BILLING_LOAD, USAGE_LOAD, Outcome
 from meterbook.jobs.history import history_table, merge_exports, workspace_history
@@ -82,7 +87,8 @@ def test_a_load_without_rows_writes_nothing(landed, warehouse, tmp_path):
 
 def test_a_stopped_backfill_can_be_rerun_and_keeps_to_its_days(landed, warehouse, stop):
     days = ["2025-01-10", "2025-01-11"]
-    raw = landed(usage_records=[b.usage(day, late) for day in days for late in (None, "2025-06-01")])
+    records = [b.usage(day, late) for day in days for late in (None, "2025-06-01")]
+    raw = landed(usage_records=records)
     table, tenth = warehouse.facts["usage"], Period(january(10), january(10))
     USAGE_LOAD.run(raw, table, january(20))
     stop.at("usage")
@@ -95,6 +101,38 @@ def test_a_stopped_backfill_can_be_rerun_and_keeps_to_its_days(landed, warehouse
     assert rows_of(table.read().select("usage_date", "sum_cu")) == expected
 
 
+def test_nightly_runs_add_one_day_each(landed, warehouse):
+    raw = landed(usage_records=[b.usage(f"2025-01-{day}") for day in (10, 11, 11, 12)])
+    table = warehouse.facts["usage"]
+    USAGE_LOAD.catch_up(raw, table, [january(11), january(12), january(13)])
+    expected = [(january(10), 3600.0), (january(11), 7200.0), (january(12), 3600.0)]
+    assert rows_of(table.read().select("usage_date", "sum_cu")) == expected
+
+
+def test_late_lines_reload_their_own_days_and_leave_the_mark(landed, warehouse):
+    late = "2025-03-01"
+    raw = landed(
+        cost_lines=[
+            *[b.line(day) for day in (20250110, 20250111, 20250113)],
+            b.line(20250111, "2025-02-01"),
+            b.line(20250110, late, pre_tax_cost=-8.0, usage_quantity=-4.0),
+            b.line(20250112, late),
+            b.line(20250114, late),
+        ]
+    )
+    table = warehouse.facts["billing"]
+    assert BILLING_LOAD.reload_late(raw, table, since=None) == []
+    BILLING_LOAD.run(raw, table, january(20))
+    for _ in range(2):
+        assert BILLING_LOAD.reload_late(raw, table, date(2025, 3, 1)) == [january(10), january(12)]
+    assert rows_of(table.read().select("usage_date", "pre_tax_cost", "rate")) == [
+        (january(10), 0.0, None),
+        (january(11), 8.0, 2.0),
+        (january(12), 8.0, 2.0),
+        (january(13), 8.0, 2.0),
+    ]
+
+
 def test_workspace_columns_come_and_go_with_the_export(landed, warehouse):
     raw = landed(
         snapshot_rows=[
@@ -213,7 +251,10 @@ def test_history_is_the_same_however_exports_are_batched_or_repeated(spark, awkw
 def test_cost_updates_insert_change_and_delete_only_on_touched_days(spark, landed, tmp_path):
     late = "2025-02-01"
     raw = landed(
-        usage_records=[b.usage(f"2025-01-0{day}") for day in (1, 2, 3, 4)] + [b.usage("2025-01-02", late)],
+        usage_records=[
+            *[b.usage(f"2025-01-0{day}") for day in (1, 2, 3, 4)],
+            b.usage("2025-01-02", late),
+        ],
         cost_lines=[
             *[b.line(20250100 + day) for day in (1, 2, 3)],
             b.line(20250103, late, pre_tax_cost=-8.0, usage_quantity=-4.0),
@@ -233,7 +274,8 @@ def test_cost_updates_insert_change_and_delete_only_on_touched_days(spark, lande
 
 def test_issuing_a_month_again_replaces_that_month_only(spark, tmp_path):
     records = [b.usage("2025-01-10"), b.usage("2025-02-10")]
-    folder = b.land(tmp_path / "landing", usage_records=records, cost_lines=[b.line(), b.line(20250210)])
+    lines = [b.line(), b.line(20250210)]
+    folder = b.land(tmp_path / "landing", usage_records=records, cost_lines=lines)
     table = statement_table(spark, str(tmp_path))
     issue_statements(open_landed(spark, folder), table)
     b.land_more(folder, "usage_records", records)
@@ -253,7 +295,8 @@ def test_the_whole_refresh_recovers_from_a_stop(spark, landed, warehouse, stop,
     stop.at(table)
     with pytest.raises(Stopped):
         chargeback_refresh(spark, raw, **options)
-    assert rows_of(chargeback_refresh(spark, raw, **options)) == [("alpha", january(1), 2.0, 0.25, 2.25)]
+    charges = chargeback_refresh(spark, raw, **options)
+    assert rows_of(charges) == [("alpha", january(1), 2.0, 0.25, 2.25)]
     counts = [spark.table(f"recovered.{name}").count() for name in warehouse.tables]
     assert counts == [2, 1, 1, 1, 1, 365, 2, 2]
 

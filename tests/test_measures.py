@@ -9,7 +9,7 @@ from meterbook.model.star import open_model
 from meterbook.periods import Period
 from meterbook.plans import bill, costs
 from tests import builders as b
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, planned, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -20,8 +20,15 @@ def model(spark, tmp_path_factory):
     """
     folder = b.land(
         tmp_path_factory.mktemp("model"),
-        capacities=[b.capacity(), b.capacity("C2", "beta", region_name="South", number_of_vcores=4)],
-        workspaces=[b.workspace(), b.workspace("W2"), b.workspace("W3", "C2", provision_state="Moved")],
+        capacities=[
+            b.capacity(),
+            b.capacity("C2", "beta", region_name="South", number_of_vcores=4),
+        ],
+        workspaces=[
+            b.workspace(),
+            b.workspace("W2"),
+            b.workspace("W3", "C2", provision_state="Moved"),
+        ],
         meter_list=[b.pair("Script Run", "Batch Units"), b.pair("Script Test", "Batch Units")],
         usage_records=[
             b.usage(),
@@ -40,7 +47,12 @@ def model(spark, tmp_path_factory):
 
 
 CASES = {
-    "grand totals": (["compute_cost", "billed_cost", "storage_cost"], [], {}, [(17.0, 124.0, None)]),
+    "grand totals": (
+        ["compute_cost", "billed_cost", "storage_cost"],
+        [],
+        {},
+        [(17.0, 124.0, None)],
+    ),
     "the two routes to a capacity": (
         ["sum_cu", "recorded_cu", "compute_cost", "recorded_compute_cost"],
         ["capacities.capacity_name"],
@@ -63,7 +75,24 @@ CASES = {
         {"mapping.operation_key": lambda key: key.startswith("script")},
         [(24.0,)],
     ),
-    "null selects what matches nothing": (["billed_cost"], [], {"meters.meter_key": None}, [(100.0,)]),
+    "null selects what matches nothing": (
+        ["billed_cost"],
+        [],
+        {"meters.meter_key": None},
+        [(100.0,)],
+    ),
+    "a field of the bill prices all usage once per value": (
+        ["compute_cost", "recorded_compute_cost", "billed_cost"],
+        ["billing.meter_sub_category"],
+        {},
+        [("Compute", 14.0, 22.0, 112.0), ("Burst", 9.0, 21.0, 12.0)],
+    ),
+    "a calendar filter that no day passes": (
+        ["compute_cost", "sum_cu"],
+        [],
+        {"calendar.calendar_year": 1999},
+        [(None, None)],
+    ),
     "a filter on one fact leaves the others whole": (
         ["compute_cost", "billed_cost"],
         [],
@@ -96,6 +125,20 @@ def test_context(model, measures, by, filters, expected):
     assert_same_rows(rows_of(evaluate(model, measures, by, filters)), expected)
 
 
+def test_a_null_calendar_value_selects_the_rows_that_the_calendar_misses(spark, tmp_path):
+    times = ["2024-12-31", "2025-01-10", "2025-02-10", None]
+    model = open_model(spark, b.land(tmp_path, usage_records=[b.usage(time) for time in times]))
+    month = "calendar.calendar_month"
+    result = evaluate(model, ["sum_duration"], [month], {month: [2, None]})
+    assert rows_of(result) == [(2, 60.0), (None, 120.0)]
+
+
+def test_a_calendar_filter_reaches_the_scan_of_the_ledger(as_if_large, awkward):
+    filters = {"calendar.calendar_month": [2, 3]}
+    plan = planned(evaluate(open_model(as_if_large, awkward), ["compute_cost"], filters=filters))
+    assert "GreaterThanOrEqual(usage_date,20250201), LessThanOrEqual(usage_date,20250331)" in plan
+
+
 def test_equally_named_columns_are_told_apart(model):
     by = ["usage.capacity_id", "capacities.capacity_id"]
     result = evaluate(model, {"seconds": Total("usage", "sum_duration")}, by)

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from meterbook.cli import REPORTS
 from meterbook.plain_sql import LIBRARY_FOLDER, load_statements
+from meterbook.plans.catalog import REPORTS
 from meterbook.plans.costs import item_cost
 from tests.comparing import assert_matches_sql, planned
 

@@ -37,7 +37,8 @@ def test_every_kind_of_body_gets_its_outcome(spark, tmp_path):
 
 
 def test_tables_are_numbered_and_stacked_by_their_headings(spark, tmp_path):
-    first = b.html_table(["Billing  METER", "Operation", "Operation"], [], ["m", "", "x"], ["short"])
+    headings = ["Billing  METER", "Operation", "Operation"]
+    first = b.html_table(headings, [], ["m", "", "x"], ["short"])
     page = f"<table></table>{first}{b.html_table(['Size'], ['U2'])}<table><tr><td>cut</td></tr>"
     b.land(tmp_path, doc_pages=[b.mapping_page(7, html=page), b.mapping_page(8, html=None)])
     assert html_table_cells(spark, tmp_path).count() == 9
@@ -70,7 +71,9 @@ def test_responses_and_pages_load_from_files_saved_as_they_came(spark, tmp_path)
     assert_same_rows(rows_of(mapping_build(spark, raw)), expected)
 
 
-@pytest.mark.parametrize("formats", [{"cost_lines": "downloads"}, {"cost_lines": "xls"}, {"x": "json"}])
+@pytest.mark.parametrize(
+    "formats", [{"cost_lines": "downloads"}, {"cost_lines": "xls"}, {"invoices": "json"}]
+)
 def test_unknown_formats_are_refused(spark, tmp_path, formats):
     with pytest.raises(ValueError, match="cannot read"):
         Landing(spark, tmp_path, formats)

@@ -6,8 +6,10 @@ from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from meterbook.model.star import open_model
+from meterbook.plans.quality import repeated_fact_rows
 from meterbook.sources.landing import Landing
 from meterbook.streaming.base import StreamJob
 from meterbook.streaming.billing import BilledTotals
@@ -18,6 +20,7 @@ from tests import builders as b
 from tests.comparing import assert_same_rows, rows_of
 
 TENTH, ELEVENTH = date(2025, 1, 10), date(2025, 1, 11)
+METER = ("alpha", "batchunits")
 DAY_OF_U2 = 2 * 86_400.0
 
 
@@ -54,11 +57,11 @@ STORIES = {
         [alert(f"2025-01-10 {hour}:00", 1.5) for hour in ("00", "06", "12", "18")],
         {"usage_records": [b.usage("2025-01-10 17:59", sum_cu=-DAY_OF_U2 / 2)]},
         [alert("2025-01-10 18:00", 1.5)],
-        writes=["windows", "alerts"],
+        writes=["steps", "alerts"],
     ),
     "a correction lowers an old peak": Story(
         lambda spark, folder, _: StorageLevels(spark, folder),
-        {"storage_records": [b.storage(f"2025-01-{day}") for day in ("09", "09", "10", "10", "10", "11")]},
+        {"storage_records": [b.storage(f"2025-01-{day:02}") for day in (9, 9, 10, 10, 10, 11)]},
         [("W1", ELEVENTH, 30.0, 90.0)],
         {"storage_records": [b.storage(static_storage_in_gb=-80.0), b.storage(workspace_id="W2")]},
         [("W1", ELEVENTH, 30.0, 60.0), ("W2", TENTH, 30.0, 30.0)],
@@ -90,12 +93,12 @@ STORIES = {
     "usage waits for its bill and follows corrections": Story(
         MeterCost,
         {"usage_records": [b.usage(), b.usage("2025-01-11")], "cost_lines": [b.line()]},
-        [(TENTH, "alpha", "batchunits", 1.0, 2.0, 2.0), (ELEVENTH, "alpha", "batchunits", 1.0, None, None)],
+        [(TENTH, *METER, 1.0, 2.0, 2.0), (ELEVENTH, *METER, 1.0, None, None)],
         {
             "usage_records": [b.usage()],
             "cost_lines": [b.line(20250111), b.line(pre_tax_cost=-6.0, usage_quantity=0.0)],
         },
-        [(TENTH, "alpha", "batchunits", 2.0, 0.5, 1.0), (ELEVENTH, "alpha", "batchunits", 1.0, 2.0, 2.0)],
+        [(TENTH, *METER, 2.0, 0.5, 1.0), (ELEVENTH, *METER, 1.0, 2.0, 2.0)],
         writes=["bill", "hours", "costs"],
     ),
 }
@@ -141,3 +144,26 @@ def test_a_later_piece_of_the_last_day_raises_the_latest_level(spark, tmp_path):
     one_by_one = Landing(spark, folder).stream("storage_records", files_per_batch=1)
     levels = StorageLevels(spark, f"{tmp_path}/stream").catch_up(one_by_one)
     assert rows_of(levels) == [("W1", TENTH, 60.0, 60.0)]
+
+
+def test_a_window_over_midnight_joins_steps_from_different_batches(spark, tmp_path):
+    times = ["2025-01-11 05:00", "2025-01-10 07:00"]
+    folder = b.land(tmp_path / "landing")
+    job = OverloadAlerts(spark, f"{tmp_path}/stream", open_model(spark, folder))
+    for time in times:
+        b.land_more(folder, "usage_records", [b.usage(time, sum_cu=DAY_OF_U2 * 0.75)])
+        alerts = job.catch_up(Landing(spark, folder).stream("usage_records"))
+    assert rows_of(alerts) == [alert("2025-01-10 06:00", 1.5)]
+
+
+def test_the_folder_that_a_record_lands_in_does_not_make_it_a_new_one(spark, tmp_path):
+    records = [b.usage(), b.usage(landed="2025-01-11")]
+    flat = Landing(spark, b.land(tmp_path / "flat", usage_records=records))
+    by_arrival = flat["usage_records"].withColumn("arrival", F.to_date("landed_at"))
+    by_arrival.write.partitionBy("arrival").parquet(f"{tmp_path}/usage_records.parquet")
+    landing = Landing(spark, tmp_path)
+
+    daily = DailyUsage(spark, f"{tmp_path}/stream").catch_up(landing.stream("usage_records"))
+    assert rows_of(daily.select("row_count")) == [(1,)]
+    repeats = repeated_fact_rows(spark, {**flat, "usage_records": landing["usage_records"]})
+    assert rows_of(repeats.select("landed_date", "surplus_rows")) == [(TENTH, 0), (ELEVENTH, 1)]

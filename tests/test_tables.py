@@ -17,7 +17,7 @@ from meterbook.sources.tables import (
     SchemaMismatch,
     SnapshotTable,
     StoredTable,
-    unused_folders,
+    tables_in,
 )
 from tests.comparing import final_plan, rows_of
 from tests.stopping import Stopped
@@ -69,7 +69,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(snapshot):
     assert rows_of(before) == [(0,), (1,)]
 
 
-@pytest.mark.parametrize("columns", [["id", "1 AS extra"], ["CAST(id AS int) AS id"], ["1 AS other"]])
+@pytest.mark.parametrize("columns", [["id", "1 AS extra"], ["int(id) AS id"], ["1 AS other"]])
 def test_an_overwrite_that_keeps_columns_refuses_others(spark, snapshot, columns):
     with pytest.raises(SchemaMismatch):
         snapshot.overwrite(spark.range(1).selectExpr(*columns))
@@ -107,6 +107,17 @@ def test_replacing_days_also_empties_those_without_new_rows(spark, dated):
     assert rows_of(dated.read_days([SECOND, THIRD])) == [(THIRD, 3)]
 
 
+def test_compacting_rewrites_only_scattered_days_and_keeps_every_row(spark, tmp_path, dated):
+    for n in (3, 4):
+        dated.append(on_days(spark, (SECOND, n), (None, n)), batch_id=n)
+    before, first_day = rows_of(dated.read()), dated.read_days([FIRST]).inputFiles()
+    (found,) = tables_in(spark, tmp_path)
+    assert set(found.compact()) == {SECOND, None}
+    assert rows_of(dated.read()) == before and len(dated.read().inputFiles()) == 3
+    assert dated.read_days([FIRST]).inputFiles() == first_day
+    assert dated.has_batch(4) and dated.compact() == []
+
+
 def test_a_filter_on_the_day_prunes_folders(dated):
     plan = final_plan(dated.read().where(F.col("usage_date") == FIRST))
     assert "PartitionFilters: [isnotnull(usage_date" in plan
@@ -135,8 +146,10 @@ def test_of_two_jobs_writing_at_once_the_second_fails(spark, snapshot, monkeypat
 def test_unused_folders_hold_all_data_files_but_the_live_ones(spark, tmp_path, snapshot, dated):
     snapshot.overwrite(spark.range(3))
     dated.replace_days([SECOND], on_days(spark, (SECOND, 5)))
-    live = {Path(f.removeprefix("file://")) for t in (snapshot, dated) for f in t.read().inputFiles()}
-    unused = {f for folder in unused_folders(spark, tmp_path) for f in Path(folder).rglob("part-*")}
+    tables = tables_in(spark, tmp_path)
+    live = {Path(urlparse(file).path) for table in tables for file in table.read().inputFiles()}
+    folders = [Path(folder) for table in tables for folder in table.unused_folders()]
+    unused = {file for folder in folders for file in folder.rglob("part-*")}
     assert unused and unused == set(tmp_path.rglob("part-*")) - live
 
 
