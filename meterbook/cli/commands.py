@@ -65,8 +65,7 @@ class Commands:
 
     def merge_responses(self) -> None:
         """Merge cost responses so that the newest figure of each day and meter stands."""
-        fetched = responses.fetched_since(self._responses(), self.options.landed_from)
-        responses.merge_figures(parse_responses(fetched), self._response_tables().figures)
+        responses.merge_figures(parse_responses(self._responses()), self._response_tables().figures)
 
     def update_history(self) -> None:
         """Merge further workspace exports into the workspace history."""
@@ -89,6 +88,11 @@ class Commands:
         table = costs.statement_table(self.spark, self.options.target)
         costs.issue_statements(self._model(), table, self.options.month)
 
+    def adjust_statements(self) -> None:
+        """Show what to charge or credit for the rows that landed after statements were issued."""
+        table = costs.statement_table(self.spark, self.options.target)
+        self._deliver(costs.adjustments(self._model(), table))
+
     def stream(self) -> None:
         """Keep a table current from files as they land."""
         options, landing = self.options, self._landing()
@@ -142,7 +146,8 @@ class Commands:
         return Warehouse(self.spark, self.options.target)
 
     def _responses(self) -> DataFrame:
-        return self._landing()["billing_responses"]
+        landed = self._landing()["billing_responses"]
+        return responses.fetched_since(landed, self.options.landed_from)
 
     def _response_tables(self) -> responses.ResponseTables:
         return responses.ResponseTables(self.spark, self.options.target)

@@ -78,13 +78,14 @@ _COMMAND_ARGUMENTS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.backfill: ("fact", *_JOB, "--days"),
     Commands.reload_late: ("fact", *_JOB, "--landed-from"),
     Commands.build_mapping: _JOB,
-    Commands.ingest_responses: _JOB,
-    Commands.archive_responses: _JOB,
+    Commands.ingest_responses: (*_JOB, "--landed-from"),
+    Commands.archive_responses: (*_JOB, "--landed-from"),
     Commands.merge_responses: (*_JOB, "--landed-from"),
     Commands.update_history: _JOB,
     Commands.update_cost: (*_JOB, "--calendar", "--landed-from"),
     Commands.find_faults: _JOB,
     Commands.issue_statements: (*_MODEL, "--target", "--month"),
+    Commands.adjust_statements: (*_MODEL, "--target", "--output"),
     Commands.stream: ("stream", *_JOB, "--calendar", "--every", "--files-per-batch"),
     Commands.report: (),
     Commands.pivot: ("measures", *_MODEL, "--by", "--where", "--output"),

@@ -35,13 +35,16 @@ def totals(*columns: str) -> list[Column]:
     return [or_zero(net_sum(column)).alias(column) for column in columns]
 
 
-def round_rate(rate: Column | str) -> Column:
+def round_rate(rate: Column) -> Column:
     """A unit rate to four places, halves away from zero.
 
     Going to ten places first restores a price like 0.16305 that division left a hair below
-    the half.
+    the half. Spark rounds by way of decimal text, which is slow, so a rate that is nowhere near
+    a half is rounded by arithmetic instead, with the same result.
     """
-    return F.round(F.round(rate, 10), 4)
+    scaled = rate * 10_000
+    is_clear = (F.abs(scaled) < 1e12) & (F.abs(scaled - F.rint(scaled)) < 0.49)
+    return F.when(is_clear, F.floor(scaled + 0.5) / 10_000).otherwise(F.round(F.round(rate, 10), 4))
 
 
 def compute_units(sku: Column | str) -> Column:

@@ -27,6 +27,10 @@ from meterbook.sources.tables import DatedTable, days_in
 from meterbook.sources.warehouse import target_folder
 
 UPDATE_DAY = date(2025, 3, 1)
+CLOSING_DAY = date(2025, 4, 2)
+
+# A difference below half a cent would not show on a statement.
+_LEAST_ADJUSTMENT = 0.005
 
 _ITEM_COST_COLUMNS = """
     usage_date date, capacity_name string, meter_key string, operation_key string,
@@ -93,6 +97,27 @@ def issue_statements(model: CostModel, table: DatedTable, month: date | None = N
     table.replace_days(months, statements.where(F.col("month_start").isin(months)))
 
 
+def adjustments(model: CostModel, table: DatedTable) -> DataFrame:
+    """What to charge or credit each workspace so that its issued months agree with `model`.
+
+    Late usage and corrected bills go on changing what a month cost after its statements have gone
+    out. A workspace that had no statement in such a month counts as issued at 0.
+    """
+    key, months = ["workspace_id", "month_start"], table.days()
+    if months:
+        model = model.within(Period(months[0], Period.month_of(months[-1]).last))
+    current = priced(model, BOTH).select("workspace_id", month_start(), total_cost())
+    issued = table.read().select(*key, "total_cost")
+    return (
+        stack([issued.toDF(*key, "issued_total"), current.toDF(*key, "current_total")])
+        .where(F.col("month_start").isin(months))
+        .groupBy(*key)
+        .agg(*totals("issued_total", "current_total"))
+        .withColumn("adjustment", F.col("current_total") - F.col("issued_total"))
+        .where(F.abs("adjustment") >= _LEAST_ADJUSTMENT)
+    )
+
+
 def item_cost_incremental(
     spark: SparkSession,
     source: LandedSource,
@@ -120,3 +145,18 @@ def workspace_monthly_statement(
     table = statement_table(spark, target_folder(spark, target))
     issue_statements(open_model(spark, source), table, month)
     return table.read()
+
+
+def statement_adjustments(
+    spark: SparkSession,
+    source: LandedSource,
+    *,
+    closed_on: date = CLOSING_DAY,
+    target: str | None = None,
+) -> DataFrame:
+    """Issue the months before `closed_on` as they were known then, and return their adjustments."""
+    model = open_landed(spark, source)
+    closed = Period(model.calendar.first, Period.month_of(closed_on).day_before)
+    table = statement_table(spark, target_folder(spark, target))
+    issue_statements(model.as_of(closed_on).within(closed), table)
+    return adjustments(model, table)

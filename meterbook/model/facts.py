@@ -68,6 +68,7 @@ STORAGE = Consumption(
 )
 
 BOTH = (USAGE, STORAGE)
+FACT_RECORDS = (USAGE.records, STORAGE.records, "cost_lines")
 
 # Items have no id, and their names recur across workspaces.
 ITEM = ("workspace_id", "item_kind", "item_name")

@@ -164,4 +164,4 @@ def _at_grain(billing: DataFrame) -> DataFrame:
 def _with_rates(rows: DataFrame, by: Sequence[str], further: Sequence[Column]) -> DataFrame:
     """A meter can be billed at several prices in a day, and the greatest counts."""
     totalled = rows.groupBy(*GRAIN, *by).agg(F.max("rate").alias("max_rate"), *further)
-    return totalled.withColumn("rounded_rate", round_rate("max_rate"))
+    return totalled.withColumn("rounded_rate", round_rate(F.col("max_rate")))

@@ -10,7 +10,9 @@ Every dimension has one row per key, so following an arrow never multiplies a fa
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import ChainMap
 from copy import copy
+from datetime import date
 from functools import cached_property
 from typing import Self
 
@@ -19,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import compute_units
 from meterbook.model.facts import (
+    FACT_RECORDS,
     Consumption,
     daily_billing,
     dated_lines,
@@ -30,7 +33,7 @@ from meterbook.operators.joins import attach
 from meterbook.operators.merge import least_values
 from meterbook.periods import DEFAULT_CALENDAR, Period
 from meterbook.scratch import materialize
-from meterbook.sources.landing import RawSource, RawTables, open_raw
+from meterbook.sources.landing import RawSource, RawTables, landed_by, open_raw
 from meterbook.sources.warehouse import Warehouse
 
 PLACEMENT_KEY = ("workspace_id", "capacity_id")
@@ -132,6 +135,11 @@ class LandedModel(CostModel):
         super().__init__(spark, calendar)
         self.raw = raw
 
+    def as_of(self, day: date) -> LandedModel:
+        """The model without the records that landed after `day`. The lists are today's."""
+        known = {name: landed_by(self.raw[name], day) for name in FACT_RECORDS}
+        return LandedModel(self.spark, ChainMap(known, self.raw), self.calendar)
+
     def consumption(self, kind: Consumption, period: Period | None = None) -> DataFrame:
         return dated_records(self.raw[kind.records], period)
 

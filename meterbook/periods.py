@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -56,3 +57,12 @@ class Period:
 
 
 DEFAULT_CALENDAR = Period.year(2025)
+
+
+def shifted(days: Iterable[date], offset: int) -> set[date]:
+    """The days that lie `offset` days later, as far as there are such days.
+
+    Feeds write 0001-01-01 or 9999-12-31 for an unknown date, and nothing lies beyond those.
+    """
+    numbers = (day.toordinal() + offset for day in days)
+    return {date.fromordinal(n) for n in numbers if 1 <= n <= date.max.toordinal()}

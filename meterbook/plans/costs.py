@@ -265,6 +265,6 @@ def _pooled_costs(
         with_billed_capacity(with_known_meter(model, billed), model.capacity_names)
         .groupBy(*_POOLED_GRAIN, *billed_by)
         .agg(F.max("rate").alias("max_rate"))
-        .withColumn("rounded_rate", round_rate("max_rate"))
+        .withColumn("rounded_rate", round_rate(F.col("max_rate")))
     )
     return attach(quantities, rates.hint("shuffle_hash"), _POOLED_GRAIN, "inner")

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import SECONDS_PER_DAY, SECONDS_PER_HOUR, or_zero, sums
+from meterbook.functions.amounts import SECONDS_PER_DAY, SECONDS_PER_HOUR, or_zero, sums, totals
 from meterbook.functions.dates import month_start
 from meterbook.functions.keys import name_key
 from meterbook.model.facts import BOTH, ITEM, STORAGE, USAGE, storage_levels
@@ -18,6 +18,7 @@ from meterbook.scratch import materialize
 
 FORECAST_MONTH = date(2025, 4, 1)
 PROJECTION_DAY = date(2025, 5, 31)
+SIZING_PERIOD = Period.ending(date(2025, 4, 30), days=60)
 
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -56,6 +57,40 @@ def capacity_utilization(spark: SparkSession, source: LandedSource) -> DataFrame
     )
 
 
+def capacity_size_advice(
+    spark: SparkSession, source: Source, *, period: Period = SIZING_PERIOD, top_load: float = 0.8
+) -> DataFrame:
+    """The smallest size that would have kept each capacity's busiest day within `top_load`.
+
+    Sizes double from 2 units up. The `advice` is to 'grow', 'keep' or 'shrink' a capacity, or to
+    'pause' one that did nothing during `period`.
+    """
+    model = open_model(spark, source)
+    peaks = (
+        model.consumption(USAGE, period)
+        .groupBy("capacity_id", "usage_date")
+        .agg(*totals("sum_cu"))
+        .where(F.col("sum_cu") > 0)
+        .groupBy("capacity_id")
+        .agg((F.max("sum_cu") / SECONDS_PER_DAY).alias("peak_units"))
+    )
+    # The power of two that covers n has as many zeros as n - 1 has binary digits.
+    doublings = F.length(F.bin(F.ceil(F.col("peak_units") / top_load) - 1))
+    advised, units = F.col("advised_units"), F.col("units")
+    advice = (
+        F.when(advised == 0, "pause")
+        .when(advised < units, "shrink")
+        .when(F.col("peak_units") / top_load > units, "grow")
+        .otherwise("keep")
+    )
+    return (
+        model.sized_capacities.join(peaks, "capacity_id", "left")
+        .withColumn("advised_units", F.pow(2, doublings).cast("bigint"))
+        .fillna(0, ["peak_units", "advised_units"])
+        .withColumn("advice", advice)
+    )
+
+
 def capacity_move_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Groups of capacities that workspaces have moved between, directly or through others.
 

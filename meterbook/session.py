@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+TUNING = {
     # Hot keys are split, and join strategies chosen, by sizes measured while the job runs.
     # Sizes guessed from compressed files are far too low, so a guess broadcasts only tiny tables.
     "spark.sql.adaptive.enabled": "true",
@@ -13,29 +13,44 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.autoBroadcastJoinThreshold": "4m",
+    # Most totals here have many groups with long keys, which only overflow a first-level map.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Successive loads and batches compile the same code, and can then share it.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# These can be set only before a session starts.
+_AT_START = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 # On one machine the data is small, and what a task, a listing or a file costs to start dominates.
-_LOCAL_SETTINGS = {
+_ON_ONE_MACHINE = {
     "spark.buffer.pageSize": "2m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply `TUNING` to a running session. What the session was started with stays as it is."""
+    chosen = spark.sparkContext.getConf()
+    for name, value in TUNING.items():
+        if not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partitions are left to spark-submit."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("meterbook").config(map=merged).getOrCreate()
+    """Start or reuse a tuned session. Master, memory and partitions are left to spark-submit."""
+    merged = {**_AT_START, **(settings or {})}
+    return tune(SparkSession.builder.appName("meterbook").config(map=merged).getOrCreate())
 
 
 def local_session(
@@ -47,4 +62,4 @@ def local_session(
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
     }
-    return build_session({**machine, **_LOCAL_SETTINGS, **(settings or {})})
+    return build_session({**machine, **_ON_ONE_MACHINE, **(settings or {})})

@@ -21,6 +21,7 @@ _FORMAT_OPTIONS = {
     "parquet": {},
     "orc": {},
     "json": {"encoding": "UTF-8", "mode": "FAILFAST"},
+    "csv": {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"},
 }
 DOWNLOADS = "downloads"
 FILE_FORMATS = (*_FORMAT_OPTIONS, DOWNLOADS)

@@ -19,12 +19,16 @@ _TEXTS = {
 }
 TYPED_CELLS = ("UsageDate", *_TEXTS.values(), "PreTaxCost", "UsageQuantity")
 
+SET_ASIDE_COLUMNS = """
+    response_id bigint, row_index int, reason string, cells array<string>, fetched_date date"""
+
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Each response with its `outcome` in place of its body.
 
     The outcome is 'refused', 'malformed', 'no_result', 'empty' or 'ok'. The last two are usable
     and have `names`, `rows` and `next_link`. An element of `rows` that is no array is null.
+    Cells stay variants, since turning them into text takes longer than all the parsing.
     """
     envelope = [column for column in responses.columns if column != "body"]
     accepted = F.col("http_status") == HTTP_OK
@@ -39,7 +43,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     parts = F.struct(
         _part("$[1]", "bigint").eqNullSafe(F.col("seal")).alias("well_formed"),
         _part("$[0].properties.columns", "array<struct<name:string>>")["name"].alias("names"),
-        _part("$[0].properties.rows", "array<array<string>>").alias("rows"),
+        _part("$[0].properties.rows", "array<array<variant>>").alias("rows"),
         _part("$[0].properties.nextLink", "string").alias("next_link"),
     )
     # Filters are not pushed through a generator, so no later filter parses the body again.
@@ -70,7 +74,7 @@ def fits_columns(cells: Column | str) -> Column:
 def kept_rows(parsed: DataFrame) -> DataFrame:
     """One row per fitting row of a usable response, with `row_index`, `names` and `cells`."""
     rows = parsed.select("*", F.posexplode("rows").alias("row_index", "cells")).drop("rows")
-    return rows.where(fits_columns("cells"))
+    return rows.where(fits_columns("cells")).withColumn("cells", _cells_as_text())
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
@@ -81,15 +85,11 @@ def set_aside(parsed: DataFrame) -> DataFrame:
         "response_id",
         "row_index",
         F.when(misfit, "wrong_length").otherwise(F.col("outcome")).alias("reason"),
-        "cells",
+        _cells_as_text().alias("cells"),
         F.col("fetched_at").cast("date").alias("fetched_date"),
     )
 
 
-SET_ASIDE_COLUMNS = """
-    response_id bigint, row_index int, reason string, cells array<string>, fetched_date date"""
-
-
 def typed_cells() -> list[Column]:
     """The cells of `kept_rows` that a billing row is made of. A bad or absent cell is null."""
     return [
@@ -100,5 +100,9 @@ def typed_cells() -> list[Column]:
     ]
 
 
+def _cells_as_text() -> Column:
+    return F.col("cells").cast("array<string>")
+
+
 def _part(path: str, kind: str) -> Column:
     return F.try_variant_get("json", path, kind)

@@ -1,6 +1,6 @@
 """Streams over usage records: daily totals without double deliveries, and overload alerts."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +10,13 @@ from meterbook.functions.keys import FINGERPRINT, fingerprint, name_key
 from meterbook.model.facts import USAGE, dated_records
 from meterbook.model.star import CostModel
 from meterbook.operators.joins import attach
+from meterbook.periods import shifted
 from meterbook.scratch import cached
 from meterbook.sources.schemas import content_columns
 from meterbook.sources.tables import days_in
 from meterbook.streaming.base import StreamJob, add_to_totals
 
 _STEP = "6 hours"
-_ONE_DAY = timedelta(days=1)
 
 
 class DailyUsage(StreamJob):
@@ -94,7 +94,7 @@ class OverloadAlerts(StreamJob):
         with cached(steps) as change:
             days = add_to_totals(self.steps, change, ["sum_cu"], batch_id)
         if days:
-            start_days = {*days, *(day - _ONE_DAY for day in days)}
+            start_days = set(days) | shifted(days, -1)
             self.alerts.replace_days(start_days, self._overloads(start_days))
 
     def result(self) -> DataFrame:
@@ -102,7 +102,7 @@ class OverloadAlerts(StreamJob):
 
     def _overloads(self, start_days: set[date]) -> DataFrame:
         """The overloaded windows that start on the given days, and so end by the day after."""
-        steps = self.steps.read_days({*start_days, *(day + _ONE_DAY for day in start_days)})
+        steps = self.steps.read_days(start_days | shifted(start_days, 1))
         start, end = F.col("window.start"), F.col("window.end")
         return (
             attach(steps, self.sizes, ["capacity_id"], "inner")

@@ -1,9 +1,7 @@
 """Comparing the result of a Spark job with that of its plain SQL statement."""
 
-import io
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,7 +15,7 @@ _SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_n
 
 def connect(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the delivered tables of `folder` as views."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 1})
     for name in LANDED:
         path = folder / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
@@ -48,10 +46,8 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: Path) -> None:
 
 
 def planned(frame: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain()
-    return text.getvalue()
+    """The physical plan, as `explain` would print it."""
+    return frame._jdf.queryExecution().simpleString()
 
 
 def final_plan(frame: DataFrame) -> str:

@@ -1,18 +1,43 @@
 """The session and the data that all tests share."""
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from meterbook.session import local_session
+from meterbook.session import local_session, tune
+from meterbook.sources.schemas import LANDED
 from meterbook.sources.tables import StoredTable
 from tests.awkward import awkward_tables
 from tests.builders import land
 from tests.stopping import Stopper
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run all cases of a `side_by_side` test in the first one's turn, and report each in its own.
+
+    On small tables Spark mostly plans and waits, so one case at a time leaves most cores idle.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        with ThreadPoolExecutor(6) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.function is test):
+                given = pyfuncitem.funcargs | case.callspec.params
+                arguments = {name: given[name] for name in inspect.signature(test).parameters}
+                case.stash[_OUTCOME] = pool.submit(test, **arguments)
+                # The first runs alone, and starts whatever Spark starts on first use.
+                wait([pyfuncitem.stash[_OUTCOME]])
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -31,7 +56,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def as_if_large(spark: SparkSession) -> SparkSession:
     """A session whose size limits are so low that small tables are treated as huge ones."""
-    session = spark.newSession()
+    session = tune(spark.newSession())
     settings = {
         "autoBroadcastJoinThreshold": "-1",
         "adaptive.autoBroadcastJoinThreshold": "-1",
@@ -58,6 +83,13 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> Path:
     return land(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def folders(sample: Path, awkward: Path, tmp_path_factory: pytest.TempPathFactory) -> dict:
+    """The realistic tables, the awkward ones, and tables without any row."""
+    empty = land(tmp_path_factory.mktemp("empty"), **{name: [] for name in LANDED})
+    return {"sample": sample, "awkward": awkward, "empty": empty}
+
+
 @pytest.fixture
 def stop(monkeypatch: pytest.MonkeyPatch) -> Stopper:
     """A way to stop the job under test at a chosen write."""

@@ -6,7 +6,7 @@ class Stopped(Exception):
 
 
 class Stopper:
-    """Raises `Stopped` once, at a chosen write to a chosen table."""
+    """Raises `Stopped` once, at a chosen write to a table that is given by name or by path."""
 
     def __init__(self) -> None:
         self._allowed: dict[str, int] = {}
@@ -15,7 +15,7 @@ class Stopper:
         self._allowed[table] = writes_allowed
 
     def before_write(self, path: str) -> None:
-        table = path.rpartition("/")[2]
+        table = path if path in self._allowed else path.rpartition("/")[2]
         if table in self._allowed:
             self._allowed[table] -= 1
             if self._allowed[table] == -1:

@@ -67,6 +67,24 @@ def test_a_day_with_the_warehouse(spark, run, landing, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/pivot")) == [("nightly", 2.0)]
 
 
+def test_late_rows_adjust_only_the_months_that_were_issued(spark, run, tmp_path):
+    folder = b.land(
+        tmp_path / "landing",
+        usage_records=[b.usage()],
+        cost_lines=[b.line(), b.line(20250210)],
+        workspaces=[b.workspace(), b.workspace("W2")],
+    )
+    job = f"--source {folder} --target {tmp_path}/tables"
+    run(f"issue-statements {job} --month 2025-01")
+    assert "W1" not in run(f"adjust-statements {job}")
+
+    b.land_more(folder, "usage_records", [b.usage(workspace_id="W2"), b.usage("2025-02-10")])
+    b.land_more(folder, "cost_lines", [b.line(pre_tax_cost=-2.0, usage_quantity=0.0)])
+    run(f"adjust-statements {job} --output {tmp_path}/adjustments")
+    found = spark.read.parquet(f"{tmp_path}/adjustments").drop("month_start")
+    assert rows_of(found) == [("W1", 2.0, 1.5, -0.5), ("W2", 0.0, 1.5, 1.5)]
+
+
 def test_another_calendar_prices_other_days(run, landing):
     report = f"report item_cost --source {landing}"
     assert "scriptrun" in run(report)

@@ -1,6 +1,8 @@
 """Column expressions, on the values that break naive versions of them."""
 
+import random
 from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import permutations
 
 import pytest
@@ -82,6 +84,20 @@ def test_rates_round_halves_away_from_zero(check):
     check(amounts.round_rate, "double", expected)
 
 
+def test_rates_of_any_size_round_exactly_as_decimals_do(spark):
+    def by_hand(rate: float) -> float:
+        fine = Decimal(repr(rate)).quantize(Decimal("1e-10"), ROUND_HALF_UP)
+        return float(fine.quantize(Decimal("1e-4"), ROUND_HALF_UP))
+
+    rng = random.Random(1)
+    rates = [rng.uniform(-1, 1) * 10 ** rng.randrange(-6, 12) for _ in range(5000)]
+    near_halves = [0.49, 0.499, 0.4999994, 0.4999995, 0.4999996, 0.5, 0.5000001, 0.51]
+    rates += [sign * (n + h) / 10_000 for n in range(300) for h in near_halves for sign in (1, -1)]
+    given = spark.range(1).select(F.explode(F.from_json(F.lit(str(rates)), "array<double>")))
+    found = dict(given.select("col", amounts.round_rate(F.col("col"))).collect())
+    assert found == {rate: by_hand(rate) for rate in rates}
+
+
 def test_only_a_plain_positive_size_has_units(check):
     unsized = dict.fromkeys(["U0", "u4", "U4\n", "U", "U1234567890", "U٤", "Trial", None])
     check(amounts.compute_units, "string", {"U64": 64, "U007": 7} | unsized)

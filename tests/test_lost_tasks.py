@@ -23,6 +23,7 @@ def dying_once(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(hand_on_then_die, rows.schema)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("job", "table"),
     [

@@ -120,6 +120,7 @@ CASES = {
 }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(("measures", "by", "filters", "expected"), CASES.values(), ids=CASES)
 def test_context(model, measures, by, filters, expected):
     assert_same_rows(rows_of(evaluate(model, measures, by, filters)), expected)
@@ -160,6 +161,7 @@ def test_mistakes_are_named(model, measures, by, complaint):
         evaluate(model, measures, by)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("report", "measures", "by", "filters"),
     [

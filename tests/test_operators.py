@@ -23,6 +23,7 @@ def test_attach_matches_null_with_null(spark):
     assert_same_rows(rows_of(attach(rows, lookup, ["key"])), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(as_if_large, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).alias("key")
@@ -106,6 +107,7 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("known_count", [0, 3, 60])
 def test_nearest_text_at_any_distance(spark, known_count):
     rng = random.Random(4)
@@ -123,6 +125,7 @@ def test_nearest_text_at_any_distance(spark, known_count):
     assert_same_rows(rows_of(found), [(text, *reversed(best[text])) for text in asked])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("point_count", [1, 2, 200])
 def test_points_lie_nearest_the_mean_of_their_own_cluster(spark, point_count):
     rng = np.random.default_rng(5)

@@ -2,42 +2,25 @@
 
 import importlib
 import pkgutil
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from meterbook import jobs, plans
 from meterbook.plain_sql import LIBRARY_FOLDER, load_statements
-from meterbook.sources.schemas import LANDED
-from tests.builders import land
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = load_statements(LIBRARY_FOLDER)
 QUERIES = {
     name: function
-    for package in (plans, jobs)
+    for package in (jobs, plans)
     for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     for name, function in vars(importlib.import_module(module.name)).items()
     if name in STATEMENTS and function.__module__ == module.name
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, sample, awkward, tmp_path_factory):
-    """The selected comparisons, run a few at a time since each is mostly planning."""
-    empty = land(tmp_path_factory.mktemp("empty"), **{name: [] for name in LANDED})
-    folders = {"sample": sample, "awkward": awkward, "empty": empty}
-
-    def compare(name: str, tables: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])
-
-    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
-    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-def test_result_equals_its_statement(request, comparisons, name, tables):
-    comparisons[request.node.name].result()
+def test_result_equals_its_statement(spark, folders, name, tables):
+    assert_matches_sql(QUERIES[name](spark, folders[tables]), STATEMENTS[name], folders[tables])

@@ -12,6 +12,7 @@ from tests.comparing import assert_matches_sql, planned
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "BroadcastExchange", "EvalPython")
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_report_pairs_all_rows_forces_a_broadcast_or_runs_python(as_if_large, awkward, name):
     plan = planned(REPORTS[name](as_if_large, awkward))
@@ -26,6 +27,7 @@ def test_pricing_reads_only_the_columns_and_lines_that_it_needs(as_if_large, awk
     assert "GreaterThanOrEqual(usage_date,20250101)" in plan
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["cost_by_capacity", "item_cost_concentration", "mapping_changes"])
 def test_results_hold_across_many_small_partitions(as_if_large, sample, name):
     statement = load_statements(LIBRARY_FOLDER)[name]

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from meterbook.jobs.mapping import mapping_build
@@ -11,7 +12,7 @@ from meterbook.jobs.responses import billing_response_ingest
 from meterbook.model.facts import dated_records
 from meterbook.periods import Period
 from meterbook.plans.deliveries import billing_response_audit
-from meterbook.plans.meters import html_table_cells, html_tables_union
+from meterbook.plans.meters import html_table_cells, html_tables_union, operation_meter_lookup
 from meterbook.sources.landing import Landing
 from tests import builders as b
 from tests.comparing import assert_same_rows, final_plan, rows_of
@@ -71,6 +72,19 @@ def test_responses_and_pages_load_from_files_saved_as_they_came(spark, tmp_path)
     assert_same_rows(rows_of(mapping_build(spark, raw)), expected)
 
 
+def test_hand_kept_overrides_load_from_csv_if_the_header_fits(spark, tmp_path):
+    def overridden(text: str) -> list[tuple]:
+        (tmp_path / "meter_overrides.csv").write_text(text)
+        raw = Landing(spark, tmp_path, {"meter_overrides": "csv"})
+        return rows_of(operation_meter_lookup(spark, raw).where("overridden"))
+
+    b.land(tmp_path)
+    entry = '"Script, ""Run""",Cube'
+    assert overridden(f"operation_name,billing_meter\n{entry}") == [("scriptrun", "cube", True)]
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        overridden(f"billing_meter,operation_name\n{entry}")
+
+
 @pytest.mark.parametrize(
     "formats", [{"cost_lines": "downloads"}, {"cost_lines": "xls"}, {"invoices": "json"}]
 )

@@ -1,8 +1,10 @@
 """The streams: late rows and corrections across batches, and a stop before each of their writes."""
 
+import tempfile
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -104,26 +106,28 @@ STORIES = {
 }
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("story", STORIES.values(), ids=STORIES)
 def test_story(spark, tmp_path, stop, story):
-    folder = b.land(tmp_path / "landing", **story.static, **story.first)
+    home = Path(tempfile.mkdtemp(dir=tmp_path))
+    folder = b.land(home / "landing", **story.static, **story.first)
 
     def run() -> list[tuple]:
-        job = story.make(spark, f"{tmp_path}/stream", open_model(spark, folder))
+        job = story.make(spark, f"{home}/stream", open_model(spark, folder))
         return rows_of(job.catch_up(*[Landing(spark, folder).stream(name) for name in job.inputs]))
 
     assert_same_rows(run(), story.after_first)
     for name, rows in story.second.items():
         b.land_more(folder, name, rows)
     for table in story.writes:
-        stop.at(table)
+        stop.at(f"{home}/stream/{table}")
         with pytest.raises(StreamingQueryException, match="Stopped"):
             run()
     assert_same_rows(run(), story.after_second)
 
     # Spark offers the batch once more if it stops after the last write but before its own record.
-    job = story.make(spark, f"{tmp_path}/stream", open_model(spark, folder))
-    again = Landing(spark, b.land(tmp_path / "again", **story.second))
+    job = story.make(spark, f"{home}/stream", open_model(spark, folder))
+    again = Landing(spark, b.land(home / "again", **story.second))
     job.apply(job.prepare(*[again[name] for name in job.inputs]), batch_id=1)
     assert_same_rows(rows_of(job.result()), story.after_second)
 
@@ -156,6 +160,14 @@ def test_a_window_over_midnight_joins_steps_from_different_batches(spark, tmp_pa
     assert rows_of(alerts) == [alert("2025-01-10 06:00", 1.5)]
 
 
+def test_placeholder_dates_do_not_stop_the_alerts(spark, tmp_path):
+    records = [b.usage("0001-01-01"), b.usage("9999-12-31"), b.usage(sum_cu=DAY_OF_U2 * 2)]
+    folder = b.land(tmp_path / "landing", usage_records=records)
+    job = OverloadAlerts(spark, f"{tmp_path}/stream", open_model(spark, folder))
+    assert job.catch_up(Landing(spark, folder).stream("usage_records")).count() == 4
+    assert job.steps.days() == [date.min, TENTH, date.max]
+
+
 def test_the_folder_that_a_record_lands_in_does_not_make_it_a_new_one(spark, tmp_path):
     records = [b.usage(), b.usage(landed="2025-01-11")]
     flat = Landing(spark, b.land(tmp_path / "flat", usage_records=records))

@@ -52,6 +52,7 @@ def stored(spark, landed, tmp_path_factory) -> WarehouseModel:
     return WarehouseModel(warehouse)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ON_ANY_SOURCE)
 def test_a_report_runs_on_the_warehouse(spark, landed, stored, name):
     found, expected = REPORTS[name](spark, stored), REPORTS[name](spark, landed)
