@@ -1,5 +1,6 @@
 """Dates as the provider writes them. Nothing here depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import Column
@@ -25,6 +26,12 @@ def date_from_number(number: Column) -> Column:
     return F.when(has_month, F.when(day.between(1, month_length), F.make_date(year, month, day)))
 
 
+def falls_on(days: Iterable[date], column: str = "usage_date") -> Column:
+    """Whether a date column is one of `days`. `isin` fails on a date before the year 1000."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(days))
+    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+
+
 def wall_time(time: datetime | None) -> Column:
     """A constant timestamp without a zone. A plain literal would be read in the machine's zone."""
     return F.lit(time and time.isoformat()).cast("timestamp_ntz")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import totals
-from meterbook.functions.dates import date_number, month_start
+from meterbook.functions.dates import date_number, falls_on, month_start
 from meterbook.model.facts import BOTH, USAGE
 from meterbook.model.pricing import GRAIN, priced, total_cost
 from meterbook.model.star import (
@@ -66,7 +66,7 @@ def update_item_cost(
     if not days:
         return days
 
-    usage = model.consumption(USAGE).where(F.col("usage_date").isin(days))
+    usage = model.consumption(USAGE).where(falls_on(days))
     lines = model.raw["cost_lines"].where(F.col("usage_date").isin(list(map(date_number, days))))
     facts = {
         "usage_records": landed_by(usage, landed_through),
@@ -94,7 +94,7 @@ def issue_statements(model: CostModel, table: DatedTable, month: date | None = N
     months = sorted({day.replace(day=1) for day in issued.days()})
     with_previous = Period(Period.month_of(issued.day_before).first, issued.last)
     statements = monthly_statements(model.within(with_previous))
-    table.replace_days(months, statements.where(F.col("month_start").isin(months)))
+    table.replace_days(months, statements.where(falls_on(months, "month_start")))
 
 
 def adjustments(model: CostModel, table: DatedTable) -> DataFrame:
@@ -110,7 +110,7 @@ def adjustments(model: CostModel, table: DatedTable) -> DataFrame:
     issued = table.read().select(*key, "total_cost")
     return (
         stack([issued.toDF(*key, "issued_total"), current.toDF(*key, "current_total")])
-        .where(F.col("month_start").isin(months))
+        .where(falls_on(months, "month_start"))
         .groupBy(*key)
         .agg(*totals("issued_total", "current_total"))
         .withColumn("adjustment", F.col("current_total") - F.col("issued_total"))

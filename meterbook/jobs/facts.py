@@ -12,8 +12,8 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from meterbook.functions.dates import falls_on
 from meterbook.model.cadence import BILLING_CADENCE, METRICS_CADENCE, Cadence
 from meterbook.model.facts import (
     STORAGE,
@@ -89,7 +89,7 @@ class FactLoad:
         days = days_in(landed_since(self.records(raw, Period(loaded[0], loaded[-1])), since))
         if days:
             records = self.records(raw, Period(days[0], days[-1]))
-            target.replace_days(days, self.total(records.where(F.col("usage_date").isin(days))))
+            target.replace_days(days, self.total(records.where(falls_on(days))))
         log.info("%s: %d days reloaded for their late records", self.table, len(days))
         return days
 

@@ -103,6 +103,14 @@ def with_costs(rows: DataFrame, kinds: Sequence[Consumption]) -> DataFrame:
     return rows.withColumns({kind.cost: F.col(kind.quantity) * F.col(kind.rate) for kind in kinds})
 
 
+def charges(rows: DataFrame, kind: Consumption, *keys: str) -> DataFrame:
+    """The columns `keys`, then the kind's quantity, the `rate` that it pays and its `cost`."""
+    rate = F.col(kind.rate)
+    return rows.select(
+        *keys, kind.quantity, rate.alias("rate"), (F.col(kind.quantity) * rate).alias("cost")
+    )
+
+
 def price(
     rows: DataFrame, rates: DataFrame, kinds: Sequence[Consumption], how: str = "inner"
 ) -> DataFrame:
@@ -131,15 +139,21 @@ def priced_totals(
 
 
 def side_by_side(model: CostModel, kinds: Sequence[Consumption]) -> DataFrame:
-    """Rates, `billed_cost`, `billing_rows` and metered quantities of each grain that has any.
+    """The calendar's bill and `metered` consumption, `totalled_together`."""
+    return totalled_together(model.billing(model.calendar), metered(model, kinds), kinds)
+
+
+def totalled_together(
+    billing: DataFrame, consumed: DataFrame, kinds: Sequence[Consumption]
+) -> DataFrame:
+    """Rates, `billed_cost`, `billing_rows` and consumed quantities of each grain that has any.
 
-    Bill and consumption are stacked and totalled together, so they meet without a join.
+    Bill and consumption are stacked before they are totalled, so they meet without a join.
     """
     quantities = [kind.quantity for kind in kinds]
-    billed = _at_grain(model.billing(model.calendar)).select(*GRAIN, "rate", "pre_tax_cost")
-    consumed = metered(model, kinds).select(*GRAIN, *quantities)
+    billed = _at_grain(billing).select(*GRAIN, "rate", "pre_tax_cost")
     return _with_rates(
-        stack([billed.withColumn("billed", F.lit(True)), consumed]),
+        stack([billed.withColumn("billed", F.lit(True)), consumed.select(*GRAIN, *quantities)]),
         by=(),
         further=[
             net_sum("pre_tax_cost").alias("billed_cost"),

@@ -21,6 +21,7 @@ from meterbook.model.pricing import (
     GRAIN,
     bill_beside_costs,
     calendar_rates,
+    charges,
     known_rates,
     metered_totals,
     price,
@@ -66,20 +67,20 @@ def item_cost(spark: SparkSession, source: Source) -> DataFrame:
     for it.
     """
     rows = priced_totals(open_model(spark, source), [USAGE], by=["operation_key"])
-    return _charges(rows, USAGE, *GRAIN, "operation_key")
+    return charges(rows, USAGE, *GRAIN, "operation_key")
 
 
 def storage_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Storage cost per day, capacity, workspace and meter: gigabyte months times the day's rate."""
     rows = priced_totals(open_model(spark, source), [STORAGE], by=["workspace_id"])
-    return _charges(rows, STORAGE, "usage_date", "capacity_name", "workspace_id", "meter_key")
+    return charges(rows, STORAGE, "usage_date", "capacity_name", "workspace_id", "meter_key")
 
 
 def item_cost_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Compute cost per day, capacity, item name and operation name. It adds up to `item_cost`."""
     names = ["item_name", "operation_name"]
     rows = priced_totals(open_model(spark, source), [USAGE], by=names)
-    return _charges(rows, USAGE, "usage_date", "capacity_name", *names)
+    return charges(rows, USAGE, "usage_date", "capacity_name", *names)
 
 
 def item_cost_with_unknown(spark: SparkSession, source: Source) -> DataFrame:
@@ -91,13 +92,13 @@ def item_cost_with_unknown(spark: SparkSession, source: Source) -> DataFrame:
     """
     model = open_model(spark, source)
     rows = _pooled_costs(model, USAGE, by="operation_key", billed_by=["billed_meter_key"])
-    return _charges(rows, USAGE, *_POOLED_GRAIN, "billed_meter_key", "operation_key")
+    return charges(rows, USAGE, *_POOLED_GRAIN, "billed_meter_key", "operation_key")
 
 
 def storage_cost_with_unknown(spark: SparkSession, source: Source) -> DataFrame:
     """`storage_cost` with unmatched days, capacities and meters pooled under nulls that match."""
     rows = _pooled_costs(open_model(spark, source), STORAGE, by="workspace_id")
-    return _charges(rows, STORAGE, "calendar_date", "capacity_name", "workspace_id", "meter_key")
+    return charges(rows, STORAGE, "calendar_date", "capacity_name", "workspace_id", "meter_key")
 
 
 def cost_by_capacity(spark: SparkSession, source: Source) -> DataFrame:
@@ -233,13 +234,6 @@ def measure_in_any_context(
     return evaluate(open_model(spark, source), measures, by, filters)
 
 
-def _charges(rows: DataFrame, kind: Consumption, *keys: str) -> DataFrame:
-    rate = F.col(kind.rate)
-    return rows.select(
-        *keys, kind.quantity, rate.alias("rate"), (F.col(kind.quantity) * rate).alias("cost")
-    )
-
-
 def _pooled_costs(
     model: CostModel, kind: Consumption, by: str, billed_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -170,7 +170,7 @@ class DatedTable(StoredTable):
 
     def days(self) -> list[date]:
         """The stored days in order. The folder names give them without a scan."""
-        return sorted({_day_of(folder) for folder in self._current().folders} - {None})
+        return _days_of(self._current().folders)
 
     def last_day(self) -> date | None:
         return max(self.days(), default=None)
@@ -178,12 +178,15 @@ class DatedTable(StoredTable):
     def read_days(self, days: Collection[date]) -> DataFrame:
         return self._scan_days(self._current(), days)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, one_day: bool = False) -> None:
-        """Add rows. They may bring new columns, in which the earlier rows are null.
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, one_day: bool = False
+    ) -> list[date]:
+        """Add rows and return their days. Earlier rows are null in any columns that are new.
 
         Rows known to be of `one_day` are written from where they are, which saves a shuffle.
         """
-        self._change(self._current(), [], rows if one_day else self._gathered(rows), batch_id)
+        arranged = rows if one_day else self._gathered(rows)
+        return self._change(self._current(), [], arranged, batch_id)
 
     def replace_days(
         self, days: Collection[date], rows: DataFrame, batch_id: int | None = None
@@ -191,10 +194,11 @@ class DatedTable(StoredTable):
         """Drop all stored rows of `days` and add `rows`, as one change."""
         self._change(self._current(), days, self._gathered(rows), batch_id)
 
-    def compact(self) -> list[date]:
-        """Rewrite in one piece each day that several appends have added to, and return those."""
+    def compact(self, most_pieces: int = 1) -> list[date]:
+        """Rewrite in one piece each day that appends have left in more, and return those days."""
         former = self._current()
-        days = [day for day, pieces in Counter(map(_day_of, former.folders)).items() if pieces > 1]
+        pieces = Counter(map(_day_of, former.folders))
+        days = [day for day, count in pieces.items() if count > most_pieces]
         if days:
             self._change(former, days, self._gathered(self._scan_days(former, days)), None)
         return days
@@ -209,11 +213,12 @@ class DatedTable(StoredTable):
 
     def _change(
         self, former: _Version, days: Collection[date], rows: DataFrame, batch_id: int | None
-    ) -> None:
+    ) -> list[date]:
         schema, dropped = _widen(former.schema, rows.schema), set(days)
         added = self._partitions(self._write(rows, self.day_column))
         kept = [folder for folder in former.folders if _day_of(folder) not in dropped]
         self._publish(former, kept + added, schema, batch_id)
+        return _days_of(added)
 
 
 def tables_in(spark: SparkSession, folder: str) -> list[StoredTable]:
@@ -233,6 +238,10 @@ def days_in(rows: DataFrame, column: str = "usage_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
 
 
+def _days_of(folders: list[str]) -> list[date]:
+    return sorted(set(map(_day_of, folders)) - {None})
+
+
 def _day_of(folder: str) -> date | None:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else date.fromisoformat(value)

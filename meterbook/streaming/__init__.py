@@ -1,6 +1,6 @@
 """Streams that keep stored tables current as records land.
 
 Rows arrive weeks late and must still count, so no watermark could ever close a day, and state
-kept by Spark would grow for ever. These streams keep none. Their state is in tables with a folder
-per day, of which a batch reads and rewrites only the days that it touches.
+kept by Spark would grow for ever. These streams keep none. Their state and their results are in
+tables with a folder per day, of which a batch reads and writes only the days that it touches.
 """

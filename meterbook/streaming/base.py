@@ -1,4 +1,4 @@
-"""What the streams share: running batch by batch, and adding a batch to totals exactly once."""
+"""What the streams share: running batch by batch, and storing a batch exactly once."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -12,6 +12,9 @@ from pyspark.sql.types import DoubleType
 from meterbook.functions.amounts import net_sum
 from meterbook.sources.tables import DatedTable, days_in
 
+# How many batches may add files to a day before it is rewritten in one piece.
+MOST_PIECES = 24
+
 
 class StreamJob(ABC):
     """A stream with its tables. Its checkpoint lies beside them, since the two belong together."""
@@ -55,6 +58,17 @@ class StreamJob(ABC):
         return DatedTable(self.spark, f"{self.folder}/{name}", columns, day_column)
 
 
+def append_once(table: DatedTable, rows: DataFrame, batch_id: int) -> list[date]:
+    """Append a batch's rows unless the table has them, and return their days either way.
+
+    This is for a stream's own state. It costs as much as the batch, however large the days are.
+    """
+    if table.has_batch(batch_id):
+        return days_in(rows, table.day_column)
+    table.compact(MOST_PIECES)
+    return table.append(rows, batch_id)
+
+
 def add_to_totals(
     table: DatedTable, change: DataFrame, amounts: Sequence[str], batch_id: int
 ) -> list[date]:

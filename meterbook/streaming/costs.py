@@ -1,23 +1,25 @@
 """Streams that price usage: against rates known beforehand, or against a stream of the bill."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import net_sum, or_zero
+from meterbook.functions.amounts import or_zero, sums
 from meterbook.model.expansion import with_meter, with_placement
 from meterbook.model.facts import (
     BILLING_AMOUNTS,
     BILLING_KEY,
     USAGE,
+    daily_billing,
     dated_lines,
     dated_records,
-    with_keys_and_rate,
 )
-from meterbook.model.pricing import GRAIN, known_rates, placed, price, unit_rates
+from meterbook.model.pricing import GRAIN, charges, known_rates, placed, price, totalled_together
 from meterbook.model.star import PLACEMENT_KEY, CostModel
 from meterbook.operators.joins import stack
 from meterbook.scratch import cached, materialize
-from meterbook.streaming.base import StreamJob, add_to_totals
+from meterbook.streaming.base import StreamJob, add_to_totals, append_once
 
 _USAGE_KEY = ("usage_date", *PLACEMENT_KEY, "operation_name")
 
@@ -72,8 +74,8 @@ class WorkspaceCost(StreamJob):
 class MeterCost(StreamJob):
     """Compute cost per day, capacity and meter, from a stream of usage and one of ledger lines.
 
-    Each side keeps its own running totals, and a day that either touches is priced again. So usage
-    waits with a null cost until its bill arrives, and a correction can raise or lower the rate.
+    Each side keeps its totals of every batch, and a day that either touches is priced again. So
+    usage waits with a null cost until its bill arrives, and a correction can move the rate.
     The two streams run as one query, which keeps them from writing the cost table at once.
     """
 
@@ -103,21 +105,23 @@ class MeterCost(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        amounts = ["sum_cu", *BILLING_AMOUNTS]
-        keys = [column for column in batch.columns if column not in amounts]
-        with cached(batch.groupBy(*keys).agg(*[net_sum(a).alias(a) for a in amounts])) as daily:
-            billed = daily.where(F.col("side") == "bill").select(*self.bill.declared.names)
-            days = set(add_to_totals(self.bill, billed, BILLING_AMOUNTS, batch_id))
-
-            used = with_meter(self.model, daily.where(F.col("side") == "usage"), "inner")
-            by_grain = placed(self.model, used).groupBy(*GRAIN).agg(USAGE.total_quantity())
-            with cached(by_grain) as hours:
-                days.update(add_to_totals(self.hours, hours, ["cu_hours"], batch_id))
+        billed = daily_billing(batch.where("side = 'bill'")).select(*self.bill.declared.names)
+        days = {
+            *append_once(self.bill, billed, batch_id),
+            *append_once(self.hours, self._hours(batch.where("side = 'usage'")), batch_id),
+        }
         if days:
-            rates = unit_rates(with_keys_and_rate(self.bill.read_days(days)))
-            costs = price(self.hours.read_days(days), rates, [USAGE], "left")
-            costs = costs.withColumnsRenamed({"rounded_rate": "rate", "compute_cost": "cost"})
-            self.costs.replace_days(days, costs.select(*self.costs.declared.names))
+            self.costs.replace_days(days, self._costs(days))
 
     def result(self) -> DataFrame:
         return self.costs.read()
+
+    def _hours(self, records: DataFrame) -> DataFrame:
+        daily = records.groupBy(*_USAGE_KEY).agg(*sums("sum_cu"))
+        metered = placed(self.model, with_meter(self.model, daily, "inner"))
+        return metered.groupBy(*GRAIN).agg(USAGE.total_quantity())
+
+    def _costs(self, days: set[date]) -> DataFrame:
+        billing = daily_billing(self.bill.read_days(days))
+        both = totalled_together(billing, self.hours.read_days(days), [USAGE])
+        return charges(both.where(F.col("cu_hours").isNotNull()), USAGE, *GRAIN)

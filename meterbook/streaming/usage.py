@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import SECONDS_PER_DAY, sums
+from meterbook.functions.dates import falls_on
 from meterbook.functions.keys import FINGERPRINT, fingerprint, name_key
 from meterbook.model.facts import USAGE, dated_records
 from meterbook.model.star import CostModel
@@ -14,7 +15,7 @@ from meterbook.periods import shifted
 from meterbook.scratch import cached
 from meterbook.sources.schemas import content_columns
 from meterbook.sources.tables import days_in
-from meterbook.streaming.base import StreamJob, add_to_totals
+from meterbook.streaming.base import StreamJob, add_to_totals, append_once
 
 _STEP = "6 hours"
 
@@ -54,7 +55,7 @@ class DailyUsage(StreamJob):
         with cached(marked.distinct().join(earlier, list(FINGERPRINT), "left_anti")) as new:
             change = new.drop(*FINGERPRINT).withColumn("row_count", F.lit(1))
             if add_to_totals(self.daily, change, ["row_count", *USAGE.amounts], batch_id):
-                self.counted.append(new.select("usage_date", *FINGERPRINT), batch_id)
+                append_once(self.counted, new.select("usage_date", *FINGERPRINT), batch_id)
 
     def result(self) -> DataFrame:
         return self.daily.read()
@@ -63,8 +64,8 @@ class DailyUsage(StreamJob):
 class OverloadAlerts(StreamJob):
     """The 24-hour windows, starting every six hours, in which a capacity used more than its size.
 
-    The total of every six-hour step is kept, and the windows over a touched day are judged anew.
-    So late rows can raise an alert and corrections withdraw it.
+    Each batch's totals per six-hour step are kept, and the windows over a touched day are judged
+    anew. So late rows can raise an alert and corrections withdraw it.
     """
 
     inputs = ("usage_records",)
@@ -91,9 +92,7 @@ class OverloadAlerts(StreamJob):
             .agg(*sums("sum_cu"))
             .withColumn("usage_date", F.col("step_start").cast("date"))
         )
-        with cached(steps) as change:
-            days = add_to_totals(self.steps, change, ["sum_cu"], batch_id)
-        if days:
+        if days := append_once(self.steps, steps, batch_id):
             start_days = set(days) | shifted(days, -1)
             self.alerts.replace_days(start_days, self._overloads(start_days))
 
@@ -116,5 +115,5 @@ class OverloadAlerts(StreamJob):
                 "sum_cu",
                 (F.col("sum_cu") / (F.col("units") * SECONDS_PER_DAY)).alias("load_ratio"),
             )
-            .where((F.col("load_ratio") > 1) & F.col("start_date").isin(list(start_days)))
+            .where((F.col("load_ratio") > 1) & falls_on(start_days, "start_date"))
         )

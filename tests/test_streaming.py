@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from meterbook.model.star import open_model
 from meterbook.plans.quality import repeated_fact_rows
 from meterbook.sources.landing import Landing
+from meterbook.streaming import base
 from meterbook.streaming.base import StreamJob
 from meterbook.streaming.billing import BilledTotals
 from meterbook.streaming.costs import MeterCost, WorkspaceCost
@@ -160,6 +161,16 @@ def test_a_window_over_midnight_joins_steps_from_different_batches(spark, tmp_pa
     assert rows_of(alerts) == [alert("2025-01-10 06:00", 1.5)]
 
 
+def test_a_long_run_does_not_scatter_its_state_over_ever_more_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(base, "MOST_PIECES", 2)
+    folder = b.land(tmp_path / "landing", usage_records=[b.usage(sum_cu=DAY_OF_U2 / 2)])
+    job = OverloadAlerts(spark, f"{tmp_path}/stream", open_model(spark, folder))
+    for batch_id in range(4):
+        job.apply(job.prepare(Landing(spark, folder)["usage_records"]), batch_id)
+    assert len(job.steps.read().inputFiles()) == 2
+    assert rows_of(job.result().select("load_ratio")) == [(2.0,)] * 4
+
+
 def test_placeholder_dates_do_not_stop_the_alerts(spark, tmp_path):
     records = [b.usage("0001-01-01"), b.usage("9999-12-31"), b.usage(sum_cu=DAY_OF_U2 * 2)]
     folder = b.land(tmp_path / "landing", usage_records=records)
