@@ -51,6 +51,11 @@ class Commands:
         days = load.reload_late(self._landing(), table, self.options.landed_from)
         print(f"reloaded {len(days)} days")
 
+    def audit(self) -> None:
+        """Show the days on which a fact table departs from all that has landed."""
+        load, table = FACT_LOADS[self.options.fact], self._warehouse().facts[self.options.fact]
+        self._deliver(load.audit(self._landing(), table).where("missing_amount <> 0"))
+
     def build_mapping(self) -> None:
         """Rebuild the mapping and the meters from the provider's pages and the overrides."""
         mapping.build_mapping_and_meters(self._landing(), self._warehouse())

@@ -77,6 +77,7 @@ _COMMAND_ARGUMENTS: dict[Callable[[Commands], None], Sequence[str]] = {
     Commands.load: ("fact", *_JOB, "--run-day"),
     Commands.backfill: ("fact", *_JOB, "--days"),
     Commands.reload_late: ("fact", *_JOB, "--landed-from"),
+    Commands.audit: ("fact", *_JOB, "--output"),
     Commands.build_mapping: _JOB,
     Commands.ingest_responses: (*_JOB, "--landed-from"),
     Commands.archive_responses: (*_JOB, "--landed-from"),

@@ -72,7 +72,7 @@ def update_item_cost(
         "usage_records": landed_by(usage, landed_through),
         "cost_lines": landed_by(lines, landed_through),
     }
-    touched = LandedModel(model.spark, ChainMap(facts, model.raw), Period(days[0], days[-1]))
+    touched = LandedModel(model.spark, ChainMap(facts, model.raw), Period.spanning(days))
     table.replace_days(days, item_cost(model.spark, touched))
     return days
 
@@ -104,9 +104,8 @@ def adjustments(model: CostModel, table: DatedTable) -> DataFrame:
     out. A workspace that had no statement in such a month counts as issued at 0.
     """
     key, months = ["workspace_id", "month_start"], table.days()
-    if months:
-        model = model.within(Period(months[0], Period.month_of(months[-1]).last))
-    current = priced(model, BOTH).select("workspace_id", month_start(), total_cost())
+    span = Period.spanning([day for month in months for day in Period.month_of(month).days()])
+    current = priced(model.within(span), BOTH).select("workspace_id", month_start(), total_cost())
     issued = table.read().select(*key, "total_cost")
     return (
         stack([issued.toDF(*key, "issued_total"), current.toDF(*key, "current_total")])

@@ -12,7 +12,9 @@ from enum import StrEnum
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterbook.functions.amounts import totals
 from meterbook.functions.dates import falls_on
 from meterbook.model.cadence import BILLING_CADENCE, METRICS_CADENCE, Cadence
 from meterbook.model.facts import (
@@ -25,7 +27,7 @@ from meterbook.model.facts import (
     dated_records,
     with_an_amount,
 )
-from meterbook.operators.joins import attach
+from meterbook.operators.joins import attach, stack
 from meterbook.periods import Period
 from meterbook.sources.landing import RawSource, RawTables, landed_by, landed_since, open_raw
 from meterbook.sources.tables import DatedTable, days_in
@@ -52,6 +54,7 @@ class FactLoad:
     """How one fact table is filled: which days, from which records, totalled how."""
 
     table: str
+    amount: str
     cadence: Cadence
     records: Callable[[RawTables, Period], DataFrame]
     total: Callable[[DataFrame], DataFrame]
@@ -84,15 +87,28 @@ class FactLoad:
 
         Only days within the loaded span are considered, so the mark stays where it is.
         """
-        if not (loaded := target.days()):
-            return []
-        days = days_in(landed_since(self.records(raw, Period(loaded[0], loaded[-1])), since))
+        days = days_in(landed_since(self.records(raw, Period.spanning(target.days())), since))
         if days:
-            records = self.records(raw, Period(days[0], days[-1]))
+            records = self.records(raw, Period.spanning(days))
             target.replace_days(days, self.total(records.where(falls_on(days))))
         log.info("%s: %d days reloaded for their late records", self.table, len(days))
         return days
 
+    def audit(self, raw: RawTables, target: DatedTable) -> DataFrame:
+        """Each day of the loaded span with its amount as stored and as it has landed by now."""
+        landed = self.records(raw, Period.spanning(target.days()))
+        sides = {"stored_amount": target.read(), "landed_amount": landed}
+        amounts = stack(
+            rows.select("usage_date", F.col(self.amount).alias(side))
+            for side, rows in sides.items()
+        )
+        missing = F.coalesce("landed_amount", -F.col("stored_amount"))
+        return (
+            amounts.withColumn("missing_amount", missing)
+            .groupBy(F.lit(self.table).alias("fact_name"), "usage_date")
+            .agg(*totals(*sides, "missing_amount"))
+        )
+
 
 def _lines_in_scope(raw: RawTables, period: Period) -> DataFrame:
     lines = dated_lines(raw["cost_lines"], period)
@@ -103,10 +119,11 @@ def _consumption_load(kind: Consumption) -> FactLoad:
     def records(raw: RawTables, period: Period) -> DataFrame:
         return with_an_amount(dated_records(raw[kind.records], period), kind)
 
-    return FactLoad(kind.fact, METRICS_CADENCE, records, partial(daily_consumption, kind=kind))
+    total = partial(daily_consumption, kind=kind)
+    return FactLoad(kind.fact, kind.charged_amount, METRICS_CADENCE, records, total)
 
 
-BILLING_LOAD = FactLoad("billing", BILLING_CADENCE, _lines_in_scope, daily_billing)
+BILLING_LOAD = FactLoad("billing", "pre_tax_cost", BILLING_CADENCE, _lines_in_scope, daily_billing)
 USAGE_LOAD = _consumption_load(USAGE)
 STORAGE_LOAD = _consumption_load(STORAGE)
 FACT_LOADS = {load.table: load for load in (BILLING_LOAD, USAGE_LOAD, STORAGE_LOAD)}
@@ -178,6 +195,23 @@ def billing_late_reload(
     return table.read()
 
 
+def load_audit(
+    spark: SparkSession,
+    source: RawSource,
+    *,
+    run_days: Sequence[date] = RUN_DAYS,
+    target: str | None = None,
+) -> DataFrame:
+    """Run the three loads, then compare each stored day with all that has landed for it.
+
+    The amounts are those that are charged. A day with a `missing_amount` needs to be reloaded.
+    """
+    raw = open_raw(spark, source)
+    return stack(
+        load.audit(raw, _loaded(load, spark, raw, run_days, target)) for load in FACT_LOADS.values()
+    )
+
+
 def _loaded(
     load: FactLoad,
     spark: SparkSession,

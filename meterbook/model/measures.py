@@ -30,7 +30,7 @@ from meterbook.functions.dates import month_start
 from meterbook.functions.keys import name_key
 from meterbook.model.calendar import calendar_rows
 from meterbook.model.facts import BOTH, STORAGE, USAGE, Consumption
-from meterbook.model.pricing import GRAIN, unit_rates
+from meterbook.model.pricing import GRAIN, pooled_rates, unit_rates
 from meterbook.model.star import PLACEMENT_KEY, CostModel
 from meterbook.operators.joins import attach, stack
 from meterbook.periods import Period
@@ -68,10 +68,14 @@ class Total:
 
 @dataclass(frozen=True)
 class Cost:
-    """The allocated cost of usage or of storage."""
+    """The allocated cost of usage or of storage.
+
+    If `pooled`, unknown days, capacities and meters match each other, as they do in a BI tool.
+    """
 
     kind: Consumption
     route: Route = Route.LISTED
+    pooled: bool = False
 
     @property
     def reached_by(self) -> frozenset[str]:
@@ -86,6 +90,8 @@ MEASURES: dict[str, Measure] = {
     "storage_cost": Cost(STORAGE),
     "recorded_compute_cost": Cost(USAGE, Route.RECORDED),
     "recorded_storage_cost": Cost(STORAGE, Route.RECORDED),
+    "compute_cost_with_unknown": Cost(USAGE, pooled=True),
+    "storage_cost_with_unknown": Cost(STORAGE, pooled=True),
     "billed_cost": Total("billing", "pre_tax_cost"),
     "billed_quantity": Total("billing", "usage_quantity"),
     "sum_cu": Total("usage", "sum_cu"),
@@ -205,7 +211,7 @@ def _span(model: CostModel, on_calendar: _Context) -> Period | None:
     ).first()
     if outside:
         return None
-    return Period(first, last) if first else Period.ending(model.calendar.first, days=0)
+    return Period.spanning([first, last] if first else [])
 
 
 def _compute(
@@ -213,27 +219,31 @@ def _compute(
 ) -> Iterable[tuple[tuple[str, ...], DataFrame]]:
     """Rows that add up to the measures, each set with the group fields that reach it.
 
-    Totals of one table share a scan, and costs of one grouping share a join with the rates.
+    Totals of one table share a scan, and costs of one grouping at the same rates share a join.
     """
     costs, totals = defaultdict(dict), defaultdict(dict)
     for name, measure in measures.items():
         if isinstance(measure, Cost):
-            costs[context.on(measure.reached_by).by][name] = measure
+            pooled = measure.kind if measure.pooled else None
+            costs[context.on(measure.reached_by).by, pooled][name] = measure
         else:
             totals[measure.table, measure.route, measure.reached_by][name] = measure.column
-    for grouping, alike in costs.items():
-        yield grouping, _costs(model, alike, replace(context, by=grouping))
+    for (grouping, pooled), alike in costs.items():
+        yield grouping, _costs(model, alike, replace(context, by=grouping), pooled)
     for (table, route, reached_by), columns in totals.items():
         own = context.on(reached_by)
         yield own.by, _amounts(model, table, route, own, columns)
 
 
-def _costs(model: CostModel, measures: Mapping[str, Cost], context: _Context) -> DataFrame:
+def _costs(
+    model: CostModel, measures: Mapping[str, Cost], context: _Context, pooled: Consumption | None
+) -> DataFrame:
     """Consumption per grain and group, times the rate that the bill's fields leave it."""
-    span, on_bill = context.span or model.calendar, context.on({"billing"})
+    span = context.span if pooled else context.span or model.calendar
+    on_bill = context.on({"billing"})
     billing = on_bill.expose(model.billing(span), "billing").where(on_bill.passes())
-    grain = _columns(_GRAIN_FIELDS)
-    rates = unit_rates(billing, _columns(on_bill.by))
+    grain, apart = _columns(_GRAIN_FIELDS), _columns(on_bill.by)
+    rates = pooled_rates(model, billing, pooled, apart) if pooled else unit_rates(billing, apart)
     rates = rates.withColumnsRenamed(dict(zip(GRAIN, grain, strict=True)))
 
     by = tuple(dict.fromkeys(f for f in (*_GRAIN_FIELDS, *context.by) if f not in on_bill.by))
@@ -242,7 +252,7 @@ def _costs(model: CostModel, measures: Mapping[str, Cost], context: _Context) ->
         kind = measure.kind
         own = replace(context.on(measure.reached_by - {"billing"}), by=by, span=span)
         rows = _amounts(model, kind.fact, measure.route, own, {name: kind.charged_amount})
-        amounts.append(rows.dropna(subset=[*grain, name]))
+        amounts.append(rows.dropna(subset=[name] if pooled else [*grain, name]))
         costs.append((F.col(name) / kind.per_billed_unit * F.col(kind.rate)).alias(name))
     priced = attach(_added_up(amounts, by), rates.hint("shuffle_hash"), grain, "inner")
     return priced.select(*_columns(context.by), *costs)

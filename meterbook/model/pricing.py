@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import net_sum, or_zero, round_rate, sums
-from meterbook.model.expansion import with_billed_capacity, with_meter
-from meterbook.model.facts import BOTH, Consumption
+from meterbook.model.expansion import with_billed_capacity, with_known_meter, with_meter
+from meterbook.model.facts import BOTH, USAGE, Consumption
 from meterbook.model.star import PLACEMENT_KEY, CostModel
 from meterbook.operators.joins import attach, stack
 
@@ -39,6 +39,19 @@ def unit_rates(
     return _with_rates(_at_grain(billing), by, further).where(F.col("max_rate").isNotNull())
 
 
+def pooled_rates(
+    model: CostModel, billing: DataFrame, kind: Consumption, by: Sequence[str] = ()
+) -> DataFrame:
+    """`unit_rates` with the days, capacities and meters that the model lacks pooled under null.
+
+    For usage, each such meter keeps a rate of its own, told apart by `billed_meter_key`.
+    """
+    pooled = with_billed_capacity(with_known_meter(model, billing), model.capacity_names)
+    pooled = pooled.withColumn("usage_date", model.calendar.day_or_null())
+    apart = ["billed_meter_key"] if kind is USAGE else []
+    return _with_rates(pooled.where(F.isnotnull("rate")), [*by, *apart], further=())
+
+
 def calendar_rates(model: CostModel, by: Sequence[str] = ()) -> DataFrame:
     """The `unit_rates` of the calendar's days."""
     return unit_rates(model.billing(model.calendar), by)

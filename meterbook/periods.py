@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -30,6 +30,11 @@ class Period:
     def ending(cls, last: date, days: int) -> Period:
         return cls(last - timedelta(days=days - 1), last)
 
+    @classmethod
+    def spanning(cls, days: Collection[date]) -> Period:
+        """From the first of `days` through the last. It is empty if there are none."""
+        return cls(min(days), max(days)) if days else cls.ending(date(1970, 1, 1), days=0)
+
     @property
     def day_count(self) -> int:
         return max((self.last - self.first).days + 1, 0)

@@ -6,14 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import net_sum, round_rate, sums, totals
+from meterbook.functions.amounts import net_sum, sums, totals
 from meterbook.functions.dates import month_start
-from meterbook.model.expansion import (
-    with_billed_capacity,
-    with_known_meter,
-    with_meter,
-    with_placement,
-)
+from meterbook.model.expansion import with_meter, with_placement
 from meterbook.model.facts import BOTH, STORAGE, USAGE, Consumption
 from meterbook.model.measures import Filter, evaluate
 from meterbook.model.pricing import (
@@ -24,6 +19,7 @@ from meterbook.model.pricing import (
     charges,
     known_rates,
     metered_totals,
+    pooled_rates,
     price,
     priced,
     priced_totals,
@@ -49,8 +45,6 @@ PIVOT_MEASURES = ("compute_cost", "recorded_compute_cost", "storage_cost", "bill
 PIVOT_FIELDS = ("capacities.region_name", "workspaces.provision_state", "calendar.month_start")
 PIVOT_FILTERS = {"calendar.calendar_month": (1, 2, 3)}
 
-_POOLED_GRAIN = ("calendar_date", "capacity_name", "meter_key")
-
 
 def rate_by_grain(spark: SparkSession, source: Source) -> DataFrame:
     """The unit rate of each calendar day, capacity name and mapped meter.
@@ -90,9 +84,9 @@ def item_cost_with_unknown(spark: SparkSession, source: Source) -> DataFrame:
     the calendar act as one. That overstates cost: use it to explain such a tool's totals, not to
     charge anyone.
     """
-    model = open_model(spark, source)
-    rows = _pooled_costs(model, USAGE, by="operation_key", billed_by=["billed_meter_key"])
-    return charges(rows, USAGE, *_POOLED_GRAIN, "billed_meter_key", "operation_key")
+    rows = _pooled_costs(open_model(spark, source), USAGE, by="operation_key")
+    meters = ["meter_key", "billed_meter_key"]
+    return charges(rows, USAGE, "calendar_date", "capacity_name", *meters, "operation_key")
 
 
 def storage_cost_with_unknown(spark: SparkSession, source: Source) -> DataFrame:
@@ -234,31 +228,16 @@ def measure_in_any_context(
     return evaluate(open_model(spark, source), measures, by, filters)
 
 
-def _pooled_costs(
-    model: CostModel, kind: Consumption, by: str, billed_by: Sequence[str] = ()
-) -> DataFrame:
+def _pooled_costs(model: CostModel, kind: Consumption, by: str) -> DataFrame:
     """Quantities beside rates, where whatever a dimension does not know is null and matches."""
-    day = model.calendar.day_or_null().alias("calendar_date")
-    amount = kind.charged_amount
-
     daily = (
         model.consumption(kind)
-        .where(F.col(amount).isNotNull())
-        .groupBy(day, *PLACEMENT_KEY, "operation_name")
-        .agg(*sums(amount))
+        .where(F.col(kind.charged_amount).isNotNull())
+        .withColumn("usage_date", model.calendar.day_or_null())
+        .groupBy("usage_date", *PLACEMENT_KEY, "operation_name")
+        .agg(*sums(kind.charged_amount))
     )
     daily = with_placement(model, with_meter(model, daily))
-    quantities = daily.groupBy(*_POOLED_GRAIN, by).agg(kind.total_quantity())
-
-    billed = (
-        model.billing()
-        .where(F.col("rate").isNotNull())
-        .select(day, "resource_name", "meter_key", "rate")
-    )
-    rates = (
-        with_billed_capacity(with_known_meter(model, billed), model.capacity_names)
-        .groupBy(*_POOLED_GRAIN, *billed_by)
-        .agg(F.max("rate").alias("max_rate"))
-        .withColumn("rounded_rate", round_rate(F.col("max_rate")))
-    )
-    return attach(quantities, rates.hint("shuffle_hash"), _POOLED_GRAIN, "inner")
+    quantities = daily.groupBy(*GRAIN, by).agg(kind.total_quantity())
+    rows = price(quantities, pooled_rates(model, model.billing(), kind), [kind])
+    return rows.withColumnRenamed("usage_date", "calendar_date")

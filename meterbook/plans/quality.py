@@ -1,13 +1,15 @@
 """Faults in the delivered data that lose, double or delay cost."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import or_zero
 from meterbook.functions.keys import FINGERPRINT, capacity_workspace_key, fingerprint, name_key
 from meterbook.model.cadence import BILLING_CADENCE, METRICS_CADENCE
 from meterbook.model.facts import BOTH
-from meterbook.model.star import LandedSource, open_landed
+from meterbook.model.star import PLACEMENT_KEY, LandedModel, LandedSource, open_landed
 from meterbook.operators.joins import attach, stack
 from meterbook.operators.merge import repeated_keys
 from meterbook.scratch import materialize
@@ -20,59 +22,17 @@ def unmatched_keys(spark: SparkSession, source: LandedSource) -> DataFrame:
     A relationship is named after its two ends, like 'usage_workspace'. Null never matches.
     """
     model = open_landed(spark, source)
-    day = F.col("usage_date").cast("string")
-
-    def key_counts(table: str, counted: DataFrame, **keys) -> DataFrame:
-        values = [value.alias(target) for target, value in keys.items()]
-        counted = counted.select("count", *values).unpivot("count", None, "target", "key_value")
-        return counted.withColumn("table", F.lit(table))
-
-    consumed = [
-        key_counts(
-            kind.fact,
-            model.consumption(kind)
-            .groupBy("usage_date", "workspace_id", "capacity_id", "operation_name")
-            .count(),
-            date=day,
-            workspace=capacity_workspace_key(),
-            capacity=F.col("capacity_id"),
-            operation=name_key("operation_name"),
-        )
-        for kind in BOTH
-    ]
-    billed = key_counts(
-        "billing",
-        model.billing().withColumn("count", F.lit(1)),
-        date=day,
-        capacity_name=F.col("resource_name"),
-        meter=F.col("meter_key"),
-    )
-    listed = key_counts(
-        "workspace",
-        model.raw["workspaces"].withColumn("count", F.lit(1)),
-        capacity=F.col("capacity_id"),
-    )
-    targets = {
-        "workspace": model.workspaces.select(capacity_workspace_key()),
-        "capacity": model.capacities.select("capacity_id"),
-        "capacity_name": model.capacity_names,
-        "operation": model.mapping.select("operation_key"),
-        "meter": model.meters,
-    }
-    known = stack(
-        keys.toDF("key_value").withColumn("target", F.lit(name)) for name, keys in targets.items()
-    )
     in_calendar = (F.col("target") == "date") & F.col("key_value").between(
         str(model.calendar.first), str(model.calendar.last)
     )
     counts = (
-        stack([*consumed, billed, listed])
+        stack(_references(model))
         .where(~in_calendar.eqNullSafe(True))
         .groupBy("table", "target", "key_value")
         .agg(F.sum("count").alias("row_count"))
     )
     relationship = F.concat_ws("_", "table", F.substring_index("target", "_", 1))
-    unmatched = attach(counts, known, ["target", "key_value"], "left_anti")
+    unmatched = attach(counts, _known_keys(model), ["target", "key_value"], "left_anti")
     return unmatched.select(relationship.alias("relationship"), "key_value", "row_count")
 
 
@@ -183,3 +143,49 @@ def late_arrivals(spark: SparkSession, source: LandedSource) -> DataFrame:
         or_zero(F.sum(F.when(F.col("late"), F.col("amount")))).alias("late_amount"),
         F.max("delay").alias("max_delay"),
     )
+
+
+def _references(model: LandedModel) -> Iterator[DataFrame]:
+    """For each `table`, a `count` of the rows that look for a `key_value` in a `target`.
+
+    All keys of a table are taken in one scan.
+    """
+
+    def looking_for(table: str, counted: DataFrame, **keys: Column) -> DataFrame:
+        values = counted.select("count", *[key.alias(target) for target, key in keys.items()])
+        by_target = values.unpivot("count", None, "target", "key_value")
+        return by_target.withColumn("table", F.lit(table))
+
+    day, capacity_id = F.col("usage_date").cast("string"), F.col("capacity_id")
+    for kind in BOTH:
+        yield looking_for(
+            kind.fact,
+            model.consumption(kind).groupBy("usage_date", *PLACEMENT_KEY, "operation_name").count(),
+            date=day,
+            workspace=capacity_workspace_key(),
+            capacity=capacity_id,
+            operation=name_key("operation_name"),
+        )
+    yield looking_for(
+        "billing",
+        model.billing().withColumn("count", F.lit(1)),
+        date=day,
+        capacity_name=F.col("resource_name"),
+        meter=F.col("meter_key"),
+    )
+    listed = model.raw["workspaces"].withColumn("count", F.lit(1))
+    yield looking_for("workspace", listed, capacity=capacity_id)
+
+
+def _known_keys(model: LandedModel) -> DataFrame:
+    """Each `key_value` that a `target` has. The calendar is a range, and so needs no rows."""
+    targets = {
+        "workspace": model.workspaces.select(capacity_workspace_key()),
+        "capacity": model.capacities.select("capacity_id"),
+        "capacity_name": model.capacity_names,
+        "operation": model.mapping.select("operation_key"),
+        "meter": model.meters,
+    }
+    return stack(
+        keys.toDF("key_value").withColumn("target", F.lit(name)) for name, keys in targets.items()
+    )

@@ -108,6 +108,7 @@ def test_upkeep_of_a_warehouse(spark, run, landing, tmp_path):
         "usage: last day None, next 2024-12-12 to 2025-01-09",
     ]
     assert run(f"reload-late billing {job} --landed-from 2025-01-10") == "reloaded 1 days\n"
+    assert "2025-01-10" not in run(f"audit billing {job}")
     assert run(f"compact {target}") == f"{tmp_path}/billing: compacted 0 days\n"
     run(f"register {target} --schema upkeep")
     assert spark.table("upkeep.billing").count() == 1

@@ -51,6 +51,10 @@ def january(day: int) -> date:
     return date(2025, 1, day)
 
 
+def missing_by_day(raw, billing) -> dict[date, float]:
+    return dict(BILLING_LOAD.audit(raw, billing).select("usage_date", "missing_amount").collect())
+
+
 def test_usage_loads_through_yesterday_and_never_rereads_a_day(landed, warehouse):
     raw = landed(
         usage_records=[
@@ -123,8 +127,11 @@ def test_late_lines_reload_their_own_days_and_leave_the_mark(landed, warehouse):
     table = warehouse.facts["billing"]
     assert BILLING_LOAD.reload_late(raw, table, since=None) == []
     BILLING_LOAD.run(raw, table, january(20))
+    missing = {january(10): -8.0, january(11): 8.0, january(12): 8.0, january(13): 0.0}
+    assert missing_by_day(raw, table) == missing
     for _ in range(2):
         assert BILLING_LOAD.reload_late(raw, table, date(2025, 3, 1)) == [january(10), january(12)]
+    assert missing_by_day(raw, table) == missing | {january(10): 0.0, january(12): 0.0}
     assert rows_of(table.read().select("usage_date", "pre_tax_cost", "rate")) == [
         (january(10), 0.0, None),
         (january(11), 8.0, 2.0),

@@ -189,3 +189,18 @@ def test_mistakes_are_named(model, measures, by, complaint):
 def test_contexts_agree_with_the_fixed_reports(spark, awkward, report, measures, by, filters):
     pivot = evaluate(open_model(spark, awkward), measures, by, filters)
     assert_same_rows(rows_of(pivot.fillna(0.0)), rows_of(report(spark, awkward).fillna(0.0)))
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("report", "measure"),
+    [
+        (costs.item_cost_with_unknown, "compute_cost_with_unknown"),
+        (costs.storage_cost_with_unknown, "storage_cost_with_unknown"),
+    ],
+)
+def test_pooled_measures_agree_with_the_fixed_reports(spark, awkward, report, measure):
+    by = ["calendar.calendar_date", "capacities.capacity_name", "meters.meter_key"]
+    pivot = evaluate(open_model(spark, awkward), [measure], by)
+    expected = report(spark, awkward).groupBy(*pivot.columns[:3]).sum("cost")
+    assert_same_rows(rows_of(pivot), rows_of(expected))
