@@ -13,9 +13,17 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The path in full, which means the same to any other session."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
+    def has_file(self, name: str) -> bool:
+        return self.has(name) and self._files.getFileStatus(self._at(name)).isFile()
+
     def names(self, pattern: str) -> list[str]:
         """The last path element of everything that matches a glob pattern, in sorted order."""
         return [status.getPath().getName() for status in self._matches(pattern)]

@@ -8,7 +8,8 @@ FROM (
         sum(usage_quantity::DECIMAL(38, 12))::DOUBLE AS usage_quantity
     FROM dated_lines
     SEMI JOIN billing_scopes USING (subscription_id)
-    JOIN load_windows ON line_date > mark AND line_date <= through_day AND landed_at::DATE <= run_day
+    JOIN load_windows
+        ON line_date > mark AND line_date <= through_day AND landed_at::DATE <= run_day
     WHERE schedule = 'ingest' AND fact_name = 'billing'
     GROUP BY ALL
 )

@@ -58,35 +58,35 @@ def capacity_utilization(spark: SparkSession, source: LandedSource) -> DataFrame
 
 
 def capacity_size_advice(
-    spark: SparkSession, source: Source, *, period: Period = SIZING_PERIOD, top_load: float = 0.8
+    spark: SparkSession, source: Source, *, period: Period = SIZING_PERIOD, share: float = 0.9
 ) -> DataFrame:
-    """The smallest size that would have kept each capacity's busiest day within `top_load`.
+    """The smallest size that would have carried each capacity on a `share` of its active days.
 
-    Sizes double from 2 units up. The `advice` is to 'grow', 'keep' or 'shrink' a capacity, or to
-    'pause' one that did nothing during `period`.
+    The other days are spikes, which are not worth renting for. Sizes double from 2 units up. The
+    `advice` is to 'grow', 'keep' or 'shrink', or to 'pause' a capacity that was idle in `period`.
     """
     model = open_model(spark, source)
-    peaks = (
+    needs = (
         model.consumption(USAGE, period)
         .groupBy("capacity_id", "usage_date")
         .agg(*totals("sum_cu"))
         .where(F.col("sum_cu") > 0)
         .groupBy("capacity_id")
-        .agg((F.max("sum_cu") / SECONDS_PER_DAY).alias("peak_units"))
+        .agg((F.percentile("sum_cu", share) / SECONDS_PER_DAY).alias("needed_units"))
     )
     # The power of two that covers n has as many zeros as n - 1 has binary digits.
-    doublings = F.length(F.bin(F.ceil(F.col("peak_units") / top_load) - 1))
+    doublings = F.length(F.bin(F.ceil("needed_units") - 1))
     advised, units = F.col("advised_units"), F.col("units")
     advice = (
         F.when(advised == 0, "pause")
         .when(advised < units, "shrink")
-        .when(F.col("peak_units") / top_load > units, "grow")
+        .when(F.col("needed_units") > units, "grow")
         .otherwise("keep")
     )
     return (
-        model.sized_capacities.join(peaks, "capacity_id", "left")
+        model.sized_capacities.join(needs, "capacity_id", "left")
         .withColumn("advised_units", F.pow(2, doublings).cast("bigint"))
-        .fillna(0, ["peak_units", "advised_units"])
+        .fillna(0, ["needed_units", "advised_units"])
         .withColumn("advice", advice)
     )
 

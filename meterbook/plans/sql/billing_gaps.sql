@@ -8,7 +8,8 @@ WITH gaps AS (
     GROUP BY ALL
 ), islands AS (
     SELECT *,
-        usage_date - row_number() OVER (PARTITION BY capacity_name ORDER BY usage_date)::INT AS island
+        usage_date - row_number() OVER (PARTITION BY capacity_name ORDER BY usage_date)::INT
+            AS island
     FROM gaps
 )
 SELECT capacity_name, min(usage_date) AS first_date, max(usage_date) AS last_date,

@@ -1,19 +1,18 @@
 -- uses: sized_capacities
 WITH daily AS (
-    SELECT capacity_id, usage_ts::DATE AS usage_date, sum(sum_cu) / 86400 AS used_units
+    SELECT capacity_id, usage_ts::DATE AS usage_date, sum(sum_cu) AS used
     FROM usage_records
     WHERE usage_date BETWEEN DATE '2025-03-02' AND DATE '2025-04-30'
     GROUP BY ALL HAVING sum(sum_cu::DECIMAL(38, 12)) > 0
-), peaks AS (
-    SELECT capacity_id, units, max(used_units) AS peak
+), needs AS (
+    SELECT capacity_id, units, quantile_cont(used, 0.9) / 86400 AS need
     FROM sized_capacities LEFT JOIN daily USING (capacity_id)
     GROUP BY ALL
 ), advised AS (
-    SELECT *,
-        (SELECT min(1::BIGINT << n) FROM range(1, 62) r(n) WHERE pow(2, n) >= peak / 0.8) AS size
-    FROM peaks
+    SELECT *, (SELECT min(1::BIGINT << n) FROM range(1, 62) r(n) WHERE pow(2, n) >= need) AS size
+    FROM needs
 )
-SELECT capacity_id, units, coalesce(peak, 0) AS peak_units, coalesce(size, 0) AS advised_units,
+SELECT capacity_id, units, coalesce(need, 0) AS needed_units, coalesce(size, 0) AS advised_units,
     CASE WHEN size IS NULL THEN 'pause' WHEN size < units THEN 'shrink'
-        WHEN peak / 0.8 > units THEN 'grow' ELSE 'keep' END AS advice
+        WHEN need > units THEN 'grow' ELSE 'keep' END AS advice
 FROM advised

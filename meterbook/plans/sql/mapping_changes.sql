@@ -3,7 +3,8 @@ WITH entries AS (
     SELECT page_id AS found_in, operation_key, min(meter_key) AS meter_key
     FROM page_pairs WHERE operation_name IS NOT NULL AND meter_key <> '' GROUP BY ALL
 ), fetches AS (
-    SELECT page_id, url, lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS earlier
+    SELECT page_id, url,
+        lag(page_id) OVER (PARTITION BY url ORDER BY fetched_at, page_id) AS earlier
     FROM doc_pages WHERE html IS NOT NULL
     QUALIFY earlier IS NOT NULL
 )

@@ -7,6 +7,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.folders import Folder
 from meterbook.sources.downloads import DOWNLOAD_READERS
 from meterbook.sources.schemas import LANDED
 
@@ -64,12 +65,16 @@ class Landing(Mapping[str, DataFrame]):
         return f"{self._folder}/{name}.{self._formats[name]}"
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
-        """A table's subfolder as a stream of the files that land in it."""
+        """A table as a stream of the files that land in its subfolder, or of its one file."""
         file_format = self._formats[name]
         if file_format == DOWNLOADS:
             raise ValueError(f"a stream needs one of the formats {list(_FORMAT_OPTIONS)}")
         options = {"maxFilesPerTrigger": files_per_batch, **_FORMAT_OPTIONS[file_format]}
-        return self._spark.readStream.load(self.path(name), file_format, LANDED[name], **options)
+        path, entry = self.path(name), f"{name}.{file_format}"
+        if Folder(self._spark, self._folder).has_file(entry):
+            # Spark streams a folder or a pattern, but not a file that is simply named.
+            path = f"{self._folder}/{{{entry}}}"
+        return self._spark.readStream.load(path, file_format, LANDED[name], **options)
 
     def _open(self, name: str) -> DataFrame:
         file_format = self._formats[name]

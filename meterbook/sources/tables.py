@@ -94,10 +94,7 @@ class StoredTable:
         types = _types(current.schema)
         if current.folders:
             columns = ", ".join(f"`{column}`" for column in types)
-            files = f"{self.path}/{{{','.join(current.folders)}}}"
-            has_grown = types != _types(self.declared)
-            options = f"'basePath' = '{self.path}', 'mergeSchema' = '{has_grown}'"
-            query = f"SELECT {columns} FROM parquet.`{files}` WITH ({options})"
+            query = f"SELECT {columns} FROM {self._sql_source(current)}"
         else:
             nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in types.items())
             query = f"SELECT {', '.join(nulls)} WHERE false"
@@ -119,11 +116,15 @@ class StoredTable:
         return _Version(**json.loads(self._folder.read_text(f"_versions/{name}")))
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        reader = self._spark.read.schema(schema)
         if not folders:
-            return reader.parquet().limit(0)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.option("basePath", self.path).parquet(*paths).select(*schema.names)
+            # The limit lets Spark see that there is nothing to join or to read.
+            return self._spark.createDataFrame([], schema).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{f}" for f in folders]).select(*schema.names)
+
+    def _sql_source(self, version: _Version) -> str:
+        (folder,) = version.folders
+        return f"parquet.`{self._folder.location}/{folder}`"
 
     def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
@@ -207,6 +208,14 @@ class DatedTable(StoredTable):
         wanted = set(days)
         return self._scan(version.schema, [f for f in version.folders if _day_of(f) in wanted])
 
+    def _sql_source(self, version: _Version) -> str:
+        """The whole table, with a filter that prunes it to the listed folders."""
+        has_grown = _types(version.schema) != _types(self.declared)
+        files = f"parquet.`{self._folder.location}` WITH ('mergeSchema' = '{has_grown}')"
+        day = f"coalesce(string({self.day_column}), '{_NULL_PARTITION}')"
+        folder = f"concat('{WRITE_COLUMN}=', {WRITE_COLUMN}, '/{self.day_column}=', {day})"
+        return f"{files} WHERE {folder} IN ({', '.join(map(repr, version.folders))})"
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small day one file and splits a large day across tasks."""
         return rows.hint("rebalance", self.day_column)

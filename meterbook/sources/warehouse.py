@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterbook.folders import Folder
 from meterbook.scratch import scratch_folder
 from meterbook.sources.schemas import STORED
 from meterbook.sources.tables import DatedTable, SchemaMismatch, SnapshotTable, StoredTable
@@ -40,7 +41,8 @@ class Warehouse:
 
     def register(self, schema: str) -> None:
         """Make all tables, as they are now, readable as `schema.table` in Spark SQL."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{self.folder}/_schema'")
+        location = Folder(self.spark, self.folder).location
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}/_schema'")
         for name, table in self.tables.items():
             table.create_view(f"{schema}.{name}")
 

@@ -1,5 +1,6 @@
 """The streams: late rows and corrections across batches, and a stop before each of their writes."""
 
+import shutil
 import tempfile
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -151,6 +152,14 @@ def test_a_later_piece_of_the_last_day_raises_the_latest_level(spark, tmp_path):
     assert rows_of(levels) == [("W1", TENTH, 60.0, 60.0)]
 
 
+def test_a_table_that_is_one_file_streams_too(spark, tmp_path):
+    (file,) = b.land(tmp_path / "landing", storage_records=[b.storage()]).glob("storage_records*/*")
+    shutil.copy(file, tmp_path / "storage_records.parquet")
+    stream = Landing(spark, tmp_path).stream("storage_records")
+    levels = StorageLevels(spark, f"{tmp_path}/stream").catch_up(stream)
+    assert rows_of(levels) == [("W1", TENTH, 30.0, 30.0)]
+
+
 def test_a_window_over_midnight_joins_steps_from_different_batches(spark, tmp_path):
     times = ["2025-01-11 05:00", "2025-01-10 07:00"]
     folder = b.land(tmp_path / "landing")

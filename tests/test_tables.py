@@ -96,6 +96,16 @@ def test_an_append_adds_columns_without_touching_earlier_files(spark, dated):
     assert rows_of(spark.table("grown")) == expected
 
 
+def test_a_view_shows_neither_replaced_nor_stopped_writes(spark, dated, stop):
+    dated.replace_days([SECOND], on_days(spark, (SECOND, 5)))
+    stop.at("dated")
+    with pytest.raises(Stopped):
+        dated.append(on_days(spark, (THIRD, 3)).withColumn("note", F.lit("never listed")))
+    dated.create_view("listed_only")
+    dated.append(on_days(spark, (THIRD, 4)))
+    assert rows_of(spark.table("listed_only")) == [(FIRST, 1), (SECOND, 5)]
+
+
 def test_an_append_may_not_change_a_type(spark, dated):
     with pytest.raises(SchemaMismatch, match="stored as int"):
         dated.append(on_days(spark, (THIRD, 3)).withColumn("n", F.lit("three")))
