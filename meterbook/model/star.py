@@ -200,8 +200,8 @@ class WarehouseModel(CostModel):
         return least_meters(self.warehouse.read("mapping"))
 
     def _fact(self, name: str, period: Period | None) -> DataFrame:
-        rows = self.warehouse.read(name)
-        return rows if period is None else rows.where(period.covers())
+        table = self.warehouse.facts[name]
+        return table.read() if period is None else table.read_days(period.days())
 
 
 Source = RawSource | Warehouse | CostModel

@@ -78,9 +78,15 @@ class StoredTable:
         return self._scan(current.schema, current.folders)
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream's batch is already in the table, as it may be after a restart."""
+        """Whether a stream's batch is already in the table, as it may be after a restart.
+
+        Spark repeats only the last batch. An earlier number means that the stream has lost its
+        checkpoint, and going on would skip some rows and double others.
+        """
         last = self._current().batch_id
-        return last is not None and last >= batch_id
+        if last is not None and last > batch_id:
+            raise RuntimeError(f"{self.path} holds batch {last}, which the checkpoint lacks")
+        return last == batch_id
 
     def check_columns(self) -> None:
         """Raise unless every declared column is stored with its declared type."""

@@ -140,6 +140,12 @@ def test_the_last_batch_is_remembered_through_other_writes(spark, dated):
     assert dated.has_batch(0) and not dated.has_batch(1)
 
 
+def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, dated):
+    dated.append(on_days(spark, (THIRD, 3)), batch_id=5)
+    with pytest.raises(RuntimeError, match="holds batch 5"):
+        dated.has_batch(0)
+
+
 def test_of_two_jobs_writing_at_once_the_second_fails(spark, snapshot, monkeypatch):
     write = snapshot._write
 
