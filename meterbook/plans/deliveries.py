@@ -43,7 +43,8 @@ def billing_request_periods(
 
 def billing_response_audit(spark: SparkSession, source: LandedSource) -> DataFrame:
     """Whether each landed cost response can be loaded and, if so, its size and its bad rows."""
-    return parse_responses(open_landed(spark, source).raw["billing_responses"]).select(
+    responses = open_landed(spark, source).raw["billing_responses"]
+    return parse_responses(responses, cell_type="variant").select(
         "response_id",
         "outcome",
         F.array_size("names").alias("column_count"),
@@ -60,7 +61,7 @@ def billing_page_chains(spark: SparkSession, source: LandedSource) -> DataFrame:
     that leads back into the pull. Of several answers to one link, the least id is followed.
     """
     pages = materialize(
-        parse_responses(open_landed(spark, source).raw["billing_responses"])
+        parse_responses(open_landed(spark, source).raw["billing_responses"], cell_type="variant")
         .where(is_usable())
         .select("response_id", "request_link", "next_link", F.size("rows").alias("row_count"))
     )

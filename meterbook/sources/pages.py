@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.cells import cell_named
 from meterbook.functions.html import elements, plain_text, visible_markup
+from meterbook.operators.partitioning import spread
 
 _CELL_TAG = "t[dh]"
 
@@ -47,5 +48,5 @@ def table_records(pages: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 def _tables(pages: DataFrame) -> DataFrame:
     found = F.posexplode(elements(visible_markup("html"), "table")).alias("table_index", "table")
-    tables = pages.select("page_id", found)
+    tables = spread(pages, "page_id").select("page_id", found)
     return tables.select("page_id", "table_index", elements("table", "tr").alias("rows"))

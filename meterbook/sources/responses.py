@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.cells import as_date, as_number, cell_named
+from meterbook.operators.partitioning import spread
 
 HTTP_OK = 200
 USABLE_OUTCOMES = ("ok", "empty")
@@ -23,12 +24,12 @@ SET_ASIDE_COLUMNS = """
     response_id bigint, row_index int, reason string, cells array<string>, fetched_date date"""
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(responses: DataFrame, cell_type: str = "string") -> DataFrame:
     """Each response with its `outcome` in place of its body.
 
     The outcome is 'refused', 'malformed', 'no_result', 'empty' or 'ok'. The last two are usable
     and have `names`, `rows` and `next_link`. An element of `rows` that is no array is null.
-    Cells stay variants, since turning them into text takes longer than all the parsing.
+    Turning cells into text takes longer than all the rest, so to only count them ask for 'variant'.
     """
     envelope = [column for column in responses.columns if column != "body"]
     accepted = F.col("http_status") == HTTP_OK
@@ -37,13 +38,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     # formed as a whole only if the parser gets on to a seal that is put behind it.
     seal = F.xxhash64("body")
     sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    documents = responses.select(
+    documents = spread(responses, "response_id").select(
         *envelope, seal.alias("seal"), F.when(accepted, F.try_parse_json(sealed)).alias("json")
     )
     parts = F.struct(
         _part("$[1]", "bigint").eqNullSafe(F.col("seal")).alias("well_formed"),
         _part("$[0].properties.columns", "array<struct<name:string>>")["name"].alias("names"),
-        _part("$[0].properties.rows", "array<array<variant>>").alias("rows"),
+        _part("$[0].properties.rows", f"array<array<{cell_type}>>").alias("rows"),
         _part("$[0].properties.nextLink", "string").alias("next_link"),
     )
     # Filters are not pushed through a generator, so no later filter parses the body again.
@@ -74,7 +75,7 @@ def fits_columns(cells: Column | str) -> Column:
 def kept_rows(parsed: DataFrame) -> DataFrame:
     """One row per fitting row of a usable response, with `row_index`, `names` and `cells`."""
     rows = parsed.select("*", F.posexplode("rows").alias("row_index", "cells")).drop("rows")
-    return rows.where(fits_columns("cells")).withColumn("cells", _cells_as_text())
+    return rows.where(fits_columns("cells"))
 
 
 def set_aside(parsed: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def set_aside(parsed: DataFrame) -> DataFrame:
         "response_id",
         "row_index",
         F.when(misfit, "wrong_length").otherwise(F.col("outcome")).alias("reason"),
-        _cells_as_text().alias("cells"),
+        "cells",
         F.col("fetched_at").cast("date").alias("fetched_date"),
     )
 
@@ -100,9 +101,5 @@ def typed_cells() -> list[Column]:
     ]
 
 
-def _cells_as_text() -> Column:
-    return F.col("cells").cast("array<string>")
-
-
 def _part(path: str, kind: str) -> Column:
     return F.try_variant_get("json", path, kind)

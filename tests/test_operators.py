@@ -13,6 +13,7 @@ from meterbook.operators.joins import attach
 from meterbook.operators.merge import DuplicateKey, keep_latest, require_unique, upsert
 from meterbook.operators.nearest import nearest_text
 from meterbook.operators.ordering import running_totals, top_rows
+from meterbook.operators.partitioning import spread
 from tests.comparing import assert_same_rows, final_plan, rows_of
 
 
@@ -34,6 +35,13 @@ def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(as_if
     assert joined.count() == 60_000
 
 
+@pytest.mark.parametrize(("file_count", "shuffled"), [(1, True), (8, False)])
+def test_only_a_table_of_few_files_is_spread(spark, tmp_path, file_count, shuffled):
+    spark.range(0, 100, numPartitions=file_count).write.parquet(f"{tmp_path}/rows")
+    rows = spread(spark.read.parquet(f"{tmp_path}/rows"), "id")
+    assert ("Exchange" in final_plan(rows)) == shuffled and rows.count() == 100
+
+
 def test_keep_latest_takes_the_whole_winning_row(spark):
     rows = [("a", 1, 9, "old"), ("a", 2, 1, None), ("a", 2, 0, "tied"), (None, 1, 1, "only")]
     frame = spark.createDataFrame(rows, "key string, major int, minor int, value string")
