@@ -3,19 +3,23 @@
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Tasks carry this package's code with them, so executors do not need it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+PIECE_BYTES = 1 << 20
+
 Columns = dict[str, pa.Array | np.ndarray | list]
+Value = TypeVar("Value")
 
 
 def map_texts(
@@ -23,19 +27,20 @@ def map_texts(
     work: Callable[[pa.RecordBatch], Columns],
     schema: str,
     column: str = "text",
+    size: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Apply `work` to the rows, about a megabyte of `column` at a time. It returns the columns."""
+    """Apply `work` to the rows, about `size` bytes of `column` at a time. It returns the columns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, column):
+        for piece in pieces(batches, column, size):
             yield pa.RecordBatch.from_pydict(work(piece), arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
 def pieces(
-    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 1 << 20
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """The batches cut between rows, so that a piece has at most `size` bytes and one text more."""
     for batch in batches:
@@ -44,3 +49,18 @@ def pieces(
         starts = np.flatnonzero(np.diff(piece_of_row, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+
+
+def broadcast(spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """A function that gives tasks a `value` of bounded size, which each worker loads only once.
+
+    A plain broadcast names the value's class, and would need this package on the executors.
+    """
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    def load() -> Value:
+        if "value" not in shared.value:
+            shared.value["value"] = cloudpickle.loads(shared.value["pickled"])
+        return shared.value["value"]
+
+    return load

@@ -1,11 +1,18 @@
 """Each operator applied, with its production settings, to a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.llm.decontamination import find_benchmark_items
+from meterbook.llm.language_model import score_texts, train_language_model
+from meterbook.llm.line_dedup import deduplicate_lines
 from meterbook.llm.main_text import extract_main_text
 from meterbook.llm.mixing import Level, mix_sources
+from meterbook.llm.near_dedup import CirculantMinHash, near_duplicate_groups
 from meterbook.llm.quality import clean_documents
+from meterbook.llm.substring_dedup import remove_repeated_passages
+from meterbook.llm.toxicity import fit_toxicity, score_toxicity
+from meterbook.operators.joins import attach
 
 # The target mixture. A source that is not listed under a domain is crawled web text.
 DOMAIN_SOURCES = {
@@ -35,16 +42,79 @@ def target_mixture() -> list[Level]:
     ]
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a row's `doc_id` falls into one of so many folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat, exactly or nearly, an earlier line."""
+    return deduplicate_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document whether it holds benchmark items, which, and its best similarity."""
+    documents = read_table(spark, folder, "documents")
+    found = find_benchmark_items(documents, read_table(spark, folder, "benchmark"))
+    found = found.groupBy("doc_id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        F.max("similarity").alias("similarity"),
+    )
+    return attach(documents.select("doc_id"), found, ["doc_id"]).select(
+        "doc_id",
+        F.isnotnull("similarity").alias("contaminated"),
+        F.coalesce("item_ids", F.array()).alias("item_ids"),
+        F.coalesce("similarity", F.lit(0.0)).alias("similarity"),
+    )
+
+
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents drawn, per epoch, for a mixture as large as the corpus at the target weights."""
+    """The documents drawn, per epoch, for a mixture of the corpus's size at the target weights."""
     return mix_sources(read_table(spark, folder, "documents"), target_mixture())
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, at 85 percent of three-word shingles."""
+    minhash = CirculantMinHash(shingle_words=3, min_jaccard_percent=85)
+    return near_duplicate_groups(read_table(spark, folder, "documents"), minhash)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality measures, its cleaned text and whether it is kept."""
     return clean_documents(read_table(spark, folder, "documents"))
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability as `score`, by a model of six sevenths of the corpus."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(7, 2)
+    model = train_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        F.col("unigram_log10_probability").alias("base_score"),
+        F.col("log10_probability").alias("score"),
+        "perplexity",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the words that it has from earlier ones, and a digest of the rest."""
+    reduced = remove_repeated_passages(read_table(spark, folder, "documents"), window=50)
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return reduced.select("doc_id", "n_words", "n_removed", digest, "removed_spans")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and toxic passages, learnt from four fifths of the labels."""
+    documents, held_out = read_table(spark, folder, "documents"), in_fold(5, 0)
+    model = fit_toxicity(documents, read_table(spark, folder, "labels").where(~held_out))
+    scored = score_toxicity(documents, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "passages")

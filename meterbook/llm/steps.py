@@ -1,10 +1,10 @@
 """Intermediate tables of the operators, kept where they outlive any executor."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.folders import Folder
@@ -19,11 +19,15 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @dataclass(frozen=True)
 class Step:
-    """Rows that were written to shared scratch space, and their measured size."""
+    """Rows that were written to shared scratch space, and what was measured on the way."""
 
     rows: DataFrame
     count: int
     size: int
+    figures: Mapping[str, float | None] = field(default_factory=dict)
+
+    def __add__(self, other: "Step") -> "Step":
+        return Step(self.rows.union(other.rows), self.count + other.count, self.size + other.size)
 
     @property
     def lookup(self) -> DataFrame:
@@ -32,14 +36,18 @@ class Step:
         return F.broadcast(self.rows) if small else self.rows
 
 
-def save(rows: DataFrame) -> Step:
-    """Compute `rows` once into `spark.checkpoint.dir`, and free the shuffles that led to them."""
+def save(rows: DataFrame, **aggregates: Column) -> Step:
+    """Compute `rows` once into `spark.checkpoint.dir`, and free the shuffles that led to them.
+
+    The `aggregates` are taken while writing, and become the step's figures.
+    """
     spark, observed = rows.sparkSession, Observation()
     path = f"{scratch_folder(spark, 'step')}/rows"
+    figures = [value.alias(name) for name, value in {**aggregates, "count": F.count("*")}.items()]
     with freeing_shuffles(spark):
-        rows.observe(observed, F.count("*").alias("count")).write.parquet(path, compression="zstd")
-    saved = spark.read.schema(rows.schema).parquet(path)
-    return Step(saved, observed.get["count"], Folder(spark, path).size())
+        rows.observe(observed, *figures).write.parquet(path, compression="zstd")
+    saved, measured = spark.read.schema(rows.schema).parquet(path), observed.get
+    return Step(saved, measured["count"], Folder(spark, path).size(), measured)
 
 
 @contextmanager

@@ -23,9 +23,14 @@ def lines(text: Column | str) -> Column:
     return F.split(or_empty(text), "\n")
 
 
+def trimmed(text: Column) -> Column:
+    """The text without ASCII white space at its ends."""
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+
+
 def has_word(text: Column) -> Column:
     """Whether the text holds anything but ASCII white space."""
-    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r")) != ""
+    return trimmed(text) != ""
 
 
 def positions(count: Column) -> Column:
