@@ -7,6 +7,7 @@ it. Every window of every document is fingerprinted in these sizes, and looked u
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
@@ -60,7 +61,7 @@ def find_benchmark_items(
     Texts are compared as runs of letters and digits in lower case. An item's shingles weigh more
     the fewer items have them, so a shared question template proves little. `similarity` is the
     exact share of that weight that occurs in the item-sized stretch of the document around a
-    candidate. The best such stretch, the first if several tie, begins at `first_word` (from 0).
+    candidate. The best match, or the first of the best, begins at `first_word` (from 0).
 
     `documents` has `doc_id` and `text`, and `benchmark` has `item_id` and `text`. Null and wordless
     texts match nothing, and an empty table gives no pairs. Texts of any length are searched whole.
@@ -70,30 +71,14 @@ def find_benchmark_items(
     items = benchmark.select(item, "item_id", _tokens("text").alias("words")).distinct()
     items = save(items.withColumn("item_words", F.size("words")).where("item_words > 0"))
     texts = documents.select("doc_id", "text")
-    places = _candidates(texts, items.rows, search).groupBy("doc_id")
-    places = save(places.agg(F.collect_set(F.struct("item", "item_words", "start")).alias("places")))
-
-    # The margin makes room for words that were inserted into the copy.
-    margin = (F.col("item_words") / 4).cast("int")
-    first = F.greatest(F.col("start") - margin, F.lit(0))
-    stretch = F.slice("words", first + 1, F.col("start") + F.col("item_words") + margin - first)
-    shingles = (
-        attach(texts, places.rows, ["doc_id"], "inner")
-        .select("doc_id", F.xxhash64("text").alias("text_key"), _tokens("text").alias("words"), "places")
-        .select("doc_id", "text_key", "words", F.inline("places"))
-        .withColumn("words", stretch)
-        .select("doc_id", "text_key", "item", "start", _each_shingle(search.shingle_words))
-    )
-    found = shingles.join(_shingle_shares(items, search).lookup, ["item", "shingle"]).distinct()
-    similar = (
-        found.groupBy("doc_id", "text_key", "item", "item_id", "start")
-        .agg((F.sum("weight") / F.max("item_weight")).alias("similarity"))
-        .where(F.col("similarity") >= search.min_similarity)
-    )
-    best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness")))
-    return similar.groupBy("doc_id", "item_id").agg(
-        F.max("similarity").alias("similarity"),
-        F.greatest(-best["earliness"], F.lit(0)).cast("bigint").alias("first_word"),
+    place = F.collect_set(F.struct("item", "item_words", "start")).alias("places")
+    places = save(_candidates(texts, items.rows, search).groupBy("doc_id").agg(place))
+    stretches = _similarities(attach(texts, places.lookup, ["doc_id"], "inner"), items, search)
+    best = F.min(F.struct(-F.col("similarity"), "first_word"))
+    return (
+        stretches.where(F.col("similarity") >= search.min_similarity)
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("similarity").alias("similarity"), best["first_word"].alias("first_word"))
     )
 
 
@@ -135,7 +120,7 @@ def _tokens(text: str) -> Column:
     return words(F.lower(text), _LETTERS_AND_DIGITS)
 
 
-def _fingerprint_of_size(sizes: list[int]) -> Column:
+def _fingerprint_of_size(sizes: Sequence[int]) -> Column:
     return F.coalesce(*(F.when(F.col("size") == size, F.col(f"simhash_{size}")) for size in sizes))
 
 
@@ -149,7 +134,8 @@ def _index(items: DataFrame, search: Search) -> Step:
         window_fingerprints(items.select("item", "item_words", "words"), WINDOW_SIZES[-1])
         .withColumn("size", F.explode(F.lit(list(WINDOW_SIZES))))
         .where((start + size <= length) & (is_largest | is_second) & on_step)
-        .select("item", length, size, start.alias("offset"), _fingerprint_of_size(WINDOW_SIZES).alias("simhash"))
+        .withColumn("simhash", _fingerprint_of_size(WINDOW_SIZES))
+        .select("item", length, size, start.alias("offset"), "simhash")
     )
     keys = search.keys(F.col("simhash"), size, search.radius // search.blocks)
     return save(windows.withColumn("key", F.explode(F.array(*keys))), sizes=F.collect_set(size))
@@ -177,20 +163,43 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame
     )
 
 
-def _each_shingle(shingle_words: int) -> Column:
-    """A row for each distinct `shingle` of the `words`. None is longer than its item."""
-    width = F.least(F.lit(shingle_words), "item_words")
+def _similarities(texts: DataFrame, items: Step, search: Search) -> DataFrame:
+    """The exact `similarity` at each of the `places` of each text, and its `first_word`."""
+    # The margin makes room for words that were inserted into the copy.
+    margin = (F.col("item_words") / 4).cast("int")
+    first, stop = F.col("first"), F.col("start") + F.col("item_words") + margin
+    stretch = ["doc_id", "text_key", "item", "start"]
+    shingles = (
+        texts.withColumns({"text_key": F.xxhash64("text"), "words": _tokens("text")})
+        .select("doc_id", "text_key", "words", F.inline("places"))
+        .withColumn("first", F.greatest(F.col("start") - margin, F.lit(0)))
+        .withColumn("words", F.slice("words", first + 1, stop - first))
+        .select(*stretch, first, _each_shingle(search))
+    )
+    return (
+        shingles.join(_shingle_weights(items, search).lookup, ["item", "shingle"])
+        .groupBy(*stretch, "item_id", "item_weight", "shingle", "weight")
+        .agg(F.min(first + F.col("at")).cast("bigint").alias("first_word"))
+        .groupBy(*stretch, "item_id", "item_weight")
+        .agg(F.sum("weight").alias("weight"), F.min("first_word").alias("first_word"))
+        .withColumn("similarity", F.col("weight") / F.col("item_weight"))
+    )
+
+
+def _each_shingle(search: Search) -> Column:
+    """A row for each `shingle` of the `words`, and where it is `at`. None exceeds its item."""
+    width = F.least(F.lit(search.shingle_words), "item_words")
     starts = positions(F.size("words") - width + 1)
     shingles = F.transform(starts, lambda at: F.concat_ws(" ", F.slice("words", at + 1, width)))
-    return F.explode(F.array_distinct(shingles)).alias("shingle")
+    return F.posexplode(shingles).alias("at", "shingle")
 
 
-def _shingle_shares(items: Step, search: Search) -> Step:
+def _shingle_weights(items: Step, search: Search) -> Step:
     """Each item's shingles with their inverse item frequency as `weight`, and the item's total.
 
     Weights are whole thousandths, so that their sums do not depend on the order of addition.
     """
-    shingles = items.rows.select("item", "item_id", _each_shingle(search.shingle_words))
+    shingles = items.rows.select("item", "item_id", _each_shingle(search)).drop("at").distinct()
     weight = F.round(1000 * F.log1p(items.count / F.count("*"))).cast("bigint").alias("weight")
     weighted = attach(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"], "inner")
     return save(weighted.withColumn("item_weight", F.expr("sum(weight) OVER (PARTITION BY item)")))
