@@ -20,7 +20,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared).new_temporary(f"meterbook-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into scratch space and read them from there.
 
     This cuts the lineage and, unlike a checkpoint, tells Spark the true size of the rows, so
@@ -28,7 +28,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
