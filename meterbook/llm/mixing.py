@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.steps import save
+from meterbook.llm.steps import save, write
 from meterbook.llm.text import words
 from meterbook.operators.joins import attach
 
@@ -68,9 +68,9 @@ def mix_sources(
     n_tokens = F.coalesce(counted.cast("bigint"), F.lit(0))
     path = F.array(*(level.labels() for level in levels))
 
-    sizes = save(documents.select(path.alias("path"), "doc_id", n_tokens.alias("tokens"))).rows
+    sizes = write(documents.select(path.alias("path"), "doc_id", n_tokens.alias("tokens")))
     sizes = sizes.where("tokens > 0")
-    leaves = save(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens"))).rows
+    leaves = write(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens")))
     budgets = leaf_budgets(leaves, levels, total_tokens, max_epochs)
     epochs = save(budgets.selectExpr("path", "budget DIV tokens AS whole", "budget % tokens AS rest"))
     cutoffs = _cutoffs(attach(sizes, epochs.lookup, ["path"], "inner"), seed)

@@ -6,20 +6,21 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from meterbook.folders import Folder
-from meterbook.scratch import scratch_folder
+from meterbook.llm.text import total
+from meterbook.scratch import materialize
 
 # A step is broadcast only if it is within both bounds.
 BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 8 << 20
+BROADCAST_BYTES = 24 << 20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Step:
-    """Rows that were written to shared scratch space, and what was measured on the way."""
+    """Rows in shared scratch space, their `count`, their uncompressed `size` and other figures."""
 
     rows: DataFrame
     count: int
@@ -36,22 +37,24 @@ class Step:
         return F.broadcast(self.rows) if small else self.rows
 
 
-def save(rows: DataFrame, **aggregates: Column) -> Step:
-    """Compute `rows` once into `spark.checkpoint.dir`, and free the shuffles that led to them.
+def write(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into `spark.checkpoint.dir`, and free the shuffles that led to them."""
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows, compression="zstd")
 
-    The `aggregates` are taken while writing, and become the step's figures.
-    """
-    spark, observed = rows.sparkSession, Observation()
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    figures = [value.alias(name) for name, value in {**aggregates, "count": F.count("*")}.items()]
-    with freeing_shuffles(spark):
-        rows.observe(observed, *figures).write.parquet(path, compression="zstd")
-    saved, measured = spark.read.schema(rows.schema).parquet(path), observed.get
-    return Step(saved, measured["count"], Folder(spark, path).size(), measured)
+
+def save(rows: DataFrame, **aggregates: Column) -> Step:
+    """`write` the rows and measure them on the way. The `aggregates` become further figures."""
+    size = F.sum(sum(_bytes(rows[column.name], column.dataType) for column in rows.schema))
+    aggregates |= {"count": F.count("*"), "size": size}
+    figures = [value.alias(name) for name, value in aggregates.items()]
+    observed = Observation()
+    saved, measured = write(rows.observe(observed, *figures)), observed.get
+    return Step(saved, measured["count"], measured["size"] or 0, measured)
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete the shuffle files of each action in the block as soon as it ends.
 
     They otherwise stay until a garbage collection, and the steps of one operator add up.
@@ -62,3 +65,18 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes in memory. A file's size would not tell, since it is compressed."""
+    if isinstance(kind, StructType):
+        content = sum(_bytes(value[part.name], part.dataType) for part in kind)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        content = 8 * F.array_size(value).cast("bigint")
+    elif isinstance(kind, ArrayType):
+        content = total(F.transform(value, lambda element: _bytes(element, kind.elementType)))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value).cast("bigint")
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(content, F.lit(0))

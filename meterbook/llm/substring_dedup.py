@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.batches import Columns, map_texts
 from meterbook.llm.fm_index import FmIndex
-from meterbook.llm.steps import Step, save
+from meterbook.llm.steps import Step, save, write
 from meterbook.llm.text import words
 from meterbook.llm.tokens import Words, offsets, ranges, run_starts, window_hashes
 from meterbook.operators.joins import attach
@@ -49,9 +49,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text"
     )
     numbered = texts.where("doc_id IS NOT NULL")
-    shared = save(_under_shared_anchors(save(_anchored_passages(numbered, window)).rows)).rows
+    shared = write(_under_shared_anchors(save(_anchored_passages(numbered, window)).rows))
     passages = save(_cut_passages(numbered.join(shared, _DOCUMENT), window))
-    spans = save(_repeated_spans(passages, window)).rows
+    spans = write(_repeated_spans(passages, window))
     marked = attach(texts, spans, _DOCUMENT).drop("text_key")
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, removed_spans {_SPANS}, text string"
     return map_texts(marked, _remove_spans, schema)

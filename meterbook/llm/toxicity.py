@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.batches import Columns, broadcast, map_texts
-from meterbook.llm.steps import save
+from meterbook.llm.steps import save, write
 from meterbook.llm.text import total
 from meterbook.llm.tokens import Words, extend, mix
 from meterbook.operators.joins import attach
@@ -99,7 +99,7 @@ def fit_toxicity(
     known = labels.where("toxic IS NOT NULL").select("doc_id", "toxic")
     known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
     known = known.groupBy("doc_id").agg((F.max("toxic").cast("int") > 0).alias("toxic"))
-    chosen = save(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples)).rows
+    chosen = write(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training.max_examples))
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.select("toxic", "text")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from meterbook.llm.queries import read_table
-from meterbook.llm.steps import save
+from meterbook.llm.steps import write
 from tests.llm.corpora import documents, prose
 
 
@@ -36,7 +36,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     staying, going = set(texts), [set(range(200, 220)), {300}, {401}, {500}, {100, 101}]
     for (_, stage), gone in zip(corpus_pipeline.STAGES, going, strict=True):
         assert docs.dtypes == given.dtypes
-        docs, staying = save(stage(spark, docs, folder)).rows, staying - gone
+        docs, staying = write(stage(spark, docs, folder)), staying - gone
         rows = docs.collect()
         assert len(rows) == len(staying) and {row.doc_id for row in rows} == staying
     assert {row.doc_id: row.text for row in rows if row.text != texts[row.doc_id]} == {
