@@ -24,10 +24,6 @@ class Folder:
     def has_file(self, name: str) -> bool:
         return self.has(name) and self._files.getFileStatus(self._at(name)).isFile()
 
-    def size(self) -> int:
-        """The bytes of all files below the folder."""
-        return self._files.getContentSummary(self._at("")).getLength()
-
     def names(self, pattern: str) -> list[str]:
         """The last path element of everything that matches a glob pattern, in sorted order."""
         return [status.getPath().getName() for status in self._matches(pattern)]
