@@ -6,18 +6,22 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 86_400
 
-# A sum this small beside the amounts that went into it is floating-point residue.
-RESIDUE = 1e-12
-
 
 def net_sum(amount: Column | str) -> Column:
-    """A sum that is exactly 0 when the amounts cancel, and null when there are none.
+    """A sum that adds decimal amounts as decimals do. It is null when there are none.
 
-    Two instalments and their reversal leave a residue such as 1e-16 that depends on the order
-    of addition. Dividing by it would turn a withdrawn charge into an arbitrary rate.
+    In floating point, two instalments and their reversal leave a residue such as 1e-16, and
+    dividing by it would turn a withdrawn charge into an arbitrary rate. So an amount is taken apart
+    into whole millionths and whole millionths of those, which add up exactly and much faster than
+    Spark's wide decimals. What an amount with over twelve decimals has left is added as it is.
     """
-    plain = F.sum(amount)
-    return F.when(F.abs(plain) < F.sum(F.abs(amount)) * RESIDUE, 0.0).otherwise(plain)
+    value = F.col(amount) if isinstance(amount, str) else amount
+    coarse = F.rint(value * 1e6)
+    is_decimal = F.rint(value * 1e12) / 1e12 == value
+    beyond = value - coarse / 1e6
+    fine = F.when(is_decimal, F.rint(beyond * 1e12)).otherwise(0.0)
+    rest = F.when(is_decimal, 0.0).otherwise(beyond)
+    return (F.sum(coarse) + F.sum(fine) / 1e6) / 1e6 + F.sum(rest)
 
 
 def or_zero(amount: Column | str) -> Column:

@@ -3,9 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The number of tasks over which the rows of a hot key are spread.
+SALTS = 64
+
+# The filter of `narrowed_to` has at most this many words of 64 bits, which is 2 MB.
+_FILTER_WORDS = 1 << 18
+
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join `lookup` to `rows` by the columns `on`, with null matching null.
@@ -21,6 +27,44 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "le
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def attach_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    hot: Column | None = None,
+) -> DataFrame:
+    """`attach`, with the rows of each `hot` key spread over `SALTS` tasks by all their values.
+
+    Spark splits a hot key by compressed bytes, and overlooks one whose rows compress well. `hot`
+    is a test of the columns `on`. The lookup's rows that pass it are copied for every salt, so
+    leave it out, which makes all keys hot, only for a small lookup.
+    """
+    salts = F.lit(SALTS) if hot is None else F.when(hot, SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return attach(salted, copies, [*on, "_salt"], how).drop("_salt")
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
+    """A test for the `SALTS` commonest keys. No other key has more than 1 / `SALTS` of the rows."""
+    key = F.xxhash64(*on)
+    commonest = rows.groupBy(key).count().orderBy(F.desc("count")).take(SALTS)
+    return key.isin([each for each, _ in commonest])
+
+
+def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose hash `key` the `others` have too, and a few more, without a shuffle of `rows`.
+
+    The others set one bit each in a filter of fixed size, which is broadcast.
+    """
+    word = F.pmod(F.shiftright(key, 6), F.lit(_FILTER_WORDS)).alias("_word")
+    bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
+    bits = others.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.select("*", word).join(F.broadcast(bits), "_word")
+    return tested.where(bit.bitwiseAND(F.col("_bits")) != 0).select(*rows.columns)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.operators.joins import attach
+from meterbook.operators.joins import attach_salted
 
 # How far in length the first search looks. It changes the work done, never the result.
 _FIRST_REACH = 2
@@ -17,7 +17,8 @@ def nearest_text(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
 
     Two texts are at least as far apart as their lengths differ. So texts of nearly the same
     length are compared first, and the best distance among them says which other lengths can
-    still hold something as near. The answer is exact at any distance.
+    still hold something as near. The answer is exact at any distance. Lengths are few, so the
+    work is spread by the sought text.
     """
     candidates = known.toDF("_candidate").withColumn("_length", F.length("_candidate"))
     longest = candidates.agg(F.max("_length")).first()[0] or 0
@@ -28,7 +29,8 @@ def nearest_text(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
             F.least(F.greatest(length - reach, F.lit(0)), F.lit(longest)),
             F.least(length + reach, F.lit(longest)),
         )
-        pairs = attach(texts.withColumn("_length", F.explode(lengths)), candidates, ["_length"])
+        sought = texts.withColumn("_length", F.explode(lengths))
+        pairs = attach_salted(sought, candidates, ["_length"])
         # Given a limit, the comparison gives up early and answers -1.
         distance = F.call_function("levenshtein", F.col(column), F.col("_candidate"), limit)
         match = F.struct("distance", F.col("_candidate").alias("nearest"))

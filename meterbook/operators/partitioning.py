@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """`rows` dealt out to all cores by a unique `key`, if they are in fewer files than that.
+    """`rows` dealt out to all cores by a unique `key`.
 
-    Spark sizes a scan's tasks by compressed bytes. JSON and HTML compress so well that a file
-    with minutes of parsing in it gets a single task. A table of many files is not shuffled.
+    Spark sizes tasks by compressed bytes. JSON and HTML compress so well that a file with minutes
+    of parsing in it gets a single task, and shuffling them costs little beside parsing them.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if 0 < len(rows.inputFiles()) < cores else rows
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), key)

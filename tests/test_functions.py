@@ -73,10 +73,11 @@ def test_midnight_is_midnight_when_the_clocks_skip_it(check):
 def test_instalments_and_their_reversal_net_to_zero_in_any_order(spark):
     orders = list(permutations([0.1, 0.2, -0.3]))
     rows = [(number, value) for number, order in enumerate(orders) for value in order]
-    rows += [(-1, 1e-30), (-2, None), (-3, 1e6), (-3, -1e6), (-3, 0.001)]
+    rows += [(-1, 1e-30), (-2, None), (-3, 1e6), (-3, -1e6), (-3, 0.000001)]
+    rows += [(-4, 0.1000007), (-4, 0.200000600001), (-4, -0.300001300001)]
     frame = spark.createDataFrame(rows, "key int, value double")
     found = dict(frame.groupBy("key").agg(amounts.net_sum("value")).collect())
-    assert found == {-1: 1e-30, -2: None, -3: pytest.approx(0.001)} | dict.fromkeys(range(6), 0.0)
+    assert found == {-1: 1e-30, -2: None, -3: 0.000001, -4: 0.0} | dict.fromkeys(range(6), 0.0)
 
 
 def test_rates_round_halves_away_from_zero(check):

@@ -1,6 +1,7 @@
 """The general operators against brute force, spread over several tasks."""
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from meterbook.operators.clustering import cluster_points
 from meterbook.operators.graphs import connected_components, follow_chains
-from meterbook.operators.joins import attach
+from meterbook.operators.joins import attach, attach_salted, hot_keys, narrowed_to
 from meterbook.operators.merge import DuplicateKey, keep_latest, require_unique, upsert
 from meterbook.operators.nearest import nearest_text
 from meterbook.operators.ordering import running_totals, top_rows
@@ -35,11 +36,27 @@ def test_attach_splits_a_hot_key_when_the_lookup_is_too_large_to_broadcast(as_if
     assert joined.count() == 60_000
 
 
-@pytest.mark.parametrize(("file_count", "shuffled"), [(1, True), (8, False)])
-def test_only_a_table_of_few_files_is_spread(spark, tmp_path, file_count, shuffled):
-    spark.range(0, 100, numPartitions=file_count).write.parquet(f"{tmp_path}/rows")
-    rows = spread(spark.read.parquet(f"{tmp_path}/rows"), "id")
-    assert ("Exchange" in final_plan(rows)) == shuffled and rows.count() == 100
+def test_one_file_is_spread_even_beside_a_table_of_many(spark, tmp_path):
+    spark.range(0, 100, numPartitions=1).write.parquet(f"{tmp_path}/batch")
+    spark.range(90, 200, numPartitions=9).write.parquet(f"{tmp_path}/stored")
+    batch, stored = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("batch", "stored"))
+    tasks = spread(batch.join(stored, "id", "left_anti"), "id").select(F.spark_partition_id())
+    assert len(tasks.collect()) == 90 and len(set(tasks.collect())) == 4
+
+
+def test_salting_spreads_a_hot_key_that_compresses_too_well_to_be_split(as_if_large):
+    rows = as_if_large.range(3000).selectExpr("id", "if(id % 3 = 0, NULL, id % 500) AS key")
+    lookup = as_if_large.range(400).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    joined = attach_salted(rows, lookup, ["key"], hot=hot_keys(rows, ["key"]))
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in found], rows_of(attach(rows, lookup, ["key"])))
+    assert max(Counter(row.task for row in found).values()) < 1000
+
+
+def test_narrowing_keeps_every_row_that_matches_and_few_others(spark):
+    hashes = spark.range(10_000).select("id", F.xxhash64("id").alias("key"))
+    kept = {row.id for row in narrowed_to(hashes, hashes.where("id < 500"), "key").collect()}
+    assert set(range(500)) <= kept and len(kept) < 510
 
 
 def test_keep_latest_takes_the_whole_winning_row(spark):
