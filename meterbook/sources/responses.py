@@ -1,14 +1,19 @@
 """Pages of the provider's cost service: JSON with a list of columns and an array per row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.binding import let
 from meterbook.functions.cells import as_date, as_number, cell_named
 from meterbook.operators.partitioning import spread
 
 HTTP_OK = 200
 USABLE_OUTCOMES = ("ok", "empty")
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # The text columns of a billing row, each with the name that the service gives it.
 _TEXTS = {
     "resource_id": "ResourceId",
@@ -34,21 +39,10 @@ def parse_responses(responses: DataFrame, cell_type: str = "string") -> DataFram
     envelope = [column for column in responses.columns if column != "body"]
     accepted = F.col("http_status") == HTTP_OK
 
-    # Spark's parser stops after the first value and ignores what follows. The body is well
-    # formed as a whole only if the parser gets on to a seal that is put behind it.
-    seal = F.xxhash64("body")
-    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
-    documents = spread(responses, "response_id").select(
-        *envelope, seal.alias("seal"), F.when(accepted, F.try_parse_json(sealed)).alias("json")
-    )
-    parts = F.struct(
-        _part("$[1]", "bigint").eqNullSafe(F.col("seal")).alias("well_formed"),
-        _part("$[0].properties.columns", "array<struct<name:string>>")["name"].alias("names"),
-        _part("$[0].properties.rows", f"array<array<{cell_type}>>").alias("rows"),
-        _part("$[0].properties.nextLink", "string").alias("next_link"),
-    )
     # Filters are not pushed through a generator, so no later filter parses the body again.
-    parsed = documents.select(*envelope, F.inline(F.array(parts)))
+    parts = F.when(accepted & _is_well_formed(), _result(cell_type))
+    found = spread(responses, "response_id").select(*envelope, F.explode(F.array(parts)))
+    parsed = found.select(*envelope, F.isnotnull("col").alias("well_formed"), "col.*")
 
     usable = F.col("well_formed") & F.col("names").isNotNull() & F.col("rows").isNotNull()
     outcome = (
@@ -101,5 +95,39 @@ def typed_cells() -> list[Column]:
     ]
 
 
-def _part(path: str, kind: str) -> Column:
-    return F.try_variant_get("json", path, kind)
+def _is_well_formed() -> Column:
+    """Spark's parser ignores what follows the first value, so a seal is put behind the body."""
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(sealed, "array<string>", _STRICT_JSON), 1) == seal
+
+
+def _result(cell_type: str) -> Column:
+    """The `names`, `rows` and `next_link` of a well-formed body, each null if it is of no use.
+
+    Each row is read as a variant, which tells an array from any other value. A variant cannot hold
+    an object that repeats a field, so a body with one inside a row has its rows read as text.
+    """
+    cells = f"array<{cell_type}>"
+
+    def read(row_type: str, to_cells: Callable[[Column], Column]) -> Column:
+        fields = f"columns: array<string>, rows: array<{row_type}>, nextLink: string"
+        properties = F.from_json("body", f"properties struct<{fields}>")["properties"]
+        return let(
+            properties,
+            lambda found: F.struct(
+                F.transform(found["columns"], _column_name).alias("names"),
+                F.transform(found["rows"], to_cells).alias("rows"),
+                found["nextLink"].alias("next_link"),
+            ),
+        )
+
+    as_text = read("string", lambda row: F.from_json(row, "array<string>").cast(cells))
+    return let(
+        read("variant", lambda row: row.try_cast(cells)),
+        lambda first: F.when(first["rows"].isNull(), as_text).otherwise(first),
+    )
+
+
+def _column_name(column: Column) -> Column:
+    return F.from_json(column, "name string")["name"]

@@ -37,6 +37,19 @@ def test_every_kind_of_body_gets_its_outcome(spark, tmp_path):
     assert {tuple(row)[2:] for row in audit[3:]} == {(None, None, None, None)}
 
 
+def test_repeated_and_very_large_further_fields_do_not_matter(spark, tmp_path):
+    good = b.result_body([b.figure(), [{"in a cell": 1}]])
+    bodies = [
+        good.replace('"id": "x"', '"id": "x", "id": "x"'),
+        good.replace('"type": "String"', '"type": 1, "type": 2'),
+        good.replace('"in a cell": 1', '"twice": 1, "twice": 2'),
+        good.replace('"x"', json.dumps(["x" * 1000] * 140_000)),
+    ]
+    b.land(tmp_path, billing_responses=[b.response(n, body) for n, body in enumerate(bodies)])
+    expected = [(n, "ok", 5, 2, 1, None) for n in range(4)]
+    assert rows_of(billing_response_audit(spark, tmp_path)) == expected
+
+
 def test_tables_are_numbered_and_stacked_by_their_headings(spark, tmp_path):
     headings = ["Billing  METER", "Operation", "Operation"]
     first = b.html_table(headings, [], ["m", "", "x"], ["short"])
