@@ -26,12 +26,8 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The last path element of everything that matches a glob pattern, in sorted order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The last of `names`, without fetching the others from the JVM."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+        matches = self._files.globStatus(self._at(pattern)) or []
+        return [status.getPath().getName() for status in matches]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._at(name))
@@ -40,16 +36,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears complete or not at all. The name must be free."""
-        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._files.create(self._at(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder. The new name must be free."""
+        target = self._at(new_name)
+        if self._files.exists(target) or not self._files.rename(self._at(name), target):
+            raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
     def new_temporary(self, prefix: str) -> str:
         """Make a new subfolder that lasts until this Spark application ends."""
@@ -58,8 +56,5 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._at(pattern)) or []
-
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,23 +1,20 @@
-"""Parquet tables that a stopped job cannot leave half written.
+"""Plain Parquet tables, changed so that a stopped job neither loses nor doubles a row.
 
-Spark's own overwrite deletes a table before it writes the new one, and its append shows files
-one by one. Here every write goes to a new subfolder instead, and counts only once a small file
-under `_versions` lists it:
+Spark's own overwrite deletes a table before it writes the new one. Here Spark writes to a staging
+folder, and the finished files are then switched in by renaming:
 
-    usage/write_id=w3f0c.../usage_date=2025-01-19/part-00000.parquet
-    usage/_versions/0000000002.json
+    usage/usage_date=2025-01-19/part-00000.parquet    the table, for any Parquet reader
+    usage/_table.json                                 its columns, and a stream's last batch
+    usage/_switching/                                 a finished write, until it is switched in
+    usage/_unused/                                    unfinished writes and replaced files
 
-Nothing is changed or deleted in place, so a job may read the table that it is replacing, and a
-DataFrame goes on showing the table as it was when it was read. One job writes a table at a time.
+Whichever job opens the table next completes a switch that was cut short, so let one job at a time
+work on a table. A DataFrame of rows that have since been replaced can no longer be read.
 """
 
-from __future__ import annotations
-
 import json
 import uuid
-from collections import Counter
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
 from datetime import date
 from enum import Enum, auto
 
@@ -25,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterbook.folders import Folder
-
-WRITE_COLUMN = "write_id"
+from meterbook.sources.catalog import point_name_at
 
 _NO_COLUMNS = "struct<>"
+_NOTES, _NAMES, _SWITCHING, _UNUSED = "_table.json", "_names", "_switching", "_unused"
 
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,36 +43,30 @@ class Columns(Enum):
     REPLACE = auto()
 
 
-@dataclass(frozen=True)
-class _Version:
-    number: int
-    folders: list[str]
-    columns: dict
-    batch_id: int | None = None
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.columns)
-
-
 class StoredTable:
     """Reads a table of either kind. One that was never written is empty, with `columns`."""
 
+    day_column: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, columns: str = _NO_COLUMNS) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self.declared = StructType.fromDDL(columns)
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return bool(self._notes())
+
+    def is_switching(self) -> bool:
+        """Whether a job is switching a write in, or was stopped while it did."""
+        return self._folder.has(_SWITCHING)
 
     def schema(self) -> StructType:
-        return self._current().schema
+        notes = self._notes()
+        return StructType.fromJson(notes["columns"]) if notes else self.declared
 
     def read(self) -> DataFrame:
-        current = self._current()
-        return self._scan(current.schema, current.folders)
+        return self._scan([self.path] if self.exists() else [])
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table, as it may be after a restart.
@@ -83,7 +74,7 @@ class StoredTable:
         Spark repeats only the last batch. An earlier number means that the stream has lost its
         checkpoint, and going on would skip some rows and double others.
         """
-        last = self._current().batch_id
+        last = self._notes().get("batch_id")
         if last is not None and last > batch_id:
             raise RuntimeError(f"{self.path} holds batch {last}, which the checkpoint lacks")
         return last == batch_id
@@ -94,76 +85,82 @@ class StoredTable:
         if missing:
             raise SchemaMismatch(f"{self.path} lacks {sorted(missing)}")
 
-    def create_view(self, name: str) -> None:
-        """Make the table as it is now readable under a name in the catalog."""
-        current = self._current()
-        types = _types(current.schema)
-        if current.folders:
-            columns = ", ".join(f"`{column}`" for column in types)
-            query = f"SELECT {columns} FROM {self._sql_source(current)}"
-        else:
-            nulls = (f"CAST(NULL AS {kind}) AS `{column}`" for column, kind in types.items())
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    def register(self, name: str) -> None:
+        """Give the table a name in Spark's catalog, which every later write keeps current."""
+        point_name_at(self.spark, name, self._folder, self.schema(), self.day_column)
+        self._folder.write_text(f"{_NAMES}/{name}", "")
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced and stopped writes, for a retention job to clear between runs."""
-        live = set(self._current().folders)
-        partly_live = {folder.partition("/")[0] for folder in live} - live
-        found = []
-        for write in self._folder.names(f"{WRITE_COLUMN}=*"):
-            found += self._partitions(write) if write in partly_live else [write]
-        return [f"{self.path}/{folder}" for folder in found if folder not in live]
-
-    def _current(self) -> _Version:
-        name = self._folder.last_name("_versions/*.json")
-        if name is None:
-            return _Version(0, [], self.declared.jsonValue())
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{name}")))
-
-    def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
-        if not folders:
-            # The limit lets Spark see that there is nothing to join or to read.
-            return self._spark.createDataFrame([], schema).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{f}" for f in folders]).select(*schema.names)
+        return [f"{self.path}/{_UNUSED}/{name}" for name in self._folder.names(f"{_UNUSED}/*")]
 
-    def _sql_source(self, version: _Version) -> str:
-        (folder,) = version.folders
-        return f"parquet.`{self._folder.location}/{folder}`"
+    def _notes(self) -> dict:
+        if self.is_switching():
+            self._switch()
+        return json.loads(self._folder.read_text(_NOTES)) if self._folder.has(_NOTES) else {}
 
-    def _write(self, rows: DataFrame, *partition_by: str) -> str:
-        folder = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
-        return folder
+    def _scan(self, paths: list[str]) -> DataFrame:
+        schema = self.schema()
+        if not paths:
+            # The limit lets Spark see that there is nothing to join or to read.
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*schema.names)
 
-    def _partitions(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(f"{write}/*=*")]
+    def _stage(self, rows: DataFrame, *partition_by: str) -> str:
+        staging = f"{_UNUSED}/{uuid.uuid4().hex}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{staging}/new")
+        return staging
 
     def _publish(
-        self, former: _Version, folders: list[str], schema: StructType, batch_id: int | None
+        self, staging: str, replaced: list[str], schema: StructType, batch_id: int | None
     ) -> None:
-        last_batch = former.batch_id if batch_id is None else batch_id
-        version = _Version(former.number + 1, folders, schema.jsonValue(), last_batch)
-        name = f"_versions/{version.number:010d}.json"
-        self._folder.create_text(name, json.dumps(asdict(version)))
+        """Put the staged files in the place of the table's entries `replaced`."""
+        former = self._notes()
+        last_batch = former.get("batch_id") if batch_id is None else batch_id
+        notes = {"columns": schema.jsonValue(), "batch_id": last_batch}
+        self._folder.write_text(f"{staging}/new/{_NOTES}", json.dumps(notes))
+        going = [*replaced, _NOTES] if former else replaced
+        self._folder.write_text(f"{staging}/old/_entries.json", json.dumps(going))
+        self._folder.move(staging, _SWITCHING)
+        self._switch()
+
+    def _switch(self) -> None:
+        """Move the old entries out and the new ones in, going on from wherever that stopped."""
+        folder, old, new = self._folder, f"{_SWITCHING}/old", f"{_SWITCHING}/new"
+        going = json.loads(folder.read_text(f"{old}/_entries.json"))
+        for name in sorted(set(going) - set(folder.names(f"{old}/*"))):
+            folder.move(name, f"{old}/{name}")
+        for name in folder.names(f"{new}/*"):
+            if folder.has(name):
+                for file in folder.names(f"{new}/{name}/*"):
+                    folder.move(f"{new}/{name}/{file}", f"{name}/{file}")
+            else:
+                folder.move(f"{new}/{name}", name)
+        self._update_names(StructType.fromJson(json.loads(folder.read_text(_NOTES))["columns"]))
+        folder.move(_SWITCHING, f"{_UNUSED}/{uuid.uuid4().hex}")
+
+    def _update_names(self, schema: StructType) -> list[str]:
+        names = self._folder.names(f"{_NAMES}/*")
+        for name in names:
+            point_name_at(self.spark, name, self._folder, schema, self.day_column)
+        return names
 
 
 class SnapshotTable(StoredTable):
     """A table that is replaced as a whole."""
 
-    def overwrite(
-        self, rows: DataFrame, columns: Columns = Columns.KEEP, batch_id: int | None = None
-    ) -> None:
-        former = self._current()
+    def overwrite(self, rows: DataFrame, columns: Columns = Columns.KEEP) -> None:
+        stored = self.schema()
         if columns is Columns.KEEP:
-            differing = _types(rows.schema).items() ^ _types(former.schema).items()
+            differing = _types(rows.schema).items() ^ _types(stored).items()
             if differing:
                 raise SchemaMismatch(f"the rows differ from {self.path} in {sorted(differing)}")
         if columns is not Columns.REPLACE:
-            widened = self._scan(_widen(former.schema, rows.schema), [])
+            widened = self.spark.createDataFrame([], _widen(stored, rows.schema)).limit(0)
             rows = widened.unionByName(rows, allowMissingColumns=True)
-        self._publish(former, [self._write(rows)], rows.schema, batch_id)
+        self._publish(self._stage(rows), self._folder.names("part-*"), rows.schema, None)
 
 
 class DatedTable(StoredTable):
@@ -177,13 +174,17 @@ class DatedTable(StoredTable):
 
     def days(self) -> list[date]:
         """The stored days in order. The folder names give them without a scan."""
-        return _days_of(self._current().folders)
+        return _days_of(self._day_folders().values())
 
     def last_day(self) -> date | None:
+        """The greatest day: as the table's name shows it, if it has one."""
+        for name in self._update_names(self.schema()):
+            partitions = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
+            return max(_days_of([folder for (folder,) in partitions]), default=None)
         return max(self.days(), default=None)
 
     def read_days(self, days: Collection[date]) -> DataFrame:
-        return self._scan_days(self._current(), days)
+        return self._scan([f"{self.path}/{name}" for name in self._day_folders(days).values()])
 
     def append(
         self, rows: DataFrame, batch_id: int | None = None, one_day: bool = False
@@ -192,57 +193,52 @@ class DatedTable(StoredTable):
 
         Rows known to be of `one_day` are written from where they are, which saves a shuffle.
         """
-        arranged = rows if one_day else self._gathered(rows)
-        return self._change(self._current(), [], arranged, batch_id)
+        return self._change([], rows if one_day else self._gathered(rows), batch_id)
 
     def replace_days(
         self, days: Collection[date], rows: DataFrame, batch_id: int | None = None
     ) -> None:
         """Drop all stored rows of `days` and add `rows`, as one change."""
-        self._change(self._current(), days, self._gathered(rows), batch_id)
+        self._change(days, self._gathered(rows), batch_id)
 
-    def compact(self, most_pieces: int = 1) -> list[date]:
+    def compact(self, most_pieces: int = 1, among: Collection[date] | None = None) -> list[date]:
         """Rewrite in one piece each day that appends have left in more, and return those days."""
-        former = self._current()
-        pieces = Counter(map(_day_of, former.folders))
-        days = [day for day, count in pieces.items() if count > most_pieces]
+
+        def pieces(folder: str) -> int:
+            """Spark names files part-TASK-WRITE, where WRITE is a UUID."""
+            return len({file.split("-")[2] for file in self._folder.names(f"{folder}/part-*")})
+
+        days = [day for day, name in self._day_folders(among).items() if pieces(name) > most_pieces]
         if days:
-            self._change(former, days, self._gathered(self._scan_days(former, days)), None)
+            self.replace_days(days, self.read_days(days))
         return days
 
-    def _scan_days(self, version: _Version, days: Collection[date]) -> DataFrame:
-        wanted = set(days)
-        return self._scan(version.schema, [f for f in version.folders if _day_of(f) in wanted])
-
-    def _sql_source(self, version: _Version) -> str:
-        """The whole table, with a filter that prunes it to the listed folders."""
-        has_grown = _types(version.schema) != _types(self.declared)
-        files = f"parquet.`{self._folder.location}` WITH ('mergeSchema' = '{has_grown}')"
-        day = f"coalesce(string({self.day_column}), '{_NULL_PARTITION}')"
-        folder = f"concat('{WRITE_COLUMN}=', {WRITE_COLUMN}, '/{self.day_column}=', {day})"
-        return f"{files} WHERE {folder} IN ({', '.join(map(repr, version.folders))})"
+    def _day_folders(self, days: Collection[date] | None = None) -> dict[date | None, str]:
+        names = self._folder.names(f"{self.day_column}=*") if self.exists() else []
+        folders = {_day_of(name): name for name in names}
+        return folders if days is None else {day: folders[day] for day in days if day in folders}
 
     def _gathered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small day one file and splits a large day across tasks."""
         return rows.hint("rebalance", self.day_column)
 
-    def _change(
-        self, former: _Version, days: Collection[date], rows: DataFrame, batch_id: int | None
-    ) -> list[date]:
-        schema, dropped = _widen(former.schema, rows.schema), set(days)
-        added = self._partitions(self._write(rows, self.day_column))
-        kept = [folder for folder in former.folders if _day_of(folder) not in dropped]
-        self._publish(former, kept + added, schema, batch_id)
+    def _change(self, days: Collection[date], rows: DataFrame, batch_id: int | None) -> list[date]:
+        schema = _widen(self.schema(), rows.schema)
+        replaced = list(self._day_folders(days).values()) if days else []
+        staging = self._stage(rows, self.day_column)
+        added = self._folder.names(f"{staging}/new/{self.day_column}=*")
+        if added or replaced or batch_id is not None:
+            self._publish(staging, replaced, schema, batch_id)
         return _days_of(added)
 
 
 def tables_in(spark: SparkSession, folder: str) -> list[StoredTable]:
     """Every table that lies directly in `folder`. Those with day folders are `DatedTable`s."""
     parent, tables = Folder(spark, folder), []
-    for name in filter(lambda name: parent.has(f"{name}/_versions"), parent.names("*")):
+    for name in filter(lambda name: parent.has(f"{name}/{_NOTES}"), parent.names("*")):
         path = f"{parent.path}/{name}"
-        if day_folder := parent.last_name(f"{name}/{WRITE_COLUMN}=*/*=*"):
-            tables.append(DatedTable(spark, path, _NO_COLUMNS, day_folder.partition("=")[0]))
+        if day_folders := parent.names(f"{name}/*=*"):
+            tables.append(DatedTable(spark, path, _NO_COLUMNS, day_folders[0].partition("=")[0]))
         else:
             tables.append(SnapshotTable(spark, path))
     return tables
@@ -253,7 +249,7 @@ def days_in(rows: DataFrame, column: str = "usage_date") -> list[date]:
     return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
 
 
-def _days_of(folders: list[str]) -> list[date]:
+def _days_of(folders: Collection[str]) -> list[date]:
     return sorted(set(map(_day_of, folders)) - {None})
 
 

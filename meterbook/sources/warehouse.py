@@ -1,8 +1,10 @@
 """The eight tables that the loads keep and the cost model reads."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from meterbook.folders import Folder
+from meterbook.periods import Period
 from meterbook.scratch import scratch_folder
 from meterbook.sources.schemas import STORED
 from meterbook.sources.tables import DatedTable, SchemaMismatch, SnapshotTable, StoredTable
@@ -21,9 +23,19 @@ class Warehouse:
         self.facts = {n: DatedTable(spark, f"{folder}/{n}", STORED[n]) for n in FACTS}
         self.dimensions = {n: SnapshotTable(spark, f"{folder}/{n}", STORED[n]) for n in DIMENSIONS}
         self.tables: dict[str, StoredTable] = {**self.facts, **self.dimensions}
+        self.schema: str | None = None
 
     def read(self, name: str) -> DataFrame:
-        return self.tables[name].read()
+        """A table's rows, by its name in the catalog once `register` has given it one."""
+        if self.schema is None:
+            return self.tables[name].read()
+        return self.spark.table(f"{self.schema}.{name}")
+
+    def read_period(self, fact: str, period: Period) -> DataFrame:
+        """The rows of a fact's days in `period`. No other day's files are listed."""
+        if self.schema is None:
+            return self.facts[fact].read_days(period.days())
+        return self.read(fact).where(period.covers())
 
     def preview(self, name: str) -> DataFrame:
         """Some rows of a table, to look at."""
@@ -34,17 +46,18 @@ class Warehouse:
 
         A fact table that has had nothing to load yet is simply empty.
         """
+        if switching := [name for name, table in self.tables.items() if table.is_switching()]:
+            raise RuntimeError(f"a job is changing {switching}, or has stopped and must be rerun")
         if unbuilt := [name for name, table in self.dimensions.items() if not table.exists()]:
             raise SchemaMismatch(f"{self.folder} lacks the tables {unbuilt}")
         for table in self.tables.values():
             table.check_columns()
 
     def register(self, schema: str) -> None:
-        """Make all tables, as they are now, readable as `schema.table` in Spark SQL."""
-        location = Folder(self.spark, self.folder).location
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}/_schema'")
+        """Make all tables readable as `schema.table` in Spark SQL, now and after every write."""
         for name, table in self.tables.items():
-            table.create_view(f"{schema}.{name}")
+            table.register(f"{schema}.{name}")
+        self.schema = schema
 
 
 def target_folder(spark: SparkSession, target: str | None) -> str:
@@ -52,6 +65,11 @@ def target_folder(spark: SparkSession, target: str | None) -> str:
     return scratch_folder(spark, "trial") if target is None else target
 
 
+def trial_schema() -> str:
+    """A name for the schema of a trial run, which takes no table's name away from another run."""
+    return f"meterbook_trial_{uuid.uuid4().hex}"
+
+
 def open_warehouse(spark: SparkSession, target: str | None) -> Warehouse:
     """The warehouse in `target`, or an empty one in scratch space."""
     return Warehouse(spark, target_folder(spark, target))

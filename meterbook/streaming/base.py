@@ -65,8 +65,9 @@ def append_once(table: DatedTable, rows: DataFrame, batch_id: int) -> list[date]
     """
     if table.has_batch(batch_id):
         return days_in(rows, table.day_column)
-    table.compact(MOST_PIECES)
-    return table.append(rows, batch_id)
+    days = table.append(rows, batch_id)
+    table.compact(MOST_PIECES, among=days)
+    return days
 
 
 def add_to_totals(

@@ -2,14 +2,16 @@
 
 import tempfile
 from datetime import date
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from meterbook.folders import Folder
 from meterbook.scratch import materialize, scratch_folder
 from meterbook.sources.tables import (
     Columns,
@@ -47,8 +49,8 @@ def test_a_table_never_written_is_empty_with_its_declared_columns(spark, tmp_pat
     table = DatedTable(spark, f"{tmp_path}/none", "usage_date date, n int")
     assert not table.exists() and table.last_day() is None
     assert table.read().dtypes == [("usage_date", "date"), ("n", "int")]
-    table.create_view("never_written")
-    assert spark.table("never_written").dtypes == table.read().dtypes
+    table.register("never_written")
+    assert sorted(spark.table("never_written").dtypes) == sorted(table.read().dtypes)
     assert spark.table("never_written").isEmpty() and table.read().isEmpty()
 
 
@@ -62,11 +64,9 @@ def test_a_write_that_fails_or_stops_leaves_the_former_table(spark, snapshot, st
     assert rows_of(snapshot.read()) == [(0,), (1,)]
 
 
-def test_a_table_can_be_replaced_by_a_query_on_itself(snapshot):
-    before = snapshot.read()
-    snapshot.overwrite(before.select((F.col("id") + 5).alias("id")))
-    assert rows_of(snapshot.read()) == [(5,), (6,)]
-    assert rows_of(before) == [(0,), (1,)]
+def test_a_table_can_be_replaced_by_a_query_on_itself(spark, snapshot):
+    snapshot.overwrite(snapshot.read().select((F.col("id") + 5).alias("id")))
+    assert rows_of(snapshot.read()) == rows_of(spark.read.parquet(snapshot.path)) == [(5,), (6,)]
 
 
 @pytest.mark.parametrize("columns", [["id", "1 AS extra"], ["int(id) AS id"], ["1 AS other"]])
@@ -92,18 +92,53 @@ def test_an_append_adds_columns_without_touching_earlier_files(spark, dated):
     assert rows_of(dated.read()) == rows_of(StoredTable(spark, dated.path).read()) == expected
     assert earlier < set(dated.read().inputFiles())
     assert dated.last_day() == SECOND
-    dated.create_view("grown")
-    assert rows_of(spark.table("grown")) == expected
+    dated.register("grown")
+    assert rows_of(spark.table("grown").select("usage_date", "n", "note")) == expected
+    assert dated.last_day() == SECOND
 
 
-def test_a_view_shows_neither_replaced_nor_stopped_writes(spark, dated, stop):
-    dated.replace_days([SECOND], on_days(spark, (SECOND, 5)))
+def test_a_name_and_the_folder_show_every_write_but_replaced_and_stopped_ones(spark, dated, stop):
+    def shown() -> list[tuple]:
+        by_name = rows_of(spark.table("kept.current"))
+        assert by_name == rows_of(spark.read.option("mergeSchema", True).parquet(dated.path))
+        return by_name
+
+    dated.register("kept.current")
+    assert shown() == [(1, FIRST), (2, SECOND)]
+    in_another_job = DatedTable(spark, dated.path, "usage_date date, n int")
+    in_another_job.replace_days([FIRST, SECOND], on_days(spark, (SECOND, 5)))
     stop.at("dated")
     with pytest.raises(Stopped):
-        dated.append(on_days(spark, (THIRD, 3)).withColumn("note", F.lit("never listed")))
-    dated.create_view("listed_only")
-    dated.append(on_days(spark, (THIRD, 4)))
-    assert rows_of(spark.table("listed_only")) == [(FIRST, 1), (SECOND, 5)]
+        dated.append(on_days(spark, (THIRD, 3)).withColumn("lost", F.lit("never switched in")))
+    assert shown() == [(5, SECOND)]
+    dated.append(on_days(spark, (THIRD, 4)).withColumn("note", F.lit("new")))
+    assert shown() == [(4, "new", THIRD), (5, None, SECOND)] and dated.last_day() == THIRD
+
+
+def test_the_name_of_another_table_is_not_taken_over(spark, snapshot):
+    spark.range(1).write.saveAsTable("someone_elses")
+    with pytest.raises(AnalysisException, match="ALREADY_EXISTS"):
+        snapshot.register("someone_elses")
+    assert spark.table("someone_elses").count() == 1
+
+
+@pytest.mark.parametrize("moves_allowed", range(7))
+def test_a_switch_that_stops_at_any_move_counts_wholly_or_not(
+    spark, dated, monkeypatch, moves_allowed
+):
+    moves, move = count(), Folder.move
+
+    def move_unless_stopped(*arguments) -> None:
+        if next(moves) == moves_allowed:
+            raise Stopped
+        move(*arguments)
+
+    monkeypatch.setattr(Folder, "move", move_unless_stopped)
+    with pytest.raises(Stopped):
+        dated.replace_days([FIRST], on_days(spark, (FIRST, 7), (SECOND, 8)), batch_id=0)
+    changed = [(FIRST, 7), (SECOND, 2), (SECOND, 8)]
+    assert dated.has_batch(0) == (moves_allowed > 0)
+    assert rows_of(dated.read()) == (changed if moves_allowed else [(FIRST, 1), (SECOND, 2)])
 
 
 def test_an_append_may_not_change_a_type(spark, dated):
@@ -146,19 +181,6 @@ def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, dated):
         dated.has_batch(0)
 
 
-def test_of_two_jobs_writing_at_once_the_second_fails(spark, snapshot, monkeypatch):
-    write = snapshot._write
-
-    def write_while_another_job_finishes(rows):
-        SnapshotTable(spark, snapshot.path, "id bigint").overwrite(spark.range(7, 8))
-        return write(rows)
-
-    monkeypatch.setattr(snapshot, "_write", write_while_another_job_finishes)
-    with pytest.raises(FileExistsError):
-        snapshot.overwrite(spark.range(3))
-    assert rows_of(snapshot.read()) == [(7,)]
-
-
 def test_unused_folders_hold_all_data_files_but_the_live_ones(spark, tmp_path, snapshot, dated):
     snapshot.overwrite(spark.range(3))
     dated.replace_days([SECOND], on_days(spark, (SECOND, 5)))
