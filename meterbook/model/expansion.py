@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.keys import name_key
 from meterbook.model.star import PLACEMENT_KEY, CostModel
-from meterbook.operators.joins import attach
+from meterbook.operators.joins import attach, attach_salted
 
 
 def with_meter(model: CostModel, rows: DataFrame, how: str = "left") -> DataFrame:
     """Add `operation_key` and `meter_key` to rows that have an `operation_name`."""
     keyed = rows.withColumn("operation_key", name_key("operation_name"))
-    return attach(keyed, model.mapping, ["operation_key"], how)
+    return attach_salted(keyed, model.mapping, ["operation_key"], how)
 
 
 def with_placement(model: CostModel, rows: DataFrame) -> DataFrame:

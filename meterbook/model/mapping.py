@@ -34,6 +34,12 @@ def least_meters(pairs: DataFrame, *within: str) -> DataFrame:
     return least.dropna(subset=["operation_key", "meter_key"])
 
 
+def candidate_pairs(meter_list: DataFrame, overrides: DataFrame) -> DataFrame:
+    """The keyed pairs that count: an operation's overrides if it has any, else its listed ones."""
+    corrected, listed = keyed(overrides.dropna()), published(meter_list.dropna())
+    return corrected.unionByName(listed.join(corrected, "operation_key", "left_anti"))
+
+
 def resolve_meters(meter_list: DataFrame, overrides: DataFrame) -> DataFrame:
     """One row per `operation_key` of either list, with the meter that it is charged under.
 

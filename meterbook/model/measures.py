@@ -29,11 +29,12 @@ from meterbook.functions.amounts import sums
 from meterbook.functions.dates import month_start
 from meterbook.functions.keys import name_key
 from meterbook.model.calendar import calendar_rows
-from meterbook.model.facts import BOTH, STORAGE, USAGE, Consumption
-from meterbook.model.pricing import GRAIN, pooled_rates, unit_rates
-from meterbook.model.star import PLACEMENT_KEY, CostModel
-from meterbook.operators.joins import attach, stack
+from meterbook.model.facts import BILLING_AMOUNTS, BOTH, STORAGE, USAGE, Consumption
+from meterbook.model.pricing import GRAIN, is_pooled, pooled_rates, unit_rates
+from meterbook.model.star import PLACEMENT_KEY, CostModel, LandedModel
+from meterbook.operators.joins import attach, attach_salted, stack
 from meterbook.periods import Period
+from meterbook.scratch import materialize
 
 Filter = Period | Collection | Callable[[Column], Column] | str | int | None
 """A period, one allowed value, several allowed values, or a test of the field's column."""
@@ -42,6 +43,7 @@ _CONSUMPTION = {kind.fact: kind for kind in BOTH}
 _DIMENSIONS = frozenset({"calendar", "workspaces", "capacities", "mapping", "meters"})
 _TABLES = _DIMENSIONS | {"billing", *_CONSUMPTION}
 _GRAIN_FIELDS = ("calendar.calendar_date", "capacities.capacity_name", "meters.meter_key")
+_BILL_COLUMNS = ("usage_date", "resource_name", "meter_key", "rate", *BILLING_AMOUNTS)
 
 
 class Route(Enum):
@@ -144,11 +146,15 @@ def evaluate(
 
 @dataclass(frozen=True)
 class _Context:
-    """Group fields, filters, and the span of days outside which no row passes them."""
+    """Group fields, filters, and the span of days outside which no row passes them.
+
+    `daily_bill` holds the span's billing rows if they were computed ahead.
+    """
 
     by: tuple[str, ...]
     filters: Mapping[str, Filter]
     span: Period | None = None
+    daily_bill: DataFrame | None = None
 
     @property
     def fields(self) -> list[str]:
@@ -159,12 +165,17 @@ class _Context:
         return set(map(_table_part, self.fields))
 
     def on(self, tables: Collection[str]) -> _Context:
-        return _Context(
-            tuple(field for field in self.by if _table_part(field) in tables),
-            {f: rule for f, rule in self.filters.items() if _table_part(f) in tables},
-            self.span,
+        return replace(
+            self,
+            by=tuple(field for field in self.by if _table_part(field) in tables),
+            filters={f: rule for f, rule in self.filters.items() if _table_part(f) in tables},
         )
 
+    def billing(self, model: CostModel, period: Period | None) -> DataFrame:
+        if self.daily_bill is None:
+            return model.billing(period)
+        return self.daily_bill if period is None else self.daily_bill.where(period.covers())
+
     def expose(self, rows: DataFrame, *tables: str) -> DataFrame:
         """Copy these tables' fields out of `rows`, under names that no other table uses."""
         fields = self.on(tables).fields
@@ -220,6 +231,7 @@ def _compute(
     """Rows that add up to the measures, each set with the group fields that reach it.
 
     Totals of one table share a scan, and costs of one grouping at the same rates share a join.
+    The ledger is totalled only once, however many of them need the bill.
     """
     costs, totals = defaultdict(dict), defaultdict(dict)
     for name, measure in measures.items():
@@ -228,6 +240,11 @@ def _compute(
             costs[context.on(measure.reached_by).by, pooled][name] = measure
         else:
             totals[measure.table, measure.route, measure.reached_by][name] = measure.column
+    readers = len(costs) + sum(table == "billing" for table, _, _ in totals)
+    if readers > 1 and isinstance(model, LandedModel):
+        bill = model.billing(context.span)
+        used = {*_BILL_COLUMNS, *map(_column_part, context.on({"billing"}).fields)}
+        context = replace(context, daily_bill=materialize(bill.drop(*set(bill.columns) - used)))
     for (grouping, pooled), alike in costs.items():
         yield grouping, _costs(model, alike, replace(context, by=grouping), pooled)
     for (table, route, reached_by), columns in totals.items():
@@ -241,7 +258,7 @@ def _costs(
     """Consumption per grain and group, times the rate that the bill's fields leave it."""
     span = context.span if pooled else context.span or model.calendar
     on_bill = context.on({"billing"})
-    billing = on_bill.expose(model.billing(span), "billing").where(on_bill.passes())
+    billing = on_bill.expose(context.billing(model, span), "billing").where(on_bill.passes())
     grain, apart = _columns(_GRAIN_FIELDS), _columns(on_bill.by)
     rates = pooled_rates(model, billing, pooled, apart) if pooled else unit_rates(billing, apart)
     rates = rates.withColumnsRenamed(dict(zip(GRAIN, grain, strict=True)))
@@ -254,7 +271,7 @@ def _costs(
         rows = _amounts(model, kind.fact, measure.route, own, {name: kind.charged_amount})
         amounts.append(rows.dropna(subset=[name] if pooled else [*grain, name]))
         costs.append((F.col(name) / kind.per_billed_unit * F.col(kind.rate)).alias(name))
-    priced = attach(_added_up(amounts, by), rates.hint("shuffle_hash"), grain, "inner")
+    priced = attach_salted(_added_up(amounts, by), rates, grain, "inner", is_pooled(*grain[:2]))
     return priced.select(*_columns(context.by), *costs)
 
 
@@ -281,7 +298,8 @@ def _rows(model: CostModel, table: str, context: _Context) -> DataFrame:
     if table == "capacities":
         return model.capacities
     if table == "billing":
-        rows = model.ledger(context.span)
+        by_day = context.daily_bill is not None or "billing.rate" in context.fields
+        rows = context.billing(model, context.span) if by_day else model.ledger(context.span)
     else:
         rows = model.consumption(_CONSUMPTION[table], context.span)
         rows = rows.withColumn("operation_key", name_key("operation_name"))
@@ -318,7 +336,9 @@ def _links(model: CostModel, table: str, route: Route, context: _Context) -> lis
         return attach(named, workspaces(), ["capacity_id"]) if by_workspace else named
 
     def mapping() -> DataFrame:
-        return fields(model.mapping, ["operation_key", "meter_key"], "mapping", "meters")
+        asked = set(map(_column_part, context.on({"mapping", "meters"}).fields))
+        pairs = model.mapping if asked <= set(model.mapping.columns) else model.named_mapping
+        return fields(pairs, ["operation_key", "meter_key"], "mapping", "meters")
 
     if table == "capacities":
         return [_Link(("capacity_id",), ("workspaces",), workspaces)]
@@ -345,7 +365,8 @@ def _follow(rows: DataFrame, link: _Link, context: _Context) -> DataFrame:
     """
     any_passes = (F.count_if(context.passes()) > 0).alias("_passes")
     groups = link.target().groupBy(*link.keys, *_columns(context.by)).agg(any_passes)
-    reached = attach(rows, groups, link.keys)
+    # Operations and meters are few, so each of them holds many rows.
+    reached = (attach_salted if "mapping" in link.tables else attach)(rows, groups, link.keys)
     return reached.where(F.coalesce("_passes", context.passes_as_null())).drop("_passes")
 
 

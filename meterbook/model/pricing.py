@@ -3,8 +3,7 @@
 Consumption is totalled per day, workspace and operation before it meets any other table. That
 shrinks what the joins shuffle, and leaves the busiest workspace no more rows than a quiet one.
 
-Rates grow with the bill, so they are never broadcast. They are narrow and there is one per key,
-so they spread evenly, and each task hashes its share of them instead of sorting both sides.
+Rates grow with the bill, so their join is left to Spark, whose sort-merge join can spill.
 """
 
 from collections.abc import Sequence
@@ -52,6 +51,11 @@ def pooled_rates(
     return _with_rates(pooled.where(F.isnotnull("rate")), [*by, *apart], further=())
 
 
+def is_pooled(day: str, capacity_name: str) -> Column:
+    """Whether a grain stands for all unknown days or capacities, and so may hold any share of rows."""
+    return F.isnull(day) | F.isnull(capacity_name)
+
+
 def calendar_rates(model: CostModel, by: Sequence[str] = ()) -> DataFrame:
     """The `unit_rates` of the calendar's days."""
     return unit_rates(model.billing(model.calendar), by)
@@ -131,7 +135,7 @@ def price(
 
     An inner join leaves out the rows without a rate.
     """
-    return with_costs(attach(rows, rates.hint("shuffle_hash"), GRAIN, how), kinds)
+    return with_costs(attach(rows, rates, GRAIN, how), kinds)
 
 
 def priced(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import compute_units
+from meterbook.functions.keys import capacity_workspace_key
 from meterbook.model.facts import (
     FACT_RECORDS,
     Consumption,
@@ -28,7 +29,7 @@ from meterbook.model.facts import (
     dated_records,
     with_billing_keys,
 )
-from meterbook.model.mapping import least_meters, resolve_meters
+from meterbook.model.mapping import candidate_pairs, least_meters, resolve_meters
 from meterbook.operators.joins import attach
 from meterbook.operators.merge import least_values
 from meterbook.periods import DEFAULT_CALENDAR, Period
@@ -73,6 +74,22 @@ class CostModel(ABC):
     def mapping(self) -> DataFrame:
         """One `meter_key` per `operation_key`. Neither is null."""
 
+    @property
+    @abstractmethod
+    def operation_names(self) -> DataFrame:
+        """One readable `operation_name` per `operation_key`: the least of its spellings."""
+
+    @property
+    @abstractmethod
+    def meter_names(self) -> DataFrame:
+        """One readable `billing_meter` per `meter_key`: the least of its spellings."""
+
+    @cached_property
+    def named_mapping(self) -> DataFrame:
+        """`mapping` with the names of both its keys."""
+        operations = attach(self.mapping, self.operation_names, ["operation_key"])
+        return attach(operations, self.meter_names, ["meter_key"])
+
     @cached_property
     def meters(self) -> DataFrame:
         """Each `meter_key` that some operation is charged under."""
@@ -155,7 +172,8 @@ class LandedModel(CostModel):
 
     @cached_property
     def workspaces(self) -> DataFrame:
-        return least_values(self.raw["workspaces"], PLACEMENT_KEY)
+        listed = least_values(self.raw["workspaces"], PLACEMENT_KEY)
+        return listed.withColumn("capacity_workspace_key", capacity_workspace_key())
 
     @cached_property
     def resolved_meters(self) -> DataFrame:
@@ -166,6 +184,17 @@ class LandedModel(CostModel):
     def mapping(self) -> DataFrame:
         return self.resolved_meters.select("operation_key", "meter_key")
 
+    @cached_property
+    def operation_names(self) -> DataFrame:
+        return _least_name(self._candidates(), "operation_key", "operation_name")
+
+    @cached_property
+    def meter_names(self) -> DataFrame:
+        return _least_name(self._candidates(), "meter_key", "billing_meter")
+
+    def _candidates(self) -> DataFrame:
+        return candidate_pairs(self.raw["meter_list"], self.raw["meter_overrides"])
+
 
 class WarehouseModel(CostModel):
     """The model over the tables that the loads have stored."""
@@ -199,9 +228,18 @@ class WarehouseModel(CostModel):
     def mapping(self) -> DataFrame:
         return least_meters(self.warehouse.read("mapping"))
 
+    @cached_property
+    def operation_names(self) -> DataFrame:
+        return _least_name(self.warehouse.read("mapping"), "operation_key", "operation_name")
+
+    @cached_property
+    def meter_names(self) -> DataFrame:
+        return _least_name(self.warehouse.read("meters"), "meter_key", "billing_meter")
+
     def _fact(self, name: str, period: Period | None) -> DataFrame:
-        table = self.warehouse.facts[name]
-        return table.read() if period is None else table.read_days(period.days())
+        if period is None:
+            return self.warehouse.read(name)
+        return self.warehouse.read_period(name, period)
 
 
 Source = RawSource | Warehouse | CostModel
@@ -226,3 +264,7 @@ def open_landed(spark: SparkSession, source: LandedSource) -> LandedModel:
     if not isinstance(model, LandedModel):
         raise TypeError("this report reads the delivered tables and cannot run on a warehouse")
     return model
+
+
+def _least_name(spellings: DataFrame, key: str, name: str) -> DataFrame:
+    return least_values(spellings.select(key, name), [key])

@@ -47,6 +47,28 @@ def model(spark, tmp_path_factory):
 
 
 CASES = {
+    "readable names of meters and operations": (
+        ["compute_cost", "billed_cost"],
+        ["meters.billing_meter", "mapping.operation_name"],
+        {},
+        [
+            ("Batch Units", "Script Run", 17.0, 24.0),
+            ("Batch Units", "Script Test", None, 24.0),
+            (None, None, None, 100.0),
+        ],
+    ),
+    "the bill by its rate": (
+        ["billed_cost"],
+        ["billing.rate"],
+        {},
+        [(1.0, 4.0), (2.0, 8.0), (3.0, 12.0), (25.0, 100.0)],
+    ),
+    "the key of workspace and capacity": (
+        ["compute_cost"],
+        ["workspaces.capacity_workspace_key"],
+        {},
+        [("C1-W1", 3.0), ("C1-W2", 6.0), ("C2-W3", 8.0)],
+    ),
     "grand totals": (
         ["compute_cost", "billed_cost", "storage_cost"],
         [],

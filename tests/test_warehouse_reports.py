@@ -47,8 +47,8 @@ def stored(spark, awkward, tmp_path_factory) -> WarehouseModel:
     dimensions = {
         "capacities": landed.raw["capacities"],
         "workspaces": landed.raw["workspaces"],
-        "mapping": landed.mapping,
-        "meters": landed.meters,
+        "mapping": landed.named_mapping,
+        "meters": landed.meter_names,
     }
     for name, rows in dimensions.items():
         warehouse.dimensions[name].overwrite(rows, Columns.ADD)
