@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import net_sum, or_zero, sums, totals
+from meterbook.functions.amounts import net_sum, or_zero, round_rate, sums, totals
 from meterbook.functions.dates import month_start
 from meterbook.functions.keys import name_key
 from meterbook.model.expansion import with_listed_flag, with_meter, with_recorded_capacity
@@ -108,13 +108,15 @@ def greatest_rate_premium(spark: SparkSession, source: Source) -> DataFrame:
     """What pricing at each day's greatest rate adds, per capacity, month and meter.
 
     `blended_cost` prices the same consumption at the day's mean rate, weighted by the billed
-    quantities. A large `premium` marks a meter whose users all pay its dearest sub-category.
+    quantities and rounded as the greatest is. A large `premium` marks a meter whose users all pay
+    its dearest sub-category, and a meter with a single price has none.
     """
     model = open_model(spark, source)
     rated = model.billing(model.calendar).where(F.isnotnull("rate"))
     mean_rate = F.try_divide(net_sum("pre_tax_cost"), net_sum("usage_quantity"))
     rates = unit_rates(rated, further=[F.coalesce(mean_rate, F.max("rate")).alias("blended_rate")])
-    blended_cost = (or_zero("cu_hours") + or_zero("gb_months")) * F.col("blended_rate")
+    blended = F.col("blended_rate")
+    blended_cost = or_zero("cu_hours") * round_rate(blended) + or_zero("gb_months") * blended
     return (
         price(metered_totals(model, BOTH), rates, BOTH)
         .groupBy("capacity_name", month_start(), "meter_key")

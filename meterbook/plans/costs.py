@@ -17,6 +17,7 @@ from meterbook.model.pricing import (
     bill_beside_costs,
     calendar_rates,
     charges,
+    is_pooled,
     known_rates,
     metered_totals,
     pooled_rates,
@@ -33,7 +34,7 @@ from meterbook.model.star import (
     open_landed,
     open_model,
 )
-from meterbook.operators.joins import attach, stack
+from meterbook.operators.joins import attach, attach_salted, stack
 from meterbook.operators.merge import least_values
 from meterbook.periods import Period
 from meterbook.scratch import materialize
@@ -116,6 +117,22 @@ def cost_by_capacity_month(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def cost_by_meter_name(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly compute and storage cost under the readable names of meters and mapped operations.
+
+    Each key has one name, so its other spellings neither split nor multiply a cost.
+    """
+    model = open_model(spark, source)
+    monthly = (
+        priced_totals(model, BOTH, by=["operation_key"])
+        .groupBy("operation_key", month_start())
+        .agg(*totals(*COSTS))
+    )
+    return attach(monthly, model.named_mapping, ["operation_key"]).select(
+        "billing_meter", "operation_name", "month_start", *COSTS, total_cost().alias("total_cost")
+    )
+
+
 def cost_by_cost_center(spark: SparkSession, source: LandedSource) -> DataFrame:
     """What each cost center is charged per month, by the tags in the newest workspace export.
 
@@ -239,5 +256,6 @@ def _pooled_costs(model: CostModel, kind: Consumption, by: str) -> DataFrame:
     )
     daily = with_placement(model, with_meter(model, daily))
     quantities = daily.groupBy(*GRAIN, by).agg(kind.total_quantity())
-    rows = price(quantities, pooled_rates(model, model.billing(), kind), [kind])
+    rates = pooled_rates(model, model.billing(), kind)
+    rows = attach_salted(quantities, rates, GRAIN, "inner", hot=is_pooled(*GRAIN[:2]))
     return rows.withColumnRenamed("usage_date", "calendar_date")

@@ -56,7 +56,7 @@ def mapping_changes(spark: SparkSession, source: LandedSource) -> DataFrame:
     # Going by the size of the compressed pages, Spark would broadcast all their table rows.
     mappings = least_meters(published_in(pages), "page_id")
     return (
-        attach(mappings, sides.hint("shuffle_hash"), ["page_id"], "inner")
+        attach(mappings, sides.hint("merge"), ["page_id"], "inner")
         .groupBy(F.col("later").alias("page_id"), "operation_key", "url")
         .agg(*meters)
         .where(~old.eqNullSafe(new))

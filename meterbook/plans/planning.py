@@ -66,13 +66,14 @@ def capacity_size_advice(
     `advice` is to 'grow', 'keep' or 'shrink', or to 'pause' a capacity that was idle in `period`.
     """
     model = open_model(spark, source)
+    carried = F.expr(f"percentile_disc({float(share)}) WITHIN GROUP (ORDER BY sum_cu)")
     needs = (
         model.consumption(USAGE, period)
         .groupBy("capacity_id", "usage_date")
         .agg(*totals("sum_cu"))
         .where(F.col("sum_cu") > 0)
         .groupBy("capacity_id")
-        .agg((F.percentile("sum_cu", share) / SECONDS_PER_DAY).alias("needed_units"))
+        .agg((carried / SECONDS_PER_DAY).alias("needed_units"))
     )
     # The power of two that covers n has as many zeros as n - 1 has binary digits.
     doublings = F.length(F.bin(F.ceil("needed_units") - 1))
@@ -137,7 +138,9 @@ def approx_active_items(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*[F.hll_sketch_agg(name, _SKETCH_BITS).alias(name) for name in counted])
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
-    return sketches.cube(*scope).agg(*estimates)
+    # A cube of nothing has no rows, so a blank one is added to hold up the overall total.
+    with_overall = stack([sketches.cube(*scope).agg(*estimates), spark.range(1).select()])
+    return with_overall.groupBy(*scope).agg(*sums(*counted)).fillna(0, list(counted))
 
 
 def approx_usage_percentiles(spark: SparkSession, source: LandedSource) -> DataFrame:
@@ -178,24 +181,24 @@ def capacity_usage_forecast(
     source: Source,
     *,
     month: date = FORECAST_MONTH,
-    history_days: int = 56,
+    half_life_days: float = 28.0,
     least_days: int = 14,
 ) -> DataFrame:
     """Each capacity's expected unit hours on every day of `month`, learned from earlier days only.
 
-    Weekends are quiet and spikes do not repeat, so a day's forecast is the median of the recent
-    days of its sort, working day or weekend. Idle days count as 0 from the capacity's first use
-    on. Beside it stand the actual hours and, as the yardstick to beat, the previous month's mean.
-    A capacity needs `least_days` with usage in the previous month.
+    Weekends are quiet and spikes do not repeat, so a day's forecast is the median of all earlier
+    days of its sort, working day or weekend. A day weighs half as much per `half_life_days` of age.
+    Idle days count as 0 from the capacity's first use on. Beside the forecast stand the actual
+    hours and, as the yardstick to beat, the previous month's mean. A capacity needs `least_days`
+    with usage in the previous month.
     """
     horizon = Period.month_of(month)
     previous = Period.month_of(horizon.day_before)
-    history = Period.ending(horizon.day_before, max(history_days, previous.day_count))
-    span = Period(history.first, horizon.last)
 
     capacities = (
         open_model(spark, source)
-        .consumption(USAGE, span)
+        .consumption(USAGE)
+        .where(F.col("usage_date") <= horizon.last)
         .where(F.isnotnull("capacity_id") & F.isnotnull("sum_cu"))
         .groupBy("capacity_id", "usage_date")
         .agg(USAGE.total_quantity())
@@ -213,9 +216,14 @@ def capacity_usage_forecast(
         capacities.withColumn("offset", F.explode(offsets))
         .withColumn("usage_date", F.date_add("first_used", "offset"))
         .withColumn("actual_hours", or_zero(F.try_element_at("by_day", "usage_date")))
+        .withColumn("weekend", F.weekday("usage_date") >= 5)
     )
-    days_alike = Window.partitionBy("capacity_id", F.weekday("usage_date") >= 5)
-    typical = F.median(F.when(history.covers(), F.col("actual_hours"))).over(days_alike)
+    age = F.datediff(F.lit(horizon.first), "usage_date")
+    weight = F.when(age > 0, F.pow(0.5, age / half_life_days))
+    days_alike = Window.partitionBy("capacity_id", "weekend")
+    up_to_here = F.sum(weight).over(days_alike.orderBy("actual_hours"))
+    every_day = every_day.withColumn("past_half", 2 * up_to_here >= F.sum(weight).over(days_alike))
+    typical = F.min(F.when(F.col("past_half"), F.col("actual_hours"))).over(days_alike)
     return every_day.select(
         "capacity_id",
         "usage_date",

@@ -5,7 +5,7 @@ WITH daily AS (
     WHERE usage_date BETWEEN DATE '2025-03-02' AND DATE '2025-04-30'
     GROUP BY ALL HAVING sum(sum_cu::DECIMAL(38, 12)) > 0
 ), needs AS (
-    SELECT capacity_id, units, quantile_cont(used, 0.9) / 86400 AS need
+    SELECT capacity_id, units, list_sort(list(used))[(9 * count(*) + 9) // 10] / 86400 AS need
     FROM sized_capacities LEFT JOIN daily USING (capacity_id)
     GROUP BY ALL
 ), advised AS (

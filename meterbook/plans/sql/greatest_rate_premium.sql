@@ -7,7 +7,10 @@ WITH blended_rates AS (
     GROUP BY ALL
 )
 SELECT capacity_name, month_start, meter_key, sum(row_cost) AS cost,
-    sum(coalesce(cu_hours, gb_months) * coalesce(mean_rate, max_rate)) AS blended_cost,
+    sum(coalesce(
+        cu_hours * round(coalesce(mean_rate, max_rate)::DECIMAL(38, 10), 4)::DOUBLE,
+        gb_months * coalesce(mean_rate, max_rate)
+    )) AS blended_cost,
     cost - blended_cost AS premium
 FROM priced_rows
 JOIN blended_rates USING (usage_date, capacity_name, meter_key)

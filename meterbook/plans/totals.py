@@ -11,7 +11,6 @@ from meterbook.model.expansion import (
     with_known_meter,
     with_listed_flag,
     with_meter,
-    with_placement,
 )
 from meterbook.model.facts import (
     BILLING_AMOUNTS,
@@ -30,7 +29,7 @@ from meterbook.model.star import (
     open_landed,
     open_model,
 )
-from meterbook.operators.joins import attach, stack
+from meterbook.operators.joins import attach, attach_salted, hot_keys, stack
 
 _CONSUMED_AMOUNTS = (*USAGE.amounts, *STORAGE.amounts)
 
@@ -165,8 +164,21 @@ def calendar_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _expanded(model: CostModel, kind: Consumption, detail: str) -> DataFrame:
-    rows = with_meter(model, model.consumption(kind)).withColumns(calendar_columns(model.calendar))
-    return with_placement(model.with_placements_saved(), rows).select(
+    records = model.consumption(kind)
+    # The place in the scan lets even exact copies of a record be spread.
+    rows = records.select(
+        *PLACEMENT_KEY,
+        detail,
+        "usage_ts",
+        "usage_date",
+        kind.charged_amount,
+        "operation_name",
+        F.monotonically_increasing_id().alias("place"),
+    )
+    rows = with_meter(model, rows)
+    placements = model.with_placements_saved().placements
+    rows = attach_salted(rows, placements, PLACEMENT_KEY, hot=hot_keys(records, PLACEMENT_KEY))
+    return rows.withColumns(calendar_columns(model.calendar)).select(
         *PLACEMENT_KEY,
         detail,
         "usage_ts",

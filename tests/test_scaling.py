@@ -7,19 +7,26 @@ import pytest
 from meterbook.plain_sql import LIBRARY_FOLDER, load_statements
 from meterbook.plans.catalog import REPORTS
 from meterbook.plans.costs import item_cost
-from tests.comparing import assert_matches_sql, planned
+from tests.comparing import assert_matches_sql, final_plan, planned
 
-UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "BroadcastExchange", "EvalPython")
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "HashJoin", "EvalPython")
 
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_forces_a_broadcast_or_runs_python(as_if_large, awkward, name):
+def test_no_report_pairs_all_rows_hashes_a_whole_side_or_runs_python(as_if_large, awkward, name):
     plan = planned(REPORTS[name](as_if_large, awkward))
     assert not [operator for operator in UNSCALABLE if operator in plan]
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", ["item_cost", "measure_in_any_context", "mapping_changes"])
+def test_joins_can_still_spill_after_adaptive_execution(as_if_large, awkward, name):
+    plan = final_plan(REPORTS[name](as_if_large, awkward))
+    assert "SortMergeJoin" in plan and "HashJoin" not in plan
+
+
 def test_pricing_reads_only_the_columns_and_lines_that_it_needs(as_if_large, awkward):
     plan = planned(item_cost(as_if_large, awkward))
     assert "item_name" not in plan and "landed_at" not in plan and "owners" not in plan
