@@ -22,8 +22,9 @@ from meterbook.operators.joins import stack
 from meterbook.operators.ordering import month_before
 from meterbook.periods import Period
 from meterbook.plans.costs import item_cost
+from meterbook.scratch import materialize
 from meterbook.sources.landing import landed_by, landed_since
-from meterbook.sources.tables import DatedTable, days_in
+from meterbook.sources.tables import DatedTable, SnapshotTable, days_in
 from meterbook.sources.warehouse import target_folder
 
 UPDATE_DAY = date(2025, 3, 1)
@@ -95,6 +96,15 @@ def issue_statements(model: CostModel, table: DatedTable, month: date | None = N
     with_previous = Period(Period.month_of(issued.day_before).first, issued.last)
     statements = monthly_statements(model.within(with_previous))
     table.replace_days(months, statements.where(falls_on(months, "month_start")))
+    on_record = F.lit(sorted({*issued_months(table), *months})).cast("array<date>")
+    _issue_record(table).overwrite(
+        model.spark.range(0, 1, 1, 1).select(F.explode(on_record).alias("month_start"))
+    )
+
+
+def issued_months(table: DatedTable) -> list[date]:
+    """The months whose statements have gone out, even those in which nobody was charged."""
+    return sorted({*table.days(), *days_in(_issue_record(table).read(), "month_start")})
 
 
 def adjustments(model: CostModel, table: DatedTable) -> DataFrame:
@@ -103,7 +113,7 @@ def adjustments(model: CostModel, table: DatedTable) -> DataFrame:
     Late usage and corrected bills go on changing what a month cost after its statements have gone
     out. A workspace that had no statement in such a month counts as issued at 0.
     """
-    key, months = ["workspace_id", "month_start"], table.days()
+    key, months = ["workspace_id", "month_start"], issued_months(table)
     span = Period.spanning([day for month in months for day in Period.month_of(month).days()])
     current = priced(model.within(span), BOTH).select("workspace_id", month_start(), total_cost())
     issued = table.read().select(*key, "total_cost")
@@ -132,7 +142,7 @@ def item_cost_incremental(
     table = item_cost_table(spark, target_folder(spark, target))
     key = [*GRAIN, "operation_key"]
     update_item_cost(model, table, landed_through=update_from - timedelta(days=1))
-    before = table.read().select(*key, F.col("cost").alias("old_cost"))
+    before = materialize(table.read().select(*key, F.col("cost").alias("old_cost")))
     update_item_cost(model, table, landed_from=update_from)
     return before.join(table.read().select(*key, F.col("cost").alias("new_cost")), key, "full")
 
@@ -159,3 +169,7 @@ def statement_adjustments(
     table = statement_table(spark, target_folder(spark, target))
     issue_statements(model.as_of(closed_on).within(closed), table)
     return adjustments(model, table)
+
+
+def _issue_record(statements: DatedTable) -> SnapshotTable:
+    return SnapshotTable(statements.spark, f"{statements.path}_issued", "month_start date")

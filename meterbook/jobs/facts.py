@@ -14,10 +14,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.amounts import totals
+from meterbook.functions.amounts import net_sum, totals
 from meterbook.functions.dates import falls_on
 from meterbook.model.cadence import BILLING_CADENCE, METRICS_CADENCE, Cadence
 from meterbook.model.facts import (
+    BILLING_AMOUNTS,
+    BILLING_KEY,
     STORAGE,
     USAGE,
     Consumption,
@@ -27,7 +29,7 @@ from meterbook.model.facts import (
     dated_records,
     with_an_amount,
 )
-from meterbook.operators.joins import attach, stack
+from meterbook.operators.joins import attach_salted, stack
 from meterbook.periods import Period
 from meterbook.sources.landing import RawSource, RawTables, landed_by, landed_since, open_raw
 from meterbook.sources.tables import DatedTable, days_in
@@ -51,24 +53,26 @@ class Outcome(StrEnum):
 
 @dataclass(frozen=True)
 class FactLoad:
-    """How one fact table is filled: which days, from which records, totalled how."""
+    """How one fact table is filled: which days, from which records, totalled how.
+
+    `records` gives a period's records as they landed, and `wanted` those of them that are loaded.
+    """
 
     table: str
     amount: str
     cadence: Cadence
     records: Callable[[RawTables, Period], DataFrame]
+    wanted: Callable[[RawTables, DataFrame], DataFrame]
     total: Callable[[DataFrame], DataFrame]
 
     def run(self, raw: RawTables, target: DatedTable, run_day: date) -> Outcome:
         """Append the days after the table's last, from the records landed by `run_day`."""
         period = self.cadence.period_after(target.last_day(), run_day)
-        if period.day_count == 0:
-            outcome = Outcome.NOTHING_TO_PULL
-        elif (records := landed_by(self.records(raw, period), run_day)).isEmpty():
-            outcome = Outcome.NO_ROWS
-        else:
-            target.append(self.total(records), one_day=period.day_count == 1)
-            outcome = Outcome.LOADED
+        outcome = Outcome.NOTHING_TO_PULL
+        if period.day_count:
+            records = self.wanted(raw, landed_by(self.records(raw, period), run_day))
+            days = target.append(self.total(records), one_day=period.day_count == 1)
+            outcome = Outcome.LOADED if days else Outcome.NO_ROWS
         log.info("%s on %s, days after %s: %s", self.table, run_day, period.day_before, outcome)
         return outcome
 
@@ -79,7 +83,7 @@ class FactLoad:
 
     def backfill(self, raw: RawTables, target: DatedTable, period: Period) -> None:
         """Replace the days of `period` by all that has landed for them, and no other day."""
-        target.replace_days(period.days(), self.total(self.records(raw, period)))
+        target.replace_days(period.days(), self.total(self.wanted(raw, self.records(raw, period))))
         log.info("%s reloaded from %s", self.table, period)
 
     def reload_late(self, raw: RawTables, target: DatedTable, since: date | None) -> list[date]:
@@ -87,43 +91,57 @@ class FactLoad:
 
         Only days within the loaded span are considered, so the mark stays where it is.
         """
-        days = days_in(landed_since(self.records(raw, Period.spanning(target.days())), since))
+        late = landed_since(self.records(raw, Period.spanning(target.days())), since)
+        days = days_in(self.wanted(raw, late))
         if days:
-            records = self.records(raw, Period.spanning(days))
-            target.replace_days(days, self.total(records.where(falls_on(days))))
+            records = self.records(raw, Period.spanning(days)).where(falls_on(days))
+            target.replace_days(days, self.total(self.wanted(raw, records)))
         log.info("%s: %d days reloaded for their late records", self.table, len(days))
         return days
 
     def audit(self, raw: RawTables, target: DatedTable) -> DataFrame:
         """Each day of the loaded span with its amount as stored and as it has landed by now."""
-        landed = self.records(raw, Period.spanning(target.days()))
+        landed = self.wanted(raw, self.records(raw, Period.spanning(target.days())))
         sides = {"stored_amount": target.read(), "landed_amount": landed}
         amounts = stack(
             rows.select("usage_date", F.col(self.amount).alias(side))
             for side, rows in sides.items()
         )
-        missing = F.coalesce("landed_amount", -F.col("stored_amount"))
+        # A stored daily total can be off in its last binary digits, which is no missing record.
+        missing = F.round(F.col("landed_amount") - F.col("stored_amount"), 7)
         return (
-            amounts.withColumn("missing_amount", missing)
-            .groupBy(F.lit(self.table).alias("fact_name"), "usage_date")
-            .agg(*totals(*sides, "missing_amount"))
+            amounts.groupBy(F.lit(self.table).alias("fact_name"), "usage_date")
+            .agg(*totals(*sides))
+            .withColumn("missing_amount", missing)
         )
 
 
-def _lines_in_scope(raw: RawTables, period: Period) -> DataFrame:
-    lines = dated_lines(raw["cost_lines"], period)
-    return attach(lines, raw["billing_scopes"].distinct(), ["subscription_id"], "left_semi")
+def _ledger_lines(raw: RawTables, period: Period) -> DataFrame:
+    return dated_lines(raw["cost_lines"], period)
 
 
-def _consumption_load(kind: Consumption) -> FactLoad:
-    def records(raw: RawTables, period: Period) -> DataFrame:
-        return with_an_amount(dated_records(raw[kind.records], period), kind)
+def _in_scope(raw: RawTables, lines: DataFrame) -> DataFrame:
+    """The lines of the subscriptions in scope, totalled first so that few rows meet the scopes."""
+    amounts = [net_sum(column).alias(column) for column in BILLING_AMOUNTS]
+    totalled = lines.groupBy("subscription_id", *BILLING_KEY).agg(*amounts)
+    # Unlike a semi join, an inner one is not moved back below the totals.
+    return attach_salted(totalled, raw["billing_scopes"].distinct(), ["subscription_id"], "inner")
 
-    total = partial(daily_consumption, kind=kind)
-    return FactLoad(kind.fact, kind.charged_amount, METRICS_CADENCE, records, total)
+
+def _consumption_load(kind: Consumption) -> FactLoad:
+    return FactLoad(
+        kind.fact,
+        kind.charged_amount,
+        METRICS_CADENCE,
+        records=lambda raw, period: dated_records(raw[kind.records], period),
+        wanted=lambda _, records: with_an_amount(records, kind),
+        total=partial(daily_consumption, kind=kind),
+    )
 
 
-BILLING_LOAD = FactLoad("billing", "pre_tax_cost", BILLING_CADENCE, _lines_in_scope, daily_billing)
+BILLING_LOAD = FactLoad(
+    "billing", "pre_tax_cost", BILLING_CADENCE, _ledger_lines, _in_scope, daily_billing
+)
 USAGE_LOAD = _consumption_load(USAGE)
 STORAGE_LOAD = _consumption_load(STORAGE)
 FACT_LOADS = {load.table: load for load in (BILLING_LOAD, USAGE_LOAD, STORAGE_LOAD)}

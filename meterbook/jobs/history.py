@@ -1,6 +1,6 @@
 """The history of the workspace list, which replacing the workspace table loses."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterbook.functions.dates import wall_time
@@ -24,6 +24,7 @@ _TRACKED = ("workspace_name", "provision_state")
 _COLUMNS = """
     workspace_id string, capacity_id string, valid_from timestamp_ntz, valid_to timestamp_ntz,
     workspace_name string, provision_state string"""
+_MERGED_COLUMNS = "taken_at timestamp_ntz, row_count bigint"
 
 
 def history_table(spark: SparkSession, folder: str) -> SnapshotTable:
@@ -32,15 +33,32 @@ def history_table(spark: SparkSession, folder: str) -> SnapshotTable:
 
 
 def merge_exports(exports: DataFrame, history: SnapshotTable) -> None:
-    """Close and open versions by the workspace exports taken since the history last changed.
+    """Close and open versions by the workspace exports that the history has not yet seen.
+
+    An export that lands late, or grows, is merged in its place in time, by redoing the history from
+    there on. `exports` must then hold the newer ones too. One that was merged changes nothing.
+    """
+    record = SnapshotTable(history.spark, f"{history.path}_exports", _MERGED_COLUMNS)
+    merged, offered = record.read(), exports.groupBy("taken_at").agg(F.count("*").alias("row_count"))
+    since = offered.subtract(merged).agg(F.min("taken_at")).first()[0]
+    if since is None:
+        return
+    is_further = F.col("taken_at") >= wall_time(since)
+    if lacking := newest_time(merged.where(is_further).join(offered, "taken_at", "left_anti")):
+        raise ValueError(f"the export of {since} cannot be merged without that of {lacking}")
+    history.overwrite(_redone_from(wall_time(since), history.read(), exports.where(is_further)))
+    record.overwrite(merged.where(~is_further).union(offered.where(is_further)))
+
+
+def _redone_from(since: Column, history: DataFrame, further: DataFrame) -> DataFrame:
+    """The history as it stood before `since`, extended by the `further` exports.
 
     A version ends at the first export that lacks the workspace on that capacity, or gives it
     another name or state. The open versions act as export number 0, so any number of further
-    exports is merged in one pass, and one that was merged before changes nothing.
+    exports is merged in one pass.
     """
-    stored, further = history.read(), exports
-    if last_change := newest_time(stored, F.greatest("valid_from", "valid_to")):
-        further = exports.where(F.col("taken_at") > wall_time(last_change))
+    ended = F.when(F.col("valid_to") < since, F.col("valid_to"))
+    stored = history.where(F.col("valid_from") < since).withColumn("valid_to", ended)
     times = numbered(further.select("taken_at").distinct(), ["taken_at"], "export")
 
     listed = records(further).select("row_id", "taken_at", *text_columns(WORKSPACE_TEXTS))
@@ -64,7 +82,7 @@ def merge_exports(exports: DataFrame, history: SnapshotTable) -> None:
     )
     versions = attach(versions, times.withColumnRenamed("taken_at", "valid_to"), ["export"])
     closed = stored.where(F.col("valid_to").isNotNull())
-    history.overwrite(closed.unionByName(versions.select(*stored.columns)))
+    return closed.unionByName(versions.select(*stored.columns))
 
 
 def workspace_history(

@@ -1,5 +1,7 @@
 """Building the operation-to-meter mapping from the provider's pages, and the meters from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ def published_pairs(pages: DataFrame) -> DataFrame:
     return published_in(fetched.join(newest, "page_id", "left_semi")).drop("page_id").distinct()
 
 
-def build_mapping(raw: RawTables, table: SnapshotTable) -> None:
+def build_mapping(raw: RawTables, table: SnapshotTable, as_of: date | None = None) -> None:
     """Store the published pairs, then merge the hand-kept overrides into them by operation key.
 
     Two different overrides for one key are refused before anything is written. A run that stops
@@ -26,14 +28,19 @@ def build_mapping(raw: RawTables, table: SnapshotTable) -> None:
     """
     overrides = keyed(raw["meter_overrides"].distinct())
     require_unique(overrides, "operation_key")
-    table.overwrite(published_pairs(raw["doc_pages"]), Columns.ADD)
+    pages = raw["doc_pages"]
+    if as_of is not None:
+        pages = pages.where(F.col("fetched_at").cast("date") <= as_of)
+    table.overwrite(published_pairs(pages), Columns.ADD)
     stored = table.read().select(*overrides.columns)
     table.overwrite(upsert(stored, overrides, "operation_key"), Columns.ADD)
 
 
-def build_mapping_and_meters(raw: RawTables, warehouse: Warehouse) -> None:
-    """Build the mapping, and then the table of the meters that it names."""
-    build_mapping(raw, warehouse.dimensions["mapping"])
+def build_mapping_and_meters(
+    raw: RawTables, warehouse: Warehouse, as_of: date | None = None
+) -> None:
+    """Build the mapping from the pages fetched by `as_of`, and then the meters that it names."""
+    build_mapping(raw, warehouse.dimensions["mapping"], as_of)
     meters = warehouse.read("mapping").select("billing_meter", "meter_key").distinct()
     warehouse.dimensions["meters"].overwrite(meters, Columns.ADD)
 

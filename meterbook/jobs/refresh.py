@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from meterbook.jobs.dimensions import build_calendar, replace_capacities, replace_workspaces
 from meterbook.jobs.facts import FACT_LOADS, RUN_DAYS, STORAGE_LOAD, USAGE_LOAD
 from meterbook.jobs.mapping import build_mapping_and_meters
-from meterbook.model.facts import BOTH
 from meterbook.operators.joins import stack
 from meterbook.operators.merge import repeated_keys
 from meterbook.periods import DEFAULT_CALENDAR, Period
 from meterbook.plans.costs import cost_by_capacity_month
+from meterbook.scratch import materialize
 from meterbook.sources.landing import RawSource, RawTables, open_raw
 from meterbook.sources.tables import SnapshotTable
-from meterbook.sources.warehouse import Warehouse, open_warehouse
+from meterbook.sources.warehouse import Warehouse, open_warehouse, trial_schema
 
 log = logging.getLogger(__name__)
 
@@ -64,18 +64,18 @@ def refresh_metrics(
         _METRIC_STEPS[name](raw, warehouse.tables[name], run_day)
 
 
-def describe_metrics(warehouse: Warehouse) -> DataFrame:
-    """The row count of each of the four tables now, and each fact's last day and total amount."""
-    amounts = {kind.fact: kind.charged_amount for kind in BOTH}
+def describe(name: str, rows: DataFrame) -> DataFrame:
+    """One row with a warehouse table's `row_count`, and a fact's `last_date` and total `amount`."""
+    figures = [F.lit(name).alias("table_name"), F.count("*").alias("row_count")]
+    if name in FACT_LOADS:
+        figures.append(F.max("usage_date").alias("last_date"))
+        figures.append(F.sum(FACT_LOADS[name].amount).alias("amount"))
+    return rows.agg(*figures)
 
-    def describe(name: str) -> DataFrame:
-        figures = [F.lit(name).alias("table_name"), F.count("*").alias("row_count")]
-        if name in amounts:
-            figures.append(F.max("usage_date").alias("last_date"))
-            figures.append(F.sum(amounts[name]).alias("amount"))
-        return warehouse.read(name).agg(*figures)
 
-    return stack(describe(name) for name in METRIC_TABLES)
+def describe_metrics(warehouse: Warehouse) -> DataFrame:
+    """`describe` capacities, workspaces, usage and storage as they are now."""
+    return stack(describe(name, warehouse.read(name)) for name in METRIC_TABLES)
 
 
 def refresh_warehouse(
@@ -84,18 +84,20 @@ def refresh_warehouse(
     run_days: Sequence[date],
     schema: str,
     calendar: Period = DEFAULT_CALENDAR,
+    as_of: date | None = None,
 ) -> None:
     """Load all eight tables, check them, and make them readable as `schema.table`.
 
-    Only the meters depend on another table, the mapping, so all else loads side by side.
+    Only the meters depend on another table, the mapping, so all else loads side by side. The
+    dimensions come from the newest exports and pages, or from those known by `as_of`.
     """
     if run_days and max(run_days) > calendar.last:
         log.warning("the calendar ends on %s, and later days get no cost", calendar.last)
     loads = [partial(f.catch_up, raw, warehouse.facts[n], run_days) for n, f in FACT_LOADS.items()]
     loads += [
-        partial(build_mapping_and_meters, raw, warehouse),
-        partial(replace_capacities, raw, warehouse.dimensions["capacities"]),
-        partial(replace_workspaces, raw, warehouse.dimensions["workspaces"]),
+        partial(build_mapping_and_meters, raw, warehouse, as_of),
+        partial(replace_capacities, raw, warehouse.dimensions["capacities"], as_of),
+        partial(replace_workspaces, raw, warehouse.dimensions["workspaces"], as_of),
         partial(build_calendar, warehouse, calendar),
     ]
     _run_together(warehouse.spark, loads)
@@ -127,7 +129,8 @@ def metrics_refresh(
     states = []
     for run_day, tables in runs.items():
         refresh_metrics(raw, warehouse, run_day, tables)
-        states.append(describe_metrics(warehouse).select(F.lit(run_day).alias("run_date"), "*"))
+        state = materialize(describe_metrics(warehouse))
+        states.append(state.select(F.lit(run_day).alias("run_date"), "*"))
     return stack(states)
 
 
@@ -136,12 +139,12 @@ def chargeback_refresh(
     source: RawSource,
     *,
     run_days: Sequence[date] = RUN_DAYS,
-    schema: str = "meterbook_trial",
+    schema: str | None = None,
     target: str | None = None,
 ) -> DataFrame:
     """The whole application: fill the warehouse, then charge each capacity and month from it."""
     warehouse = open_warehouse(spark, target)
-    refresh_warehouse(open_raw(spark, source), warehouse, run_days, schema)
+    refresh_warehouse(open_raw(spark, source), warehouse, run_days, schema or trial_schema())
     return cost_by_capacity_month(spark, warehouse)
 
 

@@ -10,7 +10,7 @@ from meterbook.functions.cells import cell_named
 from meterbook.functions.dates import month_start
 from meterbook.model.facts import with_keys_and_rate
 from meterbook.operators.merge import keep_latest
-from meterbook.scratch import cached
+from meterbook.scratch import cached, scratch_folder
 from meterbook.sources.columns import stored_names
 from meterbook.sources.landing import RawSource, open_raw
 from meterbook.sources.responses import (
@@ -56,20 +56,17 @@ def ingest_responses(responses: DataFrame, tables: ResponseTables) -> None:
     A column that the service has added is kept as text. Each table skips the responses that it
     already holds, so a run that stopped between the two writes is completed by the next.
     """
-    with cached(parse_responses(_not_in(responses, tables.typed))) as parsed:
-        refused = _not_in(set_aside(parsed), tables.set_aside)
-        if not refused.isEmpty():
-            tables.set_aside.append(refused)
-        rows = kept_rows(parsed)
-        if not rows.isEmpty():
-            typed = rows.select(
-                "response_id",
-                "row_index",
-                *typed_cells(),
-                *_text_columns(parsed, tables.typed, skip=TYPED_CELLS),
-                F.col("fetched_at").cast("date").alias("fetched_date"),
-            )
-            tables.typed.append(with_keys_and_rate(typed))
+    fetched_date = F.col("fetched_at").cast("date").alias("fetched_date")
+    with cached(parse_responses(_not_in(responses, tables.typed, fetched_date))) as parsed:
+        tables.set_aside.append(_not_in(set_aside(parsed), tables.set_aside, F.col("fetched_date")))
+        typed = kept_rows(parsed).select(
+            "response_id",
+            "row_index",
+            *typed_cells(),
+            *_text_columns(parsed, tables.typed, skip=TYPED_CELLS),
+            fetched_date,
+        )
+        tables.typed.append(with_keys_and_rate(typed))
 
 
 def archive_responses(responses: DataFrame, archive: DatedTable) -> None:
@@ -78,7 +75,8 @@ def archive_responses(responses: DataFrame, archive: DatedTable) -> None:
     A batch may bring any columns, and earlier batches are not rewritten. A column's metadata
     keeps its `source_name` and the `first_month` that had it.
     """
-    for month, batch in monthly_batches(_not_in(responses, archive)).items():
+    further = _not_in(responses, archive, month_start("fetched_at"))
+    for month, batch in monthly_batches(further).items():
         with cached(parse_responses(batch)) as parsed:
             cells = _text_columns(parsed, archive, first_month=month.isoformat())
             rows = kept_rows(parsed).withColumn("batch_month", F.lit(month))
@@ -109,9 +107,15 @@ def fetched_since(responses: DataFrame, day: date | None) -> DataFrame:
 
 
 def monthly_batches(responses: DataFrame) -> dict[date, DataFrame]:
-    """The responses of each month in which any were fetched, oldest month first."""
-    months = days_in(responses.select(month_start("fetched_at")), "month_start")
-    return {month: responses.where(month_start("fetched_at") == month) for month in months}
+    """The responses of each month in which any were fetched, oldest month first.
+
+    They are staged in a folder per month, so that a batch reads only its own bodies.
+    """
+    spark = responses.sparkSession
+    path = f"{scratch_folder(spark, 'months')}/responses"
+    staged = DatedTable(spark, path, "month_start date", "month_start")
+    months = staged.append(responses.select("*", month_start("fetched_at")))
+    return {month: staged.read_days([month]).drop("month_start") for month in months}
 
 
 def billing_response_ingest(
@@ -158,9 +162,12 @@ def billing_restatement_merge(
     return figures.read().drop("row_index")
 
 
-def _not_in(responses: DataFrame, table: DatedTable) -> DataFrame:
-    loaded = table.read().select("response_id").distinct()
-    return responses.join(loaded, "response_id", "left_anti")
+def _not_in(responses: DataFrame, table: DatedTable, day: Column) -> DataFrame:
+    """The responses that the table lacks. Only the folders of their own `day`s are looked at."""
+    if not table.exists():
+        return responses
+    stored = table.read_days(days_in(responses.select(day.alias("day")), "day"))
+    return responses.join(stored.select("response_id").distinct(), "response_id", "left_anti")
 
 
 def _text_columns(

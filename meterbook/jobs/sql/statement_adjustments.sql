@@ -18,7 +18,7 @@ WITH known_billing AS (
     GROUP BY ALL
 ), today AS (
     SELECT workspace_id, month_start, sum(row_cost) AS now
-    FROM priced_rows WHERE month_start IN (SELECT month_start FROM issued)
+    FROM priced_rows WHERE month_start < DATE '2025-04-01'
     GROUP BY ALL
 )
 SELECT workspace_id, month_start, coalesce(was, 0) AS issued_total,

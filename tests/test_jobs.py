@@ -10,11 +10,11 @@ from meterbook.jobs.costs import (
     statement_table,
     update_item_cost,
 )
-from meterbook.jobs.dimensions import replace_capacities, replace_workspaces
+from meterbook.jobs.dimensions import build_calendar, replace_capacities, replace_workspaces
 from meterbook.jobs.facts import BILLING_LOAD, USAGE_LOAD, Outcome
 from meterbook.jobs.history import history_table, merge_exports, workspace_history
 from meterbook.jobs.mapping import build_mapping_and_meters, mapping_build
-from meterbook.jobs.refresh import chargeback_refresh, report_duplicate_keys
+from meterbook.jobs.refresh import chargeback_refresh, refresh_metrics, report_duplicate_keys
 from meterbook.jobs.responses import (
     ResponseTables,
     archive_responses,
@@ -86,7 +86,38 @@ def test_billing_loads_through_today_for_subscriptions_in_scope(landed, warehous
 
 def test_a_load_without_rows_writes_nothing(landed, warehouse, tmp_path):
     assert USAGE_LOAD.run(landed(), warehouse.facts["usage"], january(20)) is Outcome.NO_ROWS
-    assert not (tmp_path / "warehouse").exists()
+    assert not [path for path in (tmp_path / "warehouse").rglob("*") if path.is_file()]
+
+
+def test_a_load_evaluates_its_source_once(spark, landed, warehouse):
+    raw, reads = landed(cost_lines=[b.line()]), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    lines = raw["cost_lines"].mapInArrow(counted, raw["cost_lines"].schema)
+    BILLING_LOAD.run({**raw, "cost_lines": lines}, warehouse.facts["billing"], january(20))
+    assert reads.value == warehouse.read("billing").count() == 1
+
+
+def test_a_metrics_refresh_that_stops_between_its_facts_is_caught_up(landed, warehouse, stop):
+    days = ["2025-01-10", "2025-01-11", "2025-01-12"]
+    raw = landed(usage_records=[*map(b.usage, days)], storage_records=[*map(b.storage, days)])
+    refresh_metrics(raw, warehouse, january(11))
+    stop.at("storage")
+    with pytest.raises(Stopped):
+        refresh_metrics(raw, warehouse, january(12))
+    assert [warehouse.facts[name].last_day().day for name in ("usage", "storage")] == [11, 10]
+    refresh_metrics(raw, warehouse, january(13))
+    for name in ("usage", "storage"):
+        assert rows_of(warehouse.read(name).selectExpr("day(usage_date)")) == [(10,), (11,), (12,)]
+
+
+def test_a_preview_is_cut_to_a_thousand_rows(warehouse):
+    build_calendar(warehouse, Period(date(2025, 1, 1), date(2027, 12, 31)))
+    assert warehouse.read("calendar").count() > warehouse.preview("calendar").count() == 1000
 
 
 def test_a_stopped_backfill_can_be_rerun_and_keeps_to_its_days(landed, warehouse, stop):
@@ -232,6 +263,18 @@ def test_responses_load_once_through_stops_reruns_and_new_columns(spark, tmp_pat
     assert rows_of(refused) == [(1, 1, "wrong_length"), (2, None, "malformed")]
 
 
+def test_a_later_ingest_does_not_read_earlier_days(spark, tmp_path):
+    tables, body = ResponseTables(spark, f"{tmp_path}/tables"), b.result_body([b.figure()])
+    for day in (11, 12):
+        # The damage to what was stored before is made up for the test: reading it would fail.
+        for file in tmp_path.glob("tables/response_rows/fetched_date=*/part-*"):
+            file.write_text("no longer Parquet")
+        response = b.response(day, body, fetched=f"2025-01-{day}")
+        folder = b.land(tmp_path / f"landing-{day}", billing_responses=[response])
+        ingest_responses(Landing(spark, folder)["billing_responses"], tables)
+    assert rows_of(tables.typed.read_days([january(12)]).select("response_id")) == [(12,)]
+
+
 def test_archiving_again_adds_nothing(spark, landed, tmp_path):
     raw = landed(billing_responses=[b.response(1, b.result_body([["a", 1]], ["Meter", "meter"]))])
     archive = ResponseTables(spark, f"{tmp_path}/tables").archive
@@ -255,6 +298,19 @@ def test_history_is_the_same_however_exports_are_batched_or_repeated(spark, awkw
     assert rows_of(history.read()) == rows_of(workspace_history(spark, awkward))
 
 
+def test_an_export_that_lands_late_takes_its_place_in_the_history(spark, landed, tmp_path):
+    names = {"2025-01-01": "Old", "2025-01-02": "Interim", "2025-01-03": "Old"}
+    records = {day: {"WorkspaceId": "W1", "WorkspaceName": name} for day, name in names.items()}
+    rows = [row for day, record in records.items() for row in b.export("Workspaces", day, record)]
+    exports, history = landed(snapshot_rows=rows)["snapshot_rows"], history_table(spark, tmp_path)
+    merge_exports(exports.where("day(taken_at) <> 2"), history)
+    with pytest.raises(ValueError, match="without that of 2025-01-03"):
+        merge_exports(exports.where("day(taken_at) = 2"), history)
+    merge_exports(exports, history)
+    versions = history.read().selectExpr("day(valid_from)", "day(valid_to)", "workspace_name")
+    assert rows_of(versions) == [(1, 2, "Old"), (2, 3, "Interim"), (3, None, "Old")]
+
+
 def test_cost_updates_insert_change_and_delete_only_on_touched_days(spark, landed, tmp_path):
     late = "2025-02-01"
     raw = landed(
