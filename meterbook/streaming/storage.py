@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.functions.dates import month_start
 from meterbook.model.facts import dated_records, storage_levels
-from meterbook.operators.joins import stack
+from meterbook.periods import Period
 from meterbook.scratch import cached
 from meterbook.sources.tables import SnapshotTable
 from meterbook.streaming.base import StreamJob, add_to_totals
@@ -13,8 +14,8 @@ from meterbook.streaming.base import StreamJob, add_to_totals
 class StorageLevels(StreamJob):
     """The latest and the peak stored volume of each workspace.
 
-    A day's level may arrive in pieces. While these only add, the touched days are all that can
-    change a workspace's summary. Only a correction downwards makes its whole history be read.
+    A day's level may arrive in pieces, and be corrected either way. So each month has its own
+    summary, and a batch rereads only the days of the months that it touches.
     """
 
     inputs = ("storage_records",)
@@ -23,6 +24,7 @@ class StorageLevels(StreamJob):
         super().__init__(spark, folder)
         self.daily = self._table("daily", "workspace_id string, usage_date date, level_gb double")
         summary = "workspace_id string, last_date date, latest_gb double, peak_gb double"
+        self.monthly = self._table("monthly", f"month_start date, {summary}", "month_start")
         self.levels = SnapshotTable(spark, f"{folder}/levels", summary)
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -31,34 +33,25 @@ class StorageLevels(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(storage_levels(batch)) as change:
             days = add_to_totals(self.daily, change, ["level_gb"], batch_id)
-            if not days:
-                return
-            former, levels = self.levels.read(), [self.daily.read_days(days)]
-            lowered = change.where(F.col("level_gb") < 0).select("workspace_id")
-            if not lowered.isEmpty():
-                former = former.join(lowered, "workspace_id", "left_anti")
-                levels.append(self.daily.read().join(lowered, "workspace_id", "left_semi"))
-            self.levels.overwrite(_summarise(former, stack(levels)))
+        if months := {Period.month_of(day) for day in days}:
+            levels = self.daily.read_days([day for month in months for day in month.days()]).select(
+                "workspace_id",
+                month_start(),
+                F.col("usage_date").alias("last_date"),
+                *(F.col("level_gb").alias(name) for name in ("latest_gb", "peak_gb")),
+            )
+            by_month = _summarised(levels, "month_start", "workspace_id")
+            self.monthly.replace_days([month.first for month in months], by_month)
+            self.levels.overwrite(_summarised(self.monthly.read(), "workspace_id"))
 
     def result(self) -> DataFrame:
         return self.levels.read()
 
 
-def _summarise(former: DataFrame, levels: DataFrame) -> DataFrame:
-    """Fold daily levels into the summaries. On a summary's own last day, the level is newer."""
-    candidates = levels.select(
-        "workspace_id",
-        F.col("usage_date").alias("last_date"),
-        F.col("level_gb").alias("latest_gb"),
-        F.col("level_gb").alias("peak_gb"),
-        F.lit(True).alias("newer"),
-    )
-    return (
-        candidates.unionByName(former.withColumn("newer", F.lit(False)))
-        .groupBy("workspace_id")
-        .agg(
-            F.max("last_date").alias("last_date"),
-            F.max_by("latest_gb", F.struct("last_date", "newer")).alias("latest_gb"),
-            F.max("peak_gb").alias("peak_gb"),
-        )
+def _summarised(summaries: DataFrame, *by: str) -> DataFrame:
+    """Fold the summaries of shorter periods into one per `by`."""
+    return summaries.groupBy(*by).agg(
+        F.max("last_date").alias("last_date"),
+        F.max_by("latest_gb", "last_date").alias("latest_gb"),
+        F.max("peak_gb").alias("peak_gb"),
     )

@@ -10,7 +10,7 @@ from meterbook.functions.dates import falls_on
 from meterbook.functions.keys import FINGERPRINT, fingerprint, name_key
 from meterbook.model.facts import USAGE, dated_records
 from meterbook.model.star import CostModel
-from meterbook.operators.joins import attach
+from meterbook.operators.joins import attach, narrowed_to
 from meterbook.periods import shifted
 from meterbook.scratch import cached
 from meterbook.sources.schemas import content_columns
@@ -51,7 +51,7 @@ class DailyUsage(StreamJob):
         marked = dated_records(batch.withColumns(fingerprint(batch.columns))).select(
             *FINGERPRINT, *place, name_key("operation_name").alias("operation_key"), *USAGE.amounts
         )
-        earlier = self.counted.read_days(days_in(marked))
+        earlier = narrowed_to(self.counted.read_days(days_in(marked)), marked, FINGERPRINT[0])
         with cached(marked.distinct().join(earlier, list(FINGERPRINT), "left_anti")) as new:
             change = new.drop(*FINGERPRINT).withColumn("row_count", F.lit(1))
             if add_to_totals(self.daily, change, ["row_count", *USAGE.amounts], batch_id):

@@ -69,7 +69,7 @@ STORIES = {
         [("W1", ELEVENTH, 30.0, 90.0)],
         {"storage_records": [b.storage(static_storage_in_gb=-80.0), b.storage(workspace_id="W2")]},
         [("W1", ELEVENTH, 30.0, 60.0), ("W2", TENTH, 30.0, 30.0)],
-        writes=["daily", "levels"],
+        writes=["daily", "monthly", "levels"],
     ),
     "a newer figure replaces, an older one does not": Story(
         lambda spark, folder, _: BilledTotals(spark, folder),
