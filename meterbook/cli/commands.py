@@ -8,6 +8,7 @@ from meterbook.jobs import costs, faults, history, mapping, refresh, responses
 from meterbook.jobs.facts import FACT_LOADS
 from meterbook.model.measures import evaluate
 from meterbook.model.star import CostModel, LandedModel, WarehouseModel
+from meterbook.scratch import cached
 from meterbook.sources.exports import WORKSPACES, exports_of
 from meterbook.sources.landing import Landing
 from meterbook.sources.responses import parse_responses
@@ -33,7 +34,7 @@ class Commands:
     def refresh_metrics(self) -> None:
         """Replace capacities and workspaces, and append usage and storage."""
         refresh.refresh_metrics(self._landing(), self._warehouse(), self.options.run_day)
-        refresh.describe_metrics(self._warehouse()).show()
+        refresh.describe_metrics(self._warehouse()).show(truncate=False)
 
     def load(self) -> None:
         """Append the days after the last loaded one to a fact table."""
@@ -126,10 +127,10 @@ class Commands:
 
     def preview(self) -> None:
         """Show some rows of a warehouse table."""
-        self._warehouse().preview(self.options.table).show(PREVIEW_ROWS)
+        self._warehouse().preview(self.options.table).show(PREVIEW_ROWS, truncate=False)
 
     def register(self) -> None:
-        """Make the warehouse's tables, as they are now, readable by name in Spark SQL."""
+        """Make the warehouse's tables readable by name in Spark SQL."""
         self._warehouse().register(self.options.schema)
 
     def compact(self) -> None:
@@ -168,5 +169,9 @@ class Commands:
     def _deliver(self, rows: DataFrame) -> None:
         if self.options.output:
             rows.write.parquet(self.options.output)
-        else:
-            rows.show()
+            return
+        with cached(rows):
+            count = rows.count()
+            rows.show(PREVIEW_ROWS, truncate=False)
+        hint = f", of which {PREVIEW_ROWS} are shown; --output writes them all"
+        print(f"{count} rows{hint if count > PREVIEW_ROWS else ''}")

@@ -55,7 +55,7 @@ _ARGUMENTS = {
     "--files-per-batch": dict(type=int, default=1000, help="default: %(default)s"),
     "--by": dict(nargs="+", default=[], metavar="TABLE.COLUMN"),
     "--where": dict(_PAIRS, metavar=("TABLE.COLUMN", "VALUE"), help="repeat to allow more values"),
-    "--output": dict(help="a new folder for the result as Parquet (default: show some rows)"),
+    "--output": dict(help="a new folder for the result as Parquet (default: print it)"),
 }
 
 # How a report's own parameters are read, by their type.

@@ -91,6 +91,14 @@ def test_another_calendar_prices_other_days(run, landing):
     assert "scriptrun" not in run(f"{report} --calendar 2026-01-01:2026-12-31")
 
 
+def test_a_printed_report_has_whole_values_and_says_how_many_rows_there_are(run, landing):
+    assert b.path_of("alpha") in run(f"report billing_daily --source {landing}")
+    days = run(f"report calendar_coverage --source {landing}")
+    assert days.count("|2025-") == 365 and days.endswith("366 rows\n")
+    years = run(f"report calendar_coverage --source {landing} --calendar 2025-01-01:2027-12-31")
+    assert "1096 rows, of which 1000 are shown" in years
+
+
 def test_a_report_takes_its_parameters_as_options(run, landing):
     report = f"report cost_filtered --source {landing} --period 2025-01-01:2025-01-31"
     assert "alpha" in run(report)
