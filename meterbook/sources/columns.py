@@ -4,8 +4,6 @@ import re
 from collections.abc import Iterable
 from itertools import chain, count
 
-from meterbook.sources.tables import WRITE_COLUMN
-
 
 def stored_names(source_names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     """A plain snake_case name for each source name, different from all others and from `taken`.
@@ -13,7 +11,7 @@ def stored_names(source_names: Iterable[str], taken: Iterable[str]) -> dict[str,
     Spark ignores case in column names and the sources do not, so two source names may ask for
     the same stored name. The later one then gets a number.
     """
-    used = {WRITE_COLUMN, *taken}
+    used = set(taken)
     chosen = {}
     for source_name in source_names:
         words = re.findall(r"[A-Z]+(?![a-z])[0-9]*|[A-Z]?[a-z0-9]+", source_name)

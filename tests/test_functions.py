@@ -163,5 +163,5 @@ def test_stored_names_never_clash():
         "meter_3",
         "a_b_c",
         "unnamed",
-        "write_id_2",
+        "write_id",
     ]
