@@ -56,5 +56,10 @@ class Folder:
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    def delete_temporary(self) -> None:
+        """Delete the folder now if this application made it with `new_temporary`, and never else."""
+        if self._files.cancelDeleteOnExit(self._at("")):
+            self._files.delete(self._at(""), True)
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterbook.operators.joins import attach
-from meterbook.scratch import materialize
+from meterbook.scratch import materialize, outcome
 
 
+@outcome
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each `node` the least node that it is connected with, as `component`.
 
@@ -48,6 +49,7 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return moved.groupBy("high", "low").agg(F.bool_or("changed").alias("changed"))
 
 
+@outcome
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Walk from every node until there is no successor or the walk meets itself.
 

@@ -1,13 +1,21 @@
 """Keeping intermediate results that are used more than once."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.folders import Folder
 
+Stored = TypeVar("Stored")
+
+# The scratch folders that the innermost running `outcome` function has made so far.
+_MADE: ContextVar[list[str]] = ContextVar("made")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under `spark.checkpoint.dir`, where it outlives the loss of any executor."""
@@ -17,7 +25,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).new_temporary(f"meterbook-{purpose}")
+    folder = Folder(spark, shared).new_temporary(f"meterbook-{purpose}")
+    _MADE.get([]).append(folder)
+    return folder
 
 
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
@@ -32,6 +42,29 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def outcome(
+    compute: Callable[..., DataFrame], store: Callable[[DataFrame], Stored] = materialize
+) -> Callable[..., Stored]:
+    """Make a function `store` its rows, and then delete the scratch folders that it made for them.
+
+    Other scratch folders last until the application ends.
+    """
+
+    @wraps(compute)
+    def run(*arguments, **options) -> Stored:
+        scope = _MADE.set(made := [])
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _MADE.reset(scope)
+        stored = store(rows)
+        for folder in made:
+            Folder(rows.sparkSession, folder).delete_temporary()
+        return stored
+
+    return run
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block. A lost part is computed again."""

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from meterbook.folders import Folder
-from meterbook.scratch import materialize, scratch_folder
+from meterbook.scratch import materialize, outcome, scratch_folder
 from meterbook.sources.tables import (
     Columns,
     DatedTable,
@@ -197,6 +197,21 @@ def test_scratch_space_is_in_the_checkpoint_folder(spark):
     assert urlparse(file).path.startswith(urlparse(shared).path)
 
 
+def test_an_outcome_frees_the_steps_that_led_to_it_and_nothing_else(spark, tmp_path):
+    given, files = materialize(spark.range(3)), []
+
+    @outcome
+    def doubled(rows):
+        step = materialize(rows.selectExpr("2 * id AS id"))
+        files.extend(Path(urlparse(file).path) for file in step.inputFiles())
+        return step
+
+    assert rows_of(doubled(given)) == [(0,), (2,), (4,)] and given.count() == 3
+    assert files and not any(map(Path.exists, files))
+    Folder(spark, tmp_path).delete_temporary()
+    assert tmp_path.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
