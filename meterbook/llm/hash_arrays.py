@@ -42,7 +42,7 @@ class HashArrays:
         batch = pa.record_batch([sorted_keys, *narrow], ["key", *map(str, range(self.width))])
         store, path = self._file(shard)
         draft = f"{path}.{uuid.uuid4().hex}"
-        with store.open_output_stream(draft) as stream, pa.ipc.new_file(stream, batch.schema) as out:
+        with store.open_output_stream(draft) as file, pa.ipc.new_file(file, batch.schema) as out:
             out.write_batch(batch)
         store.move(draft, path)
 
@@ -53,8 +53,8 @@ class HashArrays:
         for shard, part in self.split(distinct):
             if shard not in self._mapped:
                 self._mapped[shard] = self._map(shard)
-            if self._mapped[shard]:
-                stored, *columns = self._mapped[shard]
+            stored, *columns = self._mapped[shard]
+            if len(stored):
                 at = np.minimum(np.searchsorted(stored, distinct[part]), len(stored) - 1)
                 known = stored[at] == distinct[part]
                 for number, counts in enumerate(columns):
@@ -62,10 +62,8 @@ class HashArrays:
         return found.take(places, axis=0)
 
     def _map(self, shard: int) -> list[np.ndarray]:
-        """The keys and the columns of counts, or nothing for a shard that no key fell into."""
+        """The keys and the columns of counts of a shard."""
         store, path = self._file(shard)
-        if not store.get_file_info(path).is_file:
-            return []
         if isinstance(store, fs.LocalFileSystem):
             with pa.memory_map(path) as file:
                 pages = file.read_buffer()

@@ -180,6 +180,11 @@ def _store_order(blocks: DataFrame, tables: tuple[HashArrays, ...]) -> tuple[Dat
             rows += _blocks(_lower_records(seen, n), n - 1, tables[-2])
         return pa.Table.from_pylist(rows, _BLOCKS)
 
+    # Empty shards get a file too, so that a worker which cannot find one knows that it is lost.
+    empty = blocks.sparkSession.range(0, table.shards, 1, 1).select(
+        F.col("id").cast("int").alias("shard"), F.lit(zstandard.compress(b"")).alias("block")
+    )
+    blocks = blocks.select("shard", "block").union(empty)
     # A stated count keeps Spark from merging shards, whose cost it would judge by their bytes.
     sharded = blocks.repartition(table.shards, "shard").groupBy("shard")
     sums = {name: F.sum(F.col("tallies")[at]) for at, name in enumerate(_TALLIES)}
