@@ -57,7 +57,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def delete_temporary(self) -> None:
-        """Delete the folder now if this application made it with `new_temporary`, and never else."""
+        """Delete the folder now, but only if this application made it with `new_temporary`."""
         if self._files.cancelDeleteOnExit(self._at("")):
             self._files.delete(self._at(""), True)
 

@@ -39,7 +39,8 @@ def merge_exports(exports: DataFrame, history: SnapshotTable) -> None:
     there on. `exports` must then hold the newer ones too. One that was merged changes nothing.
     """
     record = SnapshotTable(history.spark, f"{history.path}_exports", _MERGED_COLUMNS)
-    merged, offered = record.read(), exports.groupBy("taken_at").agg(F.count("*").alias("row_count"))
+    merged = record.read()
+    offered = exports.groupBy("taken_at").agg(F.count("*").alias("row_count"))
     since = offered.subtract(merged).agg(F.min("taken_at")).first()[0]
     if since is None:
         return

@@ -20,7 +20,7 @@ from meterbook.sources.warehouse import Warehouse, open_warehouse, trial_schema
 
 
 def describe_warehouse(warehouse: Warehouse) -> DataFrame:
-    """`describe` all eight tables as they are now, with the `allocated_cost` of the two consumed."""
+    """`describe` all eight tables, with the `allocated_cost` of usage and of storage."""
     costs = priced_totals(WarehouseModel(warehouse), BOTH).agg(
         *(F.sum(kind.cost).alias(kind.fact) for kind in BOTH)
     )

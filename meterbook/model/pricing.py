@@ -52,7 +52,7 @@ def pooled_rates(
 
 
 def is_pooled(day: str, capacity_name: str) -> Column:
-    """Whether a grain stands for all unknown days or capacities, and so may hold any share of rows."""
+    """Whether a grain stands for all unknown days or capacities, and so may be a hot key."""
     return F.isnull(day) | F.isnull(capacity_name)
 
 

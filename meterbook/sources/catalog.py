@@ -24,7 +24,8 @@ def point_name_at(
         if found:
             spark.sql(f"DROP TABLE {name}")
         elif schema := name.rpartition(".")[0]:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{folder.location}/../_schema'")
+            beside = folder.location.rpartition("/")[0]
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{beside}/_schema'")
         by_day = f"PARTITIONED BY (`{day_column}`)" if day_column else ""
         spark.sql(
             f"CREATE TABLE {name} ({definition}) USING parquet {by_day}"
