@@ -8,6 +8,7 @@ bucket. Yet a crowded bucket is never expanded into pairs, and never meets in on
 2. Where a crowded bucket still spans several components, an exact prefix-filtered join (Xiao et
    al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) finds all links between
    them. Sets that merely share a passage have no rare element in common, and cost no comparison.
+   Each rare element's holders are first tried against one of them, which unites most of the rest.
 """
 
 from collections.abc import Callable
@@ -69,8 +70,11 @@ def link_similar(signatures: DataFrame, sets: Sets) -> Step:
     unsettled = save(_in_split_buckets(find(crowded, roots)))
     if not unsettled.count:
         return roots
-    more = _verified(_prefix_pairs(contents.join(unsettled.rows, "node"), sets), contents, sets)
-    return union_find(roots + more) if more.count else roots
+    prefixes = save(_prefixes(contents.join(unsettled.rows, "node"), sets)).rows
+    for paired in (_with_leaders, _across_components):
+        more = _verified(paired(find(prefixes, roots), sets), contents, sets)
+        roots = union_find(roots + more) if more.count else roots
+    return roots
 
 
 def _with_hubs(members: DataFrame) -> DataFrame:
@@ -102,8 +106,8 @@ def _verified(pairs: DataFrame, contents: DataFrame, sets: Sets) -> Step:
     return save(loaded.where(let(both_sets, similar)).select("node", "root"))
 
 
-def _prefix_pairs(nodes: DataFrame, sets: Sets) -> DataFrame:
-    """Every pair of `node` and `other` under different roots that may be similar enough.
+def _prefixes(nodes: DataFrame, sets: Sets) -> DataFrame:
+    """Each `element` that a set could have first in common with a similar one of another root.
 
     With all elements ordered rarest first, two sets overlap by at most what either has `left` from
     their first common element on. Elements that only one component has count as rarest of all.
@@ -114,24 +118,43 @@ def _prefix_pairs(nodes: DataFrame, sets: Sets) -> DataFrame:
     counts = elements.groupBy("element").agg(
         F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("crosses")
     )
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "element")
-    size, left = F.col("size"), F.col("left")
-    prefixes = save(
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "element"))
+    return (
         attach(elements, counts.where("crosses"), ["element"], "inner")
-        .select("node", "root", "size", "element", F.row_number().over(commonest_first).alias("left"))
-        .where(sets.suffices(left, size, left))
-    ).rows
-
-    # The smaller set of a pair needs a shorter prefix. Whole components are ruled out first, so
-    # that the members of one are never matched against each other.
-    smaller = prefixes.where(sets.suffices(left, size, size)).toDF(
-        "other", "other_root", "other_size", "element", "other_left"
+        .select("node", "size", "element", left.alias("left"))
+        .where(sets.suffices(F.col("left"), F.col("size"), F.col("left")))
     )
-    best_cases = smaller.groupBy("element", "other_root").agg(
+
+
+def _with_leaders(prefixes: DataFrame, sets: Sets) -> DataFrame:
+    """Pair each set with one `other` per element: the holder that has most of itself left."""
+    holders = _as_others(prefixes, sets)
+    leader = F.max_by(F.struct("*"), F.col("other_left") / F.col("other_size")).alias("leader")
+    leaders = holders.groupBy("element").agg(leader).select("leader.*")
+    return prefixes.join(leaders, "element").where(_may_link(sets))
+
+
+def _across_components(prefixes: DataFrame, sets: Sets) -> DataFrame:
+    """Pair each set with every `other` that is no larger and that it may be linked with.
+
+    Whole components are ruled out first, so the members of one are never matched with each other.
+    """
+    holders = _as_others(prefixes, sets)
+    feasible = _may_link(sets) & (F.col("other_size") <= F.col("size"))
+    best_cases = holders.groupBy("element", "other_root").agg(
         F.min("other_size").alias("other_size"), F.max("other_left").alias("other_left")
     )
-    other_size = F.col("other_size")
-    feasible = (other_size <= size) & sets.suffices(F.least(left, "other_left"), size, other_size)
-    probes = prefixes.join(best_cases, "element").where("root <> other_root").where(feasible)
-    pairs = probes.drop("other_size", "other_left").join(smaller, ["element", "other_root"])
-    return pairs.where(feasible).select("node", "other")
+    probes = prefixes.join(best_cases, "element").where(feasible).drop("other_size", "other_left")
+    return probes.join(holders, ["element", "other_root"]).where(feasible)
+
+
+def _as_others(prefixes: DataFrame, sets: Sets) -> DataFrame:
+    """The shorter prefixes that are enough for the smaller set of a pair."""
+    short = prefixes.where(sets.suffices(F.col("left"), F.col("size"), F.col("size")))
+    names = {"node": "other", "root": "other_root", "size": "other_size", "left": "other_left"}
+    return short.withColumnsRenamed(names)
+
+
+def _may_link(sets: Sets) -> Column:
+    at_best = sets.suffices(F.least("left", "other_left"), F.col("size"), F.col("other_size"))
+    return at_best & (F.col("root") != F.col("other_root"))
