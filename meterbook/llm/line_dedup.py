@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.linking import Sets, link_similar
-from meterbook.llm.steps import save
-from meterbook.llm.text import let, lines, trimmed
+from meterbook.llm.steps import save, write
+from meterbook.llm.text import NOT_SPACE, let, lines, trimmed
 from meterbook.llm.union_find import find
 from meterbook.operators.joins import attach
 
 # In UTF-32 a shingle can be cut out at any place without reading up to it.
 _CHAR_BYTES = 4
+# A binary value of Spark ends at 2^31 bytes.
+_LINE_LENGTH_BITS = 29
 
 
 @dataclass(frozen=True)
@@ -49,22 +51,21 @@ def deduplicate_lines(
     all_lines = (
         documents.select("doc_id", text_key, "text")
         .select("doc_id", "text_key", F.posexplode(lines("text")).alias("place", "line"))
-        .withColumn("line", trimmed(F.col("line")))
-        .where("line <> ''")
-        .withColumn("line", F.lower("line"))
+        .where(F.col("line").rlike(NOT_SPACE))
+        .withColumn("line", F.lower(trimmed(F.col("line"))))
         .withColumn("node", F.xxhash64("line"))
     )
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        wanted = attach(all_lines, nodes, ["node"], "left_semi")
-        return wanted.select("node", F.col("line").alias("content")).distinct()
+        wanted = attach(all_lines, nodes, ["node"], "inner")
+        return wanted.select(*nodes.columns, F.col("line").alias("content")).distinct()
 
     def elements(line: Column) -> Column:
-        return _shingle_set(line, similarity.shingle_chars)
+        return _shingles(line, similarity.shingle_chars)
 
-    signed = save(_with_bands(all_lines, similarity)).rows
-    roots = link_similar(signed, Sets(fetch, elements, similarity.min_jaccard_percent))
-    removed = save(_later_lines(find(signed.drop("bands"), roots))).rows
+    entries = write(_band_entries(all_lines, similarity))
+    roots = link_similar(entries, Sets(fetch, elements, similarity.min_jaccard_percent))
+    removed = save(_later_lines(find(entries.where("band = 0"), roots))).lookup
 
     rows = documents.select(F.struct("*").alias("row"), "doc_id", text_key)
     text, places = F.col("row.text"), F.coalesce("places", F.array())
@@ -80,8 +81,8 @@ def deduplicate_lines(
     )
 
 
-def _shingle_set(line: Column, chars: int) -> Column:
-    """The distinct hashes of every `chars` consecutive characters."""
+def _shingles(line: Column, chars: int) -> Column:
+    """The hashes of every `chars` consecutive characters."""
     width = chars * _CHAR_BYTES
 
     def hashes(encoded: Column) -> Column:
@@ -89,32 +90,29 @@ def _shingle_set(line: Column, chars: int) -> Column:
         starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: F.xxhash64(F.substr(encoded, start, F.lit(width))))
 
-    return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+    return let(F.encode(line, "UTF-32"), hashes)
 
 
-def _with_bands(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Replace each `line` by the `bands` of its MinHash signature.
+def _band_entries(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Replace each `line` by the `size` of its set and a row for the `bucket` of each `band`.
 
     Every shingle is hashed once. Each band rotates the range of hashes to a start of its own, and
-    takes the `band_size` least shingles of the line in that order. One sort thus yields all bands,
-    where a hash function per value would take a pass over the line for each.
+    takes the `band_size` least shingles of the line in that order. One sort thus yields the whole
+    MinHash signature, where a hash function per value would take a pass over the line for each.
     """
-    count, size = similarity.bands, similarity.band_size
-    starts = [F.lit((band << 64) // count - (1 << 63)).cast("bigint") for band in range(count)]
-    ordered = rows.withColumn(
-        "hashes", F.sort_array(_shingle_set(F.col("line"), similarity.shingle_chars))
-    ).withColumns(
-        {
-            "with_starts": F.sort_array(F.concat("hashes", F.array(*starts))),
-            "ring": F.concat("hashes", F.slice("hashes", 1, size)),
-        }
+    count, kept = similarity.bands, [name for name in rows.columns if name != "line"]
+    starts = F.lit([(band << 64) // count - (1 << 63) for band in range(count)])
+    hashes = F.sort_array(F.array_distinct(_shingles(F.col("line"), similarity.shingle_chars)))
+    bands = rows.select(*kept, hashes.alias("hashes")).select(
+        "*", F.posexplode(starts).alias("band", "start"), F.lit(0).alias("below")
     )
-    bands = [
-        F.xxhash64(F.slice("ring", (F.array_position("with_starts", start) - band).cast("int"), size))
-        for band, start in enumerate(starts)
-    ]
-    kept = [name for name in rows.columns if name != "line"]
-    return ordered.select(*kept, F.array_distinct(F.array(*bands)).alias("bands"))
+    # A binary search, bit by bit, for how many hashes lie below the start.
+    for bit in (1 << power for power in reversed(range(_LINE_LENGTH_BITS))):
+        step = f"below | if(get(hashes, below | {bit - 1}) < start, {bit}, 0)"
+        bands = bands.withColumn("below", F.expr(step))
+    least = [F.expr(f"hashes[(below + {n}) % size(hashes)]") for n in range(similarity.band_size)]
+    bucket = F.xxhash64(*least).alias("bucket")
+    return bands.select(*kept, F.size("hashes").alias("size"), "band", bucket)
 
 
 def _later_lines(grouped: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ bucket. Yet a crowded bucket is never expanded into pairs, and never meets in on
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.llm.steps import Step, save
+from meterbook.llm.steps import Step, save, write
 from meterbook.llm.text import let
 from meterbook.llm.union_find import find, union_find
 from meterbook.operators.joins import attach
@@ -30,8 +30,8 @@ SMALL_BUCKET = 8
 class Sets:
     """The sets to be linked, each known by a 64-bit `node`.
 
-    `fetch` takes a frame of distinct nodes and gives each its `content`, so that only candidates
-    are ever loaded. `elements` turns a content into the array of its distinct elements.
+    `fetch` takes a frame with one row per `node` and adds its `content`, so that only candidates
+    are ever loaded. `elements` turns a content into an array of its elements, which may repeat.
     """
 
     fetch: Callable[[DataFrame], DataFrame]
@@ -48,35 +48,62 @@ class Sets:
         return 100 * overlap >= self.min_jaccard_percent * (size - overlap + other_size)
 
 
-def link_similar(signatures: DataFrame, sets: Sets) -> Step:
+def link_similar(entries: DataFrame, sets: Sets) -> Step:
     """The `root` of each `node` that is linked to a smaller one, directly or through others.
 
-    `signatures` has a `node` and the array of its `bands`, and may repeat rows.
+    `entries` has a row, or several, for each `bucket` of each `node`, with its set's `size`.
     """
-    entries = signatures.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("shared"))
-    shared = save(shared.where("shared").select("bucket")).rows
-    members = save(entries.join(shared, "bucket", "left_semi").distinct()).rows
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
-    members = save(attach(members, sizes, ["bucket"], "inner")).rows
-    contents = save(sets.fetch(members.select("node").distinct())).rows
-
-    is_small = F.col("members") <= SMALL_BUCKET
-    small, crowded = members.where(is_small), members.where(~is_small)
-    neighbours = small.join(small.select("bucket", F.col("node").alias("other")), "bucket")
-    pairs = neighbours.where("node > other").select("node", "other").union(_with_hubs(crowded))
-    roots = union_find(_verified(pairs, contents, sets))
+    shared = save(shared.where("shared").select("bucket"))
+    members = entries.select("bucket", "node", "size").join(shared.lookup, "bucket", "left_semi")
+    members = write(members.distinct())
+    counted = members.groupBy("bucket").agg(F.count("*").alias("members"))
+    crowds = replace(shared, rows=counted.where(F.col("members") > SMALL_BUCKET)).lookup
+    small, crowded = (attach(members, crowds, ["bucket"], how) for how in ("left_anti", "inner"))
+    contents = write(sets.fetch(save(members.select("node", "size").distinct()).lookup))
+
+    size, other_size = F.col("size"), F.col("other_size")
+    neighbours = small.join(small.toDF("bucket", "other", "other_size"), "bucket").where(
+        (F.col("node") > F.col("other")) & sets.suffices(F.least(size, other_size), size, other_size)
+    )
+    pairs = neighbours.select("node", "other").union(_with_hubs(crowded))
+    verifier = _Verifier(contents, sets)
+    roots = union_find(verifier.links_among(pairs))
 
     unsettled = save(_in_split_buckets(find(crowded, roots)))
     if not unsettled.count:
         return roots
-    prefixes = save(_prefixes(contents.join(unsettled.rows, "node"), sets)).rows
+    prefixes = write(_prefixes(contents.join(unsettled.lookup, "node"), sets))
     for paired in (_with_leaders, _across_components):
-        more = _verified(paired(find(prefixes, roots), sets), contents, sets)
+        more = verifier.links_among(paired(find(prefixes, roots), sets))
         roots = union_find(roots + more) if more.count else roots
     return roots
 
 
+class _Verifier:
+    """Compares full sets, and no two of them twice."""
+
+    def __init__(self, contents: DataFrame, sets: Sets) -> None:
+        self._contents, self._sets, self._compared = contents, sets, []
+
+    def links_among(self, pairs: DataFrame) -> Step:
+        """The new pairs of `node` and `other` that are similar enough."""
+        pairs = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
+        for earlier in self._compared:
+            pairs = pairs.join(earlier.lookup, ["node", "root"], "left_anti")
+        others = self._contents.selectExpr("node AS root", "size AS other_size", "content AS other")
+        loaded = pairs.distinct().join(self._contents, "node").join(others, "root")
+
+        common = F.array_intersect(*map(self._sets.elements, [F.col("content"), F.col("other")]))
+        sizes = F.col("size"), F.col("other_size")
+        linked = let(F.size(common), lambda overlap: self._sets.suffices(overlap, *sizes))
+        verdicts = loaded.select("node", "root", linked.alias("linked"))
+        compared = save(verdicts, links=F.count_if("linked"))
+        self._compared.append(compared)
+        links = compared.rows.where("linked").drop("linked")
+        return replace(compared, rows=links, count=compared.figures["links"])
+
+
 def _with_hubs(members: DataFrame) -> DataFrame:
     """Pair each member with its bucket's hub: the member with most company over all its buckets."""
     company = members.groupBy("node").agg(F.sum("members").alias("company"))
@@ -92,29 +119,14 @@ def _in_split_buckets(members: DataFrame) -> DataFrame:
     return in_split.select("node", "root").distinct()
 
 
-def _verified(pairs: DataFrame, contents: DataFrame, sets: Sets) -> Step:
-    """The pairs of `node` and `other` whose full sets are similar enough, as links."""
-    pairs = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS root")
-    others = contents.select(F.col("node").alias("root"), F.col("content").alias("other_content"))
-    loaded = pairs.distinct().join(contents, "node").join(others, "root")
-
-    def similar(both: Column) -> Column:
-        overlap = F.size(F.array_intersect(both[0], both[1]))
-        return sets.suffices(overlap, F.size(both[0]), F.size(both[1]))
-
-    both_sets = F.array(sets.elements(F.col("content")), sets.elements(F.col("other_content")))
-    return save(loaded.where(let(both_sets, similar)).select("node", "root"))
-
-
 def _prefixes(nodes: DataFrame, sets: Sets) -> DataFrame:
     """Each `element` that a set could have first in common with a similar one of another root.
 
     With all elements ordered rarest first, two sets overlap by at most what either has `left` from
     their first common element on. Elements that only one component has count as rarest of all.
     """
-    elements = nodes.select("node", "root", sets.elements(F.col("content")).alias("set")).select(
-        "node", "root", F.size("set").alias("size"), F.explode_outer("set").alias("element")
-    )
+    element = F.explode(F.array_distinct(sets.elements(F.col("content")))).alias("element")
+    elements = nodes.select("node", "root", "size", element)
     counts = elements.groupBy("element").agg(
         F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("crosses")
     )

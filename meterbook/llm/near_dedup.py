@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.batches import Columns, map_texts
 from meterbook.llm.linking import Sets, link_similar
-from meterbook.llm.steps import save
+from meterbook.llm.steps import save, write
 from meterbook.llm.tokens import ASCII_LOWER, Words, extend, offsets, run_starts, window_hashes
 from meterbook.llm.union_find import find
 from meterbook.operators.joins import attach
@@ -106,18 +106,21 @@ def near_duplicate_groups(
 
     def load(piece: pa.RecordBatch) -> Columns:
         sets = minhash.shingle_sets(piece["text"])
-        return {"wanted": piece["node"], "node": _fingerprints(sets), "content": _as_lists(sets)}
+        loaded = {"found": _fingerprints(sets), "content": _as_lists(sets)}
+        return {"node": piece["node"], "size": piece["size"], **loaded}
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        chosen = attach(texts, firsts.join(nodes, "node"), ["doc_id"], "inner").drop("doc_id")
-        loaded = map_texts(chosen, load, "wanted bigint, node bigint, content array<bigint>")
-        return loaded.where("node = wanted").drop("wanted")
+        firsts = attach(worded, nodes, ["node"], "inner").groupBy("node", "size")
+        firsts = save(firsts.agg(F.min("doc_id").alias("doc_id")))
+        chosen = attach(texts, firsts.lookup, ["doc_id"], "inner").drop("doc_id")
+        columns = "node bigint, size int, found bigint, content array<bigint>"
+        return map_texts(chosen, load, columns).where("found = node").drop("found")
 
     schema = "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>"
-    signed = save(map_texts(texts, sign, schema)).rows
+    signed = write(map_texts(texts, sign, schema))
     worded, blank = signed.where("n_shingles > 0"), signed.where("n_shingles = 0")
-    firsts = worded.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    roots = link_similar(worded, Sets(fetch, lambda content: content, minhash.min_jaccard_percent))
+    entries = worded.selectExpr("node", "int(n_shingles) AS size", "explode(bands) AS bucket")
+    roots = link_similar(entries, Sets(fetch, lambda content: content, minhash.min_jaccard_percent))
 
     grouped = find(worded.drop("bands"), roots)
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))

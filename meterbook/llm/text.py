@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+NOT_SPACE = r"[^\x20\x09-\x0D]"
+WORD = f"{NOT_SPACE}+"
 
 
 def or_empty(text: Column | str) -> Column:

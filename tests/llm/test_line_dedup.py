@@ -16,8 +16,8 @@ def without_repeats(texts: dict[int, str]) -> dict[int, str]:
     }
     goes = {line for line, first in components(sets, 80).items() if line != first}
     return {
-        doc_id: "\n".join(line for n, line in enumerate(text.split("\n")) if (doc_id, n) not in goes)
-        for doc_id, text in texts.items()
+        doc: "\n".join(line for n, line in enumerate(text.split("\n")) if (doc, n) not in goes)
+        for doc, text in texts.items()
     }
 
 
@@ -26,7 +26,7 @@ def test_the_first_line_of_each_group_of_similar_lines_stays(spark, native):
     lines = [prose(rng, rng.choice([1, 3, 8, 20, 60])) for _ in range(120)] + [prose(rng, 50)]
     lines += [edited(rng, lines[120], rng.randint(1, 5)) for _ in range(60)]
     for _ in range(250):
-        line = rng.choice(lines)
+        line = rng.choice([words for words in lines if words])
         lines.append(rng.choice([line, edited(rng, line, 1), [*line, "x"], []]))
     lines = [rng.choice([str, str.upper, " {}\r".format])(" ".join(line)) for line in lines]
     rng.shuffle(lines)

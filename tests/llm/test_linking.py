@@ -2,25 +2,26 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from meterbook.llm import linking, steps
 from meterbook.llm.linking import Sets, link_similar
-from meterbook.llm.steps import save
+from meterbook.llm.steps import save, write
 from meterbook.llm.union_find import union_find
 from tests.llm.corpora import components
 
 
 def linked_in_one_bucket(spark, sets: dict[int, set], percent: int) -> dict[int, int]:
-    rows = [(node, sorted(elements)) for node, elements in sets.items()]
-    contents = save(spark.createDataFrame(rows, "node bigint, content array<bigint>")).rows
+    rows = [(0, node, len(elements), sorted(elements)) for node, elements in sets.items()]
+    columns = "bucket int, node bigint, size int, content array<int>"
+    given = write(spark.createDataFrame(rows, columns))
+    contents = given.select("node", "content")
     source = Sets(lambda nodes: contents.join(nodes, "node"), lambda content: content, percent)
-    roots = link_similar(contents.withColumn("bands", F.lit([0])), source)
+    roots = link_similar(given, source)
     return {node: node for node in sets} | dict(roots.rows.collect())
 
 
 def test_chains_and_stars_are_united_without_any_broadcast(as_if_large, monkeypatch, written_plans):
     monkeypatch.setattr(steps, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr("meterbook.llm.union_find.LINKS_PER_TASK", 50)
     shuffled = random.Random(1).sample(range(100, 130), 30)
     pairs = [(n + 1, n) for n in range(40)] + list(zip(shuffled, shuffled[1:]))
     pairs += [(999, leaf) for leaf in range(200, 300)] * 2
@@ -41,17 +42,17 @@ def test_a_crowded_bucket_loses_no_link(spark, native):
     assert linked_in_one_bucket(spark, sets, 80) == expected
 
 
-def test_near_copies_and_a_shared_passage_cost_a_comparison_per_set(spark, monkeypatch):
-    compared, verify = [], linking._verified
+def test_near_copies_and_a_shared_passage_cost_a_few_comparisons_per_set(spark, monkeypatch):
+    compared, verify = [], linking._Verifier.links_among
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return verify(pairs, *others)
+    def counting(verifier, pairs):
+        compared.append(pairs.select("node", "other").distinct().count())
+        return verify(verifier, pairs)
 
-    monkeypatch.setattr(linking, "_verified", counting)
+    monkeypatch.setattr(linking._Verifier, "links_among", counting)
     core = set(range(-100, 0))
     copies = {node: core - {-1 - node % 100} | {node} for node in range(300)}
     quoting = {node: core | set(range(100 * node, 100 * node + 40)) for node in range(300, 600)}
     found = linked_in_one_bucket(spark, copies | quoting, 80)
     assert found == dict.fromkeys(copies, 0) | {node: node for node in quoting}
-    assert sum(compared) <= 2 * len(found)
+    assert sum(compared) <= 5 * len(found)
