@@ -1,5 +1,6 @@
 """Distributed union-find, in DataFrame functions only."""
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from meterbook.llm.steps import Step, save
 from meterbook.operators.joins import attach
 
+# Links are tiny, and starting a task costs as much as handling many of them.
+LINKS_PER_TASK = 250_000
+
 # Parent pointers that a find follows in one pass, after the first.
 _HOPS = 3
 
@@ -21,6 +25,7 @@ def union_find(links: Step) -> Step:
     Passes are joins and partial aggregates, so no component ever meets in one task.
     """
     while links.count:
+        links = replace(links, rows=links.rows.coalesce(math.ceil(links.count / LINKS_PER_TASK)))
         tops = save(_climb(links), climbing=F.count_if("climbing"))
         forest = replace(tops, rows=tops.rows.drop("climbing"))
         ends = find(links.rows.toDF("one", "other"), forest, "one").withColumnRenamed("root", "top")
