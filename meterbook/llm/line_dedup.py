@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterbook.functions.binding import let
 from meterbook.llm.linking import Sets, link_similar
-from meterbook.llm.steps import save, write
-from meterbook.llm.text import NOT_SPACE, let, lines, trimmed
+from meterbook.llm.steps import final_step, write
+from meterbook.llm.text import NOT_SPACE, lines, trimmed
 from meterbook.llm.union_find import find
 from meterbook.operators.joins import attach
 
@@ -48,9 +49,26 @@ def deduplicate_lines(
     same result. Different texts under one id are ordered by their hash. No rows give none.
     """
     text_key = F.xxhash64("text").alias("text_key")
+    removed = _removed_lines(documents.select("doc_id", text_key, "text"), similarity).lookup
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_key)
+    text, places = F.col("row.text"), F.coalesce("places", F.array())
+    staying = F.filter(lines(text), lambda _, place: ~F.array_contains("places", place))
+    cleaned = F.when(F.isnull("places"), text).otherwise(F.concat_ws("\n", staying))
+    columns = [
+        (cleaned if name.lower() == "text" else F.col("row")[name]).alias(name)
+        for name in documents.columns
+        if name.lower() != "removed_lines"
+    ]
+    return attach(rows, removed, ["doc_id", "text_key"]).select(
+        *columns, places.alias("removed_lines")
+    )
+
+
+@final_step
+def _removed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each text that loses lines, their sorted `places`."""
     all_lines = (
-        documents.select("doc_id", text_key, "text")
-        .select("doc_id", "text_key", F.posexplode(lines("text")).alias("place", "line"))
+        texts.select("doc_id", "text_key", F.posexplode(lines("text")).alias("place", "line"))
         .where(F.col("line").rlike(NOT_SPACE))
         .withColumn("line", F.lower(trimmed(F.col("line"))))
         .withColumn("node", F.xxhash64("line"))
@@ -65,20 +83,7 @@ def deduplicate_lines(
 
     entries = write(_band_entries(all_lines, similarity))
     roots = link_similar(entries, Sets(fetch, elements, similarity.min_jaccard_percent))
-    removed = save(_later_lines(find(entries.where("band = 0"), roots))).lookup
-
-    rows = documents.select(F.struct("*").alias("row"), "doc_id", text_key)
-    text, places = F.col("row.text"), F.coalesce("places", F.array())
-    staying = F.filter(lines(text), lambda _, place: ~F.array_contains("places", place))
-    cleaned = F.when(F.isnull("places"), text).otherwise(F.concat_ws("\n", staying))
-    columns = [
-        (cleaned if name.lower() == "text" else F.col("row")[name]).alias(name)
-        for name in documents.columns
-        if name.lower() != "removed_lines"
-    ]
-    return attach(rows, removed, ["doc_id", "text_key"]).select(
-        *columns, places.alias("removed_lines")
-    )
+    return _later_lines(find(entries.where("band = 0"), roots))
 
 
 def _shingles(line: Column, chars: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.batches import Columns, map_texts
 from meterbook.llm.linking import Sets, link_similar
-from meterbook.llm.steps import save, write
+from meterbook.llm.steps import final_step, save, write
 from meterbook.llm.tokens import ASCII_LOWER, Words, extend, offsets, run_starts, window_hashes
 from meterbook.llm.union_find import find
 from meterbook.operators.joins import attach
@@ -93,8 +93,11 @@ def near_duplicate_groups(
     A null or blank text has no shingles and is a group of its own. Repeated rows get the same
     result. A null id is the least only in a group without any other. No rows give none.
     """
-    texts = documents.select(F.col("doc_id").cast("bigint"), "text")
+    return _groups(documents.select(F.col("doc_id").cast("bigint"), "text"), minhash).rows
 
+
+@final_step
+def _groups(texts: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     def sign(piece: pa.RecordBatch) -> Columns:
         sets = minhash.shingle_sets(piece["text"])
         return {

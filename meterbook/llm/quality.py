@@ -8,7 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.text import has_word, let, lines, or_empty, positions, total, words
+from meterbook.functions.binding import let
+from meterbook.llm.text import has_word, lines, or_empty, positions, total, words
 
 SYMBOLS = "#*$%&|<>"
 

@@ -1,6 +1,6 @@
 """Intermediate tables of the operators, kept where they outlive any executor."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from meterbook.llm.text import total
-from meterbook.scratch import materialize
+from meterbook.scratch import materialize, outcome
 
 # A step is broadcast only if it is within both bounds.
 BROADCAST_ROWS = 1_000_000
@@ -45,7 +45,8 @@ def write(rows: DataFrame) -> DataFrame:
 
 def save(rows: DataFrame, **aggregates: Column) -> Step:
     """`write` the rows and measure them on the way. The `aggregates` become further figures."""
-    size = F.sum(sum(_bytes(rows[column.name], column.dataType) for column in rows.schema))
+    columns = (F.col(f"`{name.replace('`', '``')}`") for name in rows.columns)
+    size = F.sum(sum(_bytes(column, each.dataType) for column, each in zip(columns, rows.schema)))
     aggregates |= {"count": F.count("*"), "size": size}
     figures = [value.alias(name) for name, value in aggregates.items()]
     observed = Observation()
@@ -53,6 +54,11 @@ def save(rows: DataFrame, **aggregates: Column) -> Step:
     return Step(saved, measured["count"], measured["size"] or 0, measured)
 
 
+def final_step(compute: Callable[..., DataFrame]) -> Callable[..., Step]:
+    """Make a function `save` its rows, and then delete the steps that it wrote for them."""
+    return outcome(compute, save)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete the shuffle files of each action in the block as soon as it ends.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.batches import Columns, map_texts
 from meterbook.llm.fm_index import FmIndex
-from meterbook.llm.steps import Step, save, write
+from meterbook.llm.steps import Step, final_step, save, write
 from meterbook.llm.text import words
 from meterbook.llm.tokens import Words, offsets, ranges, run_starts, window_hashes
 from meterbook.operators.joins import attach
@@ -48,15 +48,18 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
     texts = documents.select(
         F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_key"), "text"
     )
-    numbered = texts.where("doc_id IS NOT NULL")
-    shared = write(_under_shared_anchors(save(_anchored_passages(numbered, window)).rows))
-    passages = save(_cut_passages(numbered.join(shared, _DOCUMENT), window))
-    spans = write(_repeated_spans(passages, window))
+    spans = _spans_to_remove(texts.where("doc_id IS NOT NULL"), window).rows
     marked = attach(texts, spans, _DOCUMENT).drop("text_key")
     schema = f"doc_id bigint, n_words bigint, n_removed bigint, removed_spans {_SPANS}, text string"
     return map_texts(marked, _remove_spans, schema)
 
 
+@final_step
+def _spans_to_remove(texts: DataFrame, window: int) -> DataFrame:
+    shared = write(_under_shared_anchors(write(_anchored_passages(texts, window))))
+    return _repeated_spans(save(_cut_passages(texts.join(shared, _DOCUMENT), window)), window)
+
+
 def _anchored_passages(texts: DataFrame, window: int) -> DataFrame:
     """Each passage's `anchor`, first word, count of `windows` and a hash of its wording."""
     anchor_words = math.ceil(window / 4)

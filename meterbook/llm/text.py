@@ -1,7 +1,5 @@
 """Column expressions over text that several operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,14 +37,6 @@ def positions(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` computed once.
-
-    Spark computes an expression anew for every element of an array function that mentions it.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def total(numbers: Column, kind: str = "bigint") -> Column:
     """The sum of an array, 0 if it is empty."""
     return F.aggregate(numbers, F.lit(0).cast(kind), lambda so_far, number: so_far + number)
