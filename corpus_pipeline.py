@@ -12,7 +12,7 @@ from meterbook.llm.line_dedup import deduplicate_lines
 from meterbook.llm.mixing import mix_sources
 from meterbook.llm.near_dedup import near_duplicate_groups
 from meterbook.llm.queries import read_table, target_mixture
-from meterbook.llm.steps import write
+from meterbook.llm.steps import final_step, save
 from meterbook.llm.text import has_word
 from meterbook.llm.toxicity import fit_toxicity, score_toxicity
 from meterbook.operators.joins import attach
@@ -70,12 +70,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = write(stage(spark, docs, sf_dir))
+        docs = final_step(stage)(spark, docs, sf_dir).rows
     return docs
 
 
 def _by_id(docs: DataFrame, judged: DataFrame, how: str) -> DataFrame:
     """Keep or drop the ids of `judged`. Rows that share an id, null included, go together."""
-    ids = write(judged.select("doc_id"))
+    ids = save(judged.select("doc_id")).lookup
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     return attach(rows, ids, ["doc_id"], how).select("row.*")
