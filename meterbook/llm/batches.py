@@ -29,7 +29,7 @@ def map_texts(
     column: str = "text",
     size: int = PIECE_BYTES,
 ) -> DataFrame:
-    """Apply `work` to the rows, about `size` bytes of `column` at a time. It returns the columns."""
+    """The columns that `work` makes of the rows, from about `size` bytes of `column` at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

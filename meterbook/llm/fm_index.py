@@ -38,7 +38,7 @@ class WaveletTree:
         return places
 
     def minimum(self, spans: np.ndarray) -> np.ndarray:
-        """The least number from each `spans[0]` up to `spans[1]`. It needs the highest bit first."""
+        """The least number from each `spans[0]` up to `spans[1]`, with the highest bit first."""
         least = np.zeros(spans.shape[1], np.int64)
         for bit, blocks, ranks, zeros in self._levels:
             ones = _ones_before(blocks, ranks, spans)
@@ -63,7 +63,8 @@ class FmIndex:
         self._size, self._top_symbol = len(text), int(text.max())
         self._transform = WaveletTree(text[order - 1], range(self._top_symbol.bit_length()))
         owner_bits = reversed(range(int(owners.max()).bit_length()))
-        self._owners = WaveletTree(np.repeat(owners.astype(np.int32), lengths + 1)[order], owner_bits)
+        suffix_owners = np.repeat(owners.astype(np.int32), lengths + 1)[order]
+        self._owners = WaveletTree(suffix_owners, owner_bits)
         following = self._size - _previous_smaller(self._common[::-1])[::-1]
         self._enclosing = np.stack([_previous_smaller(self._common), following])
 
@@ -73,7 +74,7 @@ class FmIndex:
         """For each symbol of some passages, the longest run from it that a lesser owner has too.
 
         Each passage is read backwards. A step extends the match to the left by backward search. If
-        no lesser owner has the result, it instead cuts the match on the right, to the longest prefix
+        no lesser owner has the result, it cuts the match on the right, to the longest prefix
         that more suffixes share. So a passage takes at most two steps per symbol.
         """
         statistics, bounds = np.zeros(len(symbols), np.int32), offsets(lengths)

@@ -132,7 +132,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _tokens(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts' tokens with their start tokens, the places of the former, and each text's count."""
+    """All tokens behind their texts' start tokens, where they are, and how many each text has."""
     words = Words.of(texts, ASCII_LOWER)
     bounds = offsets(words.counts + order)
     firsts = bounds[:-1] + order - 1

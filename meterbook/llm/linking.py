@@ -63,8 +63,10 @@ def link_similar(entries: DataFrame, sets: Sets) -> Step:
     contents = write(sets.fetch(save(members.select("node", "size").distinct()).lookup))
 
     size, other_size = F.col("size"), F.col("other_size")
-    neighbours = small.join(small.toDF("bucket", "other", "other_size"), "bucket").where(
-        (F.col("node") > F.col("other")) & sets.suffices(F.least(size, other_size), size, other_size)
+    neighbours = (
+        small.join(small.toDF("bucket", "other", "other_size"), "bucket")
+        .where("node > other")
+        .where(sets.suffices(F.least(size, other_size), size, other_size))
     )
     pairs = neighbours.select("node", "other").union(_with_hubs(crowded))
     verifier = _Verifier(contents, sets)

@@ -72,7 +72,8 @@ def mix_sources(
     sizes = sizes.where("tokens > 0")
     leaves = write(sizes.groupBy("path").agg(F.sum("tokens").alias("tokens")))
     budgets = leaf_budgets(leaves, levels, total_tokens, max_epochs)
-    epochs = save(budgets.selectExpr("path", "budget DIV tokens AS whole", "budget % tokens AS rest"))
+    in_epochs = "budget DIV tokens AS whole", "budget % tokens AS rest"
+    epochs = save(budgets.selectExpr("path", *in_epochs))
     cutoffs = _cutoffs(attach(sizes, epochs.lookup, ["path"], "inner"), seed)
     plans = save(attach(epochs.rows, cutoffs, ["path"]))
 

@@ -1,7 +1,8 @@
 -- Each text's token counts and its log10 probability by add-one token frequencies.
 WITH tokens AS (
     SELECT doc_id, held_out, unnest(list_append(regexp_extract_all(translate(coalesce(text, ''),
-        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'), ' ')) AS token
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'), ' ')) AS token
     FROM documents JOIN folds USING (doc_id)
 ), counts AS (
     SELECT token, count(*) AS seen FROM tokens WHERE NOT held_out GROUP BY token

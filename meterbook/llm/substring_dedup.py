@@ -164,7 +164,8 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
         return symbols[ranges(offsets(lengths)[rows], lengths[rows])], lengths[rows]
 
     sources = np.flatnonzero(shard["may_be_source"].to_numpy())
-    first_copies, later = np.flatnonzero(shard["may_repeat"].to_numpy()), np.flatnonzero(last > first)
+    first_copies = np.flatnonzero(shard["may_repeat"].to_numpy())
+    later = np.flatnonzero(last > first)
     streamed = np.concatenate([first_copies, later])
     statistics = np.zeros(0, np.int32)
     if len(sources):

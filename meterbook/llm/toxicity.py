@@ -62,7 +62,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class CleanSegments:
-    """How segments arise in clean text: at a `rate` per word, with scores of exponential `decay`."""
+    """The `rate` of segments per word of clean text, and the exponential `decay` of scores."""
 
     rate: float
     decay: float
@@ -73,8 +73,8 @@ class CleanSegments:
 
     def evidence(self) -> Column:
         """The log of 1 plus the total surprise of all `segments` that are surprising at all."""
-        surprises = F.transform("segments", lambda each: F.greatest(self.surprise(each), F.lit(0.0)))
-        return F.log1p(total(surprises, "double"))
+        parts = F.transform("segments", lambda each: F.greatest(self.surprise(each), F.lit(0.0)))
+        return F.log1p(total(parts, "double"))
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     places, sums = np.flatnonzero(scores > 0), np.concatenate([[0], np.cumsum(scores)])
     # Each has its ends, the running sums before and after, and the last earlier one starting lower.
     found: list[tuple[int, int, float, float, int]] = []
-    for last, before, after in zip(places.tolist(), sums[places].tolist(), sums[places + 1].tolist()):
+    for last, before, after in zip(places.tolist(), sums[places], sums[places + 1]):
         first, lower = last, len(found) - 1
         while True:
             while lower >= 0 and found[lower][2] >= before:
@@ -199,7 +199,8 @@ def _with_segments(rows: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
         return {key: piece[key], "n_words": words.counts, "segments": segments}
 
     given = rows.select(F.col(key).alias(key), "text")
-    return map_texts(given, scan, f"{key} {given.dtypes[0][1]}, n_words bigint, segments {_SEGMENTS}")
+    schema = f"{key} {given.dtypes[0][1]}, n_words bigint, segments {_SEGMENTS}"
+    return map_texts(given, scan, schema)
 
 
 def _word_counts(examples: DataFrame, stem_bytes: int) -> DataFrame:
@@ -217,10 +218,11 @@ def _word_counts(examples: DataFrame, stem_bytes: int) -> DataFrame:
         after = np.roll(hashes, -1) * (np.diff(owners, append=-1) == 0)
         _, firsts, counts = np.unique(hashes[~toxic], return_index=True, return_counts=True)
         rows = np.concatenate([np.flatnonzero(~toxic)[firsts], np.flatnonzero(toxic)])
+        contexts = extend(before[rows], after[rows])
         return {
             "word": hashes[rows].view(np.int64),
             "stem": stems[rows].view(np.int64),
-            "context": pa.array(extend(before[rows], after[rows]).view(np.int64), mask=~toxic[rows]),
+            "context": pa.array(contexts.view(np.int64), mask=~toxic[rows]),
             "clean": np.pad(counts, (0, toxic.sum())),
         }
 
@@ -231,7 +233,7 @@ def _word_counts(examples: DataFrame, stem_bytes: int) -> DataFrame:
 
 
 def _fit_lexicon(examples: DataFrame, training: Training) -> Lexicon:
-    """Log-odds for the words and stems that lean toxic by more than chance, among so many, allows."""
+    """Log-odds for the words and stems that lean toxic significantly, given how many there are."""
     toxic, clean = F.col("toxic"), F.col("clean")
     counts = save(
         _word_counts(examples, training.stem_bytes),
@@ -261,7 +263,7 @@ def _fit_lexicon(examples: DataFrame, training: Training) -> Lexicon:
     )
     words = attach(counts.rows, stems, ["stem"]).where(significant | F.isnotnull("prior"))
     share = toxic_share(F.coalesce("prior", F.lit(base)))
-    terms = words.select("word", share.alias("share"), F.greatest(strength, "strength"), toxic, clean)
+    terms = words.select("word", share, F.greatest(strength, "strength"), toxic, clean)
     terms = terms.union(stems.select("*", F.lit(0), F.lit(0)))
     terms = terms.toDF("term", "share", "strength", "toxic", "clean")
     best = terms.orderBy(F.desc("strength"), "term").limit(training.max_terms).toArrow()
@@ -274,12 +276,15 @@ def _fit_lexicon(examples: DataFrame, training: Training) -> Lexicon:
     return Lexicon(best["term"].to_numpy().view(np.uint64), log_odds, other, training.stem_bytes)
 
 
-def _fit_sigmoid(evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+def _fit_sigmoid(
+    evidence: np.ndarray, toxic: np.ndarray, counts: np.ndarray
+) -> tuple[float, float]:
     """The intercept and slope of a logistic regression on a histogram, by Newton's method.
 
     A weak pull towards "rather clean" keeps them finite when the classes separate or one is absent.
     """
-    inputs, prior, pull = np.column_stack([np.ones_like(evidence), evidence]), np.array([-1, 0]), 0.1
+    inputs = np.column_stack([np.ones_like(evidence), evidence])
+    prior, pull = np.array([-1, 0]), 0.1
     weights = prior.astype(float)
     for _ in range(100):
         predicted = 0.5 + 0.5 * np.tanh(inputs @ weights / 2)

@@ -46,7 +46,7 @@ def find(rows: DataFrame, roots: Step, node: str = "node") -> DataFrame:
 
 
 def _climb(links: Step) -> DataFrame:
-    """Each node's ancestor some hops up as `root`, and whether the last hop was still `climbing`."""
+    """Each node's ancestor some hops up as `root`, and whether it was still `climbing`."""
     tops = links.rows.groupBy("node").agg(F.min("root").alias("root"))
     parents = replace(links, rows=tops)  # They are some of the links, so no larger.
     for _ in range(_HOPS):

@@ -44,7 +44,9 @@ def test_texts_made_of_control_strings_forge_no_turn_and_come_back(spark):
     def noise() -> str:
         return "".join(rng.choices(parts, k=rng.randint(0, 8)))
 
-    said = {n: [(rng.choice(["assistant", noise()]), noise()) for _ in range(4)] for n in range(200)}
+    said = {
+        n: [(rng.choice(["assistant", noise()]), noise()) for _ in range(4)] for n in range(200)
+    }
     given = turns(spark, [(n, at, *turn) for n in said for at, turn in enumerate(said[n])])
     wholes = expand_replies(given, keep_unanswered=True).where("is_whole")
     for conv_id, text, read in wholes.select("conv_id", "text", read_turns(wholes.text)).collect():

@@ -41,7 +41,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, expected):
 
 def test_each_leaf_reads_its_seeded_epochs_up_to_its_budget(spark, native):
     rng = random.Random(1)
-    rows = [(n, "w " * rng.randint(1, 9), "a", "en", "big" if n % 6 else "small") for n in range(900)]
+    sources = enumerate(["small"] * 150 + ["big"] * 750)
+    rows = [(n, "w " * rng.randint(1, 9), "a", "en", source) for n, source in sources]
     given = spark.createDataFrame(rows, COLUMNS)
     expected = set()
     for source, budget in {"big": 2000, "small": 1000}.items():

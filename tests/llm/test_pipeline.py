@@ -11,7 +11,7 @@ from tests.llm.corpora import documents, prose
 
 
 def write_tables(spark, folder, texts: dict, toxic: dict, items: list[str]) -> str:
-    further = {"lang": F.lit("en"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")}
+    further = {"lang": F.lit("en"), "source": F.expr("string(NULL)"), "n_chars": F.length("text")}
     tables = {
         "documents": documents(spark, texts.items()).withColumns(further),
         "labels": spark.createDataFrame(toxic.items(), "doc_id bigint, toxic int"),
