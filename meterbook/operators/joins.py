@@ -34,14 +34,16 @@ def attach_salted(
     how: str = "left",
     hot: Column | None = None,
 ) -> DataFrame:
-    """`attach`, with the rows of each `hot` key spread over `SALTS` tasks by all their values.
+    """`attach`, with the rows of each `hot` key spread over `SALTS` tasks by their other columns.
 
     Spark splits a hot key by compressed bytes, and overlooks one whose rows compress well. `hot`
     is a test of the columns `on`. The lookup's rows that pass it are copied for every salt, so
     leave it out, which makes all keys hot, only for a small lookup.
     """
     salts = F.lit(SALTS) if hot is None else F.when(hot, SALTS).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    # A floating-point sum may differ when a lost task is run again, and a row's salt must not.
+    stable = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*stable), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return attach(salted, copies, [*on, "_salt"], how).drop("_salt")
 
