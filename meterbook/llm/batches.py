@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,14 +30,17 @@ def map_texts(
     column: str = "text",
     size: int = PIECE_BYTES,
 ) -> DataFrame:
-    """The columns that `work` makes of the rows, from about `size` bytes of `column` at a time."""
+    """The columns that `work` makes of the rows, from about `size` bytes of `column` at a time.
+
+    Bytes of that column which are no valid UTF-8 arrive as the replacement character.
+    """
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches, column, size):
             yield pa.RecordBatch.from_pydict(work(piece), arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    return rows.withColumn(column, F.make_valid_utf8(column)).mapInArrow(run, schema)
 
 
 def pieces(

@@ -70,6 +70,11 @@ def test_odd_long_deep_and_repeated_pages(spark):
     assert extract_main_text(given.limit(0)).isEmpty()
 
 
+def test_a_broken_byte_does_not_stop_the_job(spark):
+    page = spark.sql("SELECT 1 AS page_id, 'url' AS url, string(x'61FF62') AS html")
+    assert extract_main_text(page).first().text == "a\ufffdb"
+
+
 def test_the_sample_pages_give_their_article_elements(spark, sample):
     def article(page: str) -> str:
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
