@@ -68,10 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Further columns pass through, whatever their names, and no documents give no mixture.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = final_step(stage)(spark, docs, sf_dir).rows
-    return docs
+    return _kept_by(len(STAGES), spark, sf_dir).rows
+
+
+@final_step
+def _kept_by(count: int, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the first stages keep. Once that is stored, the copy of the stage before is freed."""
+    _, stage = STAGES[count - 1]
+    if count == 1:
+        return stage(spark, read_table(spark, sf_dir, "documents"), sf_dir)
+    return stage(spark, _kept_by(count - 1, spark, sf_dir).rows, sf_dir)
 
 
 def _by_id(docs: DataFrame, judged: DataFrame, how: str) -> DataFrame:
