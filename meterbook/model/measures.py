@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.amounts import sums
 from meterbook.functions.dates import month_start
 from meterbook.functions.keys import name_key
-from meterbook.model.calendar import calendar_rows
+from meterbook.model.calendar import calendar_columns, calendar_rows
 from meterbook.model.facts import BILLING_AMOUNTS, BOTH, STORAGE, USAGE, Consumption
 from meterbook.model.pricing import GRAIN, is_pooled, pooled_rates, unit_rates
 from meterbook.model.star import PLACEMENT_KEY, CostModel, LandedModel
@@ -305,12 +305,15 @@ def _rows(model: CostModel, table: str, context: _Context) -> DataFrame:
         rows = rows.withColumn("operation_key", name_key("operation_name"))
     if "calendar" not in context.tables:
         return rows
-    return attach(rows, _calendar(model), ["usage_date"])
+    return rows.withColumns(calendar_columns(model.calendar)).select("*", _month())
 
 
 def _calendar(model: CostModel) -> DataFrame:
-    days = calendar_rows(model.spark, model.calendar)
-    return days.withColumn("usage_date", F.col("calendar_date")).select("*", month_start())
+    return calendar_rows(model.spark, model.calendar).select("*", _month())
+
+
+def _month() -> Column:
+    return month_start("calendar_date")
 
 
 def _links(model: CostModel, table: str, route: Route, context: _Context) -> list[_Link]:
