@@ -23,7 +23,8 @@ class LineSimilarity:
     """When two lines are near copies, and how they are looked for.
 
     A pair of Jaccard similarity J shares no band with a chance of about (1 - J^band_size)^bands.
-    By default that is 1 in 4,600 at the threshold, and 1 in 26 million at 0.9.
+    By default that is 1 in 4,600 at the threshold, and 1 in 26 million at 0.9. In lines of
+    only a few words the bands overlap, and the chance is higher.
     """
 
     shingle_chars: int = 8
