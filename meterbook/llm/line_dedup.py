@@ -24,7 +24,7 @@ class LineSimilarity:
 
     A pair of Jaccard similarity J shares no band with a chance of about (1 - J^band_size)^bands.
     By default that is 1 in 4,600 at the threshold, and 1 in 26 million at 0.9. In lines of
-    only a few words the bands overlap, and the chance is higher.
+    about 25 characters the bands overlap, which makes it a few in 1,000 at the threshold.
     """
 
     shingle_chars: int = 8
@@ -116,6 +116,8 @@ def _band_entries(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
     for bit in (1 << power for power in reversed(range(_LINE_LENGTH_BITS))):
         step = f"below | if(get(hashes, below | {bit - 1}) < start, {bit}, 0)"
         bands = bands.withColumn("below", F.expr(step))
+    # Several starts would fall on one shingle of a tiny set, so its bands take a shingle each.
+    bands = bands.withColumn("below", F.expr(f"if(size(hashes) <= {count}, band, below)"))
     least = [F.expr(f"hashes[(below + {n}) % size(hashes)]") for n in range(similarity.band_size)]
     bucket = F.xxhash64(*least).alias("bucket")
     return bands.select(*kept, F.size("hashes").alias("size"), "band", bucket)

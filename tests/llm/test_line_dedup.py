@@ -28,6 +28,7 @@ def test_the_first_line_of_each_group_of_similar_lines_stays(spark, native):
     for _ in range(250):
         line = rng.choice([words for words in lines if words])
         lines.append(rng.choice([line, edited(rng, line, 1), [*line, "x"], []]))
+    lines += [[f"{n * 7919**3:012x}"[-12:][:length]] for n in range(1, 40) for length in (11, 12)]
     lines = [rng.choice([str, str.upper, " {}\r".format])(" ".join(line)) for line in lines]
     rng.shuffle(lines)
     texts = {n: "\n".join(lines[n::80]) for n in range(80)}
