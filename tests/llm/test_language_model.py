@@ -95,8 +95,11 @@ def test_arrays_in_a_store_that_is_not_mounted(tmp_path, monkeypatch):
     table = HashArrays("elsewhere", shards=2, width=1)
     for _ in range(2):
         table.write(0, np.array([3, 5], np.uint64), np.array([[1], [70_000]]))
-    found = table.look_up(np.array([5, 4, 2**63, 3, 5], np.uint64))
-    assert found.ravel().tolist() == [70_000, 0, 0, 1, 70_000]
+    keys = np.array([5, 4, 2**63, 3, 5], np.uint64)
+    with pytest.raises(FileNotFoundError):
+        table.look_up(keys)
+    table.write(1, np.empty(0, np.uint64), np.empty((0, 1), int))
+    assert table.look_up(keys).ravel().tolist() == [70_000, 0, 0, 1, 70_000]
 
 
 def test_empty_tables(spark):
