@@ -48,8 +48,9 @@ class Search:
         for block, (low, high) in enumerate(pairwise(edges)):
             bits = F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << high - low) - 1)
             key = F.shiftleft(size.cast("bigint") * 64 + block, 32).bitwiseOR(bits)
-            changes = (each for n in range(flips + 1) for each in combinations(range(high - low), n))
-            keys += [key.bitwiseXOR(sum(1 << bit for bit in change)) for change in changes]
+            masks = [1 << bit for bit in range(high - low)]
+            for count in range(flips + 1):
+                keys += [key.bitwiseXOR(sum(flipped)) for flipped in combinations(masks, count)]
         return keys
 
 
@@ -70,10 +71,7 @@ def find_benchmark_items(
     item = F.xxhash64("item_id", "text").alias("item")
     items = benchmark.select(item, "item_id", _tokens("text").alias("words")).distinct()
     items = save(items.withColumn("item_words", F.size("words")).where("item_words > 0"))
-    texts = documents.select("doc_id", "text")
-    place = F.collect_set(F.struct("item", "item_words", "start")).alias("places")
-    places = save(_candidates(texts, items.rows, search).groupBy("doc_id").agg(place))
-    stretches = _similarities(attach(texts, places.lookup, ["doc_id"], "inner"), items, search)
+    stretches = _similarities(_candidates(documents, items.rows, search), items, search)
     best = F.min(F.struct(-F.col("similarity"), "first_word"))
     return (
         stretches.where(F.col("similarity") >= search.min_similarity)
@@ -86,19 +84,24 @@ def window_fingerprints(texts: DataFrame, largest: int) -> DataFrame:
     """A row for each `start` among the `words`, with the fingerprints of the windows from there.
 
     They are named `simhash_1`, `simhash_3` and so on, up to the size `largest`. Those of windows
-    that run past `n_words` mean nothing. Other columns are kept.
+    that run past `n_words` mean nothing. All columns are kept. A window's first words vote with
+    their hash rotated by their place, or a common word that recurs would decide a small window.
 
     All 64 votes are counted at once, by adders over bit planes: plane i holds bit i of each count.
     The counts of two adjacent windows and one more word are those of the next size. In 2^k - 1
     votes, the top plane is the majority.
     """
-    kept = [name for name in texts.columns if name != "words"]
-    hashed = texts.select(*kept, F.transform("words", lambda word: F.xxhash64(word)).alias("hashes"))
-    rows = hashed.withColumn("start", F.explode(positions(F.size("hashes")))).selectExpr(
-        *kept,
-        "start",
-        "array_size(hashes) AS n_words",
-        *(f"coalesce(get(hashes, start + {at}), 0L) AS plane0_1_{at}" for at in range(largest)),
+    kept, votes = texts.columns, []
+    for at in range(largest):
+        turn = 9 * at if at < _TELLING_SIZE else 0
+        rotated = f"shiftleft(hash{at}, {turn}) | shiftrightunsigned(hash{at}, {64 - turn})"
+        votes.append(f"{rotated if turn else f'hash{at}'} AS plane0_1_{at}")
+    hashes = (f"coalesce(get(hashes, start + {at}), 0L) AS hash{at}" for at in range(largest))
+    rows = (
+        texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("start", F.explode(positions(F.size("hashes"))))
+        .selectExpr(*kept, "start", "array_size(hashes) AS n_words", *hashes)
+        .selectExpr(*kept, "start", "n_words", *votes)
     )
     sizes = [size for size in WINDOW_SIZES if size <= largest]
     for planes, (half, size) in enumerate(pairwise(sizes), 1):
@@ -110,7 +113,8 @@ def window_fingerprints(texts: DataFrame, largest: int) -> DataFrame:
                 kind = "plane" if plane + 1 == planes else "carry"
                 carries[at] = f"{kind}{plane + 1}_{size}_{at}"
                 added.append(f"{left} ^ {right} ^ {carry} AS plane{plane}_{size}_{at}")
-                added.append(f"({left} & {right}) | ({carry} & ({left} | {right})) AS {carries[at]}")
+                two_of_three = f"({left} & {right}) | ({carry} & ({left} | {right}))"
+                added.append(f"{two_of_three} AS {carries[at]}")
             rows = rows.selectExpr("*", *added)
     majorities = (f"plane{top}_{size}_0 AS simhash_{size}" for top, size in enumerate(sizes))
     return rows.selectExpr(*kept, "start", "n_words", *majorities)
@@ -125,7 +129,7 @@ def _fingerprint_of_size(sizes: Sequence[int]) -> Column:
 
 
 def _index(items: DataFrame, search: Search) -> Step:
-    """The multi-index of the items' windows, which step through an item by a quarter of their size."""
+    """The multi-index of the items' windows, which start a quarter of their size apart."""
     size, start, length = F.col("size"), F.col("start"), F.col("item_words")
     is_largest = length <= 2 * size
     is_second = (size >= _TELLING_SIZE) & ((length <= 4 * size + 2) | (size >= WINDOW_SIZES[-2]))
@@ -142,7 +146,7 @@ def _index(items: DataFrame, search: Search) -> Step:
 
 
 def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """For each window near one of an item's, the word of the document where that item would `start`.
+    """The item-sized stretch of `words`, from word `first`, around each window near an item's.
 
     There are several probes per word, which must not be shuffled. So the index is broadcast, and
     one too large for that is cut into parts that each get their own pass over the texts.
@@ -158,24 +162,19 @@ def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame
     count = max(math.ceil(index.count / BROADCAST_ROWS), 1)
     parts = (index.rows.where(F.expr(f"pmod(item ^ simhash, {count}) = {n}")) for n in range(count))
     near = (probes.join(F.broadcast(part), "key").where(is_near) for part in parts)
-    return reduce(DataFrame.union, near).selectExpr(
-        "doc_id", "item", "item_words", "start - offset AS start"
-    )
-
 
-def _similarities(texts: DataFrame, items: Step, search: Search) -> DataFrame:
-    """The exact `similarity` at each of the `places` of each text, and its `first_word`."""
     # The margin makes room for words that were inserted into the copy.
-    margin = (F.col("item_words") / 4).cast("int")
-    first, stop = F.col("first"), F.col("start") + F.col("item_words") + margin
-    stretch = ["doc_id", "text_key", "item", "start"]
-    shingles = (
-        texts.withColumns({"text_key": F.xxhash64("text"), "words": _tokens("text")})
-        .select("doc_id", "text_key", "words", F.inline("places"))
-        .withColumn("first", F.greatest(F.col("start") - margin, F.lit(0)))
-        .withColumn("words", F.slice("words", first + 1, stop - first))
-        .select(*stretch, first, _each_shingle(search))
-    )
+    start, margin = F.col("start") - F.col("offset"), (F.col("item_words") / 4).cast("int")
+    first, stop = F.greatest(start - margin, F.lit(0)), start + F.col("item_words") + margin
+    stretch = [first.alias("first"), F.slice("words", first + 1, stop - first).alias("words")]
+    return reduce(DataFrame.union, near).select("doc_id", "item", "item_words", *stretch).distinct()
+
+
+def _similarities(candidates: DataFrame, items: Step, search: Search) -> DataFrame:
+    """The exact `similarity` of each stretch with its item, and the `first_word` that matches."""
+    stretch, first = ["doc_id", "item", "wording", "first"], F.col("first")
+    shingles = candidates.withColumn("wording", F.xxhash64("words"))
+    shingles = shingles.select(*stretch, _each_shingle(search))
     return (
         shingles.join(_shingle_weights(items, search).lookup, ["item", "shingle"])
         .groupBy(*stretch, "item_id", "item_weight", "shingle", "weight")

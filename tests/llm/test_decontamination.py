@@ -27,11 +27,12 @@ def signed(bits: int) -> int:
 
 def test_a_fingerprint_is_the_majority_of_its_words_bits(spark):
     texts = spark.createDataFrame([(prose(random.Random(1), 50),)], "words array<string>")
-    rows = sorted(window_fingerprints(texts, 31).collect())
-    hashes = [row.simhash_1 for row in rows]
+    rows = sorted(window_fingerprints(texts, 31).drop("words").collect())
+    hashes = [row.simhash_1 % 2**64 for row in rows]
     for size in WINDOW_SIZES:
         for row in rows[: 51 - size]:
             window = hashes[row.start : row.start + size]
+            window[:7] = [each << 9 * n | each >> 64 - 9 * n for n, each in enumerate(window[:7])]
             bits = [bit for bit in range(64) if 2 * sum(each >> bit & 1 for each in window) > size]
             assert row[f"simhash_{size}"] == signed(sum(1 << bit for bit in bits))
 
@@ -66,7 +67,8 @@ def test_exact_restyled_edited_and_partial_leaks_are_found(spark, native, monkey
         for n, item in enumerate(items)
     ]
     given = benchmark(spark, enumerate(map(" ".join, items)))
-    found = {row.doc_id: row for row in find_benchmark_items(documents(spark, rows), given).collect()}
+    pairs = find_benchmark_items(documents(spark, rows), given)
+    found = {row.doc_id: row for row in pairs.collect()}
     assert {n: row.item_id for n, row in found.items()} == {n: n % 100 for n, _ in rows if n < 500}
     for n, item in enumerate(items):
         assert found[n][2:] == found[100 + n][2:] == (1.0, n)
