@@ -15,7 +15,12 @@ from meterbook.scratch import materialize, outcome
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 24 << 20
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_WRITING = {
+    # Shuffle files otherwise stay until a garbage collection, and those of all steps add up.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts for Python is held several times over, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @dataclass(frozen=True)
@@ -39,7 +44,7 @@ class Step:
 
 def write(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into `spark.checkpoint.dir`, and free the shuffles that led to them."""
-    with _freeing_shuffles(rows.sparkSession):
+    with _settings(rows.sparkSession, _WHILE_WRITING):
         return materialize(rows, compression="zstd")
 
 
@@ -60,17 +65,16 @@ def final_step(compute: Callable[..., DataFrame]) -> Callable[..., Step]:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of each action in the block as soon as it ends.
-
-    They otherwise stay until a garbage collection, and the steps of one operator add up.
-    """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _bytes(value: Column, kind: DataType) -> Column:
