@@ -10,8 +10,9 @@ from meterbook.llm.steps import save, write
 from meterbook.llm.text import words
 from meterbook.operators.joins import attach
 
-# A leaf's shuffled documents are cut into 2^16 slices, of which only one is ever sorted.
-_SLICE_SHIFT = 48
+# A leaf's shuffled documents are cut into 256 slices by their draws' first bits, and the slice that
+# holds the cutoff is cut once more. Only that part of the leaf is ever sorted.
+_SLICE_SHIFTS = (56, 48)
 
 
 @dataclass(frozen=True)
@@ -145,10 +146,11 @@ def _draw(seed: int) -> Column:
 def _cutoffs(sizes: DataFrame, seed: int) -> DataFrame:
     """Per leaf, the draw of the document at which the last epoch has given `rest` tokens."""
     draws = sizes.where("rest > 0").withColumn("draw", _draw(seed))
-    draws = draws.withColumn("slice", F.shiftright("draw", _SLICE_SHIFT))
-    last_slices = _reaching_rest(draws, "slice")
-    in_last_slice = attach(draws.drop("rest"), last_slices, ["path", "slice"], "inner")
-    return _reaching_rest(in_last_slice, "draw").select("path", F.col("draw").alias("cutoff"))
+    for shift in _SLICE_SHIFTS:
+        sliced = draws.withColumn("slice", F.shiftright("draw", shift))
+        last_slices = _reaching_rest(sliced, "slice")
+        draws = attach(sliced.drop("rest"), last_slices, ["path", "slice"], "inner")
+    return _reaching_rest(draws, "draw").select("path", F.col("draw").alias("cutoff"))
 
 
 def _reaching_rest(rows: DataFrame, step: str) -> DataFrame:
