@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.binding import let
 from meterbook.llm.linking import Sets, link_similar
 from meterbook.llm.steps import final_step, write
-from meterbook.llm.text import NOT_SPACE, lines, trimmed
+from meterbook.llm.text import has_word, lines, trimmed
 from meterbook.llm.union_find import find
 from meterbook.operators.joins import attach
 
@@ -70,18 +70,19 @@ def _removed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each text that loses lines, their sorted `places`."""
     all_lines = (
         texts.select("doc_id", "text_key", F.posexplode(lines("text")).alias("place", "line"))
-        .where(F.col("line").rlike(NOT_SPACE))
+        .where(has_word(F.col("line")))
         .withColumn("line", F.lower(trimmed(F.col("line"))))
         .withColumn("node", F.xxhash64("line"))
     )
 
-    def fetch(nodes: DataFrame) -> DataFrame:
-        wanted = attach(all_lines, nodes, ["node"], "inner")
-        return wanted.select(*nodes.columns, F.col("line").alias("content")).distinct()
-
     def elements(line: Column) -> Column:
         return _shingles(line, similarity.shingle_chars)
 
+    def fetch(nodes: DataFrame) -> DataFrame:
+        wanted = attach(all_lines, nodes, ["node"], "inner")
+        contents = wanted.select("node", F.col("line").alias("content")).distinct()
+        return contents.withColumn("size", F.size(F.array_distinct(elements(F.col("content")))))
+
     entries = write(_band_entries(all_lines, similarity))
     roots = link_similar(entries, Sets(fetch, elements, similarity.min_jaccard_percent))
     return _later_lines(find(entries.where("band = 0"), roots))
@@ -100,17 +101,21 @@ def _shingles(line: Column, chars: int) -> Column:
 
 
 def _band_entries(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Replace each `line` by the `size` of its set and a row for the `bucket` of each `band`.
+    """Replace each `line` by a row for the `bucket` of each `band`.
 
-    Every shingle is hashed once. Each band rotates the range of hashes to a start of its own, and
-    takes the `band_size` least shingles of the line in that order. One sort thus yields the whole
-    MinHash signature, where a hash function per value would take a pass over the line for each.
+    Every shingle is hashed once. Each band goes down the circle of hashes from a start of its own,
+    and takes the line's first `band_size` distinct shingles. One sort thus yields the whole MinHash
+    signature, where a hash function per value would take a pass over the line for each. Stepping
+    over the few repeats that a band meets is cheaper than removing all repeats of the line.
     """
     count, kept = similarity.bands, [name for name in rows.columns if name != "line"]
     starts = F.lit([(band << 64) // count - (1 << 63) for band in range(count)])
-    hashes = F.sort_array(F.array_distinct(_shingles(F.col("line"), similarity.shingle_chars)))
-    bands = rows.select(*kept, hashes.alias("hashes")).select(
-        "*", F.posexplode(starts).alias("band", "start"), F.lit(0).alias("below")
+    hashes = F.sort_array(_shingles(F.col("line"), similarity.shingle_chars))
+    may_be_tiny = f"size(array_distinct(slice(hashes, 1, {count + count // 4 + 1}))) <= {count}"
+    bands = (
+        rows.select(*kept, hashes.alias("hashes"))
+        .withColumn("hashes", F.expr(f"if({may_be_tiny}, array_distinct(hashes), hashes)"))
+        .select("*", F.posexplode(starts).alias("band", "start"), F.lit(0).alias("below"))
     )
     # A binary search, bit by bit, for how many hashes lie below the start.
     for bit in (1 << power for power in reversed(range(_LINE_LENGTH_BITS))):
@@ -118,9 +123,15 @@ def _band_entries(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
         bands = bands.withColumn("below", F.expr(step))
     # Several starts would fall on one shingle of a tiny set, so its bands take a shingle each.
     bands = bands.withColumn("below", F.expr(f"if(size(hashes) <= {count}, band, below)"))
-    least = [F.expr(f"hashes[(below + {n}) % size(hashes)]") for n in range(similarity.band_size)]
-    bucket = F.xxhash64(*least).alias("bucket")
-    return bands.select(*kept, F.size("hashes").alias("size"), "band", bucket)
+    values = [f"value{n}" for n in range(similarity.band_size)]
+    for value in values:
+        first = f"if(get(hashes, at - 1) = {value}, int(array_position(hashes, {value})) - 1, at)"
+        bands = (
+            bands.withColumn("at", F.expr("pmod(below - 1, size(hashes))"))
+            .withColumn(value, F.get("hashes", "at"))
+            .withColumn("below", F.expr(first))
+        )
+    return bands.select(*kept, "band", F.xxhash64(*values).alias("bucket"))
 
 
 def _later_lines(grouped: DataFrame) -> DataFrame:

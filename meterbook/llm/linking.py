@@ -30,8 +30,9 @@ SMALL_BUCKET = 8
 class Sets:
     """The sets to be linked, each known by a 64-bit `node`.
 
-    `fetch` takes a frame with one row per `node` and adds its `content`, so that only candidates
-    are ever loaded. `elements` turns a content into an array of its elements, which may repeat.
+    `fetch` takes a frame with one row per `node` and adds its `content` and the `size` of its set,
+    so that only candidates are ever loaded and measured. `elements` turns a content into an array
+    of its elements, which may repeat.
     """
 
     fetch: Callable[[DataFrame], DataFrame]
@@ -51,23 +52,18 @@ class Sets:
 def link_similar(entries: DataFrame, sets: Sets) -> Step:
     """The `root` of each `node` that is linked to a smaller one, directly or through others.
 
-    `entries` has a row, or several, for each `bucket` of each `node`, with its set's `size`.
+    `entries` has a row, or several, for each `bucket` of each `node`.
     """
     shared = entries.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("shared"))
     shared = save(shared.where("shared").select("bucket"))
-    members = entries.select("bucket", "node", "size").join(shared.lookup, "bucket", "left_semi")
+    members = entries.select("bucket", "node").join(shared.lookup, "bucket", "left_semi")
     members = write(members.distinct())
     counted = members.groupBy("bucket").agg(F.count("*").alias("members"))
     crowds = replace(shared, rows=counted.where(F.col("members") > SMALL_BUCKET)).lookup
     small, crowded = (attach(members, crowds, ["bucket"], how) for how in ("left_anti", "inner"))
-    contents = write(sets.fetch(save(members.select("node", "size").distinct()).lookup))
+    contents = write(sets.fetch(save(members.select("node").distinct()).lookup))
 
-    size, other_size = F.col("size"), F.col("other_size")
-    neighbours = (
-        small.join(small.toDF("bucket", "other", "other_size"), "bucket")
-        .where("node > other")
-        .where(sets.suffices(F.least(size, other_size), size, other_size))
-    )
+    neighbours = small.join(small.toDF("bucket", "other"), "bucket").where("node > other")
     pairs = neighbours.select("node", "other").union(_with_hubs(crowded))
     verifier = _Verifier(contents, sets)
     roots = union_find(verifier.links_among(pairs))
@@ -99,7 +95,8 @@ class _Verifier:
         common = F.array_intersect(*map(self._sets.elements, [F.col("content"), F.col("other")]))
         sizes = F.col("size"), F.col("other_size")
         linked = let(F.size(common), lambda overlap: self._sets.suffices(overlap, *sizes))
-        verdicts = loaded.select("node", "root", linked.alias("linked"))
+        alike_in_size = self._sets.suffices(F.least(*sizes), *sizes)
+        verdicts = loaded.select("node", "root", (alike_in_size & linked).alias("linked"))
         compared = save(verdicts, links=F.count_if("linked"))
         self._compared.append(compared)
         links = compared.rows.where("linked").drop("linked")

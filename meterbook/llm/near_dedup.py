@@ -110,10 +110,10 @@ def _groups(texts: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     def load(piece: pa.RecordBatch) -> Columns:
         sets = minhash.shingle_sets(piece["text"])
         loaded = {"found": _fingerprints(sets), "content": _as_lists(sets)}
-        return {"node": piece["node"], "size": piece["size"], **loaded}
+        return {"node": piece["node"], "size": [len(each) for each in sets], **loaded}
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        firsts = attach(worded, nodes, ["node"], "inner").groupBy("node", "size")
+        firsts = attach(worded, nodes, ["node"], "inner").groupBy("node")
         firsts = save(firsts.agg(F.min("doc_id").alias("doc_id")))
         chosen = attach(texts, firsts.lookup, ["doc_id"], "inner").drop("doc_id")
         columns = "node bigint, size int, found bigint, content array<bigint>"
@@ -122,7 +122,7 @@ def _groups(texts: DataFrame, minhash: CirculantMinHash) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, node bigint, bands array<bigint>"
     signed = write(map_texts(texts, sign, schema))
     worded, blank = signed.where("n_shingles > 0"), signed.where("n_shingles = 0")
-    entries = worded.selectExpr("node", "int(n_shingles) AS size", "explode(bands) AS bucket")
+    entries = worded.selectExpr("node", "explode(bands) AS bucket")
     roots = link_similar(entries, Sets(fetch, lambda content: content, minhash.min_jaccard_percent))
 
     grouped = find(worded.drop("bands"), roots)

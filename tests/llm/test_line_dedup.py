@@ -37,6 +37,14 @@ def test_the_first_line_of_each_group_of_similar_lines_stays(spark, native):
     assert "Python" not in planned(result)
 
 
+def test_how_often_a_shingle_recurs_in_a_line_does_not_matter(spark):
+    rng = random.Random(3)
+    phrases = [" ".join(prose(rng, count)) + " " for count in (1, 2, 3, 5, 8, 20, 60) * 3]
+    texts = dict(enumerate(each * times for each in ["-", *phrases] for times in (2, 3, 9, 200)))
+    result = deduplicate_lines(documents(spark, texts.items()))
+    assert dict(result.select("doc_id", "text").collect()) == without_repeats(texts)
+
+
 def test_nulls_blanks_repeats_long_lines_and_clashing_columns(spark):
     long = " ".join(prose(random.Random(2), 30_000))
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "a\nb\na"), (4, "a\nb\na"), (None, "😀"), (5, "😀")]

@@ -13,7 +13,7 @@ def linked_in_one_bucket(spark, sets: dict[int, set], percent: int) -> dict[int,
     rows = [(0, node, len(elements), sorted(elements)) for node, elements in sets.items()]
     columns = "bucket int, node bigint, size int, content array<int>"
     given = write(spark.createDataFrame(rows, columns))
-    contents = given.select("node", "content")
+    contents = given.select("node", "size", "content")
     source = Sets(lambda nodes: contents.join(nodes, "node"), lambda content: content, percent)
     roots = link_similar(given, source)
     return {node: node for node in sets} | dict(roots.rows.collect())
