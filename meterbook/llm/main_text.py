@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -20,7 +21,7 @@ _BLOCKS = _PARAGRAPHS | set(
     " hgroup hr main menu nav ol section table tbody td tfoot th thead tr ul".split()
 )
 _NEVER_CONTENT = set(
-    "aside audio button canvas dialog footer form header iframe menu nav noscript object script"
+    "aside audio button canvas dialog footer header iframe menu nav noscript object script"
     " select style svg template textarea title video".split()
 )
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
@@ -76,6 +77,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 def main_text(html: str) -> str:
     """The blocks of the best-scoring container and of its worthy siblings, in page order."""
     page = _Page(html)
+    if page.frames:
+        page = _Page(html, page.frames)
     best = _score(page)
     if best.score <= 0:
         return ""
@@ -114,11 +117,16 @@ class _Element:
 class _Page(HTMLParser):
     """A page's block-level `elements`, parents first, and its `blocks` of text with their holders.
 
-    Furniture is left out together with all that it contains.
+    Furniture is left out together with all that it contains. But a form or a name such as
+    `sidebar-left` may turn out to enclose the page's main part. `frames` holds where those start,
+    for a second reading that takes them as `known_frames`.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, known_frames: Set[tuple[int, int]] = frozenset()) -> None:
         super().__init__()
+        self.frames, self._known_frames = set(), known_frames
+        # Where the open elements start that may yet prove to be frames, by their depth.
+        self._forms, self._named = {}, {}
         self.elements, self.blocks = [_Element("", None)], []
         # Each open tag with the element that holds its text, which is None inside furniture.
         self._open: list[tuple[str, _Element | None]] = [("", self.elements[0])]
@@ -138,7 +146,9 @@ class _Page(HTMLParser):
         if tag in _VOID:
             return
         holder, names = self._open[-1][1], _names(tag, attrs)
-        if tag in _NEVER_CONTENT or names & _FURNITURE_WORDS or _is_hidden(attrs):
+        if holder is None:
+            self._note_frames(tag, attrs)
+        if tag in _NEVER_CONTENT or _is_hidden(attrs) or self._opens_furniture(tag, names):
             holder = None
         elif holder and tag in _BLOCKS:
             holder = _Element(tag, holder, bool((names | {tag}) & _CONTENT_WORDS))
@@ -154,6 +164,8 @@ class _Page(HTMLParser):
                 self._end_block()
             self._open.pop()
             self._open_count[closed] -= 1
+            self._forms.pop(len(self._open), None)
+            self._named.pop(len(self._open), None)
 
     def handle_data(self, data: str) -> None:
         if holder := self._open[-1][1]:
@@ -161,6 +173,21 @@ class _Page(HTMLParser):
             if self._open_count["a"]:
                 holder.link_chars += len(data.strip())
 
+    def _opens_furniture(self, tag: str, names: set[str]) -> bool:
+        is_named = bool(names & _FURNITURE_WORDS)
+        if not (is_named or tag == "form") or self.getpos() in self._known_frames:
+            return False
+        (self._named if is_named else self._forms)[len(self._open)] = self.getpos()
+        return True
+
+    def _note_frames(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """An article clears only the plain forms around it, since comments are articles too."""
+        is_main = tag == "main" or ("role", "main") in attrs
+        for starts, cleared in ((self._named, is_main), (self._forms, is_main or tag == "article")):
+            if cleared:
+                self.frames.update(starts.values())
+                starts.clear()
+
     def _end_block(self) -> None:
         if self._run and (text := _WHITE_SPACE.sub(" ", "".join(self._run)).strip()):
             holder = next(holder for _, holder in reversed(self._open) if holder)

@@ -32,6 +32,27 @@ def test_furniture_goes_from_beside_and_inside_the_article(furniture, layout):
     assert main_text(f"<title>T</title><body>{layout.format(furniture, STORY)}") == f"{ONE} {TWO}"
 
 
+@pytest.mark.parametrize(
+    "frame",
+    [
+        "<form>{0}<article>{1}</article>{0}</form>",
+        "<form>{0}<main>{1}{0}</main></form>",
+        '<div class="layout sidebar-left">{0}<main>{1}</main></div>',
+        '<form><div id="content-sidebar-wrap"><div role="main">{1}</div>{0}</div></form>',
+    ],
+)
+def test_a_frame_around_the_article_is_no_furniture(frame):
+    furniture = f'<div class="sidebar"><article><p>{OTHER}</article></div><form><p>{OTHER}</form>'
+    assert main_text(frame.format(furniture, STORY)) == f"{ONE} {TWO}"
+
+
+@pytest.mark.parametrize(
+    "start", ["<template><main>", "<div hidden><main>", '<form class="comment"><article>']
+)
+def test_hidden_parts_and_comment_forms_are_no_frames(start):
+    assert main_text(f"{start}{STORY}") == ""
+
+
 def test_without_any_names_the_scores_decide():
     side = "<div><div><p>Open daily</p></div></div>"
     assert main_text(f"{side}<div><div>{STORY}</div></div>{side}") == f"{ONE} {TWO}"
