@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents by SimHash, in DataFrame functions only.
 
 A window's fingerprint has the bits that most of its words' hashes have, so a few edited words flip
-only a few. Windows have 2^k - 1 words, and an item is looked for in the two largest sizes that fit
-it. Every window of every document is fingerprinted in these sizes, and looked up in a multi-index
+only a few. Windows have 2^k - 1 words, and an item is looked for by all its windows of 7 or more.
+Every window of every document is fingerprinted in these sizes, and looked up in a multi-index
 (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
 """
 
@@ -129,15 +129,13 @@ def _fingerprint_of_size(sizes: Sequence[int]) -> Column:
 
 
 def _index(items: DataFrame, search: Search) -> Step:
-    """The multi-index of the items' windows, which start a quarter of their size apart."""
+    """The multi-index of the items' windows, from every start and in every telling size."""
     size, start, length = F.col("size"), F.col("start"), F.col("item_words")
     is_largest = length <= 2 * size
-    is_second = (size >= _TELLING_SIZE) & ((length <= 4 * size + 2) | (size >= WINDOW_SIZES[-2]))
-    on_step = (start % F.ceil(size / 4) == 0) | (start + size == length)
     windows = (
         window_fingerprints(items.select("item", "item_words", "words"), WINDOW_SIZES[-1])
         .withColumn("size", F.explode(F.lit(list(WINDOW_SIZES))))
-        .where((start + size <= length) & (is_largest | is_second) & on_step)
+        .where((start + size <= length) & (is_largest | (size >= _TELLING_SIZE)))
         .withColumn("simhash", _fingerprint_of_size(WINDOW_SIZES))
         .select("item", length, size, start.alias("offset"), "simhash")
     )

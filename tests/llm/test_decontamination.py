@@ -1,6 +1,8 @@
 """Finding benchmark items in documents. The items and their leaks are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +27,41 @@ def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
+def replaced(rng: random.Random, words: list[str], places) -> list[str]:
+    """A copy with made-up words in these places."""
+    return [f"{rng.getrandbits(28):07x}" if at in places else word for at, word in enumerate(words)]
+
+
+def shingles_of(words: list[str]) -> list[tuple[str, ...]]:
+    return list(zip(words, words[1:], words[2:]))
+
+
+def brute_force(texts: list[list[str]], items: list[list[str]], least: float = 0.5) -> dict:
+    """The similarity and first word of each pair, from every stretch of every text."""
+    sets, pairs = [set(shingles_of(item)) for item in items], {}
+    counts = Counter(shingle for own in sets for shingle in own)
+    weights = {each: round(1000 * math.log1p(len(items) / count)) for each, count in counts.items()}
+    for doc_id, shingles in enumerate(map(shingles_of, texts)):
+        for item_id, (item, own) in enumerate(zip(items, sets)):
+            if own.isdisjoint(shingles):
+                continue
+            span, whole = len(item) + 2 * (len(item) // 4) - 2, sum(map(weights.get, own))
+            shares = {
+                at: sum(map(weights.get, own.intersection(shingles[at : at + span]))) / whole
+                for at, shingle in enumerate(shingles)
+                if shingle in own
+            }
+            if shares[best := max(shares, key=shares.get)] >= least:
+                pairs[doc_id, item_id] = shares[best], best
+    return pairs
+
+
+def searched(spark, texts: list[list[str]], items: list[list[str]], search=Search()) -> dict:
+    rows, given = (enumerate(map(" ".join, each)) for each in (texts, items))
+    pairs = find_benchmark_items(documents(spark, rows), benchmark(spark, given), search)
+    return {row[:2]: row[2:] for row in pairs.collect()}
+
+
 def test_a_fingerprint_is_the_majority_of_its_words_bits(spark):
     texts = spark.createDataFrame([(prose(random.Random(1), 50),)], "words array<string>")
     rows = sorted(window_fingerprints(texts, 31).drop("words").collect())
@@ -75,6 +112,18 @@ def test_exact_restyled_edited_and_partial_leaks_are_found(spark, native, monkey
         assert found[300 + n].similarity == pytest.approx(1 - 2 / (len(item) - 2))
 
 
+def test_long_items_with_every_8th_to_12th_word_replaced_are_all_found(spark, native):
+    rng = random.Random(5)
+    items = [prose(rng, count) for count in range(31, 61)]
+    texts = [
+        prose(rng, 20) + replaced(rng, item, range(rng.randrange(step), len(item), step))
+        for step in range(8, 13)
+        for item in items
+    ]
+    expected = brute_force(texts, items)
+    assert len(expected) == len(texts) and searched(spark, texts, items) == expected
+
+
 def test_odd_rows_long_texts_and_a_shared_template(spark):
     rng = random.Random(4)
     template = " ".join(prose(rng, 16))
