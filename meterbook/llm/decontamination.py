@@ -4,6 +4,10 @@ A window's fingerprint has the bits that most of its words' hashes have, so a fe
 only a few. Windows have 2^k - 1 words, and an item is looked for by all its windows of 7 or more.
 Every window of every document is fingerprinted in these sizes, and looked up in a multi-index
 (Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing", 2012).
+
+No radius holds every similar copy, since a few spread edits can move all of its windows. So each
+item's rarest shingles are looked up too, enough of them that a similar stretch must have one (the
+prefix filter of Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006).
 """
 
 import math
@@ -12,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterbook.llm.steps import BROADCAST_ROWS, Step, save
@@ -61,8 +65,9 @@ def find_benchmark_items(
 
     Texts are compared as runs of letters and digits in lower case. An item's shingles weigh more
     the fewer items have them, so a shared question template proves little. `similarity` is the
-    exact share of that weight that occurs in the item-sized stretch of the document around a
-    candidate. The best match, or the first of the best, begins at `first_word` (from 0).
+    exact share of that weight that occurs in one stretch of the document, which may be half as long
+    again as the item. Every pair that reaches `min_similarity` is found. The best match, or the
+    first of the best, begins at `first_word` (from 0).
 
     `documents` has `doc_id` and `text`, and `benchmark` has `item_id` and `text`. Null and wordless
     texts match nothing, and an empty table gives no pairs. Texts of any length are searched whole.
@@ -71,7 +76,10 @@ def find_benchmark_items(
     item = F.xxhash64("item_id", "text").alias("item")
     items = benchmark.select(item, "item_id", _tokens("text").alias("words")).distinct()
     items = save(items.withColumn("item_words", F.size("words")).where("item_words > 0"))
-    stretches = _similarities(_candidates(documents, items.rows, search), items, search)
+    texts = documents.select("doc_id", _tokens("text").alias("words"))
+    weights = _shingle_weights(items, search)
+    near, rare = _near_windows(texts, items.rows, search), _rare_shingles(texts, weights, search)
+    stretches = _similarities(near.union(rare).distinct(), weights, search)
     best = F.min(F.struct(-F.col("similarity"), "first_word"))
     return (
         stretches.where(F.col("similarity") >= search.min_similarity)
@@ -143,51 +151,95 @@ def _index(items: DataFrame, search: Search) -> Step:
     return save(windows.withColumn("key", F.explode(F.array(*keys))), sizes=F.collect_set(size))
 
 
-def _candidates(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """The item-sized stretch of `words`, from word `first`, around each window near an item's.
-
-    There are several probes per word, which must not be shuffled. So the index is broadcast, and
-    one too large for that is cut into parts that each get their own pass over the texts.
-    """
+def _near_windows(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
+    """The region around each window whose fingerprint is near that of an item's window."""
     index = _index(items, search)
     sizes = sorted(index.figures["sizes"]) or [1]
-    windows = window_fingerprints(texts.select("doc_id", _tokens("text").alias("words")), sizes[-1])
     keys = [key for size in sizes for key in search.keys(F.col(f"simhash_{size}"), F.lit(size))]
-    probes = windows.withColumn("key", F.explode(F.array(*keys)))
-
+    probes = window_fingerprints(texts, sizes[-1]).withColumn("key", F.explode(F.array(*keys)))
     distance = F.bit_count(F.col("simhash").bitwiseXOR(_fingerprint_of_size(sizes)))
     is_near = (distance <= search.radius) & F.expr("start + size <= n_words")
+    return _regions(_look_up(probes, index).where(is_near))
+
+
+def _rare_shingles(texts: DataFrame, weights: Step, search: Search) -> DataFrame:
+    """The region around each of an item's rarest shingles. Its others weigh too little to match.
+
+    Any order of the shingles finds the same pairs. Ties go to long ones, which fewer texts have.
+    """
+    order = Window.partitionBy("item").orderBy("weight", F.length("shingle"), "shingle")
+    is_rare = F.sum("weight").over(order) / F.col("item_weight") >= search.min_similarity
+    rare = weights.rows.withColumn("is_rare", is_rare).where("is_rare")
+    rare = rare.select("item", "item_words", "offset", F.xxhash64("shingle").alias("key"))
+    index = save(rare, widths=F.collect_set(_width(search)))
+    widths = sorted(index.figures["widths"]) or [1]
+    keys = [F.xxhash64(_shingle(F.col("start"), F.lit(width))) for width in widths]
+    starts = texts.withColumn("start", F.explode(positions(F.size("words"))))
+    return _regions(_look_up(starts.withColumn("key", F.explode(F.array(*keys))), index))
+
+
+def _look_up(probes: DataFrame, index: Step) -> DataFrame:
+    """The probes joined with the index by `key`.
+
+    There are probes for every word, which must not be shuffled. So the index is broadcast, and
+    one too large for that is cut into parts that each get their own pass over the texts.
+    """
     count = max(math.ceil(index.count / BROADCAST_ROWS), 1)
-    parts = (index.rows.where(F.expr(f"pmod(item ^ simhash, {count}) = {n}")) for n in range(count))
-    near = (probes.join(F.broadcast(part), "key").where(is_near) for part in parts)
+    part = F.pmod(F.xxhash64("item", "offset"), F.lit(count))
+    found = (probes.join(F.broadcast(index.rows.where(part == n)), "key") for n in range(count))
+    return reduce(DataFrame.union, found)
+
+
+def _regions(hits: DataFrame) -> DataFrame:
+    """The `words`, from word `first`, of all stretches that a hit at `start` can be part of.
+
+    They are aligned by the hit's `offset` in the item, so the hits of one copy share a region.
+    """
+    start = F.col("start") - F.col("offset")
+    first, stop = F.greatest(start - _span(), F.lit(0)), start + F.col("item_words") + _span()
+    region = [first.alias("first"), F.slice("words", first + 1, stop - first).alias("words")]
+    return hits.select("doc_id", "item", "item_words", *region)
+
 
-    # The margin makes room for words that were inserted into the copy.
-    start, margin = F.col("start") - F.col("offset"), (F.col("item_words") / 4).cast("int")
-    first, stop = F.greatest(start - margin, F.lit(0)), start + F.col("item_words") + margin
-    stretch = [first.alias("first"), F.slice("words", first + 1, stop - first).alias("words")]
-    return reduce(DataFrame.union, near).select("doc_id", "item", "item_words", *stretch).distinct()
+def _span() -> Column:
+    """The words in a stretch: the item's, and two margins for words inserted into the copy."""
+    return F.col("item_words") + 2 * (F.col("item_words") / 4).cast("int")
 
 
-def _similarities(candidates: DataFrame, items: Step, search: Search) -> DataFrame:
-    """The exact `similarity` of each stretch with its item, and the `first_word` that matches."""
-    stretch, first = ["doc_id", "item", "wording", "first"], F.col("first")
-    shingles = candidates.withColumn("wording", F.xxhash64("words"))
-    shingles = shingles.select(*stretch, _each_shingle(search))
+def _similarities(regions: DataFrame, weights: Step, search: Search) -> DataFrame:
+    """The exact `similarity` of each stretch that begins with a match, at `first_word`.
+
+    A stretch slides back through its region. A match adds its weight when it comes in, and takes
+    it off when it falls out at the far end, or when the same shingle comes in again.
+    """
+    region, at, weight = ["doc_id", "item", "wording", "first"], F.col("at"), F.col("weight")
+    shingles = regions.withColumn("wording", F.xxhash64("words"))
+    shingles = shingles.select(*region, _each_shingle(search))
+    again = F.lag(at).over(Window.partitionBy(*region, "shingle").orderBy(at))
+    leaving = F.struct(F.col("out").alias("at"), (-weight).alias("weight"))
+    held = F.sum(weight).over(Window.partitionBy(*region).orderBy(at.desc()))
     return (
-        shingles.join(_shingle_weights(items, search).lookup, ["item", "shingle"])
-        .groupBy(*stretch, "item_id", "item_weight", "shingle", "weight")
-        .agg(F.min(first + F.col("at")).cast("bigint").alias("first_word"))
-        .groupBy(*stretch, "item_id", "item_weight")
-        .agg(F.sum("weight").alias("weight"), F.min("first_word").alias("first_word"))
-        .withColumn("similarity", F.col("weight") / F.col("item_weight"))
+        shingles.join(weights.lookup, ["item", "shingle"])
+        .withColumn("out", F.greatest(again, at + _width(search) - _span() - 1))
+        .select(*region, "item_id", "item_weight", F.inline(F.array(F.struct(at, weight), leaving)))
+        .withColumn("similarity", held / F.col("item_weight"))
+        .where(weight > 0)
+        .withColumn("first_word", (F.col("first") + at).cast("bigint"))
     )
 
 
+def _width(search: Search) -> Column:
+    return F.least(F.lit(search.shingle_words), "item_words")
+
+
+def _shingle(at: Column, width: Column) -> Column:
+    return F.concat_ws(" ", F.slice("words", at + 1, width))
+
+
 def _each_shingle(search: Search) -> Column:
     """A row for each `shingle` of the `words`, and where it is `at`. None exceeds its item."""
-    width = F.least(F.lit(search.shingle_words), "item_words")
-    starts = positions(F.size("words") - width + 1)
-    shingles = F.transform(starts, lambda at: F.concat_ws(" ", F.slice("words", at + 1, width)))
+    starts = positions(F.size("words") - _width(search) + 1)
+    shingles = F.transform(starts, lambda at: _shingle(at, _width(search)))
     return F.posexplode(shingles).alias("at", "shingle")
 
 
@@ -196,7 +248,9 @@ def _shingle_weights(items: Step, search: Search) -> Step:
 
     Weights are whole thousandths, so that their sums do not depend on the order of addition.
     """
-    shingles = items.rows.select("item", "item_id", _each_shingle(search)).drop("at").distinct()
+    item = ["item", "item_id", "item_words"]
+    shingles = items.rows.select(*item, _each_shingle(search))
+    shingles = shingles.groupBy(*item, "shingle").agg(F.min("at").alias("offset"))
     weight = F.round(1000 * F.log1p(items.count / F.count("*"))).cast("bigint").alias("weight")
     weighted = attach(shingles, shingles.groupBy("shingle").agg(weight), ["shingle"], "inner")
     return save(weighted.withColumn("item_weight", F.expr("sum(weight) OVER (PARTITION BY item)")))

@@ -124,6 +124,32 @@ def test_long_items_with_every_8th_to_12th_word_replaced_are_all_found(spark, na
     assert len(expected) == len(texts) and searched(spark, texts, items) == expected
 
 
+def test_short_items_with_two_spread_edits_are_all_found(spark, native):
+    rng = random.Random(6)
+    items = [prose(rng, count) for count in range(15, 31)]
+    texts = [
+        prose(rng, 20) + replaced(rng, item, (len(item) // 3, 2 * len(item) // 3))
+        for item in items * 5
+    ]
+    expected = brute_force(texts, items)
+    assert len(expected) == len(texts) and searched(spark, texts, items) == expected
+
+
+@pytest.mark.parametrize("least", [0.25, 0.5, 0.75])
+def test_rearranged_copies_get_the_pairs_and_values_of_brute_force(spark, least):
+    rng, texts = random.Random(7), []
+    template = prose(rng, 6)
+    items = [template * (count % 3) + prose(rng, count) for count in range(3, 40)]
+    for item in items * 8:
+        # Made up for the test: an edited copy, cut in two, in either order and with a gap.
+        copy, cut = edited(rng, item, rng.randint(0, 3)), rng.randrange(len(item))
+        one, other = rng.sample([copy[:cut], copy[cut:]], 2)
+        gap = prose(rng, rng.randrange(len(item)))
+        texts.append(one * rng.randint(1, 2) + gap + other + prose(rng, rng.randrange(9)))
+    expected = brute_force(texts, items, least)
+    assert expected and searched(spark, texts, items, Search(min_similarity=least)) == expected
+
+
 def test_odd_rows_long_texts_and_a_shared_template(spark):
     rng = random.Random(4)
     template = " ".join(prose(rng, 16))
