@@ -11,7 +11,7 @@ from meterbook.operators.joins import attach, attach_salted
 def with_meter(model: CostModel, rows: DataFrame, how: str = "left") -> DataFrame:
     """Add `operation_key` and `meter_key` to rows that have an `operation_name`."""
     keyed = rows.withColumn("operation_key", name_key("operation_name"))
-    return attach_salted(keyed, model.mapping, ["operation_key"], how)
+    return attach_salted(keyed, model.mapping, ["operation_key"], how, model.hot_operations)
 
 
 def with_placement(model: CostModel, rows: DataFrame) -> DataFrame:

@@ -16,12 +16,13 @@ from datetime import date
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import compute_units
 from meterbook.functions.keys import capacity_workspace_key
 from meterbook.model.facts import (
+    BOTH,
     FACT_RECORDS,
     Consumption,
     daily_billing,
@@ -30,7 +31,7 @@ from meterbook.model.facts import (
     with_billing_keys,
 )
 from meterbook.model.mapping import candidate_pairs, least_meters, resolve_meters
-from meterbook.operators.joins import attach
+from meterbook.operators.joins import attach, hot_keys, stack
 from meterbook.operators.merge import least_values
 from meterbook.periods import DEFAULT_CALENDAR, Period
 from meterbook.scratch import materialize
@@ -84,6 +85,11 @@ class CostModel(ABC):
     def meter_names(self) -> DataFrame:
         """One readable `billing_meter` per `meter_key`: the least of its spellings."""
 
+    @property
+    def hot_operations(self) -> Column | None:
+        """A test for the commonest values of `operation_key`, where they are cheap to find."""
+        return None
+
     @cached_property
     def named_mapping(self) -> DataFrame:
         """`mapping` with the names of both its keys."""
@@ -236,6 +242,11 @@ class WarehouseModel(CostModel):
     def meter_names(self) -> DataFrame:
         return _least_name(self.warehouse.read("meters"), "meter_key", "billing_meter")
 
+    @cached_property
+    def hot_operations(self) -> Column:
+        keys = (self.consumption(kind, self.calendar).select("operation_key") for kind in BOTH)
+        return hot_keys(stack(keys), ["operation_key"])
+
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         if period is None:
             return self.warehouse.read(name)

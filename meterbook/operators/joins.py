@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # The number of tasks over which the rows of a hot key are spread.
 SALTS = 64
 
+# The most rows of a lookup that is copied whole for every salt.
+SHORT_LOOKUP = 1000
+
 # The filter of `narrowed_to` has at most this many words of 64 bits, which is 2 MB.
 _FILTER_WORDS = 1 << 18
 
@@ -37,9 +40,12 @@ def attach_salted(
     """`attach`, with the rows of each `hot` key spread over `SALTS` tasks by their other columns.
 
     Spark splits a hot key by compressed bytes, and overlooks one whose rows compress well. `hot`
-    is a test of the columns `on`. The lookup's rows that pass it are copied for every salt, so
-    leave it out, which makes all keys hot, only for a small lookup.
+    is a test of the columns `on`. The lookup's rows that pass it are copied for every salt, and
+    Spark does not count the copies when it decides to broadcast. So without `hot`, all keys are hot
+    only if the lookup is short. Otherwise an extra pass over `rows` finds their `hot_keys`.
     """
+    if hot is None and not has_at_most(lookup, SHORT_LOOKUP):
+        hot = hot_keys(rows, on)
     salts = F.lit(SALTS) if hot is None else F.when(hot, SALTS).otherwise(1)
     # A floating-point sum may differ when a lost task is run again, and a row's salt must not.
     stable = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
@@ -50,11 +56,17 @@ def attach_salted(
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> Column:
     """A test for the `SALTS` commonest keys. No other key has more than 1 / `SALTS` of the rows."""
-    key = F.xxhash64(*on)
+    # As text, a number hashes alike on both sides of a join, whatever its width on each.
+    key = F.xxhash64(*(F.col(column).cast("string") for column in on))
     commonest = rows.groupBy(key).count().orderBy(F.desc("count")).take(SALTS)
     return key.isin([each for each, _ in commonest])
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether there are no more than `count` rows. Reading stops once that is known."""
+    return len(rows.select().take(count + 1)) <= count
+
+
 def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose hash `key` the `others` have too, and a few more, without a shuffle of `rows`.
 

@@ -1,7 +1,7 @@
 """Comparing the result of a Spark job with that of its plain SQL statement."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
@@ -56,6 +56,24 @@ def final_plan(frame: DataFrame) -> str:
     return planned(frame)
 
 
+def largest_broadcast(frame: DataFrame) -> int:
+    """The most rows that a run of the frame broadcasts at once."""
+    frame.collect()
+    nodes = _nodes(frame._jdf.queryExecution().executedPlan())
+    sent = [node for node in nodes if node.nodeName() == "BroadcastExchange"]
+    return max((node.metrics().apply("numOutputRows").value() for node in sent), default=0)
+
+
+def _nodes(plan) -> Iterator:
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _nodes(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _nodes(plan.plan())
+    for place in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(place))
+
+
 def _order(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(place, round(v, 6)) for place, v in enumerate(row) if isinstance(v, float)]

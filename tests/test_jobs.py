@@ -1,6 +1,8 @@
 """The batch jobs: what they load, and that stopping or repeating them does no harm."""
 
 from datetime import date
+from itertools import islice, product
+from string import ascii_lowercase
 
 import pytest
 
@@ -33,7 +35,7 @@ from meterbook.sources.responses import parse_responses
 from meterbook.sources.tables import Columns, SchemaMismatch
 from meterbook.sources.warehouse import Warehouse
 from tests import builders as b
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, largest_broadcast, rows_of
 from tests.stopping import Stopped
 
 
@@ -47,6 +49,15 @@ def landed(spark, tmp_path):
     return lambda **tables: Landing(spark, b.land(tmp_path / "landing", **tables))
 
 
+@pytest.fixture
+def many_operations(landed) -> Landing:
+    """5,000 mapped operations, and usage of one in so many workspaces that it takes more room."""
+    names = map("".join, islice(product(ascii_lowercase, repeat=3), 4999))
+    page = b.mapping_page(1, *([name, "Batch Units"] for name in ["Script Run", *names]))
+    strays = [b.usage(workspace_id=f"{n * 7919**9:x}") for n in range(30_000)]
+    return landed(doc_pages=[page], usage_records=[b.usage(), *strays], cost_lines=[b.line()])
+
+
 def january(day: int) -> date:
     return date(2025, 1, day)
 
@@ -364,6 +375,12 @@ def test_the_whole_refresh_recovers_from_a_stop(spark, landed, warehouse, stop,
     assert counts == [2, 1, 1, 1, 1, 365, 2, 2]
 
 
+def test_the_refresh_broadcasts_no_multiple_of_a_long_mapping(spark, many_operations):
+    costs = chargeback_refresh(spark, many_operations, run_days=[january(20)])
+    assert rows_of(costs) == [("alpha", january(1), 2.0, 0.0, 2.0)]
+    assert largest_broadcast(costs) < 50_000
+
+
 def test_the_refresh_reports_keys_that_occur_twice(spark, landed, warehouse):
     page = b.mapping_page(1, ["Run", "One"], ["run", "ONE"])
     chargeback_refresh(spark, landed(doc_pages=[page]), run_days=[], target=warehouse.folder)

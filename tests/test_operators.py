@@ -15,7 +15,7 @@ from meterbook.operators.merge import DuplicateKey, keep_latest, require_unique,
 from meterbook.operators.nearest import nearest_text
 from meterbook.operators.ordering import running_totals, top_rows
 from meterbook.operators.partitioning import spread
-from tests.comparing import assert_same_rows, final_plan, rows_of
+from tests.comparing import assert_same_rows, final_plan, largest_broadcast, rows_of
 
 
 def test_attach_matches_null_with_null(spark):
@@ -53,6 +53,14 @@ def test_salting_spreads_a_hot_key_that_compresses_too_well_to_be_split(as_if_la
     assert max(Counter(row.task for row in found).values()) < 1000
 
 
+def test_salting_copies_only_the_hot_keys_of_a_long_lookup(spark):
+    rows = spark.range(90_000).selectExpr("id", "int(if(id % 3 = 0, 7, id % 500)) AS key")
+    lookup = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    matched = attach_salted(rows, lookup, ["key"]).selectExpr("count_if(value = -key)")
+    assert rows_of(matched) == [(90_000,)]
+    assert 5000 < largest_broadcast(matched) < 10_000
+
+
 def test_narrowing_keeps_every_row_that_matches_and_few_others(spark):
     hashes = spark.range(10_000).select("id", F.xxhash64("id").alias("key"))
     kept = {row.id for row in narrowed_to(hashes, hashes.where("id < 500"), "key").collect()}
