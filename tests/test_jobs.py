@@ -16,7 +16,12 @@ from meterbook.jobs.dimensions import build_calendar, replace_capacities, replac
 from meterbook.jobs.facts import BILLING_LOAD, USAGE_LOAD, Outcome
 from meterbook.jobs.history import history_table, merge_exports, workspace_history
 from meterbook.jobs.mapping import build_mapping_and_meters, mapping_build
-from meterbook.jobs.refresh import chargeback_refresh, refresh_metrics, report_duplicate_keys
+from meterbook.jobs.refresh import (
+    chargeback_refresh,
+    refresh_metrics,
+    refresh_warehouse,
+    report_duplicate_keys,
+)
 from meterbook.jobs.responses import (
     ResponseTables,
     archive_responses,
@@ -26,6 +31,7 @@ from meterbook.jobs.responses import (
     merge_figures,
     monthly_batches,
 )
+from meterbook.jobs.upkeep import describe_warehouse
 from meterbook.model.star import WarehouseModel, open_landed
 from meterbook.periods import Period
 from meterbook.plain_sql import LIBRARY_FOLDER, load_statements
@@ -33,7 +39,7 @@ from meterbook.sources.exports import WORKSPACES, exports_of
 from meterbook.sources.landing import Landing
 from meterbook.sources.responses import parse_responses
 from meterbook.sources.tables import Columns, SchemaMismatch
-from meterbook.sources.warehouse import Warehouse
+from meterbook.sources.warehouse import Warehouse, trial_schema
 from tests import builders as b
 from tests.comparing import assert_matches_sql, assert_same_rows, largest_broadcast, rows_of
 from tests.stopping import Stopped
@@ -381,6 +387,13 @@ def test_the_refresh_broadcasts_no_multiple_of_a_long_mapping(spark, many_operat
     assert largest_broadcast(costs) < 50_000
 
 
+def test_upkeep_figures_broadcast_no_multiple_of_a_long_mapping(many_operations, warehouse):
+    refresh_warehouse(many_operations, warehouse, [january(20)], trial_schema())
+    figures = describe_warehouse(warehouse).select("table_name", "row_count", "allocated_cost")
+    assert {("mapping", 5000, None), ("usage", 30_001, 2.0)} < set(rows_of(figures))
+    assert largest_broadcast(figures) < 50_000
+
+
 def test_the_refresh_reports_keys_that_occur_twice(spark, landed, warehouse):
     page = b.mapping_page(1, ["Run", "One"], ["run", "ONE"])
     chargeback_refresh(spark, landed(doc_pages=[page]), run_days=[], target=warehouse.folder)
