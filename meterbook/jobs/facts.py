@@ -9,7 +9,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from meterbook.model.facts import (
     dated_records,
     with_an_amount,
 )
-from meterbook.operators.joins import attach_salted, stack
+from meterbook.operators.joins import attach, attach_salted, has_at_most, hot_keys, stack
 from meterbook.periods import Period
 from meterbook.sources.landing import RawSource, RawTables, landed_by, landed_since, open_raw
 from meterbook.sources.tables import DatedTable, days_in
@@ -42,6 +41,9 @@ RUN_DAYS = (date(2025, 1, 20), date(2025, 3, 1), date(2025, 4, 30), date(2025, 4
 BACKFILL_PERIOD = Period(date(2024, 12, 1), date(2025, 1, 31))
 LATE_FROM = date(2025, 5, 1)
 
+# The most subscriptions that are sent to every task. Their ids take about 30 MB there.
+BROADCAST_SCOPES = 200_000
+
 
 class Outcome(StrEnum):
     """What a run of a load did. Only `LOADED` wrote anything."""
@@ -56,6 +58,7 @@ class FactLoad:
     """How one fact table is filled: which days, from which records, totalled how.
 
     `records` gives a period's records as they landed, and `wanted` those of them that are loaded.
+    `total` turns those of so many days into the table's rows, gathered by day.
     """
 
     table: str
@@ -63,7 +66,7 @@ class FactLoad:
     cadence: Cadence
     records: Callable[[RawTables, Period], DataFrame]
     wanted: Callable[[RawTables, DataFrame], DataFrame]
-    total: Callable[[DataFrame], DataFrame]
+    total: Callable[[DataFrame, int], DataFrame]
 
     def run(self, raw: RawTables, target: DatedTable, run_day: date) -> Outcome:
         """Append the days after the table's last, from the records landed by `run_day`."""
@@ -71,7 +74,7 @@ class FactLoad:
         outcome = Outcome.NOTHING_TO_PULL
         if period.day_count:
             records = self.wanted(raw, landed_by(self.records(raw, period), run_day))
-            days = target.append(self.total(records), one_day=period.day_count == 1)
+            days = target.append(self.total(records, period.day_count), gathered=True)
             outcome = Outcome.LOADED if days else Outcome.NO_ROWS
         log.info("%s on %s, days after %s: %s", self.table, run_day, period.day_before, outcome)
         return outcome
@@ -83,7 +86,8 @@ class FactLoad:
 
     def backfill(self, raw: RawTables, target: DatedTable, period: Period) -> None:
         """Replace the days of `period` by all that has landed for them, and no other day."""
-        target.replace_days(period.days(), self.total(self.wanted(raw, self.records(raw, period))))
+        records = self.wanted(raw, self.records(raw, period))
+        target.replace_days(period.days(), self.total(records, period.day_count), gathered=True)
         log.info("%s reloaded from %s", self.table, period)
 
     def reload_late(self, raw: RawTables, target: DatedTable, since: date | None) -> list[date]:
@@ -95,7 +99,8 @@ class FactLoad:
         days = days_in(self.wanted(raw, late))
         if days:
             records = self.records(raw, Period.spanning(days)).where(falls_on(days))
-            target.replace_days(days, self.total(self.wanted(raw, records)))
+            reloaded = self.total(self.wanted(raw, records), len(days))
+            target.replace_days(days, reloaded, gathered=True)
         log.info("%s: %d days reloaded for their late records", self.table, len(days))
         return days
 
@@ -121,11 +126,18 @@ def _ledger_lines(raw: RawTables, period: Period) -> DataFrame:
 
 
 def _in_scope(raw: RawTables, lines: DataFrame) -> DataFrame:
-    """The lines of the subscriptions in scope, totalled first so that few rows meet the scopes."""
+    """The lines of the subscriptions in scope.
+
+    They are picked where they are read. Only if the scopes are too many to broadcast are the lines
+    shuffled, and then totalled first so that fewer rows meet the scopes.
+    """
+    on, scopes = ["subscription_id"], raw["billing_scopes"].select("subscription_id")
+    if has_at_most(scopes, BROADCAST_SCOPES):
+        return attach(lines, F.broadcast(scopes), on, "left_semi")
     amounts = [net_sum(column).alias(column) for column in BILLING_AMOUNTS]
-    totalled = lines.groupBy("subscription_id", *BILLING_KEY).agg(*amounts)
+    totalled = lines.groupBy(*on, *BILLING_KEY).agg(*amounts)
     # Unlike a semi join, an inner one is not moved back below the totals.
-    return attach_salted(totalled, raw["billing_scopes"].distinct(), ["subscription_id"], "inner")
+    return attach_salted(totalled, scopes.distinct(), on, "inner", hot_keys(lines, on))
 
 
 def _consumption_load(kind: Consumption) -> FactLoad:
@@ -135,7 +147,7 @@ def _consumption_load(kind: Consumption) -> FactLoad:
         METRICS_CADENCE,
         records=lambda raw, period: dated_records(raw[kind.records], period),
         wanted=lambda _, records: with_an_amount(records, kind),
-        total=partial(daily_consumption, kind=kind),
+        total=lambda records, day_count: daily_consumption(records, kind, day_count),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.amounts import SECONDS_PER_HOUR, net_sum, sums
 from meterbook.functions.dates import date_from_number, date_number
 from meterbook.functions.keys import capacity_workspace_key, name_key, resource_name
+from meterbook.operators.partitioning import totalled_by_day
 from meterbook.periods import Period
 
 CAPACITY_RESOURCE_TYPE = "p.compute/capacities"
@@ -90,13 +91,15 @@ def with_an_amount(dated: DataFrame, kind: Consumption) -> DataFrame:
     return dated.where(F.coalesce(*kind.amounts).isNotNull())
 
 
-def daily_consumption(dated: DataFrame, kind: Consumption) -> DataFrame:
-    """Total dated records per day, workspace, item or workload, and operation, and add keys."""
+def daily_consumption(dated: DataFrame, kind: Consumption, day_count: int = 1) -> DataFrame:
+    """Total dated records per day, workspace, item or workload, and operation, and add keys.
+
+    Give the `day_count` of totals that are to be stored, and they come gathered by day.
+    """
     keys = ["workspace_id", "workspace_name", "capacity_id", *kind.details, "operation_name"]
+    records = with_an_amount(dated, kind)
     return (
-        with_an_amount(dated, kind)
-        .groupBy("usage_date", *keys)
-        .agg(*sums(*kind.amounts))
+        totalled_by_day(records, ["usage_date", *keys], sums(*kind.amounts), day_count)
         .withColumn("capacity_workspace_key", capacity_workspace_key())
         .withColumn("operation_key", name_key("operation_name"))
     )
@@ -139,7 +142,10 @@ def with_keys_and_rate(rows: DataFrame) -> DataFrame:
     return with_billing_keys(rows).withColumn("rate", F.try_divide(*BILLING_AMOUNTS))
 
 
-def daily_billing(lines: DataFrame) -> DataFrame:
-    """Total dated lines into billing rows, so that instalments and corrections share one rate."""
+def daily_billing(lines: DataFrame, day_count: int = 1) -> DataFrame:
+    """Total dated lines into billing rows, so that instalments and corrections share one rate.
+
+    Give the `day_count` of rows that are to be stored, and they come gathered by day.
+    """
     amounts = [net_sum(column).alias(column) for column in BILLING_AMOUNTS]
-    return with_keys_and_rate(lines.groupBy(*BILLING_KEY).agg(*amounts))
+    return with_keys_and_rate(totalled_by_day(lines, BILLING_KEY, amounts, day_count))

@@ -1,6 +1,10 @@
-"""Keeping all cores busy."""
+"""Dealing rows out to tasks."""
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
@@ -9,6 +13,27 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     Spark sizes tasks by compressed bytes. JSON and HTML compress so well that a file with minutes
     of parsing in it gets a single task, and shuffling them costs little beside parsing them.
     """
-    spark = rows.sparkSession
+    return rows.repartition(_task_count(rows.sparkSession), key)
+
+
+def totalled_by_day(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], day_count: int = 1
+) -> DataFrame:
+    """The `aggregates` per `keys`, the first of which is a day, ready to be written to day folders.
+
+    A plain total leaves some of every day in every task, and needs a second shuffle before it is
+    written. Here `day_count` days share out the tasks, and rows are totalled where they will be
+    written. A day is sliced by all keys, so a busy workspace or resource is spread too. For a
+    single day this is the plain total.
+    """
+    if day_count <= 1:
+        return rows.groupBy(*keys).agg(*aggregates)
+    slices = math.ceil(_task_count(rows.sparkSession) / day_count)
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(slices)))
+    gathered = sliced.repartition(keys[0], "_slice")
+    return gathered.groupBy(*keys, "_slice").agg(*aggregates).drop("_slice")
+
+
+def _task_count(spark: SparkSession) -> int:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), key)
+    return max(partitions, spark.sparkContext.defaultParallelism)

@@ -110,7 +110,7 @@ class StoredTable:
     def _stage(self, rows: DataFrame, *partition_by: str) -> str:
         staging = f"{_UNUSED}/{uuid.uuid4().hex}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy(*partition_by).parquet(f"{self.path}/{staging}/new")
+        writer.partitionBy(*partition_by).parquet(f"{self.path}/{staging}/new", compression="zstd")
         return staging
 
     def _publish(
@@ -187,19 +187,23 @@ class DatedTable(StoredTable):
         return self._scan([f"{self.path}/{name}" for name in self._day_folders(days).values()])
 
     def append(
-        self, rows: DataFrame, batch_id: int | None = None, one_day: bool = False
+        self, rows: DataFrame, batch_id: int | None = None, gathered: bool = False
     ) -> list[date]:
         """Add rows and return their days. Earlier rows are null in any columns that are new.
 
-        Rows known to be of `one_day` are written from where they are, which saves a shuffle.
+        Rows already `gathered` by day are written from where they are, which saves a shuffle.
         """
-        return self._change([], rows if one_day else self._gathered(rows), batch_id)
+        return self._change([], rows if gathered else self._gathered(rows), batch_id)
 
     def replace_days(
-        self, days: Collection[date], rows: DataFrame, batch_id: int | None = None
+        self,
+        days: Collection[date],
+        rows: DataFrame,
+        batch_id: int | None = None,
+        gathered: bool = False,
     ) -> None:
-        """Drop all stored rows of `days` and add `rows`, as one change."""
-        self._change(days, self._gathered(rows), batch_id)
+        """Drop all stored rows of `days` and `append` the `rows`, as one change."""
+        self._change(days, rows if gathered else self._gathered(rows), batch_id)
 
     def compact(self, most_pieces: int = 1, among: Collection[date] | None = None) -> list[date]:
         """Rewrite in one piece each day that appends have left in more, and return those days."""

@@ -1,11 +1,12 @@
 """Comparing the result of a Spark job with that of its plain SQL statement."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from meterbook.sources.schemas import LANDED
 
@@ -64,6 +65,29 @@ def largest_broadcast(frame: DataFrame) -> int:
     return max((node.metrics().apply("numOutputRows").value() for node in sent), default=0)
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of `work` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(_rows_shuffled_in(spark, stage) for stage in stages)
+
+
+def _rows_shuffled_in(spark: SparkSession, stage: int) -> int:
+    """A long session soon forgets the stages that it skipped, which shuffled nothing."""
+    context = spark.sparkContext
+    if context.statusTracker().getStageInfo(stage) is None:
+        return 0
+    return context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords()
+
+
 def _nodes(plan) -> Iterator:
     yield plan
     if plan.nodeName() == "AdaptiveSparkPlan":

@@ -6,6 +6,7 @@ from string import ascii_lowercase
 
 import pytest
 
+from meterbook.jobs import facts
 from meterbook.jobs.costs import (
     issue_statements,
     item_cost_table,
@@ -41,7 +42,13 @@ from meterbook.sources.responses import parse_responses
 from meterbook.sources.tables import Columns, SchemaMismatch
 from meterbook.sources.warehouse import Warehouse, trial_schema
 from tests import builders as b
-from tests.comparing import assert_matches_sql, assert_same_rows, largest_broadcast, rows_of
+from tests.comparing import (
+    assert_matches_sql,
+    assert_same_rows,
+    largest_broadcast,
+    rows_of,
+    rows_shuffled,
+)
 from tests.stopping import Stopped
 
 
@@ -119,6 +126,30 @@ def test_a_load_evaluates_its_source_once(spark, landed, warehouse):
     assert reads.value == warehouse.read("billing").count() == 1
 
 
+@pytest.mark.parametrize("fact", facts.FACT_LOADS)
+def test_a_load_shuffles_each_record_once_and_its_audit_only_days(spark, landed, warehouse, fact):
+    places = [(day, str(number)) for day in range(1, 11) for number in range(100)]
+    raw = landed(
+        cost_lines=[b.line(20250100 + day, meter=name) for day, name in places],
+        usage_records=[b.usage(f"2025-01-{day:02}", item_name=name) for day, name in places],
+        storage_records=[b.storage(f"2025-01-{day:02}", workspace_id=name) for day, name in places],
+    )
+    load, table = facts.FACT_LOADS[fact], warehouse.facts[fact]
+    assert rows_shuffled(spark, lambda: load.run(raw, table, january(20))) == 1000
+    assert (table.read().count(), len(table.read().inputFiles())) == (1000, 10)
+    assert rows_shuffled(spark, lambda: load.audit(raw, table).collect()) == 20
+
+
+def test_scopes_too_many_to_broadcast_select_the_same_lines(landed, warehouse, monkeypatch):
+    monkeypatch.setattr(facts, "BROADCAST_SCOPES", 2)
+    lines = [b.line(subscription_id=name) for name in ("S1", "S1", "S2", "other")]
+    scopes = [{"subscription_id": name} for name in ("S1", "S2", "S2")]
+    raw = landed(cost_lines=lines, billing_scopes=scopes)
+    BILLING_LOAD.run(raw, warehouse.facts["billing"], january(20))
+    assert rows_of(warehouse.read("billing").select("pre_tax_cost", "rate")) == [(24.0, 2.0)]
+    assert missing_by_day(raw, warehouse.facts["billing"]) == {january(10): 0.0}
+
+
 def test_a_metrics_refresh_that_stops_between_its_facts_is_caught_up(landed, warehouse, stop):
     days = ["2025-01-10", "2025-01-11", "2025-01-12"]
     raw = landed(usage_records=[*map(b.usage, days)], storage_records=[*map(b.storage, days)])
