@@ -12,7 +12,7 @@ SALTS = 64
 # The most rows of a lookup that is copied whole for every salt.
 SHORT_LOOKUP = 1000
 
-# The filter of `narrowed_to` has at most this many words of 64 bits, which is 2 MB.
+# The filter of `sifted` has at most this many words of 64 bits, which is 2 MB.
 _FILTER_WORDS = 1 << 18
 
 
@@ -68,15 +68,21 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
 
 
 def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose hash `key` the `others` have too, and a few more, without a shuffle of `rows`.
+    """The rows whose hash `key` the `others` have too, and a few more, with no shuffle."""
+    return sifted(rows, others, key)[0]
+
+
+def sifted(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash `key` the `others` may have, and those whose `key` they surely lack.
 
     The others set one bit each in a filter of fixed size, which is broadcast.
     """
     word = F.pmod(F.shiftright(key, 6), F.lit(_FILTER_WORDS)).alias("_word")
     bit = F.expr(f"shiftleft(1L, int(`{key}` & 63))")
     bits = others.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    tested = rows.select("*", word).join(F.broadcast(bits), "_word")
-    return tested.where(bit.bitwiseAND(F.col("_bits")) != 0).select(*rows.columns)
+    tested = rows.select("*", word).join(F.broadcast(bits), "_word", "left")
+    is_set = F.coalesce(bit.bitwiseAND(F.col("_bits")) != 0, F.lit(False))
+    return tested.where(is_set).select(*rows.columns), tested.where(~is_set).select(*rows.columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
 
 from meterbook.functions.amounts import net_sum
+from meterbook.operators.partitioning import totalled_by_day
 from meterbook.sources.tables import DatedTable, days_in
 
 # How many batches may add files to a day before it is rewritten in one piece.
@@ -71,19 +72,24 @@ def append_once(table: DatedTable, rows: DataFrame, batch_id: int) -> list[date]
 
 
 def add_to_totals(
-    table: DatedTable, change: DataFrame, amounts: Sequence[str], batch_id: int
+    table: DatedTable,
+    change: DataFrame,
+    amounts: Sequence[str],
+    batch_id: int,
+    days: list[date] | None = None,
 ) -> list[date]:
     """Add a batch's `amounts` to the stored rows that agree in all other columns.
 
     The table records the batch id in the same step as the rows, so a batch that comes again is
     not added twice. The touched days are returned either way, for the steps that follow.
-    `change` is read twice, so cache it.
+    Unless its `days` are given, `change` is read twice, so cache it.
     """
-    keys = [column for column in table.declared.names if column not in amounts]
+    day = table.day_column
+    keys = [day, *(column for column in table.declared.names if column not in (day, *amounts))]
     fractional = {field.name for field in table.declared if field.dataType == DoubleType()}
     added = [(net_sum(a) if a in fractional else F.sum(a)).alias(a) for a in amounts]
-    days = days_in(change, table.day_column)
+    days = days_in(change, day) if days is None else days
     if days and not table.has_batch(batch_id):
-        merged = table.read_days(days).unionByName(change).groupBy(*keys).agg(*added)
-        table.replace_days(days, merged, batch_id)
+        merged = totalled_by_day(table.read_days(days).unionByName(change), keys, added, len(days))
+        table.replace_days(days, merged, batch_id, gathered=True)
     return days

@@ -10,7 +10,7 @@ from meterbook.functions.dates import falls_on
 from meterbook.functions.keys import FINGERPRINT, fingerprint, name_key
 from meterbook.model.facts import USAGE, dated_records
 from meterbook.model.star import CostModel
-from meterbook.operators.joins import attach, narrowed_to
+from meterbook.operators.joins import attach, narrowed_to, sifted, stack
 from meterbook.periods import shifted
 from meterbook.scratch import cached
 from meterbook.sources.schemas import content_columns
@@ -24,7 +24,8 @@ class DailyUsage(StreamJob):
     """Usage per day, capacity, workspace and operation, counting a repeated delivery once.
 
     A record is a repeat if it equals an earlier one in all but `landed_at`. Each counted record
-    leaves a fingerprint under its day, by which a repeat is known however late it comes.
+    leaves a fingerprint under its day, by which a repeat is known however late it comes. Repeats
+    are looked for among the fingerprints alone, so that other records are shuffled only once.
     """
 
     inputs = ("usage_records",)
@@ -52,10 +53,19 @@ class DailyUsage(StreamJob):
             *FINGERPRINT, *place, name_key("operation_name").alias("operation_key"), *USAGE.amounts
         )
         earlier = narrowed_to(self.counted.read_days(days_in(marked)), marked, FINGERPRINT[0])
-        with cached(marked.distinct().join(earlier, list(FINGERPRINT), "left_anti")) as new:
-            change = new.drop(*FINGERPRINT).withColumn("row_count", F.lit(1))
-            if add_to_totals(self.daily, change, ["row_count", *USAGE.amounts], batch_id):
-                append_once(self.counted, new.select("usage_date", *FINGERPRINT), batch_id)
+        sightings = stack([marked.select(*earlier.columns), earlier.withColumn("old", F.lit(True))])
+        tally = sightings.groupBy(*earlier.columns).agg(
+            (F.count("*") > 1).alias("repeated"), (F.count("old") > 0).alias("known")
+        )
+        with cached(tally):
+            doubtful, single = sifted(marked, tally.where("repeated"), FINGERPRINT[0])
+            known = tally.where("repeated AND known")
+            firsts = doubtful.distinct().join(known, list(FINGERPRINT), "left_anti")
+            change = stack([single, firsts]).drop(*FINGERPRINT).withColumn("row_count", F.lit(1))
+            new = tally.where("NOT known").select(*earlier.columns)
+            if days := days_in(new):
+                add_to_totals(self.daily, change, ["row_count", *USAGE.amounts], batch_id, days)
+                append_once(self.counted, new, batch_id)
 
     def result(self) -> DataFrame:
         return self.daily.read()

@@ -21,7 +21,7 @@ from meterbook.streaming.costs import MeterCost, WorkspaceCost
 from meterbook.streaming.storage import StorageLevels
 from meterbook.streaming.usage import DailyUsage, OverloadAlerts
 from tests import builders as b
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, rows_shuffled
 
 TENTH, ELEVENTH = date(2025, 1, 10), date(2025, 1, 11)
 METER = ("alpha", "batchunits")
@@ -199,3 +199,17 @@ def test_the_folder_that_a_record_lands_in_does_not_make_it_a_new_one(spark, tmp
     assert rows_of(daily.select("row_count")) == [(1,)]
     repeats = repeated_fact_rows(spark, {**flat, "usage_records": landing["usage_records"]})
     assert rows_of(repeats.select("landed_date", "surplus_rows")) == [(TENTH, 0), (ELEVENTH, 1)]
+
+
+def test_only_records_that_may_be_repeats_are_shuffled_to_find_them(as_if_large, tmp_path):
+    records = [b.usage(f"2025-01-{10 + n % 2}", workspace_id=f"W{n}") for n in range(1500)]
+    first, second = (
+        Landing(as_if_large, b.land(tmp_path / name, usage_records=rows))["usage_records"]
+        for name, rows in [("first", records[:10]), ("second", records[5:] + records[-5:])]
+    )
+    job = DailyUsage(as_if_large, f"{tmp_path}/stream")
+    job.apply(job.prepare(first), 0)
+    shuffled = rows_shuffled(as_if_large, lambda: job.apply(job.prepare(second), 1))
+    assert rows_of(job.result().groupBy("row_count", "sum_cu").count()) == [(1, 3600.0, 1500)]
+    # A record moves once, to be totalled. Its fingerprint sets a filter, is compared and is stored.
+    assert shuffled < 4.1 * len(records)
