@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterbook.llm.steps import BROADCAST_ROWS, Step, save
 from meterbook.llm.text import positions, words
-from meterbook.operators.joins import attach
+from meterbook.operators.joins import attach, narrowed_to
 
 WINDOW_SIZES = (1, 3, 7, 15, 31)
 
@@ -35,8 +35,8 @@ class Search:
     """Which windows are candidates, and which of those are confirmed."""
 
     # Every window within `radius` of the 64 bits of an item's window is a candidate. Of the
-    # fingerprint's `blocks`, one then differs by at most radius // blocks bits, and the index
-    # lists each block of an item with all such changes.
+    # fingerprint's `blocks`, one then differs by at most radius // blocks bits, and a block is
+    # looked up with all such changes.
     radius: int = 5
     blocks: int = 3
     shingle_words: int = 3
@@ -52,11 +52,15 @@ class Search:
         for block, (low, high) in enumerate(pairwise(edges)):
             bits = F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << high - low) - 1)
             key = F.shiftleft(size.cast("bigint") * 64 + block, 32).bitwiseOR(bits)
-            masks = [1 << bit for bit in range(high - low)]
-            for count in range(flips + 1):
-                keys += [key.bitwiseXOR(sum(flipped)) for flipped in combinations(masks, count)]
+            keys += [key.bitwiseXOR(mask) for mask in _masks(high - low, flips)]
         return keys
 
+    def each_change(self, rows: DataFrame) -> DataFrame:
+        """A row for each `key` that differs from a row's own by up to a block's share of bits."""
+        masks = _masks(math.ceil(64 / self.blocks), self.radius // self.blocks)
+        flipped = rows.withColumn("mask", F.explode(F.lit(masks)))
+        return flipped.withColumn("key", F.expr("key ^ mask")).drop("mask")
+
 
 def find_benchmark_items(
     documents: DataFrame, benchmark: DataFrame, search: Search = Search()
@@ -128,6 +132,12 @@ def window_fingerprints(texts: DataFrame, largest: int) -> DataFrame:
     return rows.selectExpr(*kept, "start", "n_words", *majorities)
 
 
+def _masks(width: int, flips: int) -> list[int]:
+    """Every number of `width` bits that has up to `flips` of them set."""
+    bits = [1 << bit for bit in range(width)]
+    return [sum(chosen) for count in range(flips + 1) for chosen in combinations(bits, count)]
+
+
 def _tokens(text: str) -> Column:
     return words(F.lower(text), _LETTERS_AND_DIGITS)
 
@@ -147,16 +157,23 @@ def _index(items: DataFrame, search: Search) -> Step:
         .withColumn("simhash", _fingerprint_of_size(WINDOW_SIZES))
         .select("item", length, size, start.alias("offset"), "simhash")
     )
-    keys = search.keys(F.col("simhash"), size, search.radius // search.blocks)
+    keys = search.keys(F.col("simhash"), size)
     return save(windows.withColumn("key", F.explode(F.array(*keys))), sizes=F.collect_set(size))
 
 
 def _near_windows(texts: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """The region around each window whose fingerprint is near that of an item's window."""
+    """The region around each window whose fingerprint is near that of an item's window.
+
+    An index of all changes of every block would be a broadcast over twenty times as large. So the
+    changes only set bits in a filter, and the few probes that pass it are changed in their turn.
+    """
     index = _index(items, search)
     sizes = sorted(index.figures["sizes"]) or [1]
     keys = [key for size in sizes for key in search.keys(F.col(f"simhash_{size}"), F.lit(size))]
     probes = window_fingerprints(texts, sizes[-1]).withColumn("key", F.explode(F.array(*keys)))
+    hashed = {"key_hash": F.xxhash64("key")}
+    reach = search.each_change(index.rows).withColumns(hashed)
+    probes = search.each_change(narrowed_to(probes.withColumns(hashed), reach, "key_hash"))
     distance = F.bit_count(F.col("simhash").bitwiseXOR(_fingerprint_of_size(sizes)))
     is_near = (distance <= search.radius) & F.expr("start + size <= n_words")
     return _regions(_look_up(probes, index).where(is_near))

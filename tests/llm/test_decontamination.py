@@ -15,7 +15,7 @@ from meterbook.llm.decontamination import (
     window_fingerprints,
 )
 from meterbook.llm.queries import benchmark_contamination, read_table
-from tests.comparing import rows_of
+from tests.comparing import largest_broadcast, rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
@@ -150,6 +150,36 @@ def test_rearranged_copies_get_the_pairs_and_values_of_brute_force(spark, least)
     assert expected and searched(spark, texts, items, Search(min_similarity=least)) == expected
 
 
+def test_the_changes_of_a_block_are_not_broadcast_row_by_row(spark):
+    rng = random.Random(8)
+    items = [" ".join(prose(rng, 60)) for _ in range(80)]
+    given = benchmark(spark, enumerate(items))
+    pairs = find_benchmark_items(documents(spark, [(1, items[5])]), given)
+    assert rows_of(pairs) == [(1, 5, 1.0, 0)]
+    assert largest_broadcast(pairs) <= 2**18
+
+
+@pytest.mark.parametrize("search", [Search(), Search(3, blocks=2), Search(3, blocks=4)])
+def test_an_index_in_parts_finds_just_the_windows_within_the_radius(spark, search, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", 1000)
+    rng = random.Random(9)
+    items = [prose(rng, 15) for _ in range(80)]
+    copies = [replaced(rng, item, (4, 10)) for item in items * 20]
+    texts = spark.createDataFrame(enumerate(copies), "doc_id int, words array<string>")
+    given = spark.createDataFrame(enumerate(items), "item int, words array<string>")
+
+    def windows(rows, name: str):
+        sized = "stack(2, 7, simhash_7, 15, simhash_15) AS (size, simhash)"
+        each = window_fingerprints(rows, 15).selectExpr(name, "start", sized)
+        return each.where("start + size <= 15").selectExpr(name, "size", f"simhash AS of_{name}")
+
+    pairs = windows(texts, "doc_id").join(windows(given, "item"), "size")
+    near = pairs.where(f"bit_count(of_doc_id ^ of_item) <= {search.radius}")
+    found = decontamination._near_windows(texts, given.withColumn("item_words", F.lit(15)), search)
+    expected = set(near.select("doc_id", "item").collect())
+    assert expected and set(found.select("doc_id", "item").collect()) == expected
+
+
 def test_odd_rows_long_texts_and_a_shared_template(spark):
     rng = random.Random(4)
     template = " ".join(prose(rng, 16))
