@@ -8,10 +8,16 @@ from meterbook.model.star import PLACEMENT_KEY, CostModel
 from meterbook.operators.joins import attach, attach_salted
 
 
-def with_meter(model: CostModel, rows: DataFrame, how: str = "left") -> DataFrame:
-    """Add `operation_key` and `meter_key` to rows that have an `operation_name`."""
+def with_meter(
+    model: CostModel, rows: DataFrame, how: str = "left", mapping: DataFrame | None = None
+) -> DataFrame:
+    """Add `operation_key` and `meter_key` to rows that have an `operation_name`.
+
+    `mapping` is the part of the model's mapping that the rows need, if that is known.
+    """
+    mapping = model.mapping if mapping is None else mapping
     keyed = rows.withColumn("operation_key", name_key("operation_name"))
-    return attach_salted(keyed, model.mapping, ["operation_key"], how, model.hot_operations)
+    return attach_salted(keyed, mapping, ["operation_key"], how, model.hot_operations)
 
 
 def with_placement(model: CostModel, rows: DataFrame) -> DataFrame:

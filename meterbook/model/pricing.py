@@ -103,7 +103,8 @@ def metered(
     model: CostModel, kinds: Sequence[Consumption], details: Sequence[str] = ()
 ) -> DataFrame:
     """The `daily_quantities` that have a meter and a capacity, and so lack only a rate."""
-    return placed(model, with_meter(model, daily_quantities(model, kinds, details), "inner"))
+    daily = daily_quantities(model, kinds, details)
+    return placed(model, with_meter(model, daily, "inner", model.mapping_for(kinds)))
 
 
 def metered_totals(

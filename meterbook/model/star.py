@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import ChainMap
+from collections.abc import Sequence
 from copy import copy
 from datetime import date
 from functools import cached_property
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.amounts import compute_units
-from meterbook.functions.keys import capacity_workspace_key
+from meterbook.functions.keys import capacity_workspace_key, name_key
 from meterbook.model.facts import (
     BOTH,
     FACT_RECORDS,
@@ -31,7 +32,14 @@ from meterbook.model.facts import (
     with_billing_keys,
 )
 from meterbook.model.mapping import candidate_pairs, least_meters, resolve_meters
-from meterbook.operators.joins import attach, hot_keys, stack
+from meterbook.operators.joins import (
+    BROADCAST_LOOKUP,
+    attach,
+    has_at_most,
+    hot_keys,
+    shuffled_if_long,
+    stack,
+)
 from meterbook.operators.merge import least_values
 from meterbook.periods import DEFAULT_CALENDAR, Period
 from meterbook.scratch import materialize
@@ -90,6 +98,10 @@ class CostModel(ABC):
         """A test for the commonest values of `operation_key`, where they are cheap to find."""
         return None
 
+    def mapping_for(self, kinds: Sequence[Consumption]) -> DataFrame:
+        """`mapping`, or a part of it with all that the calendar's consumption of `kinds` needs."""
+        return self.mapping
+
     @cached_property
     def named_mapping(self) -> DataFrame:
         """`mapping` with the names of both its keys."""
@@ -222,31 +234,44 @@ class WarehouseModel(CostModel):
 
     @cached_property
     def capacities(self) -> DataFrame:
-        stored = self.warehouse.read("capacities")
+        stored = self._dimension("capacities")
         return least_values(stored.dropna(subset=["capacity_id"]), ["capacity_id"])
 
     @cached_property
     def workspaces(self) -> DataFrame:
-        stored = self.warehouse.read("workspaces")
+        stored = self._dimension("workspaces")
         return least_values(stored.dropna(subset=["workspace_id"]), PLACEMENT_KEY)
 
     @cached_property
     def mapping(self) -> DataFrame:
-        return least_meters(self.warehouse.read("mapping"))
+        return least_meters(self._dimension("mapping"))
 
     @cached_property
     def operation_names(self) -> DataFrame:
-        return _least_name(self.warehouse.read("mapping"), "operation_key", "operation_name")
+        return _least_name(self._dimension("mapping"), "operation_key", "operation_name")
 
     @cached_property
     def meter_names(self) -> DataFrame:
-        return _least_name(self.warehouse.read("meters"), "meter_key", "billing_meter")
+        return _least_name(self._dimension("meters"), "meter_key", "billing_meter")
 
     @cached_property
     def hot_operations(self) -> Column:
         keys = (self.consumption(kind, self.calendar).select("operation_key") for kind in BOTH)
         return hot_keys(stack(keys), ["operation_key"])
 
+    def mapping_for(self, kinds: Sequence[Consumption]) -> DataFrame:
+        """A long mapping is cut to the operations in use, if that spares the facts a shuffle."""
+        if has_at_most(self.warehouse.read("mapping"), BROADCAST_LOOKUP):
+            return self.mapping
+        names = (self.consumption(kind, self.calendar).select("operation_name") for kind in kinds)
+        used = stack(names).distinct().select(name_key("operation_name").alias("operation_key"))
+        if not has_at_most(used, BROADCAST_LOOKUP):
+            return self.mapping
+        return F.broadcast(attach(self.mapping, used, ["operation_key"], "left_semi"))
+
+    def _dimension(self, name: str) -> DataFrame:
+        return shuffled_if_long(self.warehouse.read(name))
+
     def _fact(self, name: str, period: Period | None) -> DataFrame:
         if period is None:
             return self.warehouse.read(name)

@@ -12,6 +12,9 @@ SALTS = 64
 # The most rows of a lookup that is copied whole for every salt.
 SHORT_LOOKUP = 1000
 
+# The most rows of a stored lookup that may be broadcast. As a hash table they take about 12 MB.
+BROADCAST_LOOKUP = 50_000
+
 # The filter of `sifted` has at most this many words of 64 bits, which is 2 MB.
 _FILTER_WORDS = 1 << 18
 
@@ -67,6 +70,15 @@ def has_at_most(rows: DataFrame, count: int) -> bool:
     return len(rows.select().take(count + 1)) <= count
 
 
+def shuffled_if_long(lookup: DataFrame) -> DataFrame:
+    """`lookup`, marked for a join that can spill if it has too many rows to be broadcast.
+
+    Spark judges a stored table by its compressed files. The hash table that it then builds for a
+    broadcast is many times as large, and has to fit into a single process several times over.
+    """
+    return lookup if has_at_most(lookup, BROADCAST_LOOKUP) else lookup.hint("merge")
+
+
 def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The rows whose hash `key` the `others` have too, and a few more, with no shuffle."""
     return sifted(rows, others, key)[0]

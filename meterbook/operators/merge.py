@@ -59,5 +59,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     new = changes.select(key, F.struct(*target.columns).alias("new"))
     # Spark can neither broadcast nor split a full outer join, so the two halves are apart.
     updated = old.join(new, key, "left").select(F.coalesce("new", "old").alias("row"))
-    inserted = changes.join(target.select(key).distinct(), key, "left_anti")
+    # Going by the size of its compressed files, Spark would broadcast all keys of the target.
+    matched = target.select(key).join(changes.select(key), key, "left_semi").distinct()
+    inserted = changes.join(matched, key, "left_anti")
     return updated.select("row.*").unionByName(inserted)

@@ -5,6 +5,8 @@ from itertools import islice, product
 from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meterbook.jobs import facts
 from meterbook.jobs.costs import (
@@ -425,6 +427,28 @@ def test_upkeep_figures_broadcast_no_multiple_of_a_long_mapping(many_operations,
     assert largest_broadcast(figures) < 50_000
 
 
+@pytest.mark.parametrize("in_use", [10, 60_000])
+def test_upkeep_figures_broadcast_no_long_dimension(spark, landed, warehouse, in_use):
+    page = b.mapping_page(1, ["Script Run", "Batch Units"])
+    raw = landed(doc_pages=[page], usage_records=[b.usage()], cost_lines=[b.line()])
+    refresh_warehouse(raw, warehouse, [january(20)], trial_schema())
+
+    def variants(table: str, count: int, *columns: str) -> DataFrame:
+        name = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+        copies = spark.range(count).crossJoin(warehouse.read(table))
+        return copies.withColumns(dict.fromkeys(columns, name)).drop("id")
+
+    operation = ["operation_name", "operation_key"]
+    for table, columns in {"mapping": operation, "workspaces": ["workspace_id"]}.items():
+        longer = warehouse.read(table).union(variants(table, 60_000, *columns))
+        warehouse.dimensions[table].overwrite(longer)
+    warehouse.facts["usage"].append(variants("usage", in_use, "workspace_id", *operation))
+
+    figures = describe_warehouse(warehouse).select("table_name", "row_count", "allocated_cost")
+    assert ("usage", in_use + 1, 2.0 * (in_use + 1)) in rows_of(figures)
+    assert largest_broadcast(figures) < 1000
+
+
 def test_the_refresh_reports_keys_that_occur_twice(spark, landed, warehouse):
     page = b.mapping_page(1, ["Run", "One"], ["run", "ONE"])
     chargeback_refresh(spark, landed(doc_pages=[page]), run_days=[], target=warehouse.folder)

@@ -85,6 +85,15 @@ def test_upsert_behaves_as_sql_merge(spark):
         require_unique(target, "key")
 
 
+def test_upsert_broadcasts_no_more_than_its_changes(spark, tmp_path):
+    path = str(tmp_path / "target")
+    spark.range(5000).selectExpr("string(id) AS key", "0 AS value").write.parquet(path)
+    changes = spark.createDataFrame([("7", 1), ("new", 2)], "key string, value int")
+    merged = upsert(spark.read.parquet(path), changes, "key")
+    assert rows_of(merged.groupBy("value").count()) == [(0, 4999), (1, 1), (2, 1)]
+    assert largest_broadcast(merged) <= 2
+
+
 def test_running_totals_carry_over_from_slice_to_slice(as_if_large):
     values = random.Random(1).sample(range(-5000, 5000), 3000)
     rows = as_if_large.createDataFrame([(value,) for value in values], "value int")
