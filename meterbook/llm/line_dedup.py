@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from meterbook.functions.binding import let
 from meterbook.llm.linking import Sets, link_similar
-from meterbook.llm.steps import final_step, write
+from meterbook.llm.steps import final_step, save, write
 from meterbook.llm.text import has_word, lines, trimmed
 from meterbook.llm.union_find import find
 from meterbook.operators.joins import attach
 
 # In UTF-32 a shingle can be cut out at any place without reading up to it.
-_CHAR_BYTES = 4
+_ENCODING, _CHAR_BYTES = "UTF-32", 4
 # A binary value of Spark ends at 2^31 bytes.
 _LINE_LENGTH_BITS = 29
 
+_DOCUMENT = ("doc_id", "text_key")
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -60,44 +62,74 @@ def deduplicate_lines(
         for name in documents.columns
         if name.lower() != "removed_lines"
     ]
-    return attach(rows, removed, ["doc_id", "text_key"]).select(
-        *columns, places.alias("removed_lines")
-    )
+    return attach(rows, removed, _DOCUMENT).select(*columns, places.alias("removed_lines"))
 
 
 @final_step
 def _removed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each text that loses lines, their sorted `places`."""
     all_lines = (
-        texts.select("doc_id", "text_key", F.posexplode(lines("text")).alias("place", "line"))
+        texts.select(*_DOCUMENT, F.posexplode(lines("text")).alias("place", "line"))
         .where(has_word(F.col("line")))
-        .withColumn("line", F.lower(trimmed(F.col("line"))))
+        .withColumn("line", _plain(F.col("line")))
         .withColumn("node", F.xxhash64("line"))
     )
+    signed = write(_signed(all_lines, similarity))
 
     def elements(line: Column) -> Column:
         return _shingles(line, similarity.shingle_chars)
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        wanted = attach(all_lines, nodes, ["node"], "inner")
-        contents = wanted.select("node", F.col("line").alias("content")).distinct()
+        contents = _contents(texts, attach(signed, nodes, ["node"], "inner"))
         return contents.withColumn("size", F.size(F.array_distinct(elements(F.col("content")))))
 
-    entries = write(_band_entries(all_lines, similarity))
+    entries = signed.select("node", F.explode("buckets").alias("bucket"))
     roots = link_similar(entries, Sets(fetch, elements, similarity.min_jaccard_percent))
-    return _later_lines(find(entries.where("band = 0"), roots))
+    return _later_lines(find(signed, roots))
+
+
+def _plain(line: Column) -> Column:
+    """The line as it is compared."""
+    return F.lower(trimmed(line))
+
+
+def _contents(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `content` of each `node` of the `wanted` lines, cut from the first place it has."""
+    firsts = wanted.groupBy("node").agg(F.min(F.struct(*_DOCUMENT, "place")).alias("first"))
+    by_document = firsts.select("first.*").groupBy(*_DOCUMENT)
+    places = save(by_document.agg(F.collect_list("place").alias("places")))
+    line = _plain(F.get("lines", "place"))
+    return (
+        attach(texts, places.lookup, _DOCUMENT, "inner")
+        .select(lines("text").alias("lines"), "places")
+        .select("lines", F.explode("places").alias("place"))
+        .select(F.xxhash64(line).alias("node"), line.alias("content"))
+        .distinct()
+    )
 
 
 def _shingles(line: Column, chars: int) -> Column:
     """The hashes of every `chars` consecutive characters."""
-    width = chars * _CHAR_BYTES
+    return let(F.encode(line, _ENCODING), lambda wide: _hashes(wide, _offsets(wide, chars), chars))
+
+
+def _offsets(encoded: Column, chars: int) -> Column:
+    """The byte, from 1, at which each shingle of an encoded line starts."""
+    last = F.greatest(F.length(encoded) - chars * _CHAR_BYTES + 1, F.lit(1))
+    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+
+
+def _hashes(encoded: Column, offsets: Column, chars: int) -> Column:
+    """The hash of the shingle at each of the `offsets`."""
+    width = F.lit(chars * _CHAR_BYTES)
+    return F.transform(offsets, lambda offset: F.xxhash64(F.substr(encoded, offset, width)))
 
-    def hashes(encoded: Column) -> Column:
-        last = F.greatest(F.length(encoded) - width + 1, F.lit(1))
-        starts = F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(F.substr(encoded, start, F.lit(width))))
 
-    return let(F.encode(line, "UTF-32"), hashes)
+def _signed(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Replace each `line` by its `buckets`. Stored, one row costs far less than a row per band."""
+    entries = _band_entries(rows, similarity)
+    buckets = [F.max(F.when(F.col("band") == n, F.col("bucket"))) for n in range(similarity.bands)]
+    return entries.groupBy(rows.drop("line").columns).agg(F.array(buckets).alias("buckets"))
 
 
 def _band_entries(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -110,10 +142,14 @@ def _band_entries(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     count, kept = similarity.bands, [name for name in rows.columns if name != "line"]
     starts = F.lit([(band << 64) // count - (1 << 63) for band in range(count)])
-    hashes = F.sort_array(_shingles(F.col("line"), similarity.shingle_chars))
+    encoded, chars = F.col("encoded"), similarity.shingle_chars
+    hashes = F.sort_array(let(encoded, lambda wide: _hashes(wide, F.col("offsets"), chars)))
     may_be_tiny = f"size(array_distinct(slice(hashes, 1, {count + count // 4 + 1}))) <= {count}"
     bands = (
-        rows.select(*kept, hashes.alias("hashes"))
+        rows.withColumn("encoded", F.encode("line", _ENCODING))
+        # Exploding keeps the offsets in compiled code. Inside `transform` they are interpreted.
+        .withColumn("offsets", F.explode(F.array(_offsets(encoded, chars))))
+        .select(*kept, hashes.alias("hashes"))
         .withColumn("hashes", F.expr(f"if({may_be_tiny}, array_distinct(hashes), hashes)"))
         .select("*", F.posexplode(starts).alias("band", "start"), F.lit(0).alias("below"))
     )
@@ -136,8 +172,8 @@ def _band_entries(rows: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _later_lines(grouped: DataFrame) -> DataFrame:
     """Per document, the sorted `places` of its lines that are not the first under their `root`."""
-    line = F.struct("doc_id", "text_key", "place")
+    line = F.struct(*_DOCUMENT, "place")
     groups = grouped.groupBy("root").agg(F.min(line).alias("first"), F.count("*").alias("lines"))
     repeated = attach(grouped, groups.where("lines > 1"), ["root"], "inner")
-    later = repeated.where(line != F.col("first")).groupBy("doc_id", "text_key")
+    later = repeated.where(line != F.col("first")).groupBy(*_DOCUMENT)
     return later.agg(F.sort_array(F.collect_set("place")).alias("places"))

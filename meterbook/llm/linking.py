@@ -17,7 +17,6 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterbook.functions.binding import let
 from meterbook.llm.steps import Step, save, write
 from meterbook.llm.union_find import find, union_find
 from meterbook.operators.joins import attach
@@ -45,8 +44,9 @@ class Sets:
 
     def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes with this many common elements are linked."""
-        overlap = overlap.cast("bigint")
-        return 100 * overlap >= self.min_jaccard_percent * (size - overlap + other_size)
+        # Spark computes `overlap` as often as it is mentioned, so it stands on one side only.
+        percent, both = self.min_jaccard_percent, size.cast("bigint") + other_size
+        return (100 + percent) * overlap.cast("bigint") >= percent * both
 
 
 def link_similar(entries: DataFrame, sets: Sets) -> Step:
@@ -92,9 +92,10 @@ class _Verifier:
         others = self._contents.selectExpr("node AS root", "size AS other_size", "content AS other")
         loaded = pairs.distinct().join(self._contents, "node").join(others, "root")
 
-        common = F.array_intersect(*map(self._sets.elements, [F.col("content"), F.col("other")]))
+        # A difference takes one hash set, where an intersection takes two.
+        own = F.array_except(*map(self._sets.elements, [F.col("content"), F.col("other")]))
         sizes = F.col("size"), F.col("other_size")
-        linked = let(F.size(common), lambda overlap: self._sets.suffices(overlap, *sizes))
+        linked = self._sets.suffices(F.col("size") - F.size(own), *sizes)
         alike_in_size = self._sets.suffices(F.least(*sizes), *sizes)
         verdicts = loaded.select("node", "root", (alike_in_size & linked).alias("linked"))
         compared = save(verdicts, links=F.count_if("linked"))

@@ -2,6 +2,7 @@
 
 import random
 
+from meterbook.llm import steps
 from meterbook.llm.line_dedup import deduplicate_lines
 from tests.comparing import planned, rows_of
 from tests.llm.corpora import components, documents, edited, prose
@@ -64,5 +65,33 @@ def test_nulls_blanks_repeats_long_lines_and_clashing_columns(spark):
     ]
 
 
+def test_no_stored_table_has_more_rows_than_there_are_lines(spark, monkeypatch):
+    counts, materialize = [], steps.materialize
+
+    def counting(rows, **options):
+        stored = materialize(rows, **options)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(steps, "materialize", counting)
+    rng = random.Random(4)
+    lines = [" ".join(prose(rng, 30)) for _ in range(99)]
+    lines.append(f"{lines[0]} x")
+    texts = {n: "\n".join(lines[n::10]) for n in range(10)}
+    result = deduplicate_lines(documents(spark, texts.items()))
+    assert dict(result.select("doc_id", "text").collect()) == without_repeats(texts) != texts
+    assert max(counts) == len(lines)
+
+
+def test_near_copies_are_found_in_texts_that_share_an_id_or_have_none(spark):
+    rng = random.Random(5)
+    one, two, three = (" ".join(prose(rng, 40)) for _ in range(3))
+    firsts = [(None, f"\n {one.upper()}\r"), (1, f"a\n\n{two}"), (1, f"{three}\nb\nc")] * 2
+    result = deduplicate_lines(documents(spark, [*firsts, (2, f"{one} x\n{two} x\nd\n{three} x")]))
+    assert result.count() == 7
+    changed = result.where("size(removed_lines) > 0").select("doc_id", "text", "removed_lines")
+    assert rows_of(changed) == [(2, "d", [0, 1, 3])]
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()
