@@ -1,6 +1,8 @@
 """Removing repeated and nearly repeated lines from a corpus, in DataFrame functions only."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.binding import let
 from meterbook.llm.linking import Sets, link_similar
 from meterbook.llm.steps import final_step, save, write
-from meterbook.llm.text import has_word, lines, trimmed
+from meterbook.llm.text import SPACES, lines, trimmed
 from meterbook.llm.union_find import find
 from meterbook.operators.joins import attach
 
@@ -70,7 +72,7 @@ def _removed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each text that loses lines, their sorted `places`."""
     all_lines = (
         texts.select(*_DOCUMENT, F.posexplode(lines("text")).alias("place", "line"))
-        .where(has_word(F.col("line")))
+        .where(_stripped(F.col("line")) != "")
         .withColumn("line", _plain(F.col("line")))
         .withColumn("node", F.xxhash64("line"))
     )
@@ -90,7 +92,13 @@ def _removed_lines(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _plain(line: Column) -> Column:
     """The line as it is compared."""
-    return F.lower(trimmed(line))
+    return F.lower(_stripped(line))
+
+
+def _stripped(line: Column) -> Column:
+    """The `trimmed` line. Trimming reads all of it, so a look at its ends comes first."""
+    padded = [at_end(space) for at_end in (line.startswith, line.endswith) for space in SPACES]
+    return F.when(reduce(or_, padded), trimmed(line)).otherwise(line)
 
 
 def _contents(texts: DataFrame, wanted: DataFrame) -> DataFrame:

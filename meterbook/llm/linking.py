@@ -14,7 +14,7 @@ bucket. Yet a crowded bucket is never expanded into pairs, and never meets in on
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.llm.steps import Step, save, write
@@ -59,7 +59,7 @@ def link_similar(entries: DataFrame, sets: Sets) -> Step:
     members = entries.select("bucket", "node").join(shared.lookup, "bucket", "left_semi")
     members = write(members.distinct())
     counted = members.groupBy("bucket").agg(F.count("*").alias("members"))
-    crowds = replace(shared, rows=counted.where(F.col("members") > SMALL_BUCKET)).lookup
+    crowds = save(counted.where(F.col("members") > SMALL_BUCKET)).lookup
     small, crowded = (attach(members, crowds, ["bucket"], how) for how in ("left_anti", "inner"))
     contents = write(sets.fetch(save(members.select("node").distinct()).lookup))
 
@@ -124,20 +124,35 @@ def _prefixes(nodes: DataFrame, sets: Sets) -> DataFrame:
 
     With all elements ordered rarest first, two sets overlap by at most what either has `left` from
     their first common element on. Elements that only one component has count as rarest of all.
+    In the result, an element is known by its `_rank`.
     """
-    element = F.explode(F.array_distinct(sets.elements(F.col("content")))).alias("element")
-    elements = nodes.select("node", "root", "size", element)
+    # As a column the set is built by compiled code. A plain `explode` would build it twice.
+    nodes = nodes.withColumn("set", F.array_distinct(sets.elements(F.col("content"))))
+    elements = nodes.select("node", "root", "size", F.explode_outer("set").alias("element"))
     counts = elements.groupBy("element").agg(
         F.count("*").alias("holders"), (F.min("root") < F.max("root")).alias("crosses")
     )
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "element"))
+    rank = _rank(F.col("element"), F.col("holders")).alias("rank")
+    crossing = save(counts.where("crosses").select("element", rank))
     return (
-        attach(elements, counts.where("crosses"), ["element"], "inner")
-        .select("node", "size", "element", left.alias("left"))
+        elements.join(crossing.lookup, "element")
+        .groupBy("node")
+        .agg(F.max("size").alias("size"), F.sort_array(F.collect_list("rank")).alias("ranks"))
+        .select("node", "size", F.posexplode(F.reverse("ranks")).alias("commoner", "element"))
+        .select("node", "size", "element", (F.col("commoner") + 1).alias("left"))
         .where(sets.suffices(F.col("left"), F.col("size"), F.col("left")))
     )
 
 
+def _rank(element: Column, holders: Column) -> Column:
+    """A number that stands for an element and sorts rare ones first, so a set sorts as one array.
+
+    Elements that fall on one number can only add a candidate, never lose a link.
+    """
+    commonness = F.floor(8 * F.log2(holders))
+    return F.shiftleft(commonness, 54).bitwiseOR(F.shiftrightunsigned(F.xxhash64(element), 10))
+
+
 def _with_leaders(prefixes: DataFrame, sets: Sets) -> DataFrame:
     """Pair each set with one `other` per element: the holder that has most of itself left."""
     holders = _as_others(prefixes, sets)

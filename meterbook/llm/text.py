@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SPACES = " \t\n\x0b\x0c\r"
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 WORD = f"{NOT_SPACE}+"
 
@@ -24,7 +25,7 @@ def lines(text: Column | str) -> Column:
 
 def trimmed(text: Column) -> Column:
     """The text without ASCII white space at its ends."""
-    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
+    return F.btrim(text, F.lit(SPACES))
 
 
 def has_word(text: Column) -> Column:

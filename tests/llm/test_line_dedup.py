@@ -93,5 +93,11 @@ def test_near_copies_are_found_in_texts_that_share_an_id_or_have_none(spark):
     assert rows_of(changed) == [(2, "d", [0, 1, 3])]
 
 
+def test_ascii_white_space_at_either_end_of_a_line_is_ignored(spark):
+    padded = [line for space in " \t\x0b\x0c\r" for line in (f"{space}a", f"a{space}", space)]
+    result = deduplicate_lines(documents(spark, [(1, "\n".join(["a", *padded, "a\xa0"]))]))
+    assert result.first()["text"] == "a\n \n\t\n\x0b\n\x0c\n\r\na\xa0"
+
+
 def test_no_documents_give_no_rows(spark):
     assert deduplicate_lines(documents(spark, [])).isEmpty()

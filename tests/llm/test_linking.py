@@ -6,6 +6,7 @@ from meterbook.llm import linking, steps
 from meterbook.llm.linking import Sets, link_similar
 from meterbook.llm.steps import save, write
 from meterbook.llm.union_find import union_find
+from tests.comparing import rows_shuffled
 from tests.llm.corpora import components
 
 
@@ -56,3 +57,21 @@ def test_near_copies_and_a_shared_passage_cost_a_few_comparisons_per_set(spark,
     found = linked_in_one_bucket(spark, copies | quoting, 80)
     assert found == dict.fromkeys(copies, 0) | {node: node for node in quoting}
     assert sum(compared) <= 5 * len(found)
+
+
+def test_a_shared_passage_is_not_shuffled_once_for_every_set_that_holds_it(spark):
+    passage, found = set(range(-2000, 0)), {}
+    sets = {node: passage | set(range(300 * node, 300 * node + 300)) for node in range(60)}
+    moved = rows_shuffled(spark, lambda: found.update(linked_in_one_bucket(spark, sets, 80)))
+    assert found == {node: node for node in sets}
+    assert moved < len(passage) * len(sets)
+
+
+def test_elements_that_fall_on_one_rank_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_rank", lambda element, holders: element % 5)
+    rng = random.Random(3)
+    bases = [set(rng.sample(range(60), 20)) for _ in range(8)]
+    sets = {n: bases[n % 8] ^ set(rng.sample(range(60), rng.randint(1, 4))) for n in range(48)}
+    expected = components(sets, 80)
+    assert 8 < len(set(expected.values())) < 40
+    assert linked_in_one_bucket(spark, sets, 80) == expected
